@@ -75,7 +75,7 @@ def load_bulk(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def load_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows accepted in the first attempt with the ids that the service gave them."""
-    accepted = _log(spark, data_dir).first_attempt().where("success")
+    accepted = _log(spark, data_dir).with_fields("id", "last_name", "email").first_attempt().where("success")
     return accepted.selectExpr(
         "row_id", "load_id", "record_id", "original_record.id AS sent_id", "original_record.last_name", "original_record.email"
     )

@@ -1,5 +1,5 @@
 WITH RECURSIVE
-    seconds AS (SELECT CAST(floor(epoch_ms(created_date) / 1000) AS BIGINT) AS second FROM opportunities),
+    seconds AS (SELECT CAST(floor(epoch_us(created_date) / 1000000) AS BIGINT) AS second FROM opportunities),
     halves AS (
         SELECT min(second) AS low, max(second) + 1 AS high, 0 AS depth, count(*) AS row_count
         FROM seconds HAVING count(*) > 0

@@ -6,7 +6,7 @@ if it has exactly one result per row; result ``i`` then belongs to row ``i``. A
 or may not have been applied.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -39,9 +39,9 @@ def pair_results(batched: DataFrame, counting: DataFrame) -> DataFrame:
     ``counting`` has at most one response per batch. Its length is part of the join key, so
     a response of the wrong length meets no row, and no two rows share a key.
     """
-    exploded = counting.select(
-        *BATCH, F.size("results").alias("batch_rows"), F.posexplode("results").alias("pos", "result")
-    )
+    # The length is taken in a step of its own, or every exploded row would carry the whole list.
+    sized = counting.withColumn("batch_rows", F.size("results"))
+    exploded = sized.select(*BATCH, "batch_rows", F.posexplode("results").alias("pos", "result"))
     result = F.col("result")
     results = exploded.select(
         *BATCH,
@@ -92,6 +92,10 @@ class LoadLog:
     def read(cls, folder: DataFolder) -> "LoadLog":
         return cls(folder.table("load_jobs"), folder.table("load_rows"), folder.table("bulk_results"))
 
+    def with_fields(self, *fields: str) -> "LoadLog":
+        """The same log with only these fields in its records, which keeps the rest out of scans and shuffles."""
+        return replace(self, rows=self.rows.select("row_id", "load_id", *fields))
+
     @cached_property
     def loads(self) -> DataFrame:
         return valid_loads(self.jobs)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.functions.json_values import METADATA, raw_struct, typed, typed_fields, without_metadata
-from recordsync.functions.text import column_name
 from recordsync.sources.pages import (
     distinct_pages,
     parse_pages,
@@ -53,17 +52,10 @@ def child_records(pages: DataFrame, parent: str, relation: str, child_schema: T.
     answers = _distinct_records(pages, schema).select(
         "page_id", "pos", F.col("record.Id"), F.col("record")[relation].try_cast(answer_type).alias("answer")
     )
-    children = answers.select(
-        "page_id",
-        "pos",
-        F.col("Id").alias(f"{column_name(parent)}_id"),
-        typed(F.col("answer.done"), T.BooleanType()).eqNullSafe(False).alias("cut_off"),
-        F.posexplode("answer.records").alias("child_pos", "child"),
-    )
-    fields = typed_fields(F.col("child"), child_schema)
-    return with_column_names(
-        children.select("page_id", "pos", "child_pos", f"{column_name(parent)}_id", *fields, "cut_off")
-    )
+    marked = answers.withColumn("cut_off", typed(F.col("answer.done"), T.BooleanType()).eqNullSafe(False))
+    children = marked.select("page_id", "pos", "Id", "cut_off", F.posexplode("answer.records").alias("child_pos", "child"))
+    fields = [F.col("Id").alias(f"{parent}Id"), *typed_fields(F.col("child"), child_schema)]
+    return with_column_names(children.select("page_id", "pos", "child_pos", *fields, "cut_off"))
 
 
 def clean_records(pages: DataFrame) -> DataFrame:

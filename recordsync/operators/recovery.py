@@ -42,7 +42,7 @@ def check_doubtful_creates(log: LoadLog, target: DataFrame, columns: Sequence[st
     not created before the load was submitted. Adds ``match_count`` and ``least_id``.
     """
     sent = F.struct(*(f"original_record.{name}" for name in columns))
-    unfinished = unfinished_rows(log)
+    unfinished = unfinished_rows(log.with_fields("id", *columns))
     doubtful = unfinished.where(creates_record(unfinished))
     probes = doubtful.select("row_id", "load_id", sent.alias("match_key"), F.col("submitted_at").alias("asked_at"))
     records = target.select("id", F.struct(*columns).alias("match_key"), "created_date")
@@ -54,8 +54,8 @@ def verify_target(log: LoadLog, target: DataFrame, columns: Sequence[str]) -> Da
 
     Of the rows accepted under one id, the last row of the last load is what should be there.
     """
-    sent = F.struct(*(f"original_record.{name}" for name in columns)).alias("sent")
-    accepted = log.first_attempt().where("record_id IS NOT NULL").select("record_id", "row_id", "submitted_at", sent)
+    outcomes = log.with_fields(*columns).first_attempt().where("success AND record_id IS NOT NULL")
+    accepted = outcomes.selectExpr("record_id", "row_id", "submitted_at", "original_record AS sent")
     stored = target.select(F.col("id").alias("record_id"), F.struct(*columns).alias("stored"))
     return (
         latest(accepted, ["record_id"], ["submitted_at", "row_id"])
