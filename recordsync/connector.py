@@ -73,15 +73,19 @@ class Connector:
     ) -> DataFrame:
         """The matching records with the fields in this order, typed by the object's description.
 
-        ``where`` is in the service's own language. With a ``partition_field`` each range is
-        one query in one task; give ``cuts`` if a better plan is known than equal widths.
-        Ranges are read at different moments, so split on a field that does not change.
-        The pages land in ``folder``; giving the folder of a stopped extract finishes it.
+        ``where`` is in the service's own language. If a field is a path such as ``Account.Name``
+        or a nested query, the schema is inferred as in :meth:`query`.
+
+        With a ``partition_field`` each range is one query in one task; give ``cuts`` if a
+        better plan is known than equal widths. Ranges are read at different moments, so split
+        on a field that does not change. The pages land in ``folder``, and giving the folder of
+        a stopped extract finishes it.
         """
         check_range_count(num_ranges)
         described = self.describe(object_name)
         fields = tuple(fields or described)
-        check_fields(list(described), [*fields, partition_field] if partition_field else fields)
+        own_fields = [name for name in fields if name.isidentifier()]
+        check_fields(list(described), [*own_fields, partition_field] if partition_field else own_fields)
         request = Request(object_name, fields, where, partition_field)
 
         def make_plan() -> RangePlan:
@@ -93,6 +97,8 @@ class Connector:
             return plan_service_ranges(self._client, request, field, num_ranges)
 
         pages = self._land(request, make_plan, folder, ranges_per_step)
+        if len(own_fields) < len(fields):
+            return _inferred(pages)
         return _typed(pages, T.StructType([T.StructField(name, column_type(described[name])) for name in fields]))
 
     def query(self, text: str, schema: T.StructType | str | None = None, *, folder: str | None = None) -> DataFrame:
@@ -102,12 +108,9 @@ class Connector:
         answer then has only the column ``Id``, for there is nothing to infer from.
         """
         pages = self._land(Request(statement=text), lambda: _ONE_RANGE, folder, None)
-        if schema is not None:
-            return _typed(pages, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-        lines = scratch_folder(self.spark, "query")
-        clean_records(pages).select("record").write.text(lines)
-        records = self.spark.read.json(lines)
-        return records if records.columns else records.select(F.lit(None).cast("string").alias(SERVICE_KEY))
+        if schema is None:
+            return _inferred(pages)
+        return _typed(pages, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def load(
         self,
@@ -169,3 +172,10 @@ class Connector:
 
 def _typed(pages: DataFrame, schema: T.StructType) -> DataFrame:
     return typed_records(parse_pages(pages, schema), schema).drop("page_id", "pos")
+
+
+def _inferred(pages: DataFrame) -> DataFrame:
+    lines = scratch_folder(pages.sparkSession, "records")
+    clean_records(pages).select("record").write.text(lines)
+    records = pages.sparkSession.read.json(lines)
+    return records if records.columns else records.select(F.lit(None).cast("string").alias(SERVICE_KEY))

@@ -68,27 +68,37 @@ def value_kind(value: Column) -> Column:
     return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
+def compact_elements(json_object: Column, member: str) -> Column:
+    """The elements of an array member, each as JSON text without white space or needless escapes.
+
+    Copying them as text is several times faster than writing variants, but takes fractions
+    through a float. So text that may hold a number too long for that goes the slow way.
+    """
+    copied = F.from_json(json_object, f"`{member}` array<string>")[member]
+    exact = F.transform(F.from_json(json_object, f"`{member}` array<variant>")[member], lambda v: F.to_json(v))
+    return F.coalesce(F.when(json_object.rlike("[0-9.]{17}"), exact), copied)
+
+
 # In compact JSON a quote that follows a brace or comma is never escaped, so this finds
 # the metadata members and nothing that merely looks like one inside a string.
-_METADATA_KEY = f'(?<=[{{,])"{METADATA}":'
+_METADATA_KEY = f'"{METADATA}":(?<=[{{,]"{METADATA}":)'
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT_VALUE = rf'(?:\{{(?:{_STRING}(?<!"{METADATA}")|[^"{{}}]++)*+\}}|{_STRING}|[^"{{}}\[\],]++)'
-_FLAT_METADATA = f"{_METADATA_KEY}{_FLAT_VALUE}"
 _TOKEN = rf'{_STRING}:?|[{{}}\[\],]|[^"{{}}\[\],]++'
 
 
 def without_metadata(compact_json: Column) -> Column:
-    """``struct(text, removed)``: JSON as written by ``to_json``, less its metadata at any depth.
+    """``struct(text, removed)``: JSON without white space, less its metadata at any depth.
 
-    Metadata is nearly always a flat object, which one pattern removes. Text in which that
-    leaves some behind is walked token by token instead.
+    Metadata is nearly always a flat object, which patterns can remove. Text with any other
+    kind is walked token by token instead.
     """
-    # A member goes with the comma after it or, when it closes its object, the one before.
-    flat = f"(?:,{_FLAT_METADATA})++|(?:{_FLAT_METADATA},?)++"
-    stripped = F.regexp_replace(compact_json, flat, "")
+    # A member goes with the comma before it or, if it opens its object, the one after.
+    stripped = F.regexp_replace(compact_json, f",{_METADATA_KEY}{_FLAT_VALUE}", "")
+    stripped = F.regexp_replace(stripped, f"{_METADATA_KEY}{_FLAT_VALUE},?", "")
     removed = F.regexp_count(compact_json, F.lit(_METADATA_KEY))
     quick = F.struct(stripped.alias("text"), removed.alias("removed"))
-    return F.when(stripped.rlike(_METADATA_KEY), _walk_tokens(compact_json)).otherwise(quick)
+    return F.when(compact_json.rlike(f"{_METADATA_KEY}(?!{_FLAT_VALUE})"), _walk_tokens(compact_json)).otherwise(quick)
 
 
 def _walk_tokens(compact_json: Column) -> Column:

@@ -24,8 +24,9 @@ def named(column: str) -> Column:
 
 def normal_email(email: Column) -> Column:
     """The address without outer spaces and with A to Z lowered; null if nothing is left."""
-    lowered = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
-    return F.nullif(lowered, F.lit(""))
+    # Translating is slow, and most addresses have no capitals.
+    lowered = F.when(email.rlike("[A-Z]"), F.translate(email, string.ascii_uppercase, string.ascii_lowercase))
+    return F.nullif(F.trim(F.coalesce(lowered, email)), F.lit(""))
 
 
 def normal_phone(phone: Column) -> Column:

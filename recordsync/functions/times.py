@@ -35,7 +35,7 @@ def format_instant(instant: Column) -> Column:
     shifts times that fall into a daylight-saving gap there.
     """
     whole_seconds = F.substring_index(utc_clock(instant).cast("string"), ".", 1)
-    return F.concat(F.translate(whole_seconds, " ", "T"), F.lit(".000Z"))
+    return F.concat(F.replace(whole_seconds, F.lit(" "), F.lit("T")), F.lit(".000Z"))
 
 
 def format_date(day: Column) -> Column:

@@ -12,10 +12,10 @@ from recordsync.operators.batches import judge_loads
 from recordsync.operators.extract import concatenate
 from recordsync.operators.matching import match_by_email
 from recordsync.operators.outcomes import OUTCOME_COLUMNS, LoadLog, count_outcomes, final_outcomes, stamped
-from recordsync.operators.preparation import field_problems
+from recordsync.operators.preparation import split_by_description
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.storage import computed_once, output_folder
-from recordsync.sources.table import Table
+from recordsync.sources.table import Table, replace_tables
 
 _VERDICT = ("status", "record_id", "error_message")
 
@@ -24,6 +24,11 @@ def _log(spark: SparkSession, data_dir: str) -> LoadLog:
     return LoadLog.read(DataFolder(spark, data_dir))
 
 
+def _to_correct(log: LoadLog, outcomes: DataFrame) -> DataFrame:
+    rejected = outcomes.where("status = 'rejected'").select("row_id", "load_id", "error_message")
+    return log.with_records(rejected).select(*rejected.columns, "original_record.*")
+
+
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each opportunity as the JSON record that a load would send, nulls included."""
     columns = ("id", "name", "amount", "close_date", "created_date")
@@ -38,9 +43,8 @@ def load_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None
     data, folder = DataFolder(spark, data_dir), output_folder(spark, out_dir, "validation")
     rows = data.table("load_rows")
     fields = [name for name in rows.columns if name not in ("row_id", "load_id")]
-    checked = rows.withColumn("problems", field_problems(data.table("object_describes"), "Contact", fields))
-    Table(spark, f"{folder}/clean").replace(checked.where("size(problems) = 0").drop("problems"))
-    quarantined = Table(spark, f"{folder}/quarantine").replace(checked.where("size(problems) > 0"))
+    clean, faulty = split_by_description(rows, fields, data.table("object_describes"), "Contact")
+    _, quarantined = replace_tables(spark, folder, clean=clean, quarantine=faulty)
     return quarantined.select("row_id", F.inline("problems"), "load_id")
 
 
@@ -64,10 +68,14 @@ def stamp_outcomes(spark: SparkSession, data_dir: str, run_time: datetime | None
 def load_bulk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one outcome per row of every valid load, the counts per load, and the refused loads."""
     log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "loads")
-    Table(spark, f"{folder}/refused").replace(judge_loads(log.jobs).where("refused IS NOT NULL"))
-    outcomes = Table(spark, f"{folder}/outcomes").replace(stamped(log.first_attempt().select(*OUTCOME_COLUMNS)))
+    outcomes, _ = replace_tables(
+        spark,
+        folder,
+        outcomes=stamped(log.with_records(log.first_attempt().select(*OUTCOME_COLUMNS))),
+        refused=judge_loads(log.jobs).where("refused IS NOT NULL"),
+    )
     with_empty_loads = concatenate([outcomes, log.loads.select("load_id")])
-    Table(spark, f"{folder}/counts").replace(count_outcomes(with_empty_loads, "load_id"))
+    replace_tables(spark, folder, counts=count_outcomes(with_empty_loads, "load_id"))
     return outcomes.select(
         "row_id", "load_id", "batch_no", "success", "in_doubt", "record_id", "error_message", "created_date"
     )
@@ -75,7 +83,7 @@ def load_bulk(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def load_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows accepted in the first attempt with the ids that the service gave them."""
-    accepted = _log(spark, data_dir).with_fields("id", "last_name", "email").first_attempt().where("success")
+    accepted = _log(spark, data_dir).first_attempt("id", "last_name", "email").where("success")
     return accepted.selectExpr(
         "row_id", "load_id", "record_id", "original_record.id AS sent_id", "original_record.last_name", "original_record.email"
     )
@@ -83,42 +91,39 @@ def load_successes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows rejected in the first attempt with their messages, ready to be corrected."""
-    rejected = _log(spark, data_dir).first_attempt().where("status = 'rejected'")
-    written = Table(spark, output_folder(spark, out_dir, "rejected-rows")).replace(
-        rejected.select("row_id", "load_id", "error_message", "original_record.*")
-    )
+    log = _log(spark, data_dir)
+    written = Table(spark, output_folder(spark, out_dir, "rejected-rows")).replace(_to_correct(log, log.first_attempt()))
     return written.select("row_id", "load_id", "error_message", "id", "account_id", "last_name", "email", "birthdate")
 
 
 def load_retry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the second attempt's outcomes to those of the first, and report on the second alone."""
-    folder = output_folder(spark, out_dir, "retry")
-    _, second = _log(spark, data_dir).write_attempts(Table(spark, f"{folder}/outcomes"), last_attempt=2)
-    Table(spark, f"{folder}/counts").replace(count_outcomes(second, "load_id", "attempt"))
-    return second.select("row_id", "load_id", "operation", "batch_no", *_VERDICT)
+    """Add the second attempt's outcomes to those of the first, and report on the second alone.
+
+    ``resent`` holds the second attempt's batches with the unchanged original records.
+    """
+    log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "retry")
+    _, second = log.write_attempts(Table(spark, f"{folder}/outcomes"), last_attempt=2)
+    placed = second.select("row_id", "load_id", "operation", "batch_no")
+    replace_tables(spark, folder, resent=log.with_records(placed), counts=count_outcomes(second, "load_id", "attempt"))
+    return second.select(*placed.columns, *_VERDICT)
 
 
 def load_final_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow every load through all its attempts, and write out the rows that never got in."""
-    folder = output_folder(spark, out_dir, "attempts")
+    log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "attempts")
     outcomes = Table(spark, f"{folder}/outcomes")
-    _log(spark, data_dir).write_attempts(outcomes)
-    every_attempt = outcomes.read()
-    final = Table(spark, f"{folder}/final").replace(final_outcomes(every_attempt, "load_id", *_VERDICT))
-    last_rejections = final.where("status = 'rejected'").select("row_id", "attempt")
-    rejected = every_attempt.where("status = 'rejected'").join(last_rejections, ["row_id", "attempt"], "semi")
-    Table(spark, f"{folder}/rejected").replace(rejected.select("row_id", "load_id", "error_message", "original_record.*"))
+    log.write_attempts(outcomes)
+    final = final_outcomes(outcomes.read(), "load_id", "record_id", "error_message")
+    replace_tables(spark, folder, rejected=_to_correct(log, final))
     return final.selectExpr("row_id", "load_id", "attempt AS attempts", *_VERDICT)
 
 
 def load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows that still lack an outcome: those safe to resend, and those to check first."""
-    folder = output_folder(spark, out_dir, "resume")
+    log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "resume")
     columns = ("row_id", "load_id", "batch_no", "reason", "resend")
-    unfinished = recovery.unfinished_rows(_log(spark, data_dir)).select(*columns, "operation", "pos", "original_record")
-    with computed_once(unfinished):
-        resend = Table(spark, f"{folder}/resend").replace(unfinished.where("resend"))
-        held_back = Table(spark, f"{folder}/held_back").replace(unfinished.where("NOT resend"))
+    with computed_once(log.with_records(recovery.unfinished_rows(log).select(*columns, "operation", "pos"))) as rows:
+        resend, held_back = replace_tables(spark, folder, resend=rows.where("resend"), held_back=rows.where("NOT resend"))
     return resend.union(held_back).select(*columns)
 
 

@@ -31,13 +31,8 @@ def _account_sightings(spark: SparkSession, data_dir: str, columns=MIRRORED_COLU
 
 def records_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the account pages' records as a typed table, and quarantine unreadable pages."""
-    folder = output_folder(spark, out_dir, "account-records")
-    return write_records(
-        pages_of(_pages(spark, data_dir), "Account"),
-        StructType.fromDDL(ACCOUNT_RECORD),
-        table=Table(spark, f"{folder}/records"),
-        quarantine=Table(spark, f"{folder}/quarantine"),
-    )
+    pages = pages_of(_pages(spark, data_dir), "Account")
+    return write_records(pages, StructType.fromDDL(ACCOUNT_RECORD), output_folder(spark, out_dir, "account-records"))
 
 
 def strip_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that report on loads in figures, to tune batch sizes and find what to fix first."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recordsync.operators import load_reports
@@ -34,7 +36,7 @@ def batch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reports.latency_percentiles(data.table("load_jobs"), data.table("bulk_results"))
 
 
-def hot_parent_keys(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def hot_parent_keys(spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """Find the accounts that so many load rows point to that batches will wait for their locks."""
     frequent = frequent_values(DataFolder(spark, data_dir).table("load_rows"), "account_id", min_share)
     return frequent.withColumnRenamed("row_count", "row_estimate")

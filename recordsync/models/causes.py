@@ -22,7 +22,7 @@ _LEAST_GAIN = 0.001
 
 def _words(message: Column) -> Column:
     """The distinct runs of letters and digits that consist of letters only."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(message), F.lit(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"), 0))
+    return F.array_distinct(F.regexp_extract_all(message, F.lit(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"), 0))
 
 
 def _word_array(words: list[str]) -> Column:

@@ -1,4 +1,4 @@
-"""A stored logistic regression over word-like features."""
+"""A stored logistic regression over hashed features."""
 
 import uuid
 from collections.abc import Callable
@@ -22,7 +22,7 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 
 class TokenClassifier:
-    """Estimates the chance that ``label`` is true from an array of strings called ``tokens``."""
+    """Estimates the chance that ``label`` is true from an array of integers called ``tokens``."""
 
     def __init__(self, model: LogisticRegressionModel):
         self._model = model
@@ -35,7 +35,7 @@ class TokenClassifier:
         cautious one, even when history is empty or has only one kind of outcome.
         """
         weighted = examples.groupBy("tokens", F.col("label").cast("double").alias("label")).count()
-        neutral = examples.sparkSession.range(0, 2, 1, 1).selectExpr("array('')", "double(id)", "1L")
+        neutral = examples.sparkSession.range(0, 2, 1, 1).selectExpr("array(0)", "double(id)", "1L")
         regression = LogisticRegression(
             weightCol="count", maxIter=_MAX_ITERATIONS, regParam=_REGULARISATION, family="binomial"
         )

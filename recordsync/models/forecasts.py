@@ -13,61 +13,59 @@ from pyspark.sql import functions as F
 from recordsync.functions.results import error_cause
 from recordsync.functions.times import parse_date
 from recordsync.models.classifier import TokenClassifier
-from recordsync.operators.batches import pack_records
 from recordsync.operators.outcomes import LoadLog
 from recordsync.operators.skew import lookup
 from recordsync.sources.storage import stage
 
-_LONGEST_PATTERN = 12
+# Longer values are prose, whose punctuation says nothing; only their length is a feature.
+_LONGEST_FORMATTED_VALUE = 64
+_OPERATION_TOKEN = "array_append(tokens, hash(operation, has_id)) AS tokens"
 
 
-def row_tokens(fields: list[str]) -> Column:
-    """Per field of ``original_record``: its punctuation pattern, rough length, and if it is a date.
+def value_tokens(rows: DataFrame) -> DataFrame:
+    """Reduce each row to ``has_id`` and ``tokens`` for the form of each of its fields.
 
-    ``ann.lee@mail.example`` has the pattern ``w.w@w.w``; longer patterns are all just prose.
+    A form is a punctuation pattern (``ann.lee@mail.example`` has ``w.w@w.w``), a rough
+    length, and whether the value is a date. Tokens are hashed at once, to keep them small.
     """
-    tokens = [F.expr("concat(operation, if(original_record.id IS NULL, ' without id', ' with id'))")]
-    for name in fields:
-        value = f"string(original_record.`{name}`)"
+    tokens = []
+    for name in (name for name in rows.columns if name not in ("row_id", "load_id")):
+        value = f"string(`{name}`)"
         pattern = rf"regexp_replace({value}, '[\\p{{L}}\\p{{M}}\\p{{N}}]+', 'w')"
         tokens += [
-            F.expr(f"concat('{name} is ', coalesce(if(length({pattern}) > {_LONGEST_PATTERN}, 'prose', {pattern}), 'null'))"),
-            F.expr(f"concat('{name} size ', int(log(4, length({value}) + 1)))"),
-            F.when(parse_date(F.expr(value)).isNotNull(), f"{name} is a date"),
+            F.expr(f"hash('{name}', if(length({value}) > {_LONGEST_FORMATTED_VALUE}, 'prose', {pattern}), {value} IS NULL)"),
+            F.expr(f"hash('{name} size', int(log(4, length({value}) + 1)))"),
+            F.hash(F.lit(f"{name} date"), parse_date(F.expr(value)).isNull()),
         ]
-    return F.array_compact(F.array(*tokens))
+    return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), F.array(*tokens).alias("tokens"))
 
 
 def error_tokens() -> Column:
-    """The codes and causes of a rejection's ``errors``, and how many there are."""
+    """Tokens for the codes and causes of a rejection's ``errors``, and for how many there are."""
     described = F.concat(
-        F.expr("transform(errors.code, code -> concat('code ', coalesce(code, 'none')))"),
-        F.transform("errors.message", error_cause),
+        F.expr("transform(errors.code, code -> hash('code', code))"),
+        F.transform("errors.message", lambda message: F.hash(error_cause(message))),
     )
-    count = F.expr("array(concat('errors ', least(coalesce(array_size(errors), 0), 3)))")
+    count = F.expr("array(hash('errors', least(coalesce(array_size(errors), 0), 3)))")
     return F.concat(count, F.coalesce(described, F.array()))
 
 
-def _loads(log: LoadLog, cutoff: datetime, earlier: bool) -> LoadLog:
-    is_earlier = F.col("submitted_at") < cutoff
-    return replace(log, jobs=log.jobs.where(is_earlier if earlier else ~is_earlier))
-
-
 def rejection_risk(log: LoadLog, cutoff: datetime, model_folder: str) -> DataFrame:
     """The ``risk`` that attempt 1 rejects each row of the valid loads from ``cutoff`` on.
 
     It is learned from the loads before the cutoff; no response to a later load is used.
     """
-    tokens = row_tokens([name for name in log.rows.columns if name not in ("row_id", "load_id")]).alias("tokens")
+    is_earlier = F.col("submitted_at") < cutoff
 
     def examples() -> DataFrame:
-        answered = _loads(log, cutoff, earlier=True).first_attempt().where("NOT in_doubt")
-        return answered.select(tokens, F.expr("NOT success AS label"))
+        outcomes = replace(log, jobs=log.jobs.where(is_earlier)).first_attempt().where("NOT in_doubt")
+        labels = outcomes.selectExpr("row_id", "operation", "NOT success AS label")
+        return labels.join(value_tokens(log.rows), "row_id").selectExpr(_OPERATION_TOKEN, "label")
 
     classifier = TokenClassifier.stored(log.rows.sparkSession, model_folder, examples)
-    later = _loads(log, cutoff, earlier=False).loads.select("load_id", "operation")
-    rows = lookup(pack_records(log.rows, "row_id", "load_id"), later, ["load_id"], ["row_id"], "inner")
-    return classifier.score(rows.select("row_id", "load_id", tokens), "risk")
+    later = log.loads.where(~is_earlier).select("load_id", "operation")
+    rows = lookup(value_tokens(log.rows), later, ["load_id"], ["row_id"], "inner")
+    return classifier.score(rows.selectExpr("row_id", "load_id", _OPERATION_TOKEN), "risk")
 
 
 def retry_chance(log: LoadLog, cutoff: datetime, model_folder: str) -> DataFrame:
@@ -75,15 +73,14 @@ def retry_chance(log: LoadLog, cutoff: datetime, model_folder: str) -> DataFrame
 
     It is learned from the retries of earlier loads; later loads contribute only attempt 1.
     """
-    # All that a retry has to carry along here is what the model sees of the rejection.
-    seen = F.struct(error_tokens().alias("tokens")).alias("original_record")
-    outcomes = log.first_attempt().where("status = 'rejected'")
-    rejected = stage(outcomes.select("row_id", "load_id", "submitted_at", "status", seen), "rejections")
     is_earlier = F.col("submitted_at") < cutoff
+    outcomes = log.first_attempt().where("status = 'rejected'")
+    described = outcomes.select("row_id", "load_id", "submitted_at", "status", error_tokens().alias("tokens"))
+    rejected = stage(described, "rejections")
 
     def examples() -> DataFrame:
-        retried = log.retry(rejected.where(is_earlier), attempt=2).where("NOT in_doubt")
-        return retried.selectExpr("original_record.tokens", "success AS label")
+        retried = log.retry(rejected.where(is_earlier), 2, "tokens")
+        return retried.where("NOT in_doubt").selectExpr("tokens", "success AS label")
 
     classifier = TokenClassifier.stored(log.rows.sparkSession, model_folder, examples)
-    return classifier.score(rejected.where(~is_earlier).select("row_id", "load_id", "original_record.tokens"), "chance")
+    return classifier.score(rejected.where(~is_earlier).select("row_id", "load_id", "tokens"), "chance")

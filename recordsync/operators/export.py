@@ -1,6 +1,7 @@
 """Write extracts to Parquet."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from recordsync.functions.times import utc_clock
 from recordsync.operators.extract import concatenate, extract
 from recordsync.sources.data_folder import DataFolder
+from recordsync.sources.storage import side_by_side
 from recordsync.sources.table import Table
 
 
@@ -29,11 +31,13 @@ def export_objects(source: DataFolder, object_names: Sequence[str], folder: str)
     objects = {name: source.records(name) for name in object_names}
     if not objects:
         raise ValueError("Name at least one object to export")
-    contents = []
-    for name, records in objects.items():
-        by_year = records.withColumn("created_year", F.year(utc_clock(F.col("created_date"))))
+
+    def write(name: str) -> DataFrame:
+        by_year = objects[name].withColumn("created_year", F.year(utc_clock(F.col("created_date"))))
         written = Table(source.spark, f"{folder}/{name}").replace(by_year, partition_by=["created_year"])
-        contents.append(written.select(F.lit(name).alias("object_name"), "created_year", "id", "modified_date"))
+        return written.select(F.lit(name).alias("object_name"), "created_year", "id", "modified_date")
+
+    contents = side_by_side(source.spark, *(partial(write, name) for name in objects))
     manifest = (
         concatenate(contents)
         .groupBy("object_name", "created_year")

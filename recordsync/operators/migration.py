@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recordsync.functions.payloads import new_id
 from recordsync.operators.skew import lookup
 from recordsync.sources.storage import stage
-from recordsync.sources.table import Table
+from recordsync.sources.table import Table, replace_tables
 
 
 def _assigned_id(object_name: str, old_id: str) -> Column:
@@ -22,11 +22,8 @@ def migrate_accounts(accounts: DataFrame, contacts: DataFrame, folder: str) -> D
     A new id is a hash of the object and the old id. A restart thus arrives at the ids
     already assigned, and the map of ids is an output rather than a table to join with.
     """
-
-    def table(name: str) -> Table:
-        return Table(accounts.sparkSession, f"{folder}/{name}")
-
-    new_accounts = table("accounts").replace(
+    spark = accounts.sparkSession
+    new_accounts = Table(spark, f"{folder}/accounts").replace(
         accounts.withColumns({"id": _assigned_id("Account", "id"), "parent_id": F.lit(None).cast("string")})
     )
     wanted = F.when(F.col("account_id").isNotNull(), _assigned_id("Account", "account_id"))
@@ -53,10 +50,14 @@ def migrate_accounts(accounts: DataFrame, contacts: DataFrame, folder: str) -> D
 
     copied = outcomes.where(success)
     relinked = F.col("original_record").withField("id", F.col("new_id")).withField("account_id", F.col("new_account_id"))
-    table("contacts").replace(copied.select(relinked.alias("record")).select("record.*"))
-    table("failed_contacts").replace(outcomes.where(~success).select("original_record.*", "error_message"))
     account_ids = accounts.select(
         F.lit("Account").alias("object_name"), F.col("id").alias("old_id"), _assigned_id("Account", "id").alias("new_id")
     )
-    table("id_map").replace(account_ids.union(copied.select(F.lit("Contact"), "old_id", "new_id")))
+    replace_tables(
+        spark,
+        folder,
+        contacts=copied.select(relinked.alias("record")).select("record.*"),
+        failed_contacts=outcomes.where(~success).select("original_record.*", "error_message"),
+        id_map=account_ids.union(copied.select(F.lit("Contact"), "old_id", "new_id")),
+    )
     return outcomes

@@ -6,14 +6,14 @@ if it has exactly one result per row; result ``i`` then belongs to row ``i``. A
 or may not have been applied.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsync.functions.results import error_message, succeeded
+from recordsync.functions.results import error_message
 from recordsync.operators.batches import cut_load_batches, pack_records, valid_loads
 from recordsync.operators.sequence import plan_slices
 from recordsync.operators.skew import latest
@@ -22,47 +22,46 @@ from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.table import Table
 
 BATCH = ["load_id", "batch_no"]
-OUTCOME_COLUMNS = (
-    "row_id load_id operation attempt batch_no status success in_doubt record_id error_message original_record"
-).split()
+OUTCOME_COLUMNS = "row_id load_id operation attempt batch_no status success in_doubt record_id error_message".split()
+
+# What is kept of a row's ``result``. A row without a result has null in all three.
+VERDICT = (
+    "result.success <=> true AS accepted",
+    "if(result.success, result.id, NULL) AS record_id",
+    "if(result.success, NULL, result.errors) AS errors",
+)
+
+
+def with_status(rows: DataFrame) -> DataFrame:
+    """Spell out a :data:`VERDICT` as ``status``, ``success``, ``in_doubt`` and ``error_message``."""
+    return rows.withColumn("error_message", F.when(F.expr("NOT accepted"), error_message(F.col("errors")))).selectExpr(
+        "* EXCEPT (accepted)",
+        "CASE WHEN accepted THEN 'accepted' WHEN NOT accepted THEN 'rejected' ELSE 'in_doubt' END AS status",
+        "accepted <=> true AS success",
+        "accepted IS NULL AS in_doubt",
+    )
 
 
 def last_responses(responses: DataFrame, attempt: int) -> DataFrame:
     """The ``response_id`` and ``results`` that count for each batch of an attempt."""
-    of_attempt = responses.where(F.col("attempt") == attempt).select(*BATCH, "response_id", "results")
+    of_attempt = responses.where(f"attempt = {attempt:d}").select(*BATCH, "response_id", "results")
     return latest(of_attempt, BATCH, ["response_id"])
 
 
 def pair_results(batched: DataFrame, counting: DataFrame) -> DataFrame:
-    """Add each batched row's ``status``, ``success``, ``in_doubt``, ``record_id`` and errors.
+    """Add each batched row's verdict, given at most one response per batch.
 
-    ``counting`` has at most one response per batch. Its length is part of the join key, so
-    a response of the wrong length meets no row, and no two rows share a key.
+    A response's length is part of the join key, so one of the wrong length meets no row.
+    No two rows share a key, so the join is even however large a load or batch is.
     """
-    # The length is taken in a step of its own, or every exploded row would carry the whole list.
-    sized = counting.withColumn("batch_rows", F.size("results"))
-    exploded = sized.select(*BATCH, "batch_rows", F.posexplode("results").alias("pos", "result"))
-    result = F.col("result")
-    results = exploded.select(
-        *BATCH,
-        "pos",
-        "batch_rows",
-        succeeded(result).alias("accepted"),
-        F.when(succeeded(result), result["id"]).alias("record_id"),
-        F.when(~succeeded(result), result["errors"]).alias("errors"),
-    )
-    return (
-        batched.join(results, [*BATCH, "pos", "batch_rows"], "left")
-        .withColumns(
-            {
-                "status": F.expr("CASE WHEN accepted THEN 'accepted' WHEN NOT accepted THEN 'rejected' ELSE 'in_doubt' END"),
-                "success": F.expr("accepted <=> true"),
-                "in_doubt": F.expr("accepted IS NULL"),
-                "error_message": F.when(~F.col("accepted"), error_message(F.col("errors"))),
-            }
-        )
-        .drop("accepted")
+    position = [*BATCH, "batch_rows", "pos"]
+    results = (
+        # The length is taken in a step of its own, or every exploded row would carry the whole list.
+        counting.selectExpr(*BATCH, "size(results) AS batch_rows", "results")
+        .selectExpr(*BATCH, "batch_rows", "posexplode(results) AS (pos, result)")
+        .selectExpr(*position, *VERDICT)
     )
+    return with_status(batched.join(results, position, "left"))
 
 
 def stamped(outcomes: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -82,7 +81,11 @@ def count_outcomes(outcomes: DataFrame, *by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadLog:
-    """The record of many loads: what was asked, the rows handed over, and the responses."""
+    """The record of many loads: what was asked, the rows handed over, and the responses.
+
+    Batching and pairing take a shuffle each, so they work on ids. A few short ``fields``
+    can ride along in ``original_record``; whole records are joined on once at the end.
+    """
 
     jobs: DataFrame
     rows: DataFrame
@@ -92,10 +95,6 @@ class LoadLog:
     def read(cls, folder: DataFolder) -> "LoadLog":
         return cls(folder.table("load_jobs"), folder.table("load_rows"), folder.table("bulk_results"))
 
-    def with_fields(self, *fields: str) -> "LoadLog":
-        """The same log with only these fields in its records, which keeps the rest out of scans and shuffles."""
-        return replace(self, rows=self.rows.select("row_id", "load_id", *fields))
-
     @cached_property
     def loads(self) -> DataFrame:
         return valid_loads(self.jobs)
@@ -104,24 +103,30 @@ class LoadLog:
     def slices(self) -> RangePlan:
         return plan_slices(self.rows, "row_id")
 
-    def batched(self) -> DataFrame:
+    def batched(self, *fields: str) -> DataFrame:
         """The valid loads' rows as the first attempt sends them."""
-        return cut_load_batches(pack_records(self.rows, "row_id", "load_id"), self.loads, self.slices)
+        rows = self.rows.select("row_id", "load_id", *fields)
+        return cut_load_batches(pack_records(rows, "row_id", "load_id") if fields else rows, self.loads, self.slices)
 
-    def first_attempt(self) -> DataFrame:
-        """One outcome per row of a valid load, with the load's columns and the original record."""
-        return self._outcomes(self.batched(), 1)
+    def first_attempt(self, *fields: str) -> DataFrame:
+        """One outcome per row of a valid load, with the load's own columns."""
+        return self._outcomes(self.batched(*fields), 1)
 
-    def retry(self, previous: DataFrame, attempt: int) -> DataFrame:
+    def retry(self, previous: DataFrame, attempt: int, *keep: str) -> DataFrame:
         """The outcomes of a later attempt, which batches the rejected rows of the one before afresh.
 
         Only loads with a response to this attempt were retried. Rows in doubt never are.
         """
-        answered = self.responses.where(F.col("attempt") == attempt).select("load_id").distinct()
-        rejected = previous.where("status = 'rejected'").select("row_id", "load_id", "original_record")
+        answered = self.responses.where(f"attempt = {attempt:d}").select("load_id")
+        rejected = previous.where("status = 'rejected'").select("row_id", "load_id", *keep)
         retried = self.loads.join(answered, "load_id", "semi")
         return self._outcomes(cut_load_batches(rejected, retried, self.slices), attempt)
 
+    def with_records(self, outcomes: DataFrame) -> DataFrame:
+        """Add each row's whole ``original_record``."""
+        records = pack_records(self.rows.drop("load_id"), "row_id")
+        return outcomes.drop("original_record").join(records, "row_id")
+
     def write_attempts(self, table: Table, last_attempt: int | None = None) -> list[DataFrame]:
         """Write the outcomes of attempt after attempt, and return those of each as read back.
 
@@ -133,12 +138,12 @@ class LoadLog:
         def for_table(outcomes: DataFrame) -> DataFrame:
             return stamped(outcomes.select(*OUTCOME_COLUMNS), run_time)
 
-        attempts = [table.replace(for_table(self.first_attempt()), attempts=1)]
+        attempts = [table.replace(for_table(self.first_attempt()))]
         highest = last_attempt or self.responses.agg(F.max("attempt")).first()[0] or 1
         for attempt in range(2, highest + 1):
             if last_attempt is None and attempts[-1].where("status = 'rejected'").isEmpty():
                 break
-            attempts.append(table.append(for_table(self.retry(attempts[-1], attempt)), attempts=attempt))
+            attempts.append(table.append(for_table(self.retry(attempts[-1], attempt))))
         return attempts
 
     def _outcomes(self, batched: DataFrame, attempt: int) -> DataFrame:
@@ -147,5 +152,11 @@ class LoadLog:
 
 
 def final_outcomes(outcomes: DataFrame, *columns: str) -> DataFrame:
-    """Each row's outcome in the last attempt that sent it, with the columns named."""
-    return latest(outcomes.select("row_id", "attempt", *columns), ["row_id"], ["attempt"])
+    """Each row's outcome in the last attempt that sent it, with the columns named.
+
+    Only a rejection can be followed by another attempt, so no other row is shuffled.
+    """
+    outcomes = outcomes.select("row_id", "attempt", "status", *columns)
+    rejected = outcomes.where("status = 'rejected'")
+    superseded = outcomes.where("attempt > 1").selectExpr("row_id", "attempt - 1 AS attempt")
+    return outcomes.where("status <> 'rejected'").unionByName(rejected.join(superseded, ["row_id", "attempt"], "anti"))

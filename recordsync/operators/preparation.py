@@ -1,6 +1,8 @@
 """Work on a load's input before anything is sent: check it, shrink it, resolve and order it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +20,30 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["row_id"])
 
 
-def field_problems(describes: DataFrame, object_name: str, columns: Sequence[str]) -> Column:
-    """An expression listing a row's ``(field_name, problem)`` pairs under the object's description.
+def split_by_description(
+    rows: DataFrame, columns: Sequence[str], describes: DataFrame, object_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose text columns suit the object's description, and the others with their ``problems``.
 
-    The problems are ``required``, ``too long`` and ``bad date``. Only the entries for these
-    text columns are fetched; they become constants, so checking rows needs no join.
+    A problem is a ``field_name`` that is ``required``, ``too long`` or a ``bad date``. Only
+    the entries for these columns are fetched; as constants they spare the rows a join.
     """
     column_of = {field_name(column): column for column in columns}
     of_object = declared_fields(describes.where(F.col("object_name") == object_name))
     entries = of_object.where(F.col("field_name").isin(*column_of)).collect()
-    checks = []
+    checks: dict[tuple[str, str], Column] = {}
     for entry in sorted(entries, key=lambda entry: columns.index(column_of[entry.field_name])):
         value = named(column_of[entry.field_name])
-        broken = {}
         if entry.required:
-            broken["required"] = value.isNull() | (value == "")
+            checks[entry.field_name, "required"] = value.isNull() | (value == "")
         if entry.field_length is not None:
-            broken["too long"] = F.length(value) > entry.field_length
+            checks[entry.field_name, "too long"] = F.length(value) > entry.field_length
         if entry.field_type == "date":
-            broken["bad date"] = value.isNotNull() & parse_date(value).isNull()
-        checks += [F.when(test, F.struct(F.lit(entry.field_name), F.lit(name))) for name, test in broken.items()]
-    return F.array_compact(F.array(*checks).cast("array<struct<field_name: string, problem: string>>"))
+            checks[entry.field_name, "bad date"] = value.isNotNull() & parse_date(value).isNull()
+    is_faulty = reduce(or_, checks.values(), F.lit(False)).eqNullSafe(True)
+    found = [F.when(broken, F.struct(*map(F.lit, problem))) for problem, broken in checks.items()]
+    problems = F.array_compact(F.array(*found).cast("array<struct<field_name: string, problem: string>>"))
+    return rows.where(~is_faulty), rows.where(is_faulty).withColumn("problems", problems)
 
 
 def changed_rows(feed: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:

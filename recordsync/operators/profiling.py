@@ -1,6 +1,8 @@
 """Figures that help to choose a partition field and to foresee contention in a load."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ def profile_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return records.agg(F.array(*map(profile, fields)).alias("profiles")).select(F.inline("profiles"))
 
 
-def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+def frequent_values(rows: DataFrame, column: str, min_share: Fraction) -> DataFrame:
     """The values on at least this share of the rows that have one, with their exact ``row_count``."""
     filled = rows.select(named(column)).where(named(column).isNotNull())
-    least = min_share * filled.count()
+    least = math.ceil(min_share * filled.count())
     return filled.groupBy(named(column)).agg(F.count("*").alias("row_count")).where(F.col("row_count") >= least)

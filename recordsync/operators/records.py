@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.functions.json_values import METADATA, raw_struct, typed, typed_fields, without_metadata
+from recordsync.functions.json_values import compact_elements, raw_struct, typed, typed_fields, without_metadata
 from recordsync.sources.pages import (
     distinct_pages,
     parse_pages,
@@ -14,18 +14,19 @@ from recordsync.sources.pages import (
     with_column_names,
 )
 from recordsync.sources.storage import computed_once
-from recordsync.sources.table import Table
+from recordsync.sources.table import replace_tables
 
 
-def write_records(pages: DataFrame, schema: T.StructType, table: Table, quarantine: Table) -> DataFrame:
-    """Write the typed records of each distinct page, and set the unreadable pages aside."""
+def write_records(pages: DataFrame, schema: T.StructType, folder: str) -> DataFrame:
+    """Write each distinct page's typed records to ``folder/records``, or the page to ``folder/quarantine``."""
     parsed = distinct_pages(parse_pages(pages, schema).select("page_id", "readable", "records", "body"))
     with computed_once(parsed):
-        quarantine.replace(unreadable_pages(parsed))
-        return table.replace(with_column_names(typed_records(parsed, schema)))
+        records = with_column_names(typed_records(parsed, schema))
+        written, _ = replace_tables(pages.sparkSession, folder, records=records, quarantine=unreadable_pages(parsed))
+    return written
 
 
-def _distinct_records(pages: DataFrame, schema: T.StructType | None) -> DataFrame:
+def _distinct_records(pages: DataFrame, schema: T.StructType) -> DataFrame:
     return raw_records(distinct_pages(parse_pages(pages, schema).select("page_id", "records")))
 
 
@@ -64,25 +65,15 @@ def clean_records(pages: DataFrame) -> DataFrame:
     ``removed`` counts the metadata members taken out, ``field_count`` the top-level
     members that are left.
     """
-    records = _distinct_records(pages, None).selectExpr(
+    distinct = distinct_pages(pages.select("page_id", "body"))
+    parsed = parse_pages(distinct.withColumn("text", F.col("body")), T.StructType().add("Id", T.StringType()))
+    paired = F.arrays_zip(F.col("records.Id").alias("id"), compact_elements(F.col("text"), "records").alias("text"))
+    records = parsed.where("readable").select("page_id", F.posexplode(paired).alias("pos", "record"))
+    return records.withColumn("clean", without_metadata(F.col("record.text"))).selectExpr(
         "page_id",
         "pos",
-        "size(record) AS all_members",
-        f"map_filter(record, (name, value) -> name <> '{METADATA}') AS members",
-    )
-    texts = records.selectExpr(
-        "page_id",
-        "pos",
-        "all_members",
-        "string(try_element_at(members, 'Id')) AS id",
-        "size(members) AS field_count",
-        "to_json(members) AS text",
-    )
-    return texts.withColumn("clean", without_metadata(F.col("text"))).selectExpr(
-        "page_id",
-        "pos",
-        "id",
+        "record.id AS id",
         "clean.text AS record",
-        "all_members - field_count + clean.removed AS removed",
-        "field_count",
+        "clean.removed AS removed",
+        "size(array_distinct(json_object_keys(clean.text))) AS field_count",
     )

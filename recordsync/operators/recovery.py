@@ -13,7 +13,7 @@ from recordsync.operators.outcomes import BATCH, LoadLog
 from recordsync.operators.skew import latest, lookup
 
 
-def unfinished_rows(log: LoadLog) -> DataFrame:
+def unfinished_rows(log: LoadLog, *fields: str) -> DataFrame:
     """The batched rows without a usable response to attempt 1, with ``reason`` and ``resend``.
 
     A batch that got an unusable response may have been applied, so those of its rows that
@@ -21,7 +21,7 @@ def unfinished_rows(log: LoadLog) -> DataFrame:
     """
     answers = first_answers(log.responses).select(*BATCH, "results", "responses")
     unanswered = F.isnull("responses")
-    batched = log.batched()
+    batched = log.batched("id", *fields)
     return (
         batched.join(answers, BATCH, "left")
         .where("NOT results <=> batch_rows")
@@ -42,7 +42,7 @@ def check_doubtful_creates(log: LoadLog, target: DataFrame, columns: Sequence[st
     not created before the load was submitted. Adds ``match_count`` and ``least_id``.
     """
     sent = F.struct(*(f"original_record.{name}" for name in columns))
-    unfinished = unfinished_rows(log.with_fields("id", *columns))
+    unfinished = unfinished_rows(log, *columns)
     doubtful = unfinished.where(creates_record(unfinished))
     probes = doubtful.select("row_id", "load_id", sent.alias("match_key"), F.col("submitted_at").alias("asked_at"))
     records = target.select("id", F.struct(*columns).alias("match_key"), "created_date")
@@ -54,7 +54,7 @@ def verify_target(log: LoadLog, target: DataFrame, columns: Sequence[str]) -> Da
 
     Of the rows accepted under one id, the last row of the last load is what should be there.
     """
-    outcomes = log.with_fields(*columns).first_attempt().where("success AND record_id IS NOT NULL")
+    outcomes = log.first_attempt(*columns).where("success AND record_id IS NOT NULL")
     accepted = outcomes.selectExpr("record_id", "row_id", "submitted_at", "original_record AS sent")
     stored = target.select(F.col("id").alias("record_id"), F.struct(*columns).alias("stored"))
     return (

@@ -36,7 +36,8 @@ def duplicate_groups(records: DataFrame, identifiers: Sequence[Column]) -> DataF
     first, *others = identifiers
     names = [f"identifier_{number}" for number in range(len(others))]
     node = F.coalesce(F.concat(F.lit("value "), first), F.concat(F.lit("record "), "id")).alias("node")
-    nodes = records.select("id", "created_date", node, *(value.alias(name) for value, name in zip(others, names)))
+    # Normalising identifiers is costly, and they are read several times.
+    nodes = stage(records.select("id", "created_date", node, *(v.alias(name) for v, name in zip(others, names))), "nodes")
 
     def ties(name: str) -> DataFrame:
         holders = nodes.where(F.col(name).isNotNull()).select(name, F.col("node").alias("a")).distinct()

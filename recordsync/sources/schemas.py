@@ -3,7 +3,9 @@
 # The table that holds each object's records.
 OBJECT_TABLES = {"Account": "accounts", "Contact": "contacts", "Opportunity": "opportunities"}
 
-RESULTS = "array<struct<success: boolean, id: string, errors: array<struct<message: string, code: string>>>>"
+# What the service says about one record of a batch.
+RESULT = "struct<success: boolean, id: string, errors: array<struct<message: string, code: string>>>"
+RESULTS = f"array<{RESULT}>"
 
 TABLE_SCHEMAS = {
     "accounts": """

@@ -3,11 +3,15 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITES_AT_ONCE = 4
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, not yet created folder under ``spark.checkpoint.dir``, which all executors share."""
@@ -47,6 +51,16 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent writes at once, so that the tail of one does not leave executors idle.
+
+    They share the caller's job group, and all have ended before any error is raised.
+    """
+    with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    return [write.result() for write in running]
+
+
 class Folder:
     """A folder on any file system that Spark is configured for."""
 

@@ -14,11 +14,12 @@ is replacing. Nothing is ever deleted. A table has one writer at a time.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from recordsync.sources.storage import Folder
+from recordsync.sources.storage import Folder, side_by_side
 
 _COMMITS = "_commits"
 
@@ -114,3 +115,9 @@ class Table:
         if head is None:
             raise FileNotFoundError(f"No table has been committed in {self.folder.path}")
         return head
+
+
+def replace_tables(spark: SparkSession, folder: str, **contents: DataFrame) -> list[DataFrame]:
+    """Replace ``folder/<name>`` for each name, side by side, and return the tables as read back."""
+    writes = [partial(Table(spark, f"{folder}/{name}").replace, df) for name, df in contents.items()]
+    return side_by_side(spark, *writes)

@@ -113,6 +113,16 @@ def test_any_query_gets_an_inferred_or_declared_schema(spark, service):
     assert connector.query("nothing").columns == ["Id"]
 
 
+def test_parent_fields_can_be_extracted_in_given_ranges(spark, service):
+    select = "SELECT Id, Owner.Name FROM Deal WHERE "
+    service.answers = {
+        select + "(Name < 'M' OR Name = null)": pages([{"Id": "a", "Owner": {"attributes": {}, "Name": "Ann"}}]),
+        select + "(Name >= 'M')": pages([{"Id": "b", "Owner": None}]),
+    }
+    found = Connector(spark, service).extract("Deal", ["Id", "Owner.Name"], partition_field="Name", cuts=["M"])
+    assert sorted(tuples(found, "Id", "Owner.Name")) == [("a", "Ann"), ("b", None)]
+
+
 def named(*names, with_id=True):
     return [{"Id": "known" if with_id else None, "Name": name} for name in names]
 
@@ -155,9 +165,10 @@ def test_a_lost_task_repeats_no_finished_batch_and_no_create(spark, service, tmp
         assert Connector(spark, service).retry(report, risk_duplicates=True).successful_records == 1
 
 
-def test_a_dataframe_is_sent_in_the_order_named(spark, service):
+def test_a_dataframe_is_sent_in_the_order_named(spark, service, setting):
     rows = frame(spark, [(30, "c"), (10, "a"), (20, "b"), (10, "a")], "place int, Name string").repartition(3)
-    report = Connector(spark, service).load("Deal", rows, batch_size=2, order_by="place")
+    with setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        report = Connector(spark, service).load("Deal", rows, batch_size=2, order_by="place")
     assert service.calls("submit") == [["insert", ["a", "b"]], ["insert", ["c"]]]
     assert sorted(tuples(report.successes, "row_id", "original_record.Name")) == [(10, "a"), (20, "b"), (30, "c")]
 
