@@ -9,11 +9,13 @@ from recordsync.plans.ranges import RangePlan, plan_ranges
 from recordsync.sources.client import Client, Request
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.table import Table
+from recordsync.streaming.incremental import IncrementalTable
 
 __all__ = [
     "Client",
     "Connector",
     "DataFolder",
+    "IncrementalTable",
     "LoadLog",
     "LoadReport",
     "RangePlan",

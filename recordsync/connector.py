@@ -1,7 +1,7 @@
 """The front door for work with the remote service: extract, query, load and retry."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from recordsync.functions.field_types import column_type
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record, cut_batches
 from recordsync.operators.extract import check_fields
-from recordsync.operators.load_input import ordered_input
+from recordsync.operators.load_input import Records, ordered_input
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.records import clean_records
 from recordsync.operators.report import LoadReport
@@ -21,17 +21,19 @@ from recordsync.plans.cuts import check_range_count
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan
 from recordsync.sources.client import Connect, Request
 from recordsync.sources.pages import parse_pages, typed_records
-from recordsync.sources.storage import scratch_folder
+from recordsync.sources.storage import output_folder, scratch_folder
 from recordsync.sources.table import Table
 
 _ONE_RANGE = RangePlan(SERVICE_KEY, T.StringType(), ())
 
 
 @dataclass(frozen=True)
-class ServiceReport(LoadReport):
-    """A report that also knows where its load went and is kept, so that it can be retried."""
+class ServiceLoad:
+    """What one load asks for, and where its input, journal and outcomes are kept."""
 
     object_name: str
+    operation: str
+    batch_size: int
     folder: str
 
 
@@ -67,6 +69,7 @@ class Connector:
         partition_field: str | None = None,
         num_ranges: int = DEFAULT_RANGES,
         *,
+        balance: bool = False,
         cuts: Sequence | None = None,
         folder: str | None = None,
         ranges_per_step: int | None = None,
@@ -76,10 +79,10 @@ class Connector:
         ``where`` is in the service's own language. If a field is a path such as ``Account.Name``
         or a nested query, the schema is inferred as in :meth:`query`.
 
-        With a ``partition_field`` each range is one query in one task; give ``cuts`` if a
-        better plan is known than equal widths. Ranges are read at different moments, so split
-        on a field that does not change. The pages land in ``folder``, and giving the folder of
-        a stopped extract finishes it.
+        With a ``partition_field`` each range is one query in one task. Ranges have equal
+        widths, unless ``balance`` has the service count them to even out their sizes, or
+        ``cuts`` are given. They are read at different moments, so split on a field that does
+        not change. The pages land in ``folder``; giving that of a stopped extract finishes it.
         """
         check_range_count(num_ranges)
         described = self.describe(object_name)
@@ -89,12 +92,12 @@ class Connector:
         request = Request(object_name, fields, where, partition_field)
 
         def make_plan() -> RangePlan:
-            if partition_field is None:
+            if partition_field is None or (num_ranges == 1 and cuts is None):
                 return _ONE_RANGE
             field = described[partition_field]
             if cuts is not None:
                 return RangePlan(partition_field, column_type(field), tuple(sorted(set(cuts))))
-            return plan_service_ranges(self._client, request, field, num_ranges)
+            return plan_service_ranges(self._client, request, field, num_ranges, balance)
 
         pages = self._land(request, make_plan, folder, ranges_per_step)
         if len(own_fields) < len(fields):
@@ -115,13 +118,13 @@ class Connector:
     def load(
         self,
         object_name: str,
-        data: DataFrame | Sequence[Mapping],
+        data: Records,
         operation: str = DEFAULT_OPERATION,
         batch_size: int = DEFAULT_BATCH_SIZE,
         *,
         order_by: str | None = None,
         folder: str | None = None,
-    ) -> ServiceReport:
+    ) -> LoadReport[ServiceLoad]:
         """Insert, update or upsert the rows, whose columns are the service's fields, in batches.
 
         ``order_by`` names an integer column that orders the rows and is not sent. The input,
@@ -129,45 +132,46 @@ class Connector:
         finishes that load, with the rows it was first given.
         """
         check_load(operation, batch_size)
-        folder = folder or scratch_folder(self.spark, "load")
+        folder = output_folder(self.spark, folder, "load")
         kept, request = Table(self.spark, f"{folder}/input"), [object_name, operation, batch_size]
         if not kept.exists():
             kept.replace(distinct_rows(ordered_input(self.spark, data, order_by)), request=request)
         elif kept.notes()["request"] != request:
             raise ValueError(f"{folder} holds another load: {kept.notes()['request']}")
-        return self._send(object_name, kept.read(), operation, batch_size, 1, folder)
+        return self._send(ServiceLoad(object_name, operation, batch_size, folder), 1, kept.read())
 
     def retry(
-        self, report: ServiceReport, batch_size: int = DEFAULT_BATCH_SIZE, *, risk_duplicates: bool = False
-    ) -> ServiceReport:
+        self, report: LoadReport[ServiceLoad], batch_size: int | None = None, *, risk_duplicates: bool = False
+    ) -> LoadReport[ServiceLoad]:
         """Send a report's failed rows once more, under the same operation; report on those alone.
 
         Rows in doubt that would create a record are held back unless ``risk_duplicates``.
         """
-        check_load(report.operation, batch_size)
+        load = report.load if batch_size is None else replace(report.load, batch_size=batch_size)
+        check_load(load.operation, load.batch_size)
         failures = report.failures
         if not risk_duplicates:
             failures = failures.where(~(F.col("in_doubt") & creates_record(failures, SERVICE_KEY)))
-        rows = failures.select("row_id", "original_record")
-        return self._send(report.object_name, rows, report.operation, batch_size, report.attempt + 1, report.folder)
+        return self._send(load, report.attempt + 1, failures.select("row_id", "original_record"))
 
-    def _land(self, request: Request, make_plan, folder: str | None, ranges_per_step: int | None) -> DataFrame:
+    def _land(
+        self, request: Request, make_plan: Callable[[], RangePlan], folder: str | None, ranges_per_step: int | None
+    ) -> DataFrame:
         def fetch(plan: RangePlan, first: int, last: int) -> DataFrame:
-            return service_pages(self.spark, self._connect, range_requests(request, plan, first, last), self.concurrency)
+            requests = range_requests(request, plan, first, last)
+            return service_pages(self.spark, self._connect, requests, self.concurrency)
 
-        table = Table(self.spark, folder or scratch_folder(self.spark, "pages"))
-        identity = {**asdict(request), "fields": list(request.fields)}
+        table = Table(self.spark, output_folder(self.spark, folder, "pages"))
+        identity = {"query": request.text(), "field": request.partition_field}
         run = ResumableExtract(table, identity, make_plan, fetch, require_complete)
         return run.run(ranges_per_step).select("page_id", "body")
 
-    def _send(
-        self, object_name: str, rows: DataFrame, operation: str, batch_size: int, attempt: int, folder: str
-    ) -> ServiceReport:
-        batched = rows.join(cut_batches(rows, batch_size), "row_id").withColumns(
-            {"load_id": F.lit(0).cast("bigint"), "operation": F.lit(operation), "batch_no": F.col("batch_no").cast("int")}
+    def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame) -> LoadReport[ServiceLoad]:
+        batched = rows.join(cut_batches(rows, load.batch_size), "row_id").selectExpr(
+            "*", "0L AS load_id", f"'{load.operation}' AS operation"
         )
-        outcomes = send_attempt(batched, object_name, self._connect, folder, attempt, self.concurrency)
-        return ServiceReport.of(outcomes.drop("load_id"), operation, attempt, object_name=object_name, folder=folder)
+        outcomes = send_attempt(batched, load.object_name, self._connect, load.folder, attempt, self.concurrency)
+        return LoadReport.of(load, attempt, outcomes.drop("load_id"))
 
 
 def _typed(pages: DataFrame, schema: T.StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a load puts on the wire."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,26 @@ _WIRE_FORMAT = {
 }
 _NEW_ID_LENGTH = 32
 
+# A field in which a record lists the fields that it leaves out, as opposed to sets to null.
+ABSENT = "_absent"
+
 
 def payload(record: Column) -> Column:
     """A struct as one JSON object. Nulls are written out, because a null clears the field."""
     return F.to_json(record, _WIRE_FORMAT)
 
 
+def partial_payload(record: Column, fields: Sequence[str]) -> Column:
+    """Like :func:`payload` for a record with these fields, less those it lists as :data:`ABSENT`."""
+
+    def member(name: str) -> Column:
+        alone = payload(F.struct(record[name].alias(name)))
+        return F.when(~F.array_contains(record[ABSENT], name), F.substr(alone, F.lit(2), F.length(alone) - 2))
+
+    members = F.concat_ws(",", *(member(name) for name in fields if name != ABSENT))
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
 def new_id(*origin: Column) -> Column:
     """A 128-bit record id that depends only on where the record came from.
 

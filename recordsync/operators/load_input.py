@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsync.functions.payloads import ABSENT
 from recordsync.functions.text import named
 from recordsync.operators.extract import check_fields
 from recordsync.sources.storage import stage
 
+Records = DataFrame | Sequence[Mapping]
 
-def ordered_input(spark: SparkSession, data: DataFrame | Sequence[Mapping], order_by: str | None) -> DataFrame:
+
+def ordered_input(spark: SparkSession, data: Records, order_by: str | None) -> DataFrame:
     """Rows whose ``row_id`` stays the same however often they are read.
 
     ``order_by`` names an integer column without nulls, which is not part of the record.
@@ -20,11 +23,11 @@ def ordered_input(spark: SparkSession, data: DataFrame | Sequence[Mapping], orde
     because computing it again might number it differently.
     """
     if not isinstance(data, DataFrame):
-        data = _from_list(spark, data)
+        columns = _columns(data)
         if order_by is None:
             order_by = "_place"
-        else:
-            data = data.drop("_place")
+            columns[order_by] = pa.array(range(len(data)), pa.int64())
+        data = spark.createDataFrame(pa.table(columns))
     record = F.struct(*(named(name) for name in data.columns if name != order_by)).alias("original_record")
     if order_by is None:
         return stage(data.select(F.monotonically_increasing_id().alias("row_id"), record), "load-input")
@@ -35,9 +38,17 @@ def ordered_input(spark: SparkSession, data: DataFrame | Sequence[Mapping], orde
     return data.select(row_id.alias("row_id"), record)
 
 
-def _from_list(spark: SparkSession, records: Sequence[Mapping]) -> DataFrame:
-    """One column per key. A key that a record lacks is null there, and all-null columns are text."""
-    names = dict.fromkeys(name for record in records for name in record) or ["id"]
+def _columns(records: Sequence[Mapping]) -> dict[str, pa.Array]:
+    """One column per key; one with only nulls is text.
+
+    A key that a record lacks must not become a null that clears the field, so if the
+    records differ in their keys, each lists those it lacks.
+    """
+    names = list(dict.fromkeys(name for record in records for name in record)) or ["id"]
     columns = {name: pa.array([record.get(name) for record in records]) for name in names}
-    typed = {name: column.cast(pa.string()) if pa.types.is_null(column.type) else column for name, column in columns.items()}
-    return spark.createDataFrame(pa.table({**typed, "_place": pa.array(range(len(records)), pa.int64())}))
+    for name, column in columns.items():
+        if pa.types.is_null(column.type):
+            columns[name] = column.cast(pa.string())
+    if any(len(record) < len(names) for record in records):
+        columns[ABSENT] = pa.array([[name for name in names if name not in record] for record in records])
+    return columns

@@ -117,7 +117,7 @@ class LoadLog:
 
         Only loads with a response to this attempt were retried. Rows in doubt never are.
         """
-        answered = self.responses.where(f"attempt = {attempt:d}").select("load_id")
+        answered = self.responses.where(f"attempt = {attempt:d}").select("load_id").distinct()
         rejected = previous.where("status = 'rejected'").select("row_id", "load_id", *keep)
         retried = self.loads.join(answered, "load_id", "semi")
         return self._outcomes(cut_load_batches(rejected, retried, self.slices), attempt)

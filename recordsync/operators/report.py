@@ -2,20 +2,24 @@
 
 import logging
 from dataclasses import dataclass
-from typing import Self
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 
 from recordsync.operators.outcomes import count_outcomes
 
 logger = logging.getLogger("recordsync")
+Load = TypeVar("Load")
 
 
 @dataclass(frozen=True)
-class LoadReport:
-    """The counts of one attempt, and its written outcomes: reading them sends nothing again."""
+class LoadReport(Generic[Load]):
+    """The counts of one attempt, and its written outcomes: reading them sends nothing again.
 
-    operation: str
+    ``load`` says what was asked for and where it is kept, so that a retry can ask the same.
+    """
+
+    load: Load
     attempt: int
     outcomes: DataFrame
     total_records: int
@@ -24,10 +28,10 @@ class LoadReport:
     in_doubt_records: int
 
     @classmethod
-    def of(cls, outcomes: DataFrame, operation: str, attempt: int, **details) -> Self:
+    def of(cls, load: Load, attempt: int, outcomes: DataFrame) -> "LoadReport[Load]":
         counts = count_outcomes(outcomes).first().asDict()
-        logger.info("Attempt %d of an %s: %s", attempt, operation, counts)
-        return cls(operation, attempt, outcomes, **counts, **details)
+        logger.info("Attempt %d of the %s in %s: %s", attempt, load.operation, load.folder, counts)
+        return cls(load, attempt, outcomes, **counts)
 
     @property
     def successes(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from recordsync.functions.field_types import TYPE_CLASSES, column_type
 from recordsync.operators.page_checks import audit_pages
-from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts
+from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts, split_overfull
 from recordsync.plans.ranges import RangePlan, from_text
 from recordsync.sources.client import PAGE_COLUMNS, Client, Connect, Request, fetch_pages
 
@@ -19,22 +19,25 @@ class IncompleteAnswer(RuntimeError):
     """The pages of a query do not add up to the answer that they announce."""
 
 
-def plan_service_ranges(client: Client, request: Request, field: Mapping, num_ranges: int) -> RangePlan:
-    """Plan ranges from the field's declared type and the bounds of the matching records."""
+def plan_service_ranges(client: Client, request: Request, field: Mapping, num_ranges: int, balance: bool) -> RangePlan:
+    """Plan ranges from the field's declared type and the bounds of the matching records.
+
+    With ``balance``, ranges of times, numbers or ids that hold more than their share are
+    halved, at the cost of one counting query for each cut.
+    """
     data_type = column_type(field)
-    if isinstance(data_type, T.BooleanType):
-        raise ValueError(f"Cannot split on {field['name']!r}, which is boolean")
-    is_id = field.get("type") in TYPE_CLASSES["id"]
-    if num_ranges == 1 or field.get("type") == "time":
-        cuts = []
-    elif is_id:
-        cuts = id_cuts(*client.bounds(request), num_ranges)
-    elif isinstance(data_type, T.StringType):
-        cuts = letter_cuts(num_ranges)
-    else:
-        low, high = (None if bound is None else from_text(str(bound), data_type) for bound in client.bounds(request))
-        cuts = even_cuts(low, high, num_ranges, getattr(data_type, "scale", 0))
-    return RangePlan(field["name"], data_type, tuple(sorted(set(cuts))))
+    if isinstance(data_type, T.BooleanType) or field.get("type") == "time":
+        raise ValueError(f"Cannot split on {field['name']!r}, which is a {field['type']}")
+    if isinstance(data_type, T.StringType) and field.get("type") not in TYPE_CLASSES["id"]:
+        return RangePlan(field["name"], data_type, tuple(letter_cuts(num_ranges)))
+
+    is_id = isinstance(data_type, T.StringType)
+    cut = id_cuts if is_id else partial(even_cuts, scale=getattr(data_type, "scale", 0))
+    low, high = (None if bound is None else from_text(str(bound), data_type) for bound in client.bounds(request))
+    cuts = sorted(set(cut(low, high, num_ranges)))
+    if balance and cuts:
+        cuts = split_overfull(low, high, cuts, cut, lambda end: client.count(replace(request, end=end)))
+    return RangePlan(field["name"], data_type, tuple(cuts))
 
 
 def range_requests(request: Request, plan: RangePlan, first: int, last: int) -> dict[int, Request]:
@@ -42,7 +45,9 @@ def range_requests(request: Request, plan: RangePlan, first: int, last: int) ->
     return {i: replace(request, start=edges[i][0], end=edges[i][1]) for i in range(first, last + 1)}
 
 
-def service_pages(spark: SparkSession, connect: Connect, requests: Mapping[int, Request], concurrency: int) -> DataFrame:
+def service_pages(
+    spark: SparkSession, connect: Connect, requests: Mapping[int, Request], concurrency: int
+) -> DataFrame:
     """The pages of consecutively numbered queries, fetched by at most ``concurrency`` tasks.
 
     Every action on the result calls the service again, so write it once and read that.

@@ -2,30 +2,32 @@
 
 The result is as if the rows were applied one by one in order:
 
-=========  ==============  ================  ================  ===================
+=========  ==============  ================  ================  ==============
 operation  key is null     key is in target  key is unknown    key repeats
-=========  ==============  ================  ================  ===================
+=========  ==============  ================  ================  ==============
 insert     gets a new key  ``duplicate id``  added             first row wins
 update     ``missing id``  overwritten       ``id not found``  last row wins
 upsert     gets a new key  overwritten       added             last row wins
-=========  ==============  ================  ================  ===================
+=========  ==============  ================  ================  ==============
 
 Supplied fields overwrite, even with null; the others keep their values.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.functions.payloads import new_id
+from recordsync.functions.payloads import ABSENT, new_id
 from recordsync.functions.results import MESSAGE_SEPARATOR
 from recordsync.functions.text import named
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, cut_batches
 from recordsync.operators.extract import check_fields
-from recordsync.operators.load_input import ordered_input
+from recordsync.operators.load_input import Records, ordered_input
 from recordsync.operators.outcomes import stamped
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.report import LoadReport
@@ -39,20 +41,31 @@ AUDIT_COLUMNS = ("_action", "_last_row_id", "_rows_applied", "_key_generated")
 Rule = tuple[Column, str]
 
 
+@dataclass(frozen=True)
+class TableLoad:
+    """What one load asks for; ``values`` maps each supplied field to its expression."""
+
+    operation: str
+    batch_size: int
+    key: str
+    values: Mapping[str, Column]
+    rules: Sequence[Rule]
+    source_name: str
+    folder: str
+
+
 class TableLoader:
-    """Loads into ``folder/records`` and keeps the outcomes in ``folder/outcomes``.
+    """Loads into ``folder/records`` and keeps each load's outcomes under ``folder/loads``.
 
-    Until the first load the target's content is ``initial``. Each load writes its outcomes
-    first, derives the new content from what it wrote, and commits that last, so the table
-    always agrees with the report and a stopped run leaves the earlier table in place.
+    Until the first load the target's content is ``initial``. A load writes its outcomes
+    first, derives the new content from what it wrote, and commits that last. So the table
+    always agrees with the report, and a stopped run leaves the earlier table in place.
     """
 
     def __init__(self, initial: DataFrame, folder: str, key: str = "id"):
         check_fields(initial.columns, [key])
-        self.key = key
         self.records = Table(initial.sparkSession, f"{folder}/records")
-        self.outcomes = Table(initial.sparkSession, f"{folder}/outcomes")
-        self._initial = initial
+        self._initial, self._folder, self._key = initial, folder, key
 
     def read(self) -> DataFrame:
         """The target as it is now, without audit columns."""
@@ -60,7 +73,7 @@ class TableLoader:
 
     def load(
         self,
-        data: DataFrame | Sequence[Mapping],
+        data: Records,
         operation: str = DEFAULT_OPERATION,
         batch_size: int = DEFAULT_BATCH_SIZE,
         *,
@@ -70,7 +83,7 @@ class TableLoader:
         add_fields: bool = False,
         source_name: str = "",
         run_time: datetime | None = None,
-    ) -> LoadReport:
+    ) -> LoadReport[TableLoad]:
         """Apply the rows and report on them.
 
         ``order_by`` names an integer column; rows that share its value are copies.
@@ -81,71 +94,57 @@ class TableLoader:
         """
         check_load(operation, batch_size)
         rows = ordered_input(self.records.spark, data, order_by)
-        return self._apply(rows, operation, batch_size, 1, fields, rules, add_fields, source_name, run_time)
+        offered = rows.schema["original_record"].dataType.names
+        if ABSENT in offered and operation != "insert":
+            raise ValueError("Give all records the same keys: a missing one would clear its field")
+        if not isinstance(fields, Mapping):
+            check_fields(offered, fields or [])
+            fields = {name: named(name) for name in fields or offered}
+        values = {name: value for name, value in fields.items() if name not in (self._key, ABSENT)}
+        if not add_fields:
+            check_fields(self.read().columns, list(values))
+        folder = f"{self._folder}/loads/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        load = TableLoad(operation, batch_size, self._key, values, rules, source_name, folder)
+        return self._attempt(load, 1, rows, run_time)
 
-    def retry(
-        self,
-        report: LoadReport,
-        batch_size: int = DEFAULT_BATCH_SIZE,
-        *,
-        fields: Sequence[str] | Mapping[str, Column] | None = None,
-        rules: Sequence[Rule] = (),
-        source_name: str = "",
-    ) -> LoadReport:
-        """Load a report's failed rows once more under the same operation, adding to its outcomes."""
-        check_load(report.operation, batch_size)
-        rows = report.failures.select("row_id", "original_record")
-        return self._apply(rows, report.operation, batch_size, report.attempt + 1, fields, rules, False, source_name)
+    def retry(self, report: LoadReport[TableLoad], rules: Sequence[Rule] | None = None) -> LoadReport[TableLoad]:
+        """Load a report's failed rows once more in the same way, or under other rules."""
+        load = report.load if rules is None else replace(report.load, rules=rules)
+        return self._attempt(load, report.attempt + 1, report.failures.select("row_id", "original_record"), None)
 
-    def _apply(self, rows, operation, batch_size, attempt, fields, rules, add_fields, source_name, run_time=None):
+    def _attempt(self, load: TableLoad, attempt: int, rows: DataFrame, run_time: datetime | None) -> LoadReport:
         current = self.read()
-        record_type = rows.schema["original_record"].dataType
-        if not isinstance(fields, Mapping):
-            check_fields(record_type.names, fields or [])
-            fields = {name: named(name) for name in fields or record_type.names}
-        values = {name: value for name, value in fields.items() if name != self.key}
-        if not add_fields:
-            check_fields(current.columns, list(values))
-
-        checked = _check_rows(rows, current.schema, self.key, operation, values, rules, source_name)
-        outcomes = _judge(checked, current.select(named(self.key).alias("record_id")), operation, batch_size)
-        outcomes = stamped(outcomes.withColumn("attempt", F.lit(attempt)), run_time)
-        written = self.outcomes.replace(outcomes) if attempt == 1 else self.outcomes.append(outcomes)
-        report = LoadReport.of(written, operation, attempt)
-        self.records.replace(_merge(current, report.successes, self.key, values), last_load=report.counts())
+        existing = current.select(named(load.key).alias("record_id"))
+        outcomes = _judge(_check_rows(rows, current.schema, load), existing, load).withColumn("attempt", F.lit(attempt))
+        written = Table(self.records.spark, load.folder).append(stamped(outcomes, run_time))
+        report = LoadReport.of(load, attempt, written)
+        last_load = {"outcomes": load.folder, "attempt": attempt, **report.counts()}
+        self.records.replace(_merge(current, report.successes, load), last_load=last_load)
         return report
 
 
 def _over_records(rows: DataFrame) -> DataFrame:
     """Open up ``original_record`` for the caller's expressions; our own columns move into ``_row``."""
-    return rows.select(F.struct("*").alias("_row"), "original_record.*")
-
-
-def _check_rows(
-    rows: DataFrame,
-    target: T.StructType,
-    key: str,
-    operation: str,
-    values: Mapping[str, Column],
-    rules: Sequence[Rule],
-    source_name: str,
-) -> DataFrame:
-    """Add the ``record_id`` that a row would write, and ``problems`` that need no look at the target."""
+    return rows.selectExpr("struct(*) AS _row", "original_record.*")
+
+
+def _check_rows(rows: DataFrame, target: T.StructType, load: TableLoad) -> DataFrame:
+    """Add the ``record_id`` that a row would write, and the ``problems`` that need no look at the target."""
     records = _over_records(rows)
-    key_type = target[key].dataType
-    given_key = named(key) if key in records.columns else F.lit(None)
+    key_type = target[load.key].dataType
+    given_key = named(load.key) if load.key in records.columns else F.lit(None)
     record_id = given_key.try_cast(key_type)
-    if operation != "update" and isinstance(key_type, T.StringType):
-        origin = (F.lit(source_name).alias("source"), F.col("_row.row_id"), F.col("_row.original_record"))
+    if load.operation != "update" and isinstance(key_type, T.StringType):
+        origin = (F.lit(load.source_name).alias("source"), F.col("_row.row_id"), F.col("_row.original_record"))
         record_id = F.coalesce(record_id, new_id(*origin))
 
-    supplied = records.select(*(value.alias(name) for name, value in values.items())).schema
+    supplied = records.select(*(value.alias(name) for name, value in load.values.items())).schema
     misfits = [
         (value.isNotNull() & value.try_cast(target[name].dataType).isNull(), f"bad {name}")
-        for name, value in values.items()
+        for name, value in load.values.items()
         if name in target.names and supplied[name].dataType != target[name].dataType
     ]
-    checks = [*rules, *misfits, (record_id.isNull(), "missing id")]
+    checks = [*load.rules, *misfits, (record_id.isNull(), "missing id")]
     problems = F.concat_ws(MESSAGE_SEPARATOR, *(F.when(broken, message) for broken, message in checks))
     return records.select(
         "_row.*",
@@ -155,25 +154,25 @@ def _check_rows(
     )
 
 
-def _judge(checked: DataFrame, existing: DataFrame, operation: str, batch_size: int) -> DataFrame:
+def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFrame:
     """Decide every row. Verdicts are reached on ids alone and joined to the wide rows by ``row_id``."""
     passing = checked.where("problems IS NULL").select("row_id", "record_id")
-    if operation == "update":
+    if load.operation == "update":
         marked = lookup(passing.distinct(), existing, ["record_id"], ["row_id"], "semi")
         action, refusal = "if(marked, 'updated', NULL)", "id not found"
     else:
         first_rows = passing.groupBy("record_id").agg(F.min("row_id").alias("row_id"))
         marked = first_rows.join(existing, "record_id", "anti")
-        otherwise = "'updated'" if operation == "upsert" else "NULL"
+        otherwise = "'updated'" if load.operation == "upsert" else "NULL"
         action, refusal = f"if(marked, 'inserted', {otherwise})", "duplicate id"
     return (
         distinct_rows(checked)
-        .join(cut_batches(checked, batch_size).select("row_id", "batch_no"), "row_id")
+        .join(cut_batches(checked, load.batch_size).select("row_id", "batch_no"), "row_id")
         .join(marked.selectExpr("row_id", "true AS marked"), "row_id", "left")
         .withColumn("action", F.expr(f"if(problems IS NULL, {action}, NULL)"))
         .selectExpr(
             "row_id",
-            f"'{operation}' AS operation",
+            f"'{load.operation}' AS operation",
             "batch_no",
             "action IS NOT NULL AS success",
             "false AS in_doubt",
@@ -186,30 +185,31 @@ def _judge(checked: DataFrame, existing: DataFrame, operation: str, batch_size:
     )
 
 
-def _merge(current: DataFrame, accepted: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:
+def _merge(current: DataFrame, accepted: DataFrame, load: TableLoad) -> DataFrame:
     """The target with each id's last accepted row applied, plus the audit columns."""
     types = {field.name: field.dataType for field in current.schema}
+    values = [(value.try_cast(types[name]) if name in types else value, name) for name, value in load.values.items()]
     changes = _over_records(accepted).select(
-        F.col("_row.record_id").alias(key),
+        F.col("_row.record_id").alias(load.key),
         F.col("_row.row_id").alias("_last_row_id"),
         F.col("_row.key_generated").alias("_key_generated"),
-        *((value.try_cast(types[name]) if name in types else value).alias(f"_new_{name}") for name, value in values.items()),
+        *(value.alias(f"_new_{name}") for value, name in values),
     )
-    winners = latest(changes, [key], ["_last_row_id"], F.count("*").alias("_rows_applied"))
+    winners = latest(changes, [load.key], ["_last_row_id"], F.count("*").alias("_rows_applied"))
     touched = F.col("_last_row_id").isNotNull()
 
     def merged(name: str) -> Column:
-        if name not in values:
+        if name not in load.values:
             return named(name)
         new = named(f"_new_{name}")
         return (F.when(touched, new).otherwise(named(name)) if name in types else new).alias(name)
 
     return (
         current.withColumn("_existed", F.lit(True))
-        .join(winners, key, "full")
+        .join(winners, load.key, "full")
         .select(
-            *map(merged, {**types, **values}),
-            F.expr("CASE WHEN _last_row_id IS NULL THEN 'kept' WHEN _existed THEN 'updated' ELSE 'inserted' END AS _action"),
+            *map(merged, {**types, **load.values}),
+            F.expr("if(_last_row_id IS NULL, 'kept', if(_existed, 'updated', 'inserted')) AS _action"),
             "_last_row_id",
             F.expr("coalesce(_rows_applied, 0) AS _rows_applied"),
             F.expr("_key_generated <=> true AS _key_generated"),

@@ -6,15 +6,20 @@ predicates need no cast and reach the scan.
 
 import math
 import string
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from functools import cache
+from itertools import pairwise
 from os.path import commonprefix
 
 _MICROSECOND = timedelta(microseconds=1)
 # The characters of record ids in code point order.
 _ID_DIGITS = string.digits + string.ascii_uppercase + string.ascii_lowercase
 _ID_PLACES = 8
+# Floats could be halved a thousand times around one hot value.
+_MOST_HALVINGS = 48
 
 
 def check_range_count(num_ranges: int) -> None:
@@ -69,3 +74,31 @@ def id_cuts(low: str | None, high: str | None, num_ranges: int) -> list[str]:
         return shared + "".join(_ID_DIGITS[number // weight % base] for weight in weights)
 
     return sorted({to_id(number) for number in even_cuts(to_number(low), to_number(high), num_ranges)})
+
+
+def split_overfull(low, high, cuts: Sequence, cut: Callable, rows_below: Callable) -> list:
+    """Better cuts for clumped values: halve the ranges that exceed an equal share, then join small ones.
+
+    ``cut(start, end, 2)`` gives a range's middle. ``rows_below(value)`` counts the rows
+    before a value, and all rows for None. Rows with one value, or within one second, stay
+    together however many they are.
+    """
+    rows_below = cache(rows_below)
+    share = math.ceil(rows_below(None) / (len(cuts) + 1))
+
+    def size(start, end) -> int:
+        return rows_below(end) - (0 if start is None else rows_below(start))
+
+    def middles(start, end, depth: int) -> list:
+        if size(start, end) <= share or depth == _MOST_HALVINGS:
+            return []
+        first, last = low if start is None else start, high if end is None else end
+        middle = next((value for value in cut(first, last, 2) if first < value < last), None)
+        return [] if middle is None else [*middles(start, middle, depth + 1), middle, *middles(middle, end, depth + 1)]
+
+    fine = [edge for start, end in pairwise([None, *cuts, None]) for edge in (*middles(start, end, 0), end)]
+    kept = [None]
+    for edge, next_edge in pairwise(fine):
+        if size(kept[-1], edge) > 0 and size(kept[-1], next_edge) > share:
+            kept.append(edge)
+    return kept[1:]

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.times import parse_instant
-from recordsync.operators.preparation import distinct_rows
-from recordsync.operators.skew import latest
+from recordsync.streaming.incremental import Merge
 from recordsync.streaming.sync import Sync
 
-_CHANGE_ORDER = ("change_time", "last_row_id")
-
 
 class FeedUpsert(Sync):
     """Upserts the columns into a table that starts as ``target``; the latest change per id wins.
@@ -22,22 +19,14 @@ class FeedUpsert(Sync):
     """
 
     def __init__(self, feed: DataFrame, target: DataFrame, columns: Sequence[str], folder: str):
-        super().__init__(feed, folder)
+        not_supplied = [name for name in target.columns if name not in ("id", *columns)]
+        super().__init__(feed, folder, Merge(["id"], newest_by=["change_time", "last_row_id"], kept=not_supplied))
         self._columns = list(columns)
-        self._other_columns = [name for name in target.columns if name not in ("id", *columns)]
-        untouched = {"change_time": F.lit(None).cast("timestamp"), "last_row_id": F.lit(None).cast("bigint")}
-        start = target.withColumns(untouched)
-        self._layout = start.schema
-        self.table = self._output("table", ["id"], self._merge)
-        self.quarantine = self._output("quarantine", ["row_id"], distinct_rows)
-        if not self.table.table.exists():
-            self.table.table.replace(start)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        # Only the target's own row has values in the columns that the feed does not supply.
-        kept = [F.any_value(name, True).alias(name) for name in self._other_columns]
-        winners = latest(rows, ["id"], _CHANGE_ORDER, *kept, columns=[*self._columns, *_CHANGE_ORDER])
-        return winners.select(*self._layout.names)
+        self._quarantine = self._table("quarantine", Merge(["row_id"]))
+        untouched = target.selectExpr("*", "timestamp(NULL) AS change_time", "bigint(NULL) AS last_row_id")
+        if not self.output.table.exists():
+            self.output.table.replace(untouched)
+        self._layout = self.output.table.read().schema
 
     def process(self, rows: DataFrame, increment: int) -> None:
         changes = rows.where("id IS NOT NULL").select(
@@ -46,5 +35,5 @@ class FeedUpsert(Sync):
             F.coalesce(parse_instant(F.col("changed_at")), F.col("received_at")).alias("change_time"),
             F.col("row_id").alias("last_row_id"),
         )
-        self.table.add(changes.to(self._layout), increment)
-        self.quarantine.add(rows.where("id IS NULL"), increment)
+        self.output.add(changes.to(self._layout), increment)
+        self._quarantine.add(rows.where("id IS NULL"), increment)

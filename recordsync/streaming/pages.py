@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.operators.mirror import newest_versions, sightings, version_schema
+from recordsync.operators.mirror import VERSION_ORDER, sightings, version_schema
 from recordsync.sources.pages import (
     distinct_pages,
     pages_of,
@@ -16,8 +16,11 @@ from recordsync.sources.pages import (
     with_column_names,
 )
 from recordsync.sources.storage import computed_once
+from recordsync.streaming.incremental import Merge
 from recordsync.streaming.sync import Sync
 
+_PARSED = ("page_id", "readable", "records", "body")
+
 
 class RecordAppender(Sync):
     """Appends each page's typed records exactly once, however late a copy of it lands.
@@ -27,22 +30,21 @@ class RecordAppender(Sync):
     """
 
     def __init__(self, pages: DataFrame, object_name: str, schema: T.StructType, folder: str):
-        super().__init__(pages_of(pages, object_name), folder)
+        super().__init__(pages_of(pages, object_name), folder, merge=None)
         self._schema = schema
-        self.table = self._output("table")
-        self.quarantine = self._output("quarantine")
-        self._ledger = self._output("ledger", ["page_id"], distinct_pages)
+        self._quarantine = self._table("quarantine")
+        self._ledger = self._table("ledger", Merge(["page_id"]))
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        parsed = distinct_pages(parse_pages(rows, self._schema).select("page_id", "readable", "records", "body"))
+        parsed = distinct_pages(parse_pages(rows, self._schema).select(*_PARSED))
         if self._ledger.table.exists():
             # Ids mostly rise, so this range lets the scan skip nearly all of a long ledger.
             low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
             taken = self._ledger.table.read().where(F.col("page_id").between(low, high))
             parsed = parsed.join(taken, "page_id", "anti")
         with computed_once(parsed) as new_pages:
-            self.table.add(with_column_names(typed_records(new_pages, self._schema)), increment)
-            self.quarantine.add(unreadable_pages(new_pages), increment)
+            self.output.add(with_column_names(typed_records(new_pages, self._schema)), increment)
+            self._quarantine.add(unreadable_pages(new_pages), increment)
             self._ledger.add(new_pages.select("page_id"), increment)
 
 
@@ -50,12 +52,11 @@ class MirrorSync(Sync):
     """Keeps the newest version of every record; an older one that lands later changes nothing."""
 
     def __init__(self, pages: DataFrame, object_name: str, columns: Sequence[str], folder: str):
-        super().__init__(pages_of(pages, object_name), folder)
+        super().__init__(pages_of(pages, object_name), folder, Merge(["id"], newest_by=VERSION_ORDER))
         self._schema = version_schema(columns)
-        self.table = self._output("table", ["id"], newest_versions)
-        self.quarantine = self._output("quarantine", ["page_id"], distinct_pages)
+        self._quarantine = self._table("quarantine", Merge(["page_id"]))
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        with computed_once(parse_pages(rows, self._schema).select("page_id", "readable", "records", "body")) as parsed:
-            self.table.add(sightings(parsed, self._schema), increment)
-            self.quarantine.add(unreadable_pages(parsed), increment)
+        with computed_once(parse_pages(rows, self._schema).select(*_PARSED)) as parsed:
+            self.output.add(sightings(parsed, self._schema), increment)
+            self._quarantine.add(unreadable_pages(parsed), increment)

@@ -1,13 +1,12 @@
 """Streams over the service's responses to batches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recordsync.operators.batches import cut_load_batches, valid_loads
 from recordsync.operators.load_reports import hourly_progress
 from recordsync.operators.outcomes import BATCH, last_responses, pair_results
-from recordsync.operators.skew import latest
 from recordsync.sources.table import Table
+from recordsync.streaming.incremental import Merge
 from recordsync.streaming.sync import Sync
 
 
@@ -19,8 +18,7 @@ class OutcomeSync(Sync):
     """
 
     def __init__(self, responses: DataFrame, jobs: DataFrame, rows: DataFrame, folder: str):
-        super().__init__(responses, folder)
-        self.table = self._output("table", ["row_id"], lambda outcomes: latest(outcomes, ["row_id"], ["response_id"]))
+        super().__init__(responses, folder, Merge(["row_id"], newest_by=["response_id"]))
         placement = Table(responses.sparkSession, f"{folder}/batches")
         if not placement.exists():
             batched = cut_load_batches(rows.select("row_id", "load_id"), valid_loads(jobs))
@@ -30,21 +28,16 @@ class OutcomeSync(Sync):
     def process(self, rows: DataFrame, increment: int) -> None:
         counting = last_responses(rows, attempt=1)
         answered = self._batched.join(counting.select(*BATCH, "response_id"), BATCH)
-        self.table.add(pair_results(answered, counting).select("row_id", "response_id", "status", "record_id"), increment)
+        outcomes = pair_results(answered, counting).select("row_id", "response_id", "status", "record_id")
+        self.output.add(outcomes, increment)
 
 
 class ProgressSync(Sync):
     """Keeps counts per load and hour. A late response is added to the hour in which it was sent."""
 
-    _KEYS = ("load_id", "hour_start")
-
     def __init__(self, responses: DataFrame, folder: str):
-        super().__init__(responses, folder)
-        self.table = self._output("table", self._KEYS, self._add_up)
-
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in counts.columns if name not in self._KEYS]
-        return counts.groupBy(*self._KEYS).agg(*totals)
+        counts = ["responses", "faults", "succeeded", "failed"]
+        super().__init__(responses, folder, Merge(["load_id", "hour_start"], summed=counts))
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        self.table.add(hourly_progress(rows), increment)
+        self.output.add(hourly_progress(rows), increment)

@@ -1,64 +1,26 @@
-"""What all streams share: tables that take each increment once, and starting and stopping."""
+"""What all streams share: their folder, and starting and stopping."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from recordsync.sources.table import Table
+from recordsync.streaming.incremental import IncrementalTable, Merge
 
 # Spark numbers increments from 0. This one stands for a source that is still empty.
 _BEFORE_FIRST = -1
 
 
-class IncrementalTable:
-    """A table that a stream appends to or, given ``keys`` and ``merge``, merges into.
-
-    An increment's number is committed with its rows, so one that Spark replays after a
-    stop is skipped. ``merge`` reduces rows to one per key and must not care how they were
-    divided. Rewriting a large table for every increment would be far too costly, so
-    increments are kept as parts, merged when read, and folded in every ``fold_after`` parts.
-    """
-
-    def __init__(
-        self,
-        table: Table,
-        keys: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        fold_after: int = 16,
-    ):
-        self.table, self._keys, self._merge, self._fold_after = table, list(keys), merge, fold_after
-
-    def add(self, rows: DataFrame, increment: int) -> None:
-        if self.table.notes().get("increment", _BEFORE_FIRST - 1) >= increment:
-            return
-        self.table.append(self._merge(rows) if self._merge else rows, increment=increment)
-        if self._merge and len(self.table.paths()) > self._fold_after:
-            self.fold()
-
-    def fold(self) -> None:
-        """Rewrite the table as one part, which any Parquet reader can take as it is."""
-        self.table.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The merged content. Only rows whose key occurs in a recent part are merged."""
-        base_path, *recent_paths = self.table.paths()
-        if self._merge is None or not recent_paths:
-            return self.table.read([base_path, *recent_paths])
-        base, recent = self.table.read([base_path]), self.table.read(recent_paths)
-        touched = recent.select(*self._keys)
-        merged = self._merge(base.join(touched, self._keys, "semi").unionByName(recent))
-        return base.join(touched, self._keys, "anti").unionByName(merged).select(*base.columns)
-
-
 class Sync(ABC):
-    """Keeps ``folder/table`` current from a stream, resuming from ``folder/checkpoint``."""
+    """Keeps ``folder/table`` current from a stream, resuming from ``folder/checkpoint``.
 
-    table: IncrementalTable
+    Others can read the table at any time through :meth:`IncrementalTable.open`.
+    """
 
-    def __init__(self, stream: DataFrame, folder: str):
+    def __init__(self, stream: DataFrame, folder: str, merge: Merge | None):
         self._stream, self._folder = stream, folder
+        self.output = self._table("table", merge)
 
     @abstractmethod
     def process(self, rows: DataFrame, increment: int) -> None:
@@ -73,9 +35,9 @@ class Sync(ABC):
     def catch_up(self) -> DataFrame:
         """Process all input that has landed, and return the table."""
         self.start().awaitTermination()
-        if not self.table.table.exists():
+        if not self.output.table.exists():
             self.process(self._stream.sparkSession.createDataFrame([], self._stream.schema), _BEFORE_FIRST)
-        return self.table.read()
+        return self.output.read()
 
-    def _output(self, name: str, *merging) -> IncrementalTable:
-        return IncrementalTable(Table(self._stream.sparkSession, f"{self._folder}/{name}"), *merging)
+    def _table(self, name: str, merge: Merge | None = None) -> IncrementalTable:
+        return IncrementalTable(Table(self._stream.sparkSession, f"{self._folder}/{name}"), merge)

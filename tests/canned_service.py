@@ -64,6 +64,7 @@ class CannedService:
         """A record's name says what happens to it or to its batch."""
         names = [json.loads(record)["Name"] for record in records]
         self._note("submit", operation, names)
+        self._note("records", *records)
         if "kills the task" in names and self._first_time("killed"):
             os._exit(1)
         if "times out once" in names and self._first_time("timed out"):

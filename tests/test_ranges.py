@@ -1,8 +1,10 @@
+import math
 import random
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 
 from recordsync.jobs import planning
 from recordsync.plans.adaptive import adaptive_ranges
-from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts
+from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts, split_overfull
 from recordsync.plans.ranges import RangePlan, plan_ranges
 from tests.helpers import database, dicts, frame, tuples, utc
 
@@ -34,6 +36,21 @@ def test_id_cuts_ascend(ids, num_ranges):
     assert cuts == sorted(set(cuts)) and len(cuts) < num_ranges
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 10**12), min_size=1, max_size=80), st.integers(2, 12))
+def test_overfull_ranges_are_split_until_only_equal_values_overfill_one(values, num_ranges):
+    values.sort()
+    low, high = values[0], values[-1] + 1
+    even = sorted(set(even_cuts(low, high, num_ranges)))
+
+    def rows_below(end):
+        return len(values) if end is None else bisect_left(values, end)
+
+    cuts = split_overfull(low, high, even, even_cuts, rows_below)
+    assert cuts == sorted(set(cuts)) and len(cuts) <= 2 * num_ranges
+    for start, end in pairwise([0, *map(rows_below, cuts), len(values)]):
+        assert end - start <= math.ceil(len(values) / (len(even) + 1)) or values[start] == values[end - 1]
+
+
 def test_cuts_by_kind():
     assert "".join(letter_cuts(10)) == "CEGIKMOQSUWY"
     assert "".join(letter_cuts(4)) == "GMSY" and len(letter_cuts(100)) == 25 and letter_cuts(1) == []
@@ -102,7 +119,7 @@ def assert_balanced(report, values, num_ranges, tolerance):
     cuts = [row["range_end"] for row in report[:-1]]
     assert len(report) == num_ranges and cuts == sorted(cuts) == [row["range_start"] for row in report[1:]]
     below = [0, *(bisect_left(values, cut) for cut in cuts), len(values)]
-    assert [row["row_count"] for row in report] == [end - start for start, end in zip(below, below[1:])]
+    assert [row["row_count"] for row in report] == [end - start for start, end in pairwise(below)]
     for i, cut in enumerate(cuts, 1):
         assert bisect_left(values, cut) <= (i / num_ranges + tolerance) * len(values) + 1
         assert bisect_right(values, cut) >= (i / num_ranges - tolerance) * len(values) - 1

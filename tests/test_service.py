@@ -173,6 +173,14 @@ def test_a_dataframe_is_sent_in_the_order_named(spark, service, setting):
     assert sorted(tuples(report.successes, "row_id", "original_record.Name")) == [(10, "a"), (20, "b"), (30, "c")]
 
 
+def test_a_key_that_a_record_lacks_is_not_sent_as_null(spark, service):
+    connector = Connector(spark, service)
+    report = connector.load("Deal", [{"Name": "invalid", "Fax": None}, {"Name": "b", "Staff": 1}], "update")
+    connector.retry(report)
+    first, second = '{"Name":"invalid","Fax":null}', '{"Name":"b","Staff":1}'
+    assert service.calls("records") == [[first], [first, second]]
+
+
 def test_bad_load_arguments_send_nothing(spark, service):
     for arguments in [("delete", 1), ("insert", 0)]:
         with pytest.raises(ValueError):

@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from recordsync import DataFolder, Table
+from recordsync import DataFolder, IncrementalTable, Table
 from recordsync.jobs import streams
 from recordsync.jobs.definitions import definition
-from recordsync.operators.skew import latest
-from recordsync.streaming.sync import IncrementalTable
+from recordsync.streaming.feed import FeedUpsert
+from recordsync.streaming.incremental import Merge
 from tests.awkward import write_awkward_tables
 from tests.helpers import assert_same_rows, bag, frame, tuples, write_table
 
@@ -58,22 +58,23 @@ def test_shuffled_increments_and_a_crash_change_nothing(spark, whole, tmp_path,
         object_name = "Opportunity" if name == "stream_pages_to_table" else "Account"
         unreadable = f"""SELECT DISTINCT page_id, body FROM result_pages WHERE object_name = '{object_name}'
                          AND (NOT coalesce(json_valid(body), false) OR body = '{{"records":[1]}}')"""
-        assert assert_same_rows(Table(spark, out / "quarantine").read().distinct(), unreadable, whole) > 0
+        assert assert_same_rows(IncrementalTable.open(spark, out / "quarantine").read(), unreadable, whole) > 0
     if source == "account_feed":
         without_id = "SELECT DISTINCT * FROM account_feed WHERE id IS NULL"
-        assert assert_same_rows(Table(spark, out / "quarantine").read().distinct(), without_id, whole) > 0
+        assert assert_same_rows(IncrementalTable.open(spark, out / "quarantine").read(), without_id, whole) > 0
 
 
 def test_the_feed_leaves_other_columns_alone(spark, whole, tmp_path):
     data = DataFolder(spark, whole)
-    sync = streams.FeedUpsert(data.stream("account_feed", files_per_increment=1), data.records("Account"), ["name"], str(tmp_path))
-    table = sync.catch_up().join(data.records("Account").select("id"), "id")
-    assert sync.table.table.notes()["increment"] == 1
-    assert bag(table, "id", "industry", "employees") == bag(data.records("Account"), "id", "industry", "employees")
+    accounts, feed = data.records("Account"), data.stream("account_feed", files_per_increment=1)
+    table = FeedUpsert(feed, accounts, ["name"], str(tmp_path)).catch_up().join(accounts.select("id"), "id")
+    assert Table(spark, tmp_path / "table").notes()["increment"] == 1
+    assert bag(table, "id", "industry", "employees") == bag(accounts, "id", "industry", "employees")
 
 
 def test_parts_are_folded_in_and_replays_skipped(spark, tmp_path):
-    table = IncrementalTable(Table(spark, tmp_path), ["key"], lambda rows: latest(rows, ["key"], ["version"]), fold_after=2)
-    for increment, rows in [(0, [(1, 5), (2, 1)]), (1, [(1, 4)]), (1, [(1, 99)]), (2, [(2, 2)]), (3, [(3, 1)])]:
-        table.add(frame(spark, rows, "key int, version int"), increment)
-    assert sorted(tuples(table.read())) == [(1, 5), (2, 2), (3, 1)] and len(table.table.paths()) == 2
+    table = IncrementalTable(Table(spark, tmp_path), Merge(["key"], newest_by=["version"], summed=["n"]), most_parts=2)
+    for increment, rows in [(0, [(1, 5), (2, 1)]), (1, [(1, 4)]), (1, [(1, 99)]), (2, [(2, 2)]), (3, [(2, 0)])]:
+        table.add(frame(spark, rows, "key int, version int").selectExpr("*", "1L AS n"), increment)
+    assert len(table.table.paths()) == 2
+    assert sorted(tuples(IncrementalTable.open(spark, tmp_path).read())) == [(1, 5, 2), (2, 2, 3)]

@@ -83,7 +83,7 @@ def test_keys_that_are_not_text_cannot_be_generated(spark, tmp_path):
     assert sorted(tuples(loader.read())) == [(1, "x"), (2, "z")]
 
 
-def test_a_retry_repeats_only_the_failures_under_the_same_operation(loader):
+def test_a_retry_repeats_only_the_failures_under_the_same_operation(spark, loader):
     first = loader.load([{"id": "a", "name": "1"}, {"id": "late", "name": "2"}, {"id": "never", "name": "3"}], "update")
     loader.load([{"id": "late"}], "insert")
     second = loader.retry(first)
@@ -92,6 +92,15 @@ def test_a_retry_repeats_only_the_failures_under_the_same_operation(loader):
         (2, 2, "update", False),
     ]
     assert ("late", "2", None) in tuples(loader.read())
+    assert bag(Table(spark, first.load.folder).read(), "attempt") == {(1,): 3, (2,): 2}
+
+
+def test_records_with_different_keys_can_only_be_inserted(loader):
+    records = [{"id": "x", "name": "X"}, {"staff": 7}]
+    with pytest.raises(ValueError, match="same keys"):
+        loader.load(records, "upsert")
+    assert loader.load(records, "insert").successful_records == 2
+    assert {("X", None), (None, 7)} < set(tuples(loader.read(), "name", "staff"))
 
 
 def test_a_stopped_load_leaves_the_earlier_table(loader, monkeypatch):
