@@ -152,17 +152,14 @@ def extract_empty(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return describe_files(Table(spark, folder))
 
 
-def extract_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse recovery: stop a contact extract in its fifth range, and let a second run finish it."""
-    contacts = DataFolder(spark, data_dir).records("Contact")
-    folder = output_folder(spark, out_dir, "contact-extract")
+def start_contact_extract(data: DataFolder, folder: str) -> ResumableExtract:
+    """A run of the contact extract, which takes up whatever an earlier one left in the folder."""
+    return resumable_table_extract(data.records("Contact"), folder, ["id", "last_name", "email"], "created_date")
 
-    def start_run() -> ResumableExtract:
-        return resumable_table_extract(contacts, folder, ["id", "last_name", "email"], "created_date")
 
-    first = start_run()
-    if first.run_no == 1:
-        first.step(4)
-        if first.ranges_finished < len(first.plan):
-            first.write_next(1)
-    return start_run().run()
+def extract_resume(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges_per_step: int | None = None
+) -> DataFrame:
+    """Extract the contacts in ranges; given the folder of a stopped run, fetch only what it lacks."""
+    folder = output_folder(spark, out_dir, "contact-extract")
+    return start_contact_extract(DataFolder(spark, data_dir), folder).run(ranges_per_step)

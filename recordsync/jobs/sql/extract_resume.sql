@@ -1,7 +1,5 @@
 -- uses: contact_cuts
-SELECT *, CASE WHEN range_id < 4 THEN 1 ELSE 2 END AS run_no
-FROM (
-    SELECT id, last_name, email,
-           (SELECT CAST(count(*) AS INTEGER) FROM contact_cuts WHERE cut <= created_date) AS range_id
-    FROM contacts
-)
+SELECT id, last_name, email,
+       (SELECT CAST(count(*) AS INTEGER) FROM contact_cuts WHERE cut <= created_date) AS range_id,
+       1 AS run_no
+FROM contacts
