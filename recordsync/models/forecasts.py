@@ -11,32 +11,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.results import error_cause
+from recordsync.functions.text import named
 from recordsync.functions.times import parse_date
 from recordsync.models.classifier import TokenClassifier
 from recordsync.operators.outcomes import LoadLog
 from recordsync.operators.skew import lookup
 from recordsync.sources.storage import stage
 
-# Longer values are prose, whose punctuation says nothing; only their length is a feature.
+# Values of more bytes are prose, whose punctuation says nothing; only their size is a feature.
 _LONGEST_FORMATTED_VALUE = 64
+_DATE_LENGTH = len("YYYY-MM-DD")
+_WORD = r"[\p{L}\p{M}\p{N}]++"
 _OPERATION_TOKEN = "array_append(tokens, hash(operation, has_id)) AS tokens"
 
 
-def value_tokens(rows: DataFrame) -> DataFrame:
-    """Reduce each row to ``has_id`` and ``tokens`` for the form of each of its fields.
+def _form_tokens(name: str) -> list[Column]:
+    """A value's punctuation (``ann.lee@mail.example`` has ``w.w@w.w``), rough size, and whether it is a date."""
+    value = named(name).cast("string")
+    size = F.octet_length(value)
+    pattern = F.when(size > _LONGEST_FORMATTED_VALUE, "prose").otherwise(F.regexp_replace(value, _WORD, "w"))
+    is_date = F.when(size == _DATE_LENGTH, parse_date(value)).isNotNull()
+    return [
+        F.hash(F.lit(name), pattern, value.isNull()),
+        F.hash(F.lit(f"{name} size"), F.log(4.0, size + 1).cast("int")),
+        F.hash(F.lit(f"{name} date"), is_date),
+    ]
 
-    A form is a punctuation pattern (``ann.lee@mail.example`` has ``w.w@w.w``), a rough
-    length, and whether the value is a date. Tokens are hashed at once, to keep them small.
-    """
-    tokens = []
-    for name in (name for name in rows.columns if name not in ("row_id", "load_id")):
-        value = f"string(`{name}`)"
-        pattern = rf"regexp_replace({value}, '[\\p{{L}}\\p{{M}}\\p{{N}}]+', 'w')"
-        tokens += [
-            F.expr(f"hash('{name}', if(length({value}) > {_LONGEST_FORMATTED_VALUE}, 'prose', {pattern}), {value} IS NULL)"),
-            F.expr(f"hash('{name} size', int(log(4, length({value}) + 1)))"),
-            F.hash(F.lit(f"{name} date"), parse_date(F.expr(value)).isNull()),
-        ]
+
+def value_tokens(rows: DataFrame) -> DataFrame:
+    """Reduce each row to ``has_id`` and ``tokens`` for the form of each field, hashed to keep them small."""
+    tokens = [token for name in rows.columns if name not in ("row_id", "load_id") for token in _form_tokens(name)]
     return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), F.array(*tokens).alias("tokens"))
 
 

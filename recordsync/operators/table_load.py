@@ -26,7 +26,7 @@ from recordsync.functions.payloads import ABSENT, new_id
 from recordsync.functions.results import MESSAGE_SEPARATOR
 from recordsync.functions.text import named
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, cut_batches
-from recordsync.operators.extract import check_fields
+from recordsync.operators.extract import check_fields, concatenate
 from recordsync.operators.load_input import Records, ordered_input
 from recordsync.operators.outcomes import stamped
 from recordsync.operators.preparation import distinct_rows
@@ -34,7 +34,7 @@ from recordsync.operators.report import LoadReport
 from recordsync.operators.skew import latest, lookup
 from recordsync.sources.table import Table
 
-# What the last load did to each record, stored beside the record's own columns.
+# What the load that last wrote a record's file did to it, stored beside the record's own columns.
 AUDIT_COLUMNS = ("_action", "_last_row_id", "_rows_applied", "_key_generated")
 
 # A condition under which a row fails, over the input's columns, and the message for it.
@@ -60,6 +60,7 @@ class TableLoader:
     Until the first load the target's content is ``initial``. A load writes its outcomes
     first, derives the new content from what it wrote, and commits that last. So the table
     always agrees with the report, and a stopped run leaves the earlier table in place.
+    Parquet cannot be changed in place, so only an insert gets by without rewriting it.
     """
 
     def __init__(self, initial: DataFrame, folder: str, key: str = "id"):
@@ -119,7 +120,10 @@ class TableLoader:
         written = Table(self.records.spark, load.folder).append(stamped(outcomes, run_time))
         report = LoadReport.of(load, attempt, written)
         last_load = {"outcomes": load.folder, "attempt": attempt, **report.counts()}
-        self.records.replace(_merge(current, report.successes, load), last_load=last_load)
+        if load.operation == "insert" and self.records.exists():
+            self.records.append(_merge(current.limit(0), report.successes, load), last_load=last_load)
+        else:
+            self.records.replace(_merge(current, report.successes, load), last_load=last_load)
         return report
 
 
@@ -185,33 +189,49 @@ def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFram
     )
 
 
-def _merge(current: DataFrame, accepted: DataFrame, load: TableLoad) -> DataFrame:
-    """The target with each id's last accepted row applied, plus the audit columns."""
-    types = {field.name: field.dataType for field in current.schema}
-    values = [(value.try_cast(types[name]) if name in types else value, name) for name, value in load.values.items()]
-    changes = _over_records(accepted).select(
+def _last_changes(accepted: DataFrame, target: T.StructType, load: TableLoad) -> DataFrame:
+    """Per id the values of its last accepted row as ``_new_<field>``, and whether it ``_is_new``."""
+    values = {
+        f"_new_{name}": value.try_cast(target[name].dataType) if name in target.names else value
+        for name, value in load.values.items()
+    }
+    changes = _over_records(accepted.where("record_id IS NOT NULL")).select(
         F.col("_row.record_id").alias(load.key),
+        F.expr("_row.action = 'inserted' AS _is_new"),
         F.col("_row.row_id").alias("_last_row_id"),
         F.col("_row.key_generated").alias("_key_generated"),
-        *(value.alias(f"_new_{name}") for value, name in values),
+        *(value.alias(name) for name, value in values.items()),
     )
-    winners = latest(changes, [load.key], ["_last_row_id"], F.count("*").alias("_rows_applied"))
-    touched = F.col("_last_row_id").isNotNull()
+    if load.operation == "insert":
+        return changes.selectExpr("*", "1L AS _rows_applied")
+    totals = (F.bool_or("_is_new").alias("_is_new"), F.count("*").alias("_rows_applied"))
+    return latest(changes, [load.key], ["_last_row_id"], *totals, columns=["_last_row_id", "_key_generated", *values])
+
+
+def _merge(current: DataFrame, accepted: DataFrame, load: TableLoad) -> DataFrame:
+    """The target with the accepted rows applied, plus the audit columns.
+
+    The outcomes already say which ids are new, so this needs no full outer join: a small
+    load is broadcast to the target, and an insert is not joined at all.
+    """
+    changes = _last_changes(accepted, current.schema, load)
+    if load.operation == "insert":
+        rows = concatenate([current, changes])
+    else:
+        rows = current.join(changes.where("NOT _is_new"), load.key, "left")
+        if load.operation == "upsert":
+            rows = concatenate([rows, changes.where("_is_new")])
 
     def merged(name: str) -> Column:
         if name not in load.values:
             return named(name)
-        new = named(f"_new_{name}")
-        return (F.when(touched, new).otherwise(named(name)) if name in types else new).alias(name)
-
-    return (
-        current.withColumn("_existed", F.lit(True))
-        .join(winners, load.key, "full")
-        .select(
-            *map(merged, {**types, **load.values}),
-            F.expr("if(_last_row_id IS NULL, 'kept', if(_existed, 'updated', 'inserted')) AS _action"),
-            "_last_row_id",
-            F.expr("coalesce(_rows_applied, 0) AS _rows_applied"),
-            F.expr("_key_generated <=> true AS _key_generated"),
-        )
+        old = named(name) if name in current.columns else F.lit(None)
+        return F.when(F.isnull("_last_row_id"), old).otherwise(named(f"_new_{name}")).alias(name)
+
+    return rows.select(
+        *map(merged, dict.fromkeys([*current.columns, *load.values])),
+        F.expr("CASE WHEN _is_new THEN 'inserted' WHEN NOT _is_new THEN 'updated' ELSE 'kept' END AS _action"),
+        "_last_row_id",
+        F.expr("coalesce(_rows_applied, 0) AS _rows_applied"),
+        F.expr("_key_generated <=> true AS _key_generated"),
     )
