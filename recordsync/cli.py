@@ -25,7 +25,9 @@ _PREVIEW_ROWS = 20
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in :mod:`recordsync.jobs` that start from a session, by name."""
-    modules = [importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)]
+    modules = [
+        importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)
+    ]
     return {
         name: function
         for module in modules

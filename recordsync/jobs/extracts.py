@@ -59,7 +59,9 @@ def extract_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_query(spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), excluded: str = "Lost") -> DataFrame:
+def extract_query(
+    spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), excluded: str = "Lost"
+) -> DataFrame:
     """Total opportunities by industry and closing year, through query text with parameters."""
     return DataFolder(spark, data_dir).query(DEALS_BY_INDUSTRY, {"since": since, "excluded": excluded})
 
@@ -108,7 +110,9 @@ def union_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_orders_by_segment(spark: SparkSession, data_dir: str, num_ranges: int = 10) -> DataFrame:
     """Report count and revenue of open orders per market segment, from a ranged extract."""
     data = DataFolder(spark, data_dir)
-    orders = extract(data.table("orders"), ["o_custkey", "o_totalprice"], "o_orderstatus = 'O'", "o_orderdate", num_ranges)
+    orders = extract(
+        data.table("orders"), ["o_custkey", "o_totalprice"], "o_orderstatus = 'O'", "o_orderdate", num_ranges
+    )
     per_customer = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
         F.count("*").alias("orders"), F.sum(F.col("o_totalprice").try_cast(CENTS)).alias("revenue")
     )

@@ -30,9 +30,10 @@ def _load_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None, operation: str, batch_size: int
 ) -> tuple[LoadReport, DataFrame]:
     check_load(operation, batch_size)
+    feed = _feed(spark, data_dir)
     loader = TableLoader(_accounts(spark, data_dir), output_folder(spark, out_dir, "accounts"))
     report = loader.load(
-        _feed(spark, data_dir), operation, batch_size, order_by="row_id", fields=SUPPLIED_COLUMNS, source_name="account_feed"
+        feed, operation, batch_size, order_by="row_id", fields=SUPPLIED_COLUMNS, source_name="account_feed"
     )
     return report, loader.records.read()
 

@@ -18,14 +18,16 @@ def predict_load_rejections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Score each row of the later loads by its risk of rejection, before it is sent."""
-    return rejection_risk(LoadLog.read(DataFolder(spark, data_dir)), cutoff, output_folder(spark, out_dir, "rejection-model"))
+    log = LoadLog.read(DataFolder(spark, data_dir))
+    return rejection_risk(log, cutoff, output_folder(spark, out_dir, "rejection-model"))
 
 
 def predict_retry_success(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Score each rejected row of the later loads by its chance in a retry, to resend the promising."""
-    return retry_chance(LoadLog.read(DataFolder(spark, data_dir)), cutoff, output_folder(spark, out_dir, "retry-model"))
+    log = LoadLog.read(DataFolder(spark, data_dir))
+    return retry_chance(log, cutoff, output_folder(spark, out_dir, "retry-model"))
 
 
 def group_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,14 +85,19 @@ def load_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows accepted in the first attempt with the ids that the service gave them."""
     accepted = _log(spark, data_dir).first_attempt("id", "last_name", "email").where("success")
     return accepted.selectExpr(
-        "row_id", "load_id", "record_id", "original_record.id AS sent_id", "original_record.last_name", "original_record.email"
+        "row_id",
+        "load_id",
+        "record_id",
+        "original_record.id AS sent_id",
+        "original_record.last_name",
+        "original_record.email",
     )
 
 
 def load_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the rows rejected in the first attempt with their messages, ready to be corrected."""
-    log = _log(spark, data_dir)
-    written = Table(spark, output_folder(spark, out_dir, "rejected-rows")).replace(_to_correct(log, log.first_attempt()))
+    log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "rejected-rows")
+    written = Table(spark, folder).replace(_to_correct(log, log.first_attempt()))
     return written.select("row_id", "load_id", "error_message", "id", "account_id", "last_name", "email", "birthdate")
 
 
@@ -123,14 +128,18 @@ def load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "resume")
     columns = ("row_id", "load_id", "batch_no", "reason", "resend")
     with computed_once(log.with_records(recovery.unfinished_rows(log).select(*columns, "operation", "pos"))) as rows:
-        resend, held_back = replace_tables(spark, folder, resend=rows.where("resend"), held_back=rows.where("NOT resend"))
+        resend, held_back = replace_tables(
+            spark, folder, resend=rows.where("resend"), held_back=rows.where("NOT resend")
+        )
     return resend.union(held_back).select(*columns)
 
 
 def load_in_doubt_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look for the contacts that unanswered creates may have made, before they are sent again."""
     data = DataFolder(spark, data_dir)
-    found = recovery.check_doubtful_creates(LoadLog.read(data), data.records("Contact"), ["last_name", "email", "account_id"])
+    found = recovery.check_doubtful_creates(
+        LoadLog.read(data), data.records("Contact"), ["last_name", "email", "account_id"]
+    )
     return found.selectExpr("row_id", "load_id", "match_count", "least_id AS contact_id")
 
 

@@ -34,8 +34,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_with_new_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy accounts and contacts into a new target under new ids, and report on each contact."""
-    data = DataFolder(spark, data_dir)
-    outcomes = migrate_accounts(data.records("Account"), data.records("Contact"), output_folder(spark, out_dir, "migration"))
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, out_dir, "migration")
+    outcomes = migrate_accounts(data.records("Account"), data.records("Contact"), folder)
     return outcomes.select("old_id", "success", "new_id", "new_account_id", "account_name")
 
 
@@ -48,5 +48,9 @@ def rollup_write_back(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     loader = TableLoader(data.records("Account"), output_folder(spark, out_dir, "accounts"))
     return loader.load(totals, "update", add_fields=True).outcomes.selectExpr(
-        "original_record.id AS account_id", "original_record.won_count", "original_record.won_amount", "success", "error_message"
+        "original_record.id AS account_id",
+        "original_record.won_count",
+        "original_record.won_amount",
+        "success",
+        "error_message",
     )

@@ -46,7 +46,8 @@ def _choose_centres(wordings: list[list[str]], weights: np.ndarray, max_groups:
 
 def group_messages(responses: DataFrame, max_groups: int = 20) -> DataFrame:
     """Each distinct error ``message`` with its ``error_count`` and a ``group_id`` from 0."""
-    errors = responses.select(F.explode("results.errors").alias("errors")).select(F.explode("errors.message").alias("message"))
+    per_result = responses.select(F.explode("results.errors").alias("errors"))
+    errors = per_result.select(F.explode("errors.message").alias("message"))
     counted = errors.where("message IS NOT NULL").groupBy("message").agg(F.count("*").alias("error_count"))
     messages = stage(counted.withColumn("words", _words(F.col("message"))), "messages")
 
@@ -61,11 +62,14 @@ def group_messages(responses: DataFrame, max_groups: int = 20) -> DataFrame:
     common = [word for word, weight in word_weights.items() if weight >= _COMMON_SHARE * total]
     worded = messages.withColumn("wording", F.sort_array(F.array_intersect("words", _word_array(common))))
     candidates = heaviest(worded, "wording", _CANDIDATES)
-    centres = _choose_centres([row.wording for row in candidates], np.array([row.weight for row in candidates]), max_groups)
+    weights = np.array([row.weight for row in candidates])
+    centres = _choose_centres([row.wording for row in candidates], weights, max_groups)
 
     def likeness(centre: Column) -> Column:
         shared, either = F.size(F.array_intersect("wording", centre)), F.size(F.array_union("wording", centre))
         return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
     scored = worded.withColumn("likeness", F.transform(F.array(*map(_word_array, centres or [[]])), likeness))
-    return scored.selectExpr("message", "error_count", "int(array_position(likeness, array_max(likeness)) - 1) AS group_id")
+    return scored.selectExpr(
+        "message", "error_count", "int(array_position(likeness, array_max(likeness)) - 1) AS group_id"
+    )

@@ -49,9 +49,12 @@ def migrate_accounts(accounts: DataFrame, contacts: DataFrame, folder: str) -> D
     )
 
     copied = outcomes.where(success)
-    relinked = F.col("original_record").withField("id", F.col("new_id")).withField("account_id", F.col("new_account_id"))
+    renamed = F.col("original_record").withField("id", F.col("new_id"))
+    relinked = renamed.withField("account_id", F.col("new_account_id"))
     account_ids = accounts.select(
-        F.lit("Account").alias("object_name"), F.col("id").alias("old_id"), _assigned_id("Account", "id").alias("new_id")
+        F.lit("Account").alias("object_name"),
+        F.col("id").alias("old_id"),
+        _assigned_id("Account", "id").alias("new_id"),
     )
     replace_tables(
         spark,

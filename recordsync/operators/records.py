@@ -54,7 +54,9 @@ def child_records(pages: DataFrame, parent: str, relation: str, child_schema: T.
         "page_id", "pos", F.col("record.Id"), F.col("record")[relation].try_cast(answer_type).alias("answer")
     )
     marked = answers.withColumn("cut_off", typed(F.col("answer.done"), T.BooleanType()).eqNullSafe(False))
-    children = marked.select("page_id", "pos", "Id", "cut_off", F.posexplode("answer.records").alias("child_pos", "child"))
+    children = marked.select(
+        "page_id", "pos", "Id", "cut_off", F.posexplode("answer.records").alias("child_pos", "child")
+    )
     fields = [F.col("Id").alias(f"{parent}Id"), *typed_fields(F.col("child"), child_schema)]
     return with_column_names(children.select("page_id", "pos", "child_pos", *fields, "cut_off"))
 

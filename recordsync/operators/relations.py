@@ -36,8 +36,9 @@ def duplicate_groups(records: DataFrame, identifiers: Sequence[Column]) -> DataF
     first, *others = identifiers
     names = [f"identifier_{number}" for number in range(len(others))]
     node = F.coalesce(F.concat(F.lit("value "), first), F.concat(F.lit("record "), "id")).alias("node")
+    further = [identifier.alias(name) for identifier, name in zip(others, names)]
     # Normalising identifiers is costly, and they are read several times.
-    nodes = stage(records.select("id", "created_date", node, *(v.alias(name) for v, name in zip(others, names))), "nodes")
+    nodes = stage(records.select("id", "created_date", node, *further), "nodes")
 
     def ties(name: str) -> DataFrame:
         holders = nodes.where(F.col(name).isNotNull()).select(name, F.col("node").alias("a")).distinct()
@@ -70,4 +71,5 @@ def orphans(parents: DataFrame, children: Mapping[str, tuple[DataFrame, str]]) -
     ).where("missing_id IS NOT NULL")
     counts = links.groupBy("missing_id").agg(F.count("*").alias("shared_by"))
     missing = counts.join(parents.selectExpr("id AS missing_id"), "missing_id", "anti")
-    return lookup(links, missing, ["missing_id"], ["id"], "inner").select("object_name", "id", "missing_id", "shared_by")
+    dangling = lookup(links, missing, ["missing_id"], ["id"], "inner")
+    return dangling.select("object_name", "id", "missing_id", "shared_by")

@@ -43,7 +43,9 @@ class Inventor:
         return self.pick([f"{prefix}0"] * 4 + [self.pick(odd)] + [f"{prefix}{self.random.randrange(count)}"] * 7)
 
     def email(self) -> str | None:
-        return self.pick([None, " ", "none@x.example", " NONE@x.example ", *[f"p{self.random.randrange(250)}@x.example"] * 3])
+        return self.pick(
+            [None, " ", "none@x.example", " NONE@x.example ", *[f"p{self.random.randrange(250)}@x.example"] * 3]
+        )
 
     def record(self, record_id: str) -> dict:
         return {"id": record_id, "created_date": self.pick(MOMENTS), "modified_date": self.pick(MOMENTS)}
@@ -69,11 +71,18 @@ class Inventor:
 
     def person(self) -> dict:
         phone = self.pick([None, "n/a", f"+9 {self.random.randrange(400)}", f"(9) {self.random.randrange(400)}"])
-        return {"account_id": self.key("A", 3), "last_name": self.pick(NAMES[:3] + NAMES[-1:]), "email": self.email(), "phone": phone}
+        return {
+            "account_id": self.key("A", 3),
+            "last_name": self.pick(NAMES[:3] + NAMES[-1:]),
+            "email": self.email(),
+            "phone": phone,
+        }
 
     def contacts(self) -> list[dict]:
         birthdates = [None, date(1979, 12, 31), date(1980, 1, 1)]
-        return [self.record(f"C{number}") | self.person() | {"birthdate": self.pick(birthdates)} for number in range(500)]
+        return [
+            self.record(f"C{number}") | self.person() | {"birthdate": self.pick(birthdates)} for number in range(500)
+        ]
 
     def opportunities(self) -> list[dict]:
         return [
@@ -93,7 +102,9 @@ class Inventor:
         def entry() -> dict | None:
             name = self.pick([None, "Id", "LastName", "Birthdate", "Name", "Amount", "ModifiedDate", "name"])
             kind = self.pick([None, "date", "datetime", "int", "boolean", "id", "Date"])
-            facts = {"name": name, "type": kind, "length": self.pick([None, 0, 80]), "required": self.pick([None, True])}
+            facts = {
+                "name": name, "type": kind, "length": self.pick([None, 0, 80]), "required": self.pick([None, True])
+            }
             return self.pick([None, *[facts] * 9])
 
         names = [self.pick(["Account", "Account", "Contact", "Opportunity", "contact"]) for _ in range(150)]
@@ -120,14 +131,18 @@ class Inventor:
             "CreatedDate": self.pick(TIME_TEXTS),
             "ModifiedDate": self.pick([late, self.pick(TIME_TEXTS)]),
             "Account": self.pick([None, {}, "text", {"attributes": {}, "Name": self.pick(NAMES)}]),
-            "Opportunities": self.pick([None, {"records": []}, {"done": self.pick([None, True, False]), "records": [child] * 2}]),
+            "Opportunities": self.pick(
+                [None, {"records": []}, {"done": self.pick([None, True, False]), "records": [child] * 2}]
+            ),
         }
         return {name: value for name, value in members.items() if self.random.random() < 0.9}
 
     def result_pages(self) -> list[dict]:
         def body() -> str | None:
             records = [self.page_record() for _ in range(self.pick([0, 8, 8]))]
-            whole = json.dumps({"totalSize": self.pick([0, 8, 16, None]), "done": self.pick([True, False]), "records": records})
+            whole = json.dumps(
+                {"totalSize": self.pick([0, 8, 16, None]), "done": self.pick([True, False]), "records": records}
+            )
             return self.pick([None, whole[:-1], whole + "x", '{"records":[1]}', *[whole] * 16])
 
         pages = [
@@ -164,13 +179,20 @@ class Inventor:
 
     def result(self) -> dict | None:
         errors = [self.pick([None, {"message": self.pick(MESSAGES)}]) for _ in range(self.pick([1, 1, 3]))]
-        result = {"success": self.pick([None, False, True]), "id": self.key("C", 600), "errors": self.pick([None, [], errors, errors])}
+        result = {
+            "success": self.pick([None, False, True]),
+            "id": self.key("C", 600),
+            "errors": self.pick([None, [], errors, errors]),
+        }
         return self.pick([None, *[result] * 15])
 
     def loads(self) -> dict[str, list[dict]]:
         operations = [None, "insert", "update", "upsert", "upsert", "Upsert", "delete"]
         jobs = [(0, "upsert", 7, MOMENTS[3]), (1, "insert", 2**31 - 1, MOMENTS[5]), (2, "delete", 0, MOMENTS[0])]
-        jobs += [(number, self.pick(operations), self.pick([None, 1, 5, 5, 0, -1]), self.pick(MOMENTS)) for number in range(3, 30)]
+        jobs += [
+            (number, self.pick(operations), self.pick([None, 1, 5, 5, 0, -1]), self.pick(MOMENTS))
+            for number in range(3, 30)
+        ]
         rows = [
             self.person()
             | {
@@ -189,7 +211,12 @@ class Inventor:
                 waiting = 0
                 for batch_no, length in [*enumerate(lengths), (-1, min(size, 9)), (len(lengths), 0)]:
                     answers = [
-                        self.pick([None, *[[self.result() for _ in range(max(length + self.pick([-1, 1, *[0] * 14]), 0))]] * 15])
+                        self.pick(
+                            [
+                                None,
+                                *[[self.result() for _ in range(max(length + self.pick([-1, 1, *[0] * 14]), 0))]] * 15,
+                            ]
+                        )
                         for _ in range(self.pick([0, 2, 3, *[1] * 9]))
                     ]
                     if answers and 0 <= batch_no < len(lengths) and len(answers[-1] or ()) == length:
@@ -204,7 +231,9 @@ class Inventor:
         prices = [None, float("nan"), float("-inf"), 1e16, 0.125, -2.675, 1234.5]
         days = [None, *(moment.replace(tzinfo=None) for moment in MOMENTS)]
         customers = [None, 0, 0, 0, 1, 2, 3, 99]
-        return [(key, self.pick(customers), self.pick("OOOF"), self.pick(prices), self.pick(days)) for key in range(200)]
+        return [
+            (key, self.pick(customers), self.pick("OOOF"), self.pick(prices), self.pick(days)) for key in range(200)
+        ]
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:

@@ -64,7 +64,8 @@ def test_concatenation_matches_names_and_keeps_repeats(spark):
 
 def test_query_parameters_are_data(spark, data_dir):
     def deals(excluded):
-        return sum(row[0] for row in tuples(extracts.extract_query(spark, data_dir, date(2024, 1, 1), excluded), "opportunity_count"))
+        report = extracts.extract_query(spark, data_dir, date(2024, 1, 1), excluded)
+        return sum(count for (count,) in tuples(report, "opportunity_count"))
 
     assert deals("Lost' OR 'a' = 'a") == deals("no such stage") > deals("Lost")
 
@@ -73,7 +74,8 @@ def test_a_second_export_replaces_the_first(spark, data_dir, source, tmp_path):
     for _ in range(2):
         export_objects(source, ["Contact"], str(tmp_path))
     assert bag(Table(spark, tmp_path / "Contact").read().drop("created_year")) == bag(source.records("Contact"))
-    assert tuples(Table(spark, tmp_path / "manifest").read().agg(F.sum("row_count"))) == [(source.records("Contact").count(),)]
+    manifest = Table(spark, tmp_path / "manifest").read()
+    assert tuples(manifest.agg(F.sum("row_count"))) == [(source.records("Contact").count(),)]
 
 
 def test_a_stopped_extract_keeps_its_cuts_and_its_finished_ranges(spark, tmp_path):

@@ -173,7 +173,9 @@ def invent_json(generator, depth):
     tricky = ["attributes", "attributes", "Attributes", "a", '"attributes', ',"attributes":{', "\\", "}", "x,"]
     kind = generator.random() if depth else 1
     if kind < 0.5:
-        return {name: invent_json(generator, depth - 1) for name in generator.choices(tricky, k=generator.randint(0, 4))}
+        return {
+            name: invent_json(generator, depth - 1) for name in generator.choices(tricky, k=generator.randint(0, 4))
+        }
     if kind < 0.65:
         return [invent_json(generator, depth - 1) for _ in range(generator.randint(0, 3))]
     return generator.choice([None, True, -1.5, 7, "", *tricky])

@@ -60,7 +60,9 @@ def test_pairing_reads_only_the_fields_that_are_used(spark, data_dir, setting):
 
 
 def test_a_row_with_a_lone_result_too_many_is_in_doubt(spark):
-    jobs = frame(spark, [(1, None, 2, None)], "load_id bigint, operation string, batch_size int, submitted_at timestamp")
+    jobs = frame(
+        spark, [(1, None, 2, None)], "load_id bigint, operation string, batch_size int, submitted_at timestamp"
+    )
     rows = frame(spark, [(row_id, 1, None) for row_id in (10, 20, 30)], "row_id bigint, load_id bigint, id string")
     accepted = {"success": True, "id": "x"}
     responses = frame(
@@ -69,7 +71,8 @@ def test_a_row_with_a_lone_result_too_many_is_in_doubt(spark):
         "response_id bigint, load_id bigint, attempt int, batch_no int,"
         " results array<struct<success: boolean, id: string, errors: array<struct<message: string>>>>",
     )
-    assert sorted(tuples(LoadLog(jobs, rows, responses).first_attempt(), "row_id", "status", "record_id", "error_message")) == [
+    outcomes = LoadLog(jobs, rows, responses).first_attempt()
+    assert sorted(tuples(outcomes, "row_id", "status", "record_id", "error_message")) == [
         (10, "rejected", None, ""),
         (20, "accepted", "x", None),
         (30, "in_doubt", None, None),
@@ -94,7 +97,8 @@ def test_payloads_decode_to_their_rows(spark, data_dir):
 
 def test_latency_percentiles_are_near_the_true_ones(spark, data_dir):
     latencies = defaultdict(list)
-    sql = """SELECT coalesce(operation, 'insert'), coalesce(batch_size, 10000), floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000)
+    sql = """SELECT coalesce(operation, 'insert'), coalesce(batch_size, 10000),
+                    floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000)
              FROM bulk_results JOIN load_jobs USING (load_id) WHERE results IS NOT NULL ORDER BY 3"""
     for *group, latency in database(data_dir).sql(sql).fetchall():
         latencies[tuple(group)].append(latency)

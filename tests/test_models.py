@@ -29,7 +29,8 @@ def test_rejections_are_foreseen_on_later_loads_and_the_model_is_reused(spark, d
     risks = dict(tuples(learning.predict_load_rejections(spark, data_dir, str(tmp_path)), "row_id", "risk"))
     verdicts = later_verdicts(data_dir, "load_correlate")
     assert risks.keys() == verdicts.keys() and all(0 <= risk <= 1 for risk in risks.values())
-    assert area_under_curve(risks, {row: status == "rejected" for row, status in verdicts.items() if status != "in_doubt"}) >= 0.7
+    rejected = {row: status == "rejected" for row, status in verdicts.items() if status != "in_doubt"}
+    assert area_under_curve(risks, rejected) >= 0.7
 
     monkeypatch.delattr(TokenClassifier, "train")
     assert dict(tuples(learning.predict_load_rejections(spark, data_dir, str(tmp_path)), "row_id", "risk")) == risks
@@ -37,9 +38,12 @@ def test_rejections_are_foreseen_on_later_loads_and_the_model_is_reused(spark, d
 
 def test_retries_are_foreseen_on_later_loads(spark, data_dir):
     chances = dict(tuples(learning.predict_retry_success(spark, data_dir), "row_id", "chance"))
-    assert chances.keys() == {row for row, status in later_verdicts(data_dir, "load_correlate").items() if status == "rejected"}
+    assert chances.keys() == {
+        row for row, status in later_verdicts(data_dir, "load_correlate").items() if status == "rejected"
+    }
     retried = later_verdicts(data_dir, "load_retry")
-    assert area_under_curve(chances, {row: status == "accepted" for row, status in retried.items() if status != "in_doubt"}) >= 0.8
+    accepted = {row: status == "accepted" for row, status in retried.items() if status != "in_doubt"}
+    assert area_under_curve(chances, accepted) >= 0.8
 
 
 @pytest.mark.parametrize("job", [learning.predict_load_rejections, learning.predict_retry_success])
@@ -52,7 +56,8 @@ def test_odd_rows_are_scored_even_without_history(spark, tmp_path, job):
 def test_message_groups_agree_with_the_codes(spark, data_dir):
     grouped = tuples(learning.group_error_causes(spark, data_dir))
     group_of = {message: group for message, _, group in grouped}
-    sql = """SELECT e.message, e.code FROM (SELECT unnest(r.errors) AS e FROM (SELECT unnest(results) AS r FROM bulk_results))
+    sql = """SELECT e.message, e.code
+             FROM (SELECT unnest(r.errors) AS e FROM (SELECT unnest(results) AS r FROM bulk_results))
              WHERE e.message IS NOT NULL"""
     errors = database(data_dir).sql(sql).fetchall()
     assert {message: count for message, count, _ in grouped} == Counter(message for message, _ in errors)
@@ -61,11 +66,15 @@ def test_message_groups_agree_with_the_codes(spark, data_dir):
     for message, code in errors:
         if code is not None:
             codes[group_of[message]][code] += 1
-    assert sum(max(counts.values()) for counts in codes.values()) >= 0.9 * sum(counts.total() for counts in codes.values())
+    agreeing = sum(max(counts.values()) for counts in codes.values())
+    assert agreeing >= 0.9 * sum(counts.total() for counts in codes.values())
 
 
 @pytest.mark.parametrize("messages", [[], ["", "42", None], [f"cause{'x' * n} went wrong" for n in range(40)]])
 def test_odd_messages_all_get_a_group(spark, messages):
-    responses = frame(spark, [([{"errors": [{"message": message} for message in messages]}, None],), (None,)], f"results {RESULTS}")
+    responses = frame(
+        spark, [([{"errors": [{"message": message} for message in messages]}, None],), (None,)], f"results {RESULTS}"
+    )
     grouped = tuples(group_messages(responses, max_groups=3))
-    assert {message for message, *_ in grouped} == set(messages) - {None} and all(0 <= group < 3 for *_, group in grouped)
+    assert {message for message, *_ in grouped} == set(messages) - {None}
+    assert all(0 <= group < 3 for *_, group in grouped)

@@ -70,7 +70,8 @@ def test_floats_that_are_not_finite_count_as_null(spark):
 
 
 def test_letters_cover_all_text(spark):
-    assert range_ids(spark, ["", "9x", "Acme", "Mid", "Zed", "acme", "É", None], "string", 2) == [0, 0, 0, 0, 1, 1, 1, 0]
+    names = ["", "9x", "Acme", "Mid", "Zed", "acme", "É", None]
+    assert range_ids(spark, names, "string", 2) == [0, 0, 0, 0, 1, 1, 1, 0]
 
 
 @pytest.mark.parametrize("values", [[7, 7], [None, None], []])

@@ -26,7 +26,8 @@ def service(tmp_path):
 
 def test_query_text():
     def text(start, end, where=None):
-        return Request("Deal", ("Id", "ValidFrom"), where, "F", start, end).text().removeprefix("SELECT Id, ValidFrom FROM Deal")
+        request = Request("Deal", ("Id", "ValidFrom"), where, "F", start, end)
+        return request.text().removeprefix("SELECT Id, ValidFrom FROM Deal")
 
     assert text(None, None) == ""
     assert text(None, 1e21, "A = 1 OR B = 2") == " WHERE (A = 1 OR B = 2) AND (F < 1000000000000000000000 OR F = null)"
@@ -101,7 +102,9 @@ def test_an_empty_extract_has_the_fields_asked_for(spark, service):
 def test_any_query_gets_an_inferred_or_declared_schema(spark, service):
     owner = {"attributes": {"type": "User"}, "Name": "Ann"}
     service.answers = {
-        "some text": pages([{"attributes": {}, "N": 1, "Fax": None, "Owner": owner}], [{"N": 1.5, "Fax": None, "Owner": None}]),
+        "some text": pages(
+            [{"attributes": {}, "N": 1, "Fax": None, "Owner": owner}], [{"N": 1.5, "Fax": None, "Owner": None}]
+        ),
         "nothing": pages([]),
     }
     connector = Connector(spark, service)
@@ -128,12 +131,16 @@ def named(*names, with_id=True):
 
 
 def verdicts(report):
-    return [row[1:] for row in sorted(tuples(report.outcomes, "row_id", "status", "record_id", "error_message", "fault"))]
+    return [
+        row[1:] for row in sorted(tuples(report.outcomes, "row_id", "status", "record_id", "error_message", "fault"))
+    ]
 
 
 def test_a_faulty_batch_disturbs_no_other_and_a_retry_sends_only_failures(spark, service):
     connector = Connector(spark, service, concurrency=2)
-    report = connector.load("Deal", named("a", "locked once", "times out once", "b", "swallowed", "c", "invalid"), "update", 2)
+    report = connector.load(
+        "Deal", named("a", "locked once", "times out once", "b", "swallowed", "c", "invalid"), "update", 2
+    )
     assert verdicts(report) == [
         ("accepted", "id of a", None, None),
         ("rejected", None, "locked once; Unknown error", None),
@@ -149,7 +156,9 @@ def test_a_faulty_batch_disturbs_no_other_and_a_retry_sends_only_failures(spark,
     assert ["update", ["locked once", "times out once", "b"]] in service.calls("submit")
 
 
-@pytest.mark.parametrize(("operation", "with_id", "resent"), [("insert", True, False), ("upsert", False, False), ("upsert", True, True)])
+@pytest.mark.parametrize(
+    ("operation", "with_id", "resent"), [("insert", True, False), ("upsert", False, False), ("upsert", True, True)]
+)
 def test_a_lost_task_repeats_no_finished_batch_and_no_create(spark, service, tmp_path, operation, with_id, resent):
     def load():
         rows = named("a", "kills the task", "b", with_id=with_id)

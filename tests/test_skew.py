@@ -70,7 +70,9 @@ def test_numbering_within_groups_equals_a_window(spark, skewed):
 @pytest.mark.parametrize("keys", ["hot", "cold"])
 def test_running_aggregates_equal_a_window(skewed, direction, keys):
     rows = skewed if keys == "hot" else skewed.where("key <> 7")
-    running = getattr(OrderedGroups(rows, ["key"], "position"), direction)(rows, total=(F.sum, "id"), least=(F.min, "id"))
+    running = getattr(OrderedGroups(rows, ["key"], "position"), direction)(
+        rows, total=(F.sum, "id"), least=(F.min, "id")
+    )
     order = F.asc("position") if direction == "preceding" else F.desc("position")
     before = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     plain = rows.withColumns({"total": F.sum("id").over(before), "least": F.min("id").over(before)})

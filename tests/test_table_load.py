@@ -38,7 +38,9 @@ def test_a_load_equals_applying_its_rows_one_by_one(loader, operation):
     generator = random.Random(operation)
     ids, names = [None, "", "a", "a", "A", "new", "other"], [None, "", "x", "y", "bad"]
     rows = [(generator.choice(ids), generator.choice(names)) for _ in range(60)]
-    expected_table, verdicts = one_by_one({id_: (name, staff) for id_, name, staff in tuples(loader.read())}, rows, operation)
+    expected_table, verdicts = one_by_one(
+        {id_: (name, staff) for id_, name, staff in tuples(loader.read())}, rows, operation
+    )
 
     records = [{"id": record_id, "name": name} for record_id, name in rows]
     at = utc("2025-01-01")
@@ -60,7 +62,8 @@ def test_a_load_equals_applying_its_rows_one_by_one(loader, operation):
 
 
 @pytest.mark.parametrize(
-    "arguments", [{"operation": "delete"}, {"operation": "Upsert"}, {"batch_size": 0}, {"batch_size": -1}, {"order_by": "id"}]
+    "arguments",
+    [{"operation": "delete"}, {"operation": "Upsert"}, {"batch_size": 0}, {"batch_size": -1}, {"order_by": "id"}],
 )
 def test_bad_arguments_are_refused_even_without_rows(loader, tmp_path, arguments):
     with pytest.raises(ValueError):
