@@ -11,12 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from recordsync import jobs
-from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, OPERATIONS
-from recordsync.operators.export import export, export_objects
+from recordsync.connector import Connector
+from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, OPERATIONS, check_load
+from recordsync.operators.export import export_objects
 from recordsync.operators.extract import extract
 from recordsync.operators.table_load import TableLoader
 from recordsync.plans.ranges import DEFAULT_RANGES, SPLITS
 from recordsync.session import build_session
+from recordsync.sources.client import DEFAULT_CONCURRENCY
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.table import Table
 
@@ -47,10 +49,17 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
         result.show(_PREVIEW_ROWS)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> DataFolder:
+    return DataFolder(spark, args.data, dict(args.table))
+
+
+def _connector(spark: SparkSession, args: argparse.Namespace) -> Connector:
+    return Connector(spark, args.connect, args.concurrency)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = find_jobs()[args.job]
-    connect = pkgutil.resolve_name(args.connect) if args.connect else None
-    offered = {"data_dir": args.data, "out_dir": args.out, "csv_dir": args.csv, "connect": connect}
+    offered = {"data_dir": args.data, "out_dir": args.out, "csv_dir": args.csv, "connect": args.connect}
     parameters = inspect.signature(job).parameters
     for name, value in offered.items():
         if value is None and name in parameters and parameters[name].default is inspect.Parameter.empty:
@@ -59,30 +68,47 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = DataFolder(spark, args.data)
-    options = {name: getattr(args, name) for name in ("fields", "where", "partition_field", "num_ranges", "split")}
-    if args.out:
-        export(source, args.object, args.out, **options)
-        print(*Table(spark, args.out).paths())
+    wanted = (args.fields, args.where, args.partition_field, args.num_ranges)
+    if not args.connect:
+        records = extract(_source(spark, args).records(args.object), *wanted, args.split)
+    elif args.split in ("auto", "balanced"):
+        balance = args.split == "balanced"
+        records = _connector(spark, args).extract(args.object, *wanted, balance=balance, folder=args.pages)
     else:
-        _deliver(extract(source.records(args.object), **options), None)
+        raise ValueError("With --connect the split is auto or balanced")
+    _deliver(records, args.out)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(export_objects(DataFolder(spark, args.data), args.objects, args.out), None)
+    _deliver(export_objects(_source(spark, args), args.objects, args.out), None)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(DataFolder(spark, args.data).query(args.text, dict(args.parameter)), args.out)
+    if not args.connect:
+        _deliver(_source(spark, args).query(args.text, dict(args.parameter)), args.out)
+    elif args.parameter:
+        raise ValueError("With --connect the text is sent unchanged, so it cannot have parameters")
+    else:
+        _deliver(_connector(spark, args).query(args.text), args.out)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    loader = TableLoader(DataFolder(spark, args.data).records(args.object), args.out)
-    rows = spark.read.parquet(args.input)
-    report = loader.load(
-        rows, args.operation, args.batch_size, order_by=args.order_by, fields=args.fields, source_name=args.input
-    )
-    print(json.dumps(report.counts()))
+    check_load(args.operation, args.batch_size)
+    rows, order_by = spark.read.parquet(args.input), args.order_by
+    if args.connect:
+        loader = _connector(spark, args)
+        if args.fields:
+            rows = extract(rows, [*args.fields, order_by] if order_by else args.fields)
+        report = loader.load(args.object, rows, args.operation, args.batch_size, order_by=order_by, folder=args.out)
+    else:
+        loader = TableLoader(_source(spark, args).records(args.object), args.out)
+        report = loader.load(
+            rows, args.operation, args.batch_size, order_by=order_by, fields=args.fields, source_name=args.input
+        )
+    print(json.dumps({"attempt": report.attempt, **report.counts()}))
+    while report.failed_records and report.attempt <= args.retries:
+        report = loader.retry(report)
+        print(json.dumps({"attempt": report.attempt, **report.counts()}))
 
 
 def _name_and_value(text: str) -> tuple[str, str]:
@@ -92,46 +118,78 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _add_pairs(command: argparse.ArgumentParser, option: str, form: str, purpose: str) -> None:
+    command.add_argument(option, type=_name_and_value, action="append", default=[], metavar=form, help=purpose)
+
+
+def _add_connect(options) -> None:
+    options.add_argument(
+        "--connect", type=_function, metavar="MODULE:FUNCTION", help="function that returns a logged-in client"
+    )
+
+
+def _add_tables_or_service(command: argparse.ArgumentParser) -> None:
+    either = command.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="folder of input tables")
+    _add_connect(either)
+    _add_pairs(command, "--table", "OBJECT=TABLE", "the table of a further object in the data folder")
+    command.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="most sessions at once")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recordsync", description="Extract and load business records with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the ready-made jobs")
 
-    def command(name: str, handler: Callable, purpose: str, needs_data: bool = True, needs_out: bool = False):
+    def command(name: str, handler: Callable, purpose: str, needs_out: bool = False) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
-        sub.add_argument("--data", required=needs_data, help="folder of input tables")
         sub.add_argument("--out", required=needs_out, help="folder to write to")
         sub.set_defaults(handler=handler)
         return sub
 
-    sub = command("run", _run, "run a ready-made job", needs_data=False)
+    sub = command("run", _run, "run a ready-made job")
     sub.add_argument("job", choices=sorted(find_jobs()), metavar="job")
+    sub.add_argument("--data", help="folder of input tables")
     sub.add_argument("--result", help="folder for the job's returned table, which is otherwise previewed")
     sub.add_argument("--csv", help="folder of delivered CSV files")
-    sub.add_argument("--connect", help="module:function that returns a logged-in client")
+    _add_connect(sub)
 
     sub = command("extract", _extract, "extract one object, whole or in ranges")
+    _add_tables_or_service(sub)
     sub.add_argument("object")
     sub.add_argument("--fields", nargs="+")
-    sub.add_argument("--where", help="a Spark SQL predicate")
+    sub.add_argument("--where", help="a predicate in Spark SQL or, with --connect, in the service's language")
     sub.add_argument("--partition-field")
     sub.add_argument("--num-ranges", type=int, default=DEFAULT_RANGES)
     sub.add_argument("--split", choices=SPLITS, default="auto")
+    sub.add_argument("--pages", help="folder for the service's pages; that of a stopped extract finishes it")
 
     sub = command("export", _export, "export whole objects and write a manifest", needs_out=True)
     sub.add_argument("objects", nargs="+")
+    sub.add_argument("--data", required=True, help="folder of input tables")
+    _add_pairs(sub, "--table", "OBJECT=TABLE", "the table of a further object in the data folder")
 
-    sub = command("query", _query, "run Spark SQL over the objects")
+    sub = command("query", _query, "run Spark SQL over the objects, or send a query to the service")
+    _add_tables_or_service(sub)
     sub.add_argument("text")
-    sub.add_argument("--parameter", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
+    _add_pairs(sub, "--parameter", "NAME=VALUE", "the value of :NAME in the text")
 
-    sub = command("load", _load, "load Parquet rows into an object's table", needs_out=True)
+    sub = command("load", _load, "load Parquet rows into an object's table or the service", needs_out=True)
+    _add_tables_or_service(sub)
     sub.add_argument("object")
     sub.add_argument("input", help="Parquet file or folder of rows")
     sub.add_argument("--operation", choices=OPERATIONS, default=DEFAULT_OPERATION)
     sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     sub.add_argument("--order-by", help="integer column that orders the rows")
     sub.add_argument("--fields", nargs="+", help="columns to supply; by default all")
+    sub.add_argument("--retries", type=int, default=0, help="how often to load the failed rows again")
     return parser
 
 

@@ -19,7 +19,7 @@ from recordsync.operators.service_extract import plan_service_ranges, range_requ
 from recordsync.operators.service_load import SERVICE_KEY, send_attempt
 from recordsync.plans.cuts import check_range_count
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan
-from recordsync.sources.client import Connect, Request
+from recordsync.sources.client import DEFAULT_CONCURRENCY, Connect, Request
 from recordsync.sources.pages import parse_pages, typed_records
 from recordsync.sources.storage import output_folder, scratch_folder
 from recordsync.sources.table import Table
@@ -44,7 +44,7 @@ class Connector:
     and asks for bounds; records travel through at most ``concurrency`` sessions on executors.
     """
 
-    def __init__(self, spark: SparkSession, connect: Connect, concurrency: int = 10):
+    def __init__(self, spark: SparkSession, connect: Connect, concurrency: int = DEFAULT_CONCURRENCY):
         if concurrency < 1:
             raise ValueError(f"The concurrency must be at least 1, not {concurrency}")
         self.spark, self.concurrency = spark, concurrency

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.times import utc_clock
-from recordsync.operators.extract import concatenate, extract
+from recordsync.operators.extract import check_fields, concatenate, extract
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.storage import side_by_side
 from recordsync.sources.table import Table
@@ -31,6 +31,8 @@ def export_objects(source: DataFolder, object_names: Sequence[str], folder: str)
     objects = {name: source.records(name) for name in object_names}
     if not objects:
         raise ValueError("Name at least one object to export")
+    for records in objects.values():
+        check_fields(records.columns, ["id", "created_date", "modified_date"])
 
     def write(name: str) -> DataFrame:
         by_year = objects[name].withColumn("created_year", F.year(utc_clock(F.col("created_date"))))

@@ -43,6 +43,11 @@ class LoadReport(Generic[Load]):
         """All other rows, each with its ``error_message`` and ``original_record``."""
         return self.outcomes.where("NOT success")
 
+    @property
+    def batches(self) -> DataFrame:
+        """The counts for each ``batch_no``."""
+        return count_outcomes(self.outcomes, "batch_no")
+
     def counts(self) -> dict[str, int]:
         names = ("total_records", "successful_records", "failed_records", "in_doubt_records")
         return {name: getattr(self, name) for name in names}

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.operators.skew import hot_keys, shuffle_partitions
+from recordsync.operators.skew import hot_keys, is_small, shuffle_partitions
 from recordsync.plans.ranges import RangePlan, literal_array
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 10_000
+_SAMPLED_PER_SLICE = 200
 
 # An aggregate that can also combine its own partial results (sum, min, max), and its input.
 Running = tuple[Callable[[Column | str], Column], Column | str]
@@ -25,11 +26,16 @@ Running = tuple[Callable[[Column | str], Column], Column | str]
 def plan_slices(rows: DataFrame, position: str) -> RangePlan:
     """Cut an integer column into slices of about equally many rows, however it is distributed.
 
-    The cuts become constants of the plan, so a repeated task sees the same slices.
+    Every task's quantile sketch is merged in one place, so a large column is sampled first.
+    That changes how even the slices are, never a result. The cuts become constants of the
+    plan, so a repeated task sees the same slices.
     """
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_SLICES)
-    shares = [i / slices for i in range(1, slices)]
-    quantiles = rows.select(position).approxQuantile(position, shares, 0.5 / slices)
+    values = rows.select(position)
+    if not is_small(values):
+        wanted = _SAMPLED_PER_SLICE * slices
+        values = values.sample(wanted / max(values.count(), wanted), seed=0)
+    quantiles = values.approxQuantile(position, [i / slices for i in range(1, slices)], 0.25 / slices)
     cuts = {int(quantile) for quantile in quantiles if abs(quantile) < 2**63}
     return RangePlan(position, T.LongType(), tuple(sorted(cuts)))
 

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from recordsync.sources.schemas import OBJECT_TABLES, TABLE_SCHEMAS
 from recordsync.sources.storage import Folder
 
+# Enough to keep a large cluster busy, while a stop during a long backlog loses only one increment's work.
+FILES_PER_INCREMENT = 20_000
+
 
 class DataFolder:
-    """Reads tables and objects by name, with their declared schemas."""
+    """Reads tables and objects by name, with their declared schemas.
+
+    ``objects`` names the tables of further objects, as in ``{"Lead": "leads"}``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, objects: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.objects = {**OBJECT_TABLES, **(objects or {})}
 
     def table(self, name: str) -> DataFrame:
         """A table at rest. One without a declared schema is read with that of its files."""
@@ -24,15 +31,13 @@ class DataFolder:
 
     def records(self, object_name: str) -> DataFrame:
         """All records of an object, such as ``Account``."""
-        if object_name not in OBJECT_TABLES:
-            raise ValueError(f"Unknown object {object_name!r}; there are {', '.join(OBJECT_TABLES)}")
-        return self.table(OBJECT_TABLES[object_name])
+        if object_name not in self.objects:
+            raise ValueError(f"Unknown object {object_name!r}; there are {', '.join(self.objects)}")
+        return self.table(self.objects[object_name])
 
-    def stream(self, name: str, files_per_increment: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_increment: int = FILES_PER_INCREMENT) -> DataFrame:
         """A table as a stream of its files, those already there and those still to land."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_increment:
-            reader = reader.option("maxFilesPerTrigger", files_per_increment)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         return reader.parquet(f"{self.path}/{name}.parque[t]")
 
@@ -42,7 +47,7 @@ class DataFolder:
         Values are bound to ``:name`` markers and never become part of the text.
         """
         present = Folder(self.spark, self.path).names()
-        for object_name, table in OBJECT_TABLES.items():
+        for object_name, table in self.objects.items():
             if f"{table}.parquet" in present:
                 self.table(table).createOrReplaceTempView(object_name)
         return self.spark.sql(text, args=dict(parameters or {}))

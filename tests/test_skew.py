@@ -56,6 +56,12 @@ def test_numbering_is_exact_for_ids_over_the_whole_range(skewed):
     assert [row[1:] for row in numbered] == [(seq, 12_000) for seq in range(12_000)]
 
 
+def test_slices_planned_from_a_sample_are_even(spark, nothing_is_small):
+    clumped = spark.range(200_000).selectExpr("if(id % 3 = 0, id, id * id) AS position")
+    slices = plan_slices(clumped, "position")
+    assert len(slices) == 32 and max(slices.sizes(clumped)) < 0.06 * 200_000
+
+
 def test_numbering_within_groups_equals_a_window(spark, skewed):
     groups = spark.range(500).selectExpr("id AS key", "-id AS detail")
     numbered = number_groups(skewed, groups, "key", plan_slices(skewed, "position"))

@@ -52,6 +52,7 @@ def test_a_load_equals_applying_its_rows_one_by_one(loader, operation):
     ]
     accepted = sum(verdict in ("inserted", "updated") for verdict in verdicts)
     assert (report.total_records, report.successful_records, report.failed_records) == (60, accepted, 60 - accepted)
+    assert sorted(tuples(report.batches, "batch_no", "total_records")) == list(enumerate([7] * 8 + [4]))
     generated = {o["record_id"]: o["row_id"] for o in outcomes if o["success"] and o["original_record"]["id"] is None}
     table = tuples(loader.read())
     assert len(table) == len(expected_table)
