@@ -135,7 +135,8 @@ class Connector:
         folder = output_folder(self.spark, folder, "load")
         kept, request = Table(self.spark, f"{folder}/input"), [object_name, operation, batch_size]
         if not kept.exists():
-            kept.replace(distinct_rows(ordered_input(self.spark, data, order_by)), request=request)
+            rows = ordered_input(self.spark, data, order_by)
+            kept.replace(rows if order_by is None else distinct_rows(rows), request=request)
         elif kept.notes()["request"] != request:
             raise ValueError(f"{folder} holds another load: {kept.notes()['request']}")
         return self._send(ServiceLoad(object_name, operation, batch_size, folder), 1, kept.read())

@@ -2,74 +2,69 @@
 
 Messages of one cause share their wording and differ in ids, numbers and values, which are
 rare words. So a message is reduced to its common words, a few typical wordings are chosen
-as group centres (greedy k-medoids), and every message joins the centre most like it.
+as group centres, and every message joins the centre most like it.
 """
 
-import numpy as np
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.sources.storage import stage
 
-# Only these bounded summaries leave the cluster. They shape the centres; all messages are assigned.
-_VOCABULARY = 500
-_CANDIDATES = 500
 # A word on fewer than this share of all errors is taken for a value, not for wording.
 _COMMON_SHARE = 0.001
 # A further centre has to explain at least this share of all errors.
 _LEAST_GAIN = 0.001
+# A run of letters that touches no digit.
+_WORD = r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"
+
+Wording = Sequence[str]
+
 
+def _common_words(messages: DataFrame, total: int) -> list[str]:
+    """However many errors there are, this is at most the words of an average one divided by the share."""
+    words = messages.select(F.explode("words").alias("word"), "error_count")
+    weighed = words.groupBy("word").agg(F.sum("error_count").alias("weight"))
+    return [row.word for row in weighed.where(F.col("weight") >= _COMMON_SHARE * total).collect()]
 
-def _words(message: Column) -> Column:
-    """The distinct runs of letters and digits that consist of letters only."""
-    return F.array_distinct(F.regexp_extract_all(message, F.lit(r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"), 0))
 
+def _likenesses(centres: Sequence[Wording]) -> Column:
+    """For each centre, the share of words that it has in common with the row's ``wording``."""
+
+    def likeness(centre: Column) -> Column:
+        shared, either = F.size(F.array_intersect("wording", centre)), F.size(F.array_union("wording", centre))
+        return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
-def _word_array(words: list[str]) -> Column:
-    return F.array_remove(F.split(F.lit(" ".join(words)), " "), "")
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<string>>"), likeness)
 
 
-def _choose_centres(wordings: list[list[str]], weights: np.ndarray, max_groups: int) -> list[list[str]]:
-    """Repeatedly add the wording that most raises the errors' likeness to their nearest centre."""
-    sets = [set(wording) for wording in wordings]
-    likeness = np.array([[len(a & b) / len(a | b) if a or b else 1.0 for b in sets] for a in sets])
-    nearest, centres = np.zeros(len(sets)), []
-    while sets and len(centres) < max_groups:
-        gains = np.maximum(likeness - nearest, 0) @ weights
-        best = int(gains.argmax())
-        if gains[best] < _LEAST_GAIN * weights.sum():
+def _choose_centres(wordings: DataFrame, total: int, max_groups: int) -> list[Wording]:
+    """Keep adding the wording that the centres so far explain worst: many errors, and unlike them all."""
+    centres: list[Wording] = []
+    while len(centres) < max_groups:
+        unexplained = F.col("weight") * (1 - F.coalesce(F.array_max(_likenesses(centres)), F.lit(0.0)))
+        worst = wordings.withColumn("gain", unexplained).orderBy(F.desc("gain"), "wording").first()
+        if worst is None or worst.gain < _LEAST_GAIN * total:
             break
-        centres.append(wordings[best])
-        nearest = np.maximum(nearest, likeness[best])
+        centres.append(worst.wording)
     return centres
 
 
 def group_messages(responses: DataFrame, max_groups: int = 20) -> DataFrame:
     """Each distinct error ``message`` with its ``error_count`` and a ``group_id`` from 0."""
     per_result = responses.select(F.explode("results.errors").alias("errors"))
-    errors = per_result.select(F.explode("errors.message").alias("message"))
-    counted = errors.where("message IS NOT NULL").groupBy("message").agg(F.count("*").alias("error_count"))
-    messages = stage(counted.withColumn("words", _words(F.col("message"))), "messages")
-
-    def heaviest(df: DataFrame, key: str, limit: int) -> list:
-        weighed = df.groupBy(key).agg(F.sum("error_count").alias("weight"))
-        return weighed.orderBy(F.desc("weight"), key).limit(limit).collect()
-
-    # The empty word is given to every message, so that its weight is the number of errors.
-    with_total = messages.select(F.explode(F.array_append("words", "")).alias("word"), "error_count")
-    word_weights = dict(heaviest(with_total, "word", _VOCABULARY + 1))
-    total = word_weights.pop("", 0)
-    common = [word for word, weight in word_weights.items() if weight >= _COMMON_SHARE * total]
-    worded = messages.withColumn("wording", F.sort_array(F.array_intersect("words", _word_array(common))))
-    candidates = heaviest(worded, "wording", _CANDIDATES)
-    weights = np.array([row.weight for row in candidates])
-    centres = _choose_centres([row.wording for row in candidates], weights, max_groups)
-
-    def likeness(centre: Column) -> Column:
-        shared, either = F.size(F.array_intersect("wording", centre)), F.size(F.array_union("wording", centre))
-        return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
-
-    scored = worded.withColumn("likeness", F.transform(F.array(*map(_word_array, centres or [[]])), likeness))
-    return scored.selectExpr(
+    errors = per_result.select(F.explode("errors.message").alias("message")).where("message IS NOT NULL")
+    words = F.sort_array(F.array_distinct(F.regexp_extract_all("message", F.lit(_WORD), 0)))
+    counted = errors.groupBy("message").agg(F.count("*").alias("error_count"))
+    messages = stage(counted.withColumn("words", words), "messages")
+    total = messages.agg(F.sum("error_count")).first()[0] or 0
+
+    common = _common_words(messages, total)
+    worded = messages.withColumn("wording", F.filter("words", lambda word: word.isin(common)))
+    wordings = stage(worded.groupBy("wording").agg(F.sum("error_count").alias("weight")), "wordings")
+    centres = _choose_centres(wordings, total, max_groups)
+    return worded.withColumn("likeness", _likenesses(centres or [[]])).selectExpr(
         "message", "error_count", "int(array_position(likeness, array_max(likeness)) - 1) AS group_id"
     )

@@ -10,17 +10,16 @@ from pyspark.sql import types as T
 from recordsync.functions.payloads import ABSENT
 from recordsync.functions.text import named
 from recordsync.operators.extract import check_fields
-from recordsync.sources.storage import stage
 
 Records = DataFrame | Sequence[Mapping]
 
 
 def ordered_input(spark: SparkSession, data: Records, order_by: str | None) -> DataFrame:
-    """Rows whose ``row_id`` stays the same however often they are read.
+    """The rows with a ``row_id`` that orders them.
 
     ``order_by`` names an integer column without nulls, which is not part of the record.
-    Without one, a list keeps its order, and a DataFrame is numbered as it comes and staged,
-    because computing it again might number it differently.
+    Without one, a list keeps its order and a DataFrame is numbered as it comes. Computing
+    that again might number it differently, so write the result before reading it twice.
     """
     if not isinstance(data, DataFrame):
         columns = _columns(data)
@@ -30,7 +29,7 @@ def ordered_input(spark: SparkSession, data: Records, order_by: str | None) -> D
         data = spark.createDataFrame(pa.table(columns))
     record = F.struct(*(named(name) for name in data.columns if name != order_by)).alias("original_record")
     if order_by is None:
-        return stage(data.select(F.monotonically_increasing_id().alias("row_id"), record), "load-input")
+        return data.select(F.monotonically_increasing_id().alias("row_id"), record)
     check_fields(data.columns, [order_by])
     if not isinstance(data.schema[order_by].dataType, T.IntegralType):
         raise ValueError(f"The order of a load must be an integer column, which {order_by!r} is not")

@@ -32,6 +32,7 @@ from recordsync.operators.outcomes import stamped
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.report import LoadReport
 from recordsync.operators.skew import latest, lookup
+from recordsync.sources.storage import stage
 from recordsync.sources.table import Table
 
 # What the load that last wrote a record's file did to it, stored beside the record's own columns.
@@ -87,7 +88,8 @@ class TableLoader:
     ) -> LoadReport[TableLoad]:
         """Apply the rows and report on them.
 
-        ``order_by`` names an integer column; rows that share its value are copies.
+        ``order_by`` names an integer column; rows that share its value are copies. Such an input
+        is read whole once and for its ids a few times, so write it first if it is costly to compute.
         ``fields`` are the input columns to supply, by default all, or a mapping from field
         to expression. A row that breaks any of the ``rules`` fails with all their messages.
         ``add_fields`` lets the table gain columns. New keys follow from ``source_name``, the
@@ -104,6 +106,8 @@ class TableLoader:
         values = {name: value for name, value in fields.items() if name not in (self._key, ABSENT)}
         if not add_fields:
             check_fields(self.read().columns, list(values))
+        if order_by is None:
+            rows = stage(rows, "load-input")
         folder = f"{self._folder}/loads/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         load = TableLoad(operation, batch_size, self._key, values, rules, source_name, folder)
         return self._attempt(load, 1, rows, run_time)

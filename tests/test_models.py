@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -70,6 +71,20 @@ def test_message_groups_agree_with_the_codes(spark, data_dir):
     assert agreeing >= 0.9 * sum(counts.total() for counts in codes.values())
 
 
+def test_values_inside_messages_do_not_split_a_cause(spark):
+    # The messages are made up for the test; "name" stands for a word that only one of them has.
+    wordings = ["Record {number} is locked by {name}", "No parent called {name}", "Row {number}: value too long"]
+    messages = {
+        wording.format(number=number, name="".join(letters)): cause
+        for number, letters in enumerate(product("abcdefghijk", repeat=3))
+        for cause, wording in enumerate(wordings)
+    }
+    results = [{"errors": [{"message": message}]} for message in messages]
+    grouped = tuples(group_messages(frame(spark, [(results,)], f"results {RESULTS}")))
+    assert len({(messages[message], group) for message, _, group in grouped}) == 3
+    assert {group for *_, group in grouped} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("messages", [[], ["", "42", None], [f"cause{'x' * n} went wrong" for n in range(40)]])
 def test_odd_messages_all_get_a_group(spark, messages):
     responses = frame(
