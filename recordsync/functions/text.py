@@ -22,11 +22,11 @@ def named(column: str) -> Column:
     return F.col("`" + column.replace("`", "``") + "`")
 
 
-def normal_email(email: Column) -> Column:
-    """The address without outer spaces and with A to Z lowered; null if nothing is left."""
+def normal_text(text: Column) -> Column:
+    """An address or name without outer spaces and with A to Z lowered; null if nothing is left."""
     # Translating is slow, and most addresses have no capitals.
-    lowered = F.when(email.rlike("[A-Z]"), F.translate(email, string.ascii_uppercase, string.ascii_lowercase))
-    return F.nullif(F.trim(F.coalesce(lowered, email)), F.lit(""))
+    lowered = F.when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    return F.nullif(F.trim(F.coalesce(lowered, text)), F.lit(""))
 
 
 def normal_phone(phone: Column) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from recordsync.functions.numbers import parse_double, parse_long
 from recordsync.functions.times import parse_instant
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, check_load, cut_batches
-from recordsync.operators.preparation import changed_rows, distinct_rows, parent_first_waves, resolve_parents
+from recordsync.operators.preparation import (
+    changed_rows,
+    distinct_rows,
+    overwritten_edits,
+    parent_first_waves,
+    resolve_ids,
+    resolve_parents,
+)
 from recordsync.operators.report import LoadReport
 from recordsync.operators.table_load import TableLoader
 from recordsync.sources.csv_files import MALFORMED, read_csv
@@ -62,6 +69,13 @@ def load_changed_only(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select("row_id", "id", "operation", "changed_fields")
 
 
+def load_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed rows that would overwrite a later edit of their account, for someone to decide."""
+    conflicts = overwritten_edits(_feed(spark, data_dir), _accounts(spark, data_dir), SUPPLIED_COLUMNS)
+    written = Table(spark, output_folder(spark, out_dir, "conflicts")).replace(conflicts)
+    return written.select("row_id", "id", "change_time", "modified_date", "changed_fields")
+
+
 def load_resolve_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the feed's upstream parent keys into account ids."""
     return resolve_parents(_feed(spark, data_dir), _accounts(spark, data_dir))
@@ -108,6 +122,29 @@ def load_upsert(
     )
 
 
+def load_upsert_by_external_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the feed on its upstream keys instead of ids, and return what became of each row.
+
+    A sender that knows no ids then updates its accounts and does not create them anew.
+    """
+    loader = TableLoader(_accounts(spark, data_dir), output_folder(spark, out_dir, "accounts"))
+    report = loader.load(
+        stage(resolve_ids(_feed(spark, data_dir), loader.read()), "resolved-feed"),
+        "upsert",
+        order_by="row_id",
+        fields=["external_key", *SUPPLIED_COLUMNS],
+        rules=[(F.isnull("external_key"), "missing external key"), (F.col("match_count") > 1, "shared external key")],
+    )
+    return report.outcomes.selectExpr(
+        "row_id",
+        "original_record.external_key",
+        "if(original_record.match_count = 1, record_id, NULL) AS matched_id",
+        "success",
+        "action",
+        "error_message",
+    )
+
+
 def load_from_files(spark: SparkSession, data_dir: str, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert a feed delivered as CSV files into the accounts, and return what became of each row.
 

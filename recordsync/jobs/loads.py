@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recordsync.functions.payloads import payload
 from recordsync.functions.text import field_name
 from recordsync.operators import recovery
-from recordsync.operators.batches import judge_loads
+from recordsync.operators.batches import cut_batches_by_parent, judge_loads
 from recordsync.operators.extract import concatenate
 from recordsync.operators.matching import match_by_email
 from recordsync.operators.outcomes import OUTCOME_COLUMNS, LoadLog, count_outcomes, final_outcomes, stamped
@@ -55,6 +55,13 @@ def load_match_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.withColumnRenamed("record_id", "contact_id")
 
 
+def load_batches_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch every load so that an account's contacts go together, and fewer batches wait for its lock."""
+    log = _log(spark, data_dir)
+    placed = cut_batches_by_parent(log.rows, log.loads, "account_id")
+    return placed.select("row_id", "load_id", "account_id", "batch_no", "pos", "batch_rows", "contended")
+
+
 def load_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row its batch and position, and the verdict that came back at that position."""
     return _log(spark, data_dir).first_attempt().select("row_id", "load_id", "batch_no", "pos", "status", "record_id")

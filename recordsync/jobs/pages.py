@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recordsync.operators import mirror
-from recordsync.operators.page_checks import audit_pages, infer_fields
+from recordsync.operators.page_checks import audit_pages, infer_fields, page_gaps
 from recordsync.operators.records import child_records, clean_records, flatten_parent, write_records
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.pages import pages_of, parse_pages
@@ -70,6 +70,11 @@ def extract_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_pages(_pages(spark, data_dir))
 
 
+def extract_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of pages that never landed whole, so that only those are fetched again."""
+    return page_gaps(_pages(spark, data_dir))
+
+
 def extract_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the account mirror up to date with only the records changed since its watermark.
 

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.functions.text import normal_email, normal_phone
+from recordsync.functions.text import normal_text, normal_phone
 from recordsync.operators.extract import extract
 from recordsync.operators.migration import migrate_accounts
-from recordsync.operators.relations import duplicate_groups, orphans, top_parents
+from recordsync.operators.relations import duplicate_groups, merge_groups, orphans, top_parents
+from recordsync.operators.skew import lookup
 from recordsync.operators.table_load import TableLoader
 from recordsync.sources.data_folder import DataFolder
-from recordsync.sources.storage import output_folder
-from recordsync.sources.table import Table
+from recordsync.sources.storage import output_folder, stage
+from recordsync.sources.table import Table, replace_tables
+
+MERGED_COLUMNS = ("account_id", "first_name", "last_name", "email", "phone", "birthdate")
 
 
 def account_top_parents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,7 +25,28 @@ def account_top_parents(spark: SparkSession, data_dir: str, out_dir: str | None
 def contact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the contacts that share an email or phone, however indirectly, and name the one to keep."""
     contacts = DataFolder(spark, data_dir).records("Contact")
-    return duplicate_groups(contacts, [normal_email(F.col("email")), normal_phone(F.col("phone"))])
+    return duplicate_groups(contacts, [normal_text(F.col("email")), normal_phone(F.col("phone"))])
+
+
+def merge_duplicate_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each group of duplicate contacts into the one to keep, as the input for an update load.
+
+    Of the groups whose last names agree, ``updates`` holds the kept contacts that gain a
+    value and ``redirects`` the others with their ``keep_id``. ``merged`` holds all groups.
+    """
+    contacts, folder = DataFolder(spark, data_dir).records("Contact"), output_folder(spark, out_dir, "merges")
+    groups = stage(contact_duplicate_groups(spark, data_dir).where("group_size > 1"), "groups")
+    merges = merge_groups(contacts, groups, MERGED_COLUMNS, must_agree=normal_text(F.col("last_name")))
+    merged = Table(spark, f"{folder}/merged").replace(merges)
+    agreed = merged.where("NOT needs_review")
+    retired = groups.where("id <> keep_id").select("id", "keep_id")
+    replace_tables(
+        spark,
+        folder,
+        updates=agreed.where("filled_fields <> ''").select("id", *MERGED_COLUMNS),
+        redirects=lookup(retired, agreed.selectExpr("id AS keep_id"), ["keep_id"], ["id"], "semi"),
+    )
+    return merged
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

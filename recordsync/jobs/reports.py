@@ -36,6 +36,12 @@ def batch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reports.latency_percentiles(data.table("load_jobs"), data.table("bulk_results"))
 
 
+def service_call_usage(spark: SparkSession, data_dir: str, period_hours: int = 24) -> DataFrame:
+    """Count calls to the service per hour and over the last day, to plan work within its allowance."""
+    data = DataFolder(spark, data_dir)
+    return load_reports.hourly_calls(data.table("result_pages"), data.table("bulk_results"), period_hours)
+
+
 def hot_parent_keys(spark: SparkSession, data_dir: str, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
     """Find the accounts that so many load rows point to that batches will wait for their locks."""
     frequent = frequent_values(DataFolder(spark, data_dir).table("load_rows"), "account_id", min_share)

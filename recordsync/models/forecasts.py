@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.results import error_cause
 from recordsync.functions.text import named
-from recordsync.functions.times import parse_date
 from recordsync.models.classifier import TokenClassifier
 from recordsync.operators.outcomes import LoadLog
 from recordsync.operators.skew import lookup
@@ -21,26 +20,26 @@ from recordsync.sources.storage import stage
 # Values of more bytes are prose, whose punctuation says nothing; only their size is a feature.
 _LONGEST_FORMATTED_VALUE = 64
 _DATE_LENGTH = len("YYYY-MM-DD")
-_WORD = r"[\p{L}\p{M}\p{N}]++"
+_WORD = r"[^\p{Punct}\s]++"
 _OPERATION_TOKEN = "array_append(tokens, hash(operation, has_id)) AS tokens"
 
 
-def _form_tokens(name: str) -> list[Column]:
-    """A value's punctuation (``ann.lee@mail.example`` has ``w.w@w.w``), rough size, and whether it is a date."""
+def _form_tokens(number: int, name: str) -> list[Column]:
+    """A value's form (``ann.lee@mail.example`` has ``w.w@w.w``) and its rough size."""
     value = named(name).cast("string")
     size = F.octet_length(value)
-    pattern = F.when(size > _LONGEST_FORMATTED_VALUE, "prose").otherwise(F.regexp_replace(value, _WORD, "w"))
-    is_date = F.when(size == _DATE_LENGTH, parse_date(value)).isNotNull()
-    return [
-        F.hash(F.lit(name), pattern, value.isNull()),
-        F.hash(F.lit(f"{name} size"), F.log(4.0, size + 1).cast("int")),
-        F.hash(F.lit(f"{name} date"), is_date),
-    ]
+    form = (
+        F.when(size > _LONGEST_FORMATTED_VALUE, "prose")
+        .when((size == _DATE_LENGTH) & value.try_cast("date").isNotNull(), "date")
+        .otherwise(F.regexp_replace(value, _WORD, "w"))
+    )
+    return [F.hash(F.lit(2 * number), form), F.hash(F.lit(2 * number + 1), F.log(4.0, size + 1).cast("int"))]
 
 
 def value_tokens(rows: DataFrame) -> DataFrame:
     """Reduce each row to ``has_id`` and ``tokens`` for the form of each field, hashed to keep them small."""
-    tokens = [token for name in rows.columns if name not in ("row_id", "load_id") for token in _form_tokens(name)]
+    fields = sorted(name for name in rows.columns if name not in ("row_id", "load_id"))
+    tokens = [token for number, name in enumerate(fields) for token in _form_tokens(number, name)]
     return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), F.array(*tokens).alias("tokens"))
 
 

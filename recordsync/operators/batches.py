@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.text import named
-from recordsync.operators.sequence import number_groups, number_rows, plan_slices
+from recordsync.operators.sequence import OrderedGroups, number_groups, number_rows, plan_slices
+from recordsync.operators.skew import lookup
 from recordsync.plans.ranges import RangePlan
+from recordsync.sources.storage import stage
 
 # The operations that a load may ask for, and what a load gets if it does not say.
 OPERATIONS = ("insert", "update", "upsert")
@@ -76,6 +78,34 @@ def cut_load_batches(rows: DataFrame, loads: DataFrame, slices: RangePlan | None
     Adds the load's columns, ``batch_no``, ``pos`` and ``batch_rows``, and leaves out rows
     of loads that are not given. ``slices`` saves a scan if ``row_id`` was planned before.
     """
-    numbered = number_groups(rows, loads, "load_id", slices or plan_slices(rows, "row_id"))
+    return _place_in_loads(number_groups(rows, loads, "load_id", slices or plan_slices(rows, "row_id")))
+
+
+def cut_batches_by_parent(rows: DataFrame, loads: DataFrame, parent: str) -> DataFrame:
+    """Like :func:`cut_load_batches`, but with the rows of one ``parent`` next to each other.
+
+    The service locks a parent while it writes a child, so batches that share one get in
+    each other's way. Parents follow each other in the order of their first rows, and
+    their rows keep their order. ``contended`` marks the rows of a parent that still spans
+    several batches. Rows without a parent stay together too, but contend for nothing.
+    """
+    members = rows.select("row_id", F.struct("load_id", named(parent).alias("parent")).alias("family"))
+    sizes = members.groupBy("family").agg(F.min("row_id").alias("first_row"), F.count("*").alias("family_rows"))
+    families = stage(sizes.select("*", "family.load_id"), "families")
+    load_sizes = loads.join(families.groupBy("load_id").agg(F.sum("family_rows").alias("load_rows")), "load_id")
+    queued = OrderedGroups(families, ["load_id"], "first_row").preceding(families, start=(F.sum, "family_rows"))
+    queued = lookup(queued.fillna({"start": 0}), load_sizes, ["load_id"], ["first_row"], "inner", sample_from=families)
+    numbered = number_groups(members, queued, "family", plan_slices(rows, "row_id")).select(
+        "row_id",
+        *loads.columns,
+        F.col("family.parent").alias(parent),
+        F.expr("family.parent IS NOT NULL AND start % batch_size + family_rows > batch_size AS contended"),
+        F.expr("start + seq AS seq"),
+        F.expr("load_rows AS total_rows"),
+    )
+    return _place_in_loads(numbered)
+
+
+def _place_in_loads(numbered: DataFrame) -> DataFrame:
     placed = numbered.selectExpr("* EXCEPT (seq, total_rows)", *_placement("batch_size"))
     return placed.withColumn("batch_no", F.col("batch_no").cast("int"))

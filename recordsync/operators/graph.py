@@ -89,7 +89,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = stage(_merge_neighbours(edges, seed), "labels")
         merges.append(labels)
         half = lookup(edges, labels.toDF("a", "label_a"), ["a"], ["b"])
-        relabelled = lookup(half, labels.toDF("b", "label_b"), ["b"], ["a"])
+        relabelled = lookup(half, labels.toDF("b", "label_b"), ["b"], ["a"], sample_from=edges)
         between = relabelled.where("label_a <> label_b").selectExpr(
             "least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b"
         )

@@ -4,13 +4,14 @@ None of these reports numbers the rows. A load's row count already fixes the siz
 of its batches, and that is all it takes to tell whether a response is usable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.results import count_successes, error_cause, error_message, succeeded
 from recordsync.operators.batches import judge_loads, with_defaults
 from recordsync.operators.outcomes import BATCH, LoadLog
 from recordsync.operators.skew import latest, lookup, shuffle_partitions
+from recordsync.sources.pages import distinct_pages
 
 _BATCH_ROWS = "least(batch_size, total_records - batch_no * bigint(batch_size))"
 _BATCHES_PER_CHUNK = 10_000
@@ -36,7 +37,7 @@ def first_answers(responses: DataFrame) -> DataFrame:
 def load_summary(log: LoadLog) -> DataFrame:
     """Attempt 1 of every load in counts. A refused load has only its reason and total."""
     loads = judge_loads(log.jobs).join(_row_counts(log), "load_id", "left").fillna({"total_records": 0})
-    answers = lookup(first_answers(log.responses), loads, ["load_id"], ["batch_no"], "inner")
+    answers = lookup(first_answers(log.responses), loads, ["load_id"], ["batch_no"], "inner", sample_from=log.responses)
     usable = answers.where(f"batch_no >= 0 AND results = {_BATCH_ROWS}")
     answered = usable.groupBy("load_id").agg(F.sum("results").alias("answered"), F.sum("successes").alias("accepted"))
     return (
@@ -110,11 +111,14 @@ def error_breakdown(responses: DataFrame) -> DataFrame:
     )
 
 
+def _hour_of(instant: str) -> Column:
+    return F.expr(f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600))")
+
+
 def hourly_progress(responses: DataFrame) -> DataFrame:
     """Responses, faults and results per load and UTC hour of sending. All counts can be added up."""
-    hour = F.expr("timestamp_seconds(unix_seconds(sent_at) - pmod(unix_seconds(sent_at), 3600))")
     successes = count_successes(F.col("results"))
-    return responses.groupBy("load_id", hour.alias("hour_start")).agg(
+    return responses.groupBy("load_id", _hour_of("sent_at").alias("hour_start")).agg(
         F.count("*").alias("responses"),
         F.count_if(F.isnull("results")).alias("faults"),
         F.sum(successes).alias("succeeded"),
@@ -135,3 +139,25 @@ def latency_percentiles(jobs: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("responses"), F.percentile_approx(millis, shares, _LATENCY_ACCURACY).alias("found"))
         .selectExpr("* EXCEPT (found)", *(f"found[{i}] AS p{p}_ms" for i, p in enumerate(_LATENCY_PERCENTILES)))
     )
+
+
+def hourly_calls(pages: DataFrame, responses: DataFrame, period_hours: int = 24) -> DataFrame:
+    """Per UTC hour with calls to the service: pages fetched, batches sent, and all calls of the period up to it.
+
+    Each hour passes its calls on to the following ones, which needs no window over all hours.
+    """
+    if period_hours < 1:
+        raise ValueError(f"The period must be at least one hour, not {period_hours}")
+    fetches = distinct_pages(pages.select("page_id", "fetched_at")).select(_hour_of("fetched_at"), F.lit(True))
+    calls = fetches.union(responses.select(_hour_of("sent_at"), F.lit(False))).toDF("hour_start", "is_fetch")
+    hours = calls.groupBy("hour_start").agg(F.count_if("is_fetch").alias("fetched"), F.count("*").alias("calls"))
+    return (
+        hours.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(period_hours - 1))))
+        .groupBy(F.expr("timestamp_seconds(unix_seconds(hour_start) + 3600 * later) AS hour_start"))
+        .agg(
+            F.expr("sum(fetched) FILTER (WHERE later = 0) AS pages_fetched"),
+            F.expr("sum(calls - fetched) FILTER (WHERE later = 0) AS batches_sent"),
+            F.expr("sum(calls) AS period_calls"),
+        )
+        .where("pages_fetched IS NOT NULL")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsync.functions.text import normal_email
+from recordsync.functions.text import normal_text
 from recordsync.operators.sequence import OrderedGroups
 from recordsync.operators.skew import lookup
 from recordsync.sources.storage import stage
@@ -47,7 +47,7 @@ def match_by_email(rows: DataFrame, jobs: DataFrame, target: DataFrame) -> DataF
     ``action`` is insert for no match, update for one, whose id is ``record_id``, and review
     for several.
     """
-    match_key = normal_email(F.col("email")).alias("match_key")
+    match_key = normal_text(F.col("email")).alias("match_key")
     submitted = jobs.select("load_id", F.col("submitted_at").alias("asked_at"))
     new_rows = rows.where("id IS NULL").select("row_id", "load_id", match_key)
     probes = lookup(new_rows, submitted, ["load_id"], ["row_id"], "inner").drop("load_id")

@@ -8,17 +8,14 @@ from recordsync.functions.field_types import TYPE_CLASSES
 from recordsync.functions.json_values import METADATA, typed, value_kind
 from recordsync.functions.times import parse_instant
 from recordsync.operators.catalog import declared_fields
+from recordsync.operators.sequence import OrderedGroups
 from recordsync.operators.skew import latest
 from recordsync.sources.pages import parse_pages, raw_records
+from recordsync.sources.storage import stage
 
 
-def audit_pages(pages: DataFrame) -> DataFrame:
-    """Per query, what landed and whether that is its whole answer.
-
-    For each page number the last readable page counts. An answer is ``complete`` if no
-    number is missing, a page says it is the last, and the records add up to the
-    announced total.
-    """
+def _counting_pages(pages: DataFrame) -> DataFrame:
+    """Per query and page number, what its last readable page says; not ``readable`` if there is none."""
     parsed = parse_pages(pages.select("query_id", "page_no", "page_id", "body"), T.StructType())
     is_number = value_kind(F.col("total_size")).isin("bigint", "double")
     facts = parsed.select(
@@ -30,8 +27,18 @@ def audit_pages(pages: DataFrame) -> DataFrame:
         F.when(is_number, typed(F.col("total_size"), T.LongType())).alias("total_size"),
         typed(F.col("done"), T.BooleanType()).alias("done"),
     )
+    return latest(facts, ["query_id", "page_no"], ["readable", "page_id"])
+
+
+def audit_pages(pages: DataFrame) -> DataFrame:
+    """Per query, what landed and whether that is its whole answer.
+
+    For each page number the last readable page counts. An answer is ``complete`` if no
+    number is missing, a page says it is the last, and the records add up to the
+    announced total.
+    """
     return (
-        latest(facts, ["query_id", "page_no"], ["readable", "page_id"])
+        _counting_pages(pages)
         .groupBy("query_id")
         .agg(
             F.expr("count_if(readable) AS page_count"),
@@ -45,6 +52,23 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_gaps(pages: DataFrame) -> DataFrame:
+    """Each query's runs of pages, ``first_page`` to ``last_page``, that were lost or are unreadable.
+
+    ``last_page`` is null if the answer's end is missing, so that its length is unknown.
+    """
+    landed = _counting_pages(pages).where("readable AND page_no >= 0").select("query_id", "page_no", "done")
+    # Every answer begins after a page -1, so a lost first page is a gap like any other.
+    starts = pages.selectExpr("query_id", "-1 AS page_no", "false AS done").distinct()
+    known = stage(landed.union(starts), "landed-pages")
+    return (
+        OrderedGroups(known, ["query_id"], "page_no")
+        .following(known, next_page=(F.min, "page_no"))
+        .where("next_page > page_no + 1L OR (next_page IS NULL AND NOT done <=> true)")
+        .selectExpr("query_id", "page_no + 1L AS first_page", "next_page - 1L AS last_page")
+    )
+
+
 def _value_counts(pages: DataFrame, tell_instants: bool = False) -> DataFrame:
     """How many ``values`` of each ``kind`` every object's top-level fields have, copies aside.
 

@@ -7,8 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordsync.functions.payloads import new_id
 from recordsync.functions.text import field_name, named
-from recordsync.functions.times import parse_date
+from recordsync.functions.times import parse_date, parse_instant
 from recordsync.operators.catalog import declared_fields
 from recordsync.operators.graph import follow_links
 from recordsync.operators.skew import latest, lookup
@@ -56,29 +57,70 @@ def changed_rows(feed: DataFrame, target: DataFrame, columns: Sequence[str]) ->
     keyed = latest(feed.where("id IS NOT NULL"), ["id"], ["row_id"]).join(stored, "id", "left")
     compared = keyed.unionByName(distinct_rows(feed.where("id IS NULL")), allowMissingColumns=True)
     is_known = F.col("_stored").isNotNull()
-    differing = [F.when(~named(name).eqNullSafe(F.col("_stored")[name]), name) for name in columns]
     return compared.select(
         *feed.columns,
         F.when(is_known, "update").otherwise("insert").alias("operation"),
-        F.when(is_known, F.concat_ws(",", *differing)).alias("changed_fields"),
+        F.when(is_known, _changed_fields(columns)).alias("changed_fields"),
     ).where("NOT changed_fields <=> ''")
 
 
-def resolve_parents(feed: DataFrame, target: DataFrame) -> DataFrame:
-    """Translate each row's ``parent_key`` into the id of the one record with that ``external_key``."""
+def change_time() -> Column:
+    """When a feed row's change was made: the sender's time if that is readable, else its arrival."""
+    return F.coalesce(parse_instant(F.col("changed_at")), F.col("received_at"))
+
+
+def overwritten_edits(feed: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with which an upsert would undo an edit: they differ from a record modified after them.
+
+    Only each id's last row counts. Adds ``change_time``, the record's ``modified_date``
+    and the ``changed_fields``.
+    """
+    last_rows = latest(feed.where("id IS NOT NULL"), ["id"], ["row_id"]).withColumn("change_time", change_time())
+    stored = target.select("id", F.struct(*columns).alias("_stored"), "modified_date")
+    return (
+        last_rows.join(stored, "id")
+        .withColumn("changed_fields", _changed_fields(columns))
+        .where("change_time < modified_date AND changed_fields <> ''")
+        .drop("_stored")
+    )
+
+
+def _changed_fields(columns: Sequence[str]) -> Column:
+    return F.concat_ws(",", *(F.when(~named(name).eqNullSafe(F.col("_stored")[name]), name) for name in columns))
+
+
+def _with_owners(feed: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Each row once, with the ``match_count`` of records whose ``external_key`` is its key, and an ``owner_id``."""
     owners = (
         target.where("external_key IS NOT NULL")
-        .groupBy(F.col("external_key").alias("parent_key"))
-        .agg(F.count("*").alias("match_count"), F.min("id").alias("parent_id"))
+        .groupBy(F.col("external_key").alias(key))
+        .agg(F.count("*").alias("match_count"), F.min("id").alias("owner_id"))
     )
-    return lookup(distinct_rows(feed.select("row_id", "parent_key")), owners, ["parent_key"], ["row_id"]).selectExpr(
+    return lookup(distinct_rows(feed), owners, [key], ["row_id"], sample_from=feed)
+
+
+def resolve_ids(feed: DataFrame, target: DataFrame) -> DataFrame:
+    """Give each row the ``id`` that its ``external_key`` stands for, whatever id it came with.
+
+    That is the id of the one record with this key or, for an unknown key, a new id that all
+    its rows share. It is null if the key is, or if ``match_count`` records share the key.
+    """
+    rows = _with_owners(feed.drop("id"), target, "external_key").fillna({"match_count": 0})
+    matches, key = F.col("match_count"), F.col("external_key")
+    record_id = F.when(matches == 1, F.col("owner_id")).when((matches == 0) & key.isNotNull(), new_id(key))
+    return rows.withColumn("id", record_id).drop("owner_id")
+
+
+def resolve_parents(feed: DataFrame, target: DataFrame) -> DataFrame:
+    """Translate each row's ``parent_key`` into the id of the one record with that ``external_key``."""
+    return _with_owners(feed.select("row_id", "parent_key"), target, "parent_key").selectExpr(
         "row_id",
         """CASE WHEN parent_key IS NULL THEN 'none'
                 WHEN match_count IS NULL THEN 'unknown'
                 WHEN match_count = 1 THEN 'resolved'
                 ELSE 'ambiguous' END AS status""",
         "coalesce(match_count, 0) AS match_count",
-        "if(match_count = 1, parent_id, NULL) AS parent_id",
+        "if(match_count = 1, owner_id, NULL) AS parent_id",
     )
 
 
@@ -93,7 +135,7 @@ def parent_first_waves(feed: DataFrame, target: DataFrame) -> DataFrame:
     new_keys = latest(keyed, ["external_key"], ["row_id"]).join(existing, "external_key", "anti")
     known_parents = existing.selectExpr("external_key AS parent_key", "true AS parent_exists")
     nodes = stage(
-        lookup(new_keys, known_parents, ["parent_key"], ["row_id"]).selectExpr(
+        lookup(new_keys, known_parents, ["parent_key"], ["row_id"], sample_from=keyed).selectExpr(
             "external_key AS node", "row_id", "if(parent_exists, NULL, parent_key) AS target"
         ),
         "new-keys",

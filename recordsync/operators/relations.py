@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordsync.functions.text import named
 from recordsync.operators.extract import concatenate
 from recordsync.operators.graph import connected_components, follow_links
 from recordsync.operators.skew import lookup
@@ -41,9 +42,9 @@ def duplicate_groups(records: DataFrame, identifiers: Sequence[Column]) -> DataF
     nodes = stage(records.select("id", "created_date", node, *further), "nodes")
 
     def ties(name: str) -> DataFrame:
-        holders = nodes.where(F.col(name).isNotNull()).select(name, F.col("node").alias("a")).distinct()
-        shared = holders.groupBy(name).agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
-        return lookup(holders, shared, [name], ["a"], "inner").select("a", "b")
+        holders = nodes.where(F.col(name).isNotNull()).select(name, "id", F.col("node").alias("a"))
+        shared = holders.groupBy(name).agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b <> last")
+        return lookup(holders, shared.select(name, "b"), [name], ["id"], "inner").select("a", "b")
 
     members = nodes.select("id", "created_date", "node")
     if names:
@@ -58,6 +59,27 @@ def duplicate_groups(records: DataFrame, identifiers: Sequence[Column]) -> DataF
     )
 
 
+def merge_groups(records: DataFrame, groups: DataFrame, columns: Sequence[str], must_agree: Column) -> DataFrame:
+    """One merged record for each of the :func:`duplicate_groups` with several members.
+
+    The kept record keeps its values, and its null ``columns`` are filled from the member
+    that was modified last among those that have one; ``filled_fields`` names them. A shared
+    placeholder can tie strangers together, so ``needs_review`` marks a group whose members
+    differ in ``must_agree``, nulls aside.
+    """
+    members = records.join(groups.where("group_size > 1"), "id")
+    is_kept = F.col("id") == F.col("keep_id")
+    rank = F.struct(is_kept, "modified_date", "id")
+    merged = [F.max_by(name, F.when(named(name).isNotNull(), rank)).alias(name) for name in columns]
+    filled = [F.when(F.bool_or(is_kept & named(name).isNull()) & (F.count(name) > 0), name) for name in columns]
+    return members.groupBy(F.col("keep_id").alias("id")).agg(
+        F.count("*").alias("group_size"),
+        (~F.min(must_agree).eqNullSafe(F.max(must_agree))).alias("needs_review"),
+        F.concat_ws(",", *filled).alias("filled_fields"),
+        *merged,
+    )
+
+
 def orphans(parents: DataFrame, children: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Records that point to a parent that does not exist, and how many point to the same one.
 

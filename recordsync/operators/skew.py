@@ -37,7 +37,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key; ``how`` is inner, left, semi or anti.
 
@@ -45,9 +50,12 @@ def lookup(
     included, are salted by their ``spread_by`` columns, and the table's row is copied to
     every salt. Adaptive skew handling is not enough here: it passes over joins with an
     aggregate on one side, as most of these have.
+
+    Looking for hot keys reads the rows once more. If they come out of a shuffle, give the
+    rows that went into it as ``sample_from``, so that the shuffle does not run twice.
     """
     on = list(on)
-    hot = {} if is_small(table) or is_small(rows) else hot_keys(rows, on)
+    hot = {} if is_small(table) or is_small(rows) else hot_keys(rows if sample_from is None else sample_from, on)
     if not hot:
         return rows.join(table, on, how)
 

@@ -166,7 +166,7 @@ def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFram
     """Decide every row. Verdicts are reached on ids alone and joined to the wide rows by ``row_id``."""
     passing = checked.where("problems IS NULL").select("row_id", "record_id")
     if load.operation == "update":
-        marked = lookup(passing.distinct(), existing, ["record_id"], ["row_id"], "semi")
+        marked = lookup(passing.distinct(), existing, ["record_id"], ["row_id"], "semi", sample_from=passing)
         action, refusal = "if(marked, 'updated', NULL)", "id not found"
     else:
         first_rows = passing.groupBy("record_id").agg(F.min("row_id").alias("row_id"))

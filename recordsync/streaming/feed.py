@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsync.functions.times import parse_instant
+from recordsync.operators.preparation import change_time
 from recordsync.streaming.incremental import Merge
 from recordsync.streaming.sync import Sync
 
@@ -32,7 +32,7 @@ class FeedUpsert(Sync):
         changes = rows.where("id IS NOT NULL").select(
             "id",
             *self._columns,
-            F.coalesce(parse_instant(F.col("changed_at")), F.col("received_at")).alias("change_time"),
+            change_time().alias("change_time"),
             F.col("row_id").alias("last_row_id"),
         )
         self.output.add(changes.to(self._layout), increment)

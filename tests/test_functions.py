@@ -13,7 +13,7 @@ from recordsync.functions.json_values import without_metadata
 from recordsync.functions.numbers import parse_decimal, parse_double, parse_long
 from recordsync.functions.payloads import new_id, payload
 from recordsync.functions.results import count_successes, error_cause, error_message
-from recordsync.functions.text import column_name, field_name, normal_email, normal_phone
+from recordsync.functions.text import column_name, field_name, normal_text, normal_phone
 from recordsync.functions.times import format_date, format_instant, parse_date, parse_instant
 from recordsync.sources.schemas import RESULTS
 from tests.helpers import frame, tuples, utc
@@ -133,7 +133,7 @@ def test_type_classes_compare_exactly(spark):
 
 def test_names_and_normal_forms(spark):
     assert column_name("AccountId") == "account_id" and field_name("created_date") == "CreatedDate"
-    assert apply(spark, normal_email, [" Ann@X.example ", "É\t", "  ", None]) == ["ann@x.example", "É\t", None, None]
+    assert apply(spark, normal_text, [" Ann@X.example ", "É\t", "  ", None]) == ["ann@x.example", "É\t", None, None]
     assert apply(spark, normal_phone, ["+999 (1) 2-3", "１２", "", None]) == ["999123", None, None, None]
 
 
