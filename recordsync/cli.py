@@ -99,7 +99,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         loader = _connector(spark, args)
         if args.fields:
             rows = extract(rows, [*args.fields, order_by] if order_by else args.fields)
-        report = loader.load(args.object, rows, args.operation, args.batch_size, order_by=order_by, folder=args.out)
+        options = {"order_by": order_by, "parent_field": args.parent_field, "folder": args.out}
+        report = loader.load(args.object, rows, args.operation, args.batch_size, **options)
+    elif args.parent_field:
+        raise ValueError("A table has no locks to wait for, so --parent-field needs --connect")
     else:
         loader = TableLoader(_source(spark, args).records(args.object), args.out)
         report = loader.load(
@@ -189,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     sub.add_argument("--order-by", help="integer column that orders the rows")
     sub.add_argument("--fields", nargs="+", help="columns to supply; by default all")
+    sub.add_argument("--parent-field", help="field whose equal values are batched together, such as AccountId")
     sub.add_argument("--retries", type=int, default=0, help="how often to load the failed rows again")
     return parser
 

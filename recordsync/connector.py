@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.functions.field_types import column_type
-from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record, cut_batches
+from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record
 from recordsync.operators.extract import check_fields
 from recordsync.operators.load_input import Records, ordered_input
 from recordsync.operators.preparation import distinct_rows
@@ -16,7 +16,7 @@ from recordsync.operators.records import clean_records
 from recordsync.operators.report import LoadReport
 from recordsync.operators.resumable import ResumableExtract
 from recordsync.operators.service_extract import plan_service_ranges, range_requests, require_complete, service_pages
-from recordsync.operators.service_load import SERVICE_KEY, send_attempt
+from recordsync.operators.service_load import SERVICE_KEY, plan_waves, send_attempt
 from recordsync.plans.cuts import check_range_count
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan
 from recordsync.sources.client import DEFAULT_CONCURRENCY, Connect, Request
@@ -34,6 +34,7 @@ class ServiceLoad:
     object_name: str
     operation: str
     batch_size: int
+    parent_field: str | None
     folder: str
 
 
@@ -123,23 +124,28 @@ class Connector:
         batch_size: int = DEFAULT_BATCH_SIZE,
         *,
         order_by: str | None = None,
+        parent_field: str | None = None,
         folder: str | None = None,
     ) -> LoadReport[ServiceLoad]:
         """Insert, update or upsert the rows, whose columns are the service's fields, in batches.
 
-        ``order_by`` names an integer column that orders the rows and is not sent. The input,
-        journal and outcomes are kept in ``folder``. Giving the folder of a stopped load
-        finishes that load, with the rows it was first given.
+        ``order_by`` names an integer column that orders the rows and is not sent. Of several
+        rows for one record the last is sent last. Rows with the same ``parent_field`` are
+        batched together, so that fewer batches wait for that parent's lock.
+
+        The input, journal and outcomes are kept in ``folder``. Giving the folder of a stopped
+        load finishes that load, with the rows it was first given.
         """
         check_load(operation, batch_size)
-        folder = output_folder(self.spark, folder, "load")
-        kept, request = Table(self.spark, f"{folder}/input"), [object_name, operation, batch_size]
+        load = ServiceLoad(object_name, operation, batch_size, parent_field, output_folder(self.spark, folder, "load"))
+        kept, request = Table(self.spark, f"{load.folder}/input"), [object_name, operation, batch_size, parent_field]
         if not kept.exists():
             rows = ordered_input(self.spark, data, order_by)
+            check_fields(rows.schema["original_record"].dataType.names, [parent_field] if parent_field else [])
             kept.replace(rows if order_by is None else distinct_rows(rows), request=request)
         elif kept.notes()["request"] != request:
-            raise ValueError(f"{folder} holds another load: {kept.notes()['request']}")
-        return self._send(ServiceLoad(object_name, operation, batch_size, folder), 1, kept.read())
+            raise ValueError(f"{load.folder} holds another load: {kept.notes()['request']}")
+        return self._send(load, 1, kept.read())
 
     def retry(
         self, report: LoadReport[ServiceLoad], batch_size: int | None = None, *, risk_duplicates: bool = False
@@ -168,10 +174,8 @@ class Connector:
         return run.run(ranges_per_step).select("page_id", "body")
 
     def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame) -> LoadReport[ServiceLoad]:
-        batched = rows.join(cut_batches(rows, load.batch_size), "row_id").selectExpr(
-            "*", "0L AS load_id", f"'{load.operation}' AS operation"
-        )
-        outcomes = send_attempt(batched, load.object_name, self._connect, load.folder, attempt, self.concurrency)
+        waves = plan_waves(rows, load.operation, load.batch_size, load.parent_field)
+        outcomes = send_attempt(waves, load.object_name, self._connect, load.folder, attempt, self.concurrency)
         return LoadReport.of(load, attempt, outcomes.drop("load_id"))
 
 

@@ -24,23 +24,25 @@ _WORD = r"[^\p{Punct}\s]++"
 _OPERATION_TOKEN = "array_append(tokens, hash(operation, has_id)) AS tokens"
 
 
-def _form_tokens(number: int, name: str) -> list[Column]:
-    """A value's form (``ann.lee@mail.example`` has ``w.w@w.w``) and its rough size."""
-    value = named(name).cast("string")
+def _form_tokens(value: Column, field_no: Column) -> Column:
+    """Tokens for a value's form (``ann.lee@mail.example`` has ``w.w@w.w``) and for its rough size."""
     size = F.octet_length(value)
     form = (
         F.when(size > _LONGEST_FORMATTED_VALUE, "prose")
         .when((size == _DATE_LENGTH) & value.try_cast("date").isNotNull(), "date")
         .otherwise(F.regexp_replace(value, _WORD, "w"))
     )
-    return [F.hash(F.lit(2 * number), form), F.hash(F.lit(2 * number + 1), F.log(4.0, size + 1).cast("int"))]
+    return F.array(F.hash(2 * field_no, form), F.hash(2 * field_no + 1, F.log(4.0, size + 1).cast("int")))
 
 
 def value_tokens(rows: DataFrame) -> DataFrame:
-    """Reduce each row to ``has_id`` and ``tokens`` for the form of each field, hashed to keep them small."""
-    fields = sorted(name for name in rows.columns if name not in ("row_id", "load_id"))
-    tokens = [token for number, name in enumerate(fields) for token in _form_tokens(number, name)]
-    return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), F.array(*tokens).alias("tokens"))
+    """Reduce each row to ``has_id`` and ``tokens`` for the form of each field, hashed to keep them small.
+
+    The fields go through one expression: a copy for each would be too much code for the JVM to compile.
+    """
+    values = F.array(*(named(name).cast("string") for name in sorted(set(rows.columns) - {"row_id", "load_id"})))
+    tokens = F.flatten(F.transform(values, _form_tokens))
+    return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), tokens.alias("tokens"))
 
 
 def error_tokens() -> Column:

@@ -54,12 +54,12 @@ def verify_target(log: LoadLog, target: DataFrame, columns: Sequence[str]) -> Da
 
     Of the rows accepted under one id, the last row of the last load is what should be there.
     """
-    outcomes = log.first_attempt(*columns).where("success AND record_id IS NOT NULL")
-    accepted = outcomes.selectExpr("record_id", "row_id", "submitted_at", "original_record AS sent")
+    accepted = log.first_attempt().where("success AND record_id IS NOT NULL")
     stored = target.select(F.col("id").alias("record_id"), F.struct(*columns).alias("stored"))
     return (
-        latest(accepted, ["record_id"], ["submitted_at", "row_id"])
+        latest(accepted, ["record_id"], ["submitted_at", "row_id"], columns=["row_id"])
         .join(stored, "record_id", "left")
+        .join(log.rows.select("row_id", F.struct(*columns).alias("sent")), "row_id")
         .where("NOT stored <=> sent")
         .selectExpr("record_id", "row_id", "if(stored IS NULL, 'missing', 'different') AS problem")
     )

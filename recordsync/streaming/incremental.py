@@ -56,14 +56,15 @@ class IncrementalTable:
         rule = table.notes().get("merge")
         return cls(table, Merge(**rule) if rule else None)
 
-    def add(self, rows: DataFrame, increment: int) -> None:
+    def add(self, rows: DataFrame, increment: int, merged: bool = False) -> None:
+        """Commit an increment's rows. Say that they are ``merged`` if no key repeats, which saves a shuffle."""
         done = self.table.notes().get("increment")
         if done is not None and done >= increment:
             return
         if self._merge is None:
             self.table.append(rows, increment=increment)
             return
-        self.table.append(self._merge.apply(rows), increment=increment, merge=asdict(self._merge))
+        self.table.append(rows if merged else self._merge.apply(rows), increment=increment, merge=asdict(self._merge))
         if len(self.table.paths()) > self._most_parts:
             self.fold()
 

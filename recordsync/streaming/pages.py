@@ -45,7 +45,7 @@ class RecordAppender(Sync):
         with computed_once(parsed) as new_pages:
             self.output.add(with_column_names(typed_records(new_pages, self._schema)), increment)
             self._quarantine.add(unreadable_pages(new_pages), increment)
-            self._ledger.add(new_pages.select("page_id"), increment)
+            self._ledger.add(new_pages.select("page_id"), increment, merged=True)
 
 
 class MirrorSync(Sync):

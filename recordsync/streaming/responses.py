@@ -29,7 +29,7 @@ class OutcomeSync(Sync):
         counting = last_responses(rows, attempt=1)
         answered = self._batched.join(counting.select(*BATCH, "response_id"), BATCH)
         outcomes = pair_results(answered, counting).select("row_id", "response_id", "status", "record_id")
-        self.output.add(outcomes, increment)
+        self.output.add(outcomes, increment, merged=True)
 
 
 class ProgressSync(Sync):
@@ -40,4 +40,4 @@ class ProgressSync(Sync):
         super().__init__(responses, folder, Merge(["load_id", "hour_start"], summed=counts))
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        self.output.add(hourly_progress(rows), increment)
+        self.output.add(hourly_progress(rows), increment, merged=True)

@@ -3,6 +3,7 @@
 import json
 import os
 import sys
+import time
 import uuid
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -65,6 +66,9 @@ class CannedService:
         names = [json.loads(record)["Name"] for record in records]
         self._note("submit", operation, names)
         self._note("records", *records)
+        if "slow" in names:
+            time.sleep(1)
+        self._note("applied", time.time_ns(), names)
         if "kills the task" in names and self._first_time("killed"):
             os._exit(1)
         if "times out once" in names and self._first_time("timed out"):

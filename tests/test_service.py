@@ -182,6 +182,25 @@ def test_a_dataframe_is_sent_in_the_order_named(spark, service, setting):
     assert sorted(tuples(report.successes, "row_id", "original_record.Name")) == [(10, "a"), (20, "b"), (30, "c")]
 
 
+def test_the_last_row_for_a_record_is_applied_last(spark, service):
+    rows = [("a", "slow"), ("b", "only b"), ("a", "second a"), (None, "new"), (None, "newer"), ("a", "last a")]
+    report = Connector(spark, service).load("Deal", [{"Id": key, "Name": name} for key, name in rows], "upsert", 1)
+    applied = [name for _, (name,) in service.calls("applied")]
+    assert set(applied[:2]) == {"slow", "second a"} and len(applied) == 6
+    assert sorted(tuples(report.successes, "row_id", "batch_no")) == list(enumerate([0, 2, 1, 3, 4, 5]))
+
+
+def test_the_children_of_a_parent_are_sent_together_also_in_a_retry(spark, service):
+    rows = [{"Name": name, "Owner": owner} for name, owner in zip([*["invalid"] * 4, "z", "x"], "xyxyzx")]
+    connector = Connector(spark, service)
+    report = connector.load("Deal", rows, batch_size=3, parent_field="Owner")
+    assert [names for _, names in service.calls("submit")] == [["invalid", "invalid", "x"], ["invalid", "invalid", "z"]]
+    second = connector.retry(report, batch_size=2)
+    assert sorted(tuples(second.outcomes, "batch_no", "row_id")) == [(0, 0), (0, 2), (1, 1), (1, 3)]
+    with pytest.raises(ValueError, match="Unknown field 'Parent'"):
+        connector.load("Deal", rows, parent_field="Parent")
+
+
 def test_a_key_that_a_record_lacks_is_not_sent_as_null(spark, service):
     connector = Connector(spark, service)
     report = connector.load("Deal", [{"Name": "invalid", "Fax": None}, {"Name": "b", "Staff": 1}], "update")

@@ -45,8 +45,8 @@ def test_shuffled_increments_and_a_crash_change_nothing(spark, whole, tmp_path,
     land_and_run(0)
     add = IncrementalTable.add
 
-    def add_then_crash(self, *arguments):
-        add(self, *arguments)
+    def add_then_crash(self, *arguments, **options):
+        add(self, *arguments, **options)
         raise RuntimeError("stopped after the first write, before Spark noted the increment as done")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
