@@ -7,6 +7,8 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,7 +66,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     for name, value in offered.items():
         if value is None and name in parameters and parameters[name].default is inspect.Parameter.empty:
             raise ValueError(f"{args.job} needs --{name.removesuffix('_dir')}")
-    _deliver(job(spark, **{name: value for name, value in offered.items() if name in parameters}), args.result)
+    arguments = {name: value for name, value in offered.items() if name in parameters}
+    settable = [name for name in parameters if name != "spark" and name not in offered]
+    for name, text in args.set:
+        if name not in settable:
+            raise ValueError(f"{args.job} has no parameter {name!r}; it has {', '.join(settable) or 'none'}")
+        arguments[name] = _typed_value(text, parameters[name].annotation)
+    _deliver(job(spark, **arguments), args.result)
+
+
+def _typed_value(text: str, annotation):
+    """The text as the type that a job's parameter declares. A time without a zone is in UTC."""
+    kind = (get_args(annotation) or (annotation,))[0]
+    value = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    return value.replace(tzinfo=value.tzinfo or timezone.utc) if isinstance(value, datetime) else value
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,6 +94,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(records, args.out)
 
 
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    copy = _connector(spark, args).mirror(args.object, args.fields, args.out, args.partition_field, args.num_ranges)
+    print(json.dumps(dict(copy.groupBy("action").count().collect())))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(export_objects(_source(spark, args), args.objects, args.out), None)
 
@@ -132,10 +152,18 @@ def _add_pairs(command: argparse.ArgumentParser, option: str, form: str, purpose
     command.add_argument(option, type=_name_and_value, action="append", default=[], metavar=form, help=purpose)
 
 
-def _add_connect(options) -> None:
-    options.add_argument(
-        "--connect", type=_function, metavar="MODULE:FUNCTION", help="function that returns a logged-in client"
-    )
+def _add_connect(options, required: bool = False) -> None:
+    purpose = "function that returns a logged-in client"
+    options.add_argument("--connect", type=_function, required=required, metavar="MODULE:FUNCTION", help=purpose)
+
+
+def _add_concurrency(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="most sessions at once")
+
+
+def _add_ranges(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--partition-field", help="field on which to split the extract")
+    command.add_argument("--num-ranges", type=int, default=DEFAULT_RANGES)
 
 
 def _add_tables_or_service(command: argparse.ArgumentParser) -> None:
@@ -143,7 +171,7 @@ def _add_tables_or_service(command: argparse.ArgumentParser) -> None:
     either.add_argument("--data", help="folder of input tables")
     _add_connect(either)
     _add_pairs(command, "--table", "OBJECT=TABLE", "the table of a further object in the data folder")
-    command.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="most sessions at once")
+    _add_concurrency(command)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,17 +191,24 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--result", help="folder for the job's returned table, which is otherwise previewed")
     sub.add_argument("--csv", help="folder of delivered CSV files")
     _add_connect(sub)
+    _add_pairs(sub, "--set", "NAME=VALUE", "a further parameter of the job, such as batch_size=200")
 
     sub = command("extract", _extract, "extract one object, whole or in ranges")
     _add_tables_or_service(sub)
     sub.add_argument("object")
     sub.add_argument("--fields", nargs="+")
     sub.add_argument("--where", help="a predicate in Spark SQL or, with --connect, in the service's language")
-    sub.add_argument("--partition-field")
-    sub.add_argument("--num-ranges", type=int, default=DEFAULT_RANGES)
+    _add_ranges(sub)
     sub.add_argument("--split", choices=SPLITS, default="auto")
     sub.add_argument("--pages", help="folder for the service's pages; that of a stopped extract finishes it")
 
+    sub = command("mirror", _mirror, "update a local copy of an object with the service's changes", needs_out=True)
+    sub.add_argument("object")
+    sub.add_argument("--fields", nargs="+", required=True)
+    _add_connect(sub, required=True)
+    _add_concurrency(sub)
+    _add_ranges(sub)
+
     sub = command("export", _export, "export whole objects and write a manifest", needs_out=True)
     sub.add_argument("objects", nargs="+")
     sub.add_argument("--data", required=True, help="folder of input tables")

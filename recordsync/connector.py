@@ -1,4 +1,4 @@
-"""The front door for work with the remote service: extract, query, load and retry."""
+"""The front door for work with the remote service: extract, query, mirror, load and retry."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -11,20 +11,25 @@ from recordsync.functions.field_types import column_type
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record
 from recordsync.operators.extract import check_fields
 from recordsync.operators.load_input import Records, ordered_input
+from recordsync.operators.mirror import commit_changes, stored_watermark
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.records import clean_records
 from recordsync.operators.report import LoadReport
 from recordsync.operators.resumable import ResumableExtract
 from recordsync.operators.service_extract import plan_service_ranges, range_requests, require_complete, service_pages
 from recordsync.operators.service_load import SERVICE_KEY, plan_waves, send_attempt
+from recordsync.operators.skew import latest
 from recordsync.plans.cuts import check_range_count
-from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan
-from recordsync.sources.client import DEFAULT_CONCURRENCY, Connect, Request
-from recordsync.sources.pages import parse_pages, typed_records
+from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan, from_text
+from recordsync.sources.client import DEFAULT_CONCURRENCY, Connect, Request, literal
+from recordsync.sources.pages import parse_pages, typed_records, with_column_names
 from recordsync.sources.storage import output_folder, scratch_folder
 from recordsync.sources.table import Table
 
 _ONE_RANGE = RangePlan(SERVICE_KEY, T.StringType(), ())
+_MODIFIED = "ModifiedDate"
+# Each session gets this many ranges between two commits: enough to even out their sizes.
+_RANGES_PER_SESSION = 4
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,8 @@ class Connector:
         With a ``partition_field`` each range is one query in one task. Ranges have equal
         widths, unless ``balance`` has the service count them to even out their sizes, or
         ``cuts`` are given. They are read at different moments, so split on a field that does
-        not change. The pages land in ``folder``; giving that of a stopped extract finishes it.
+        not change. The pages land in ``folder``, ``ranges_per_step`` ranges at a time; giving the
+        folder of a stopped extract fetches only the steps that it lacks.
         """
         check_range_count(num_ranges)
         described = self.describe(object_name)
@@ -116,6 +122,30 @@ class Connector:
             return _inferred(pages)
         return _typed(pages, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
+    def mirror(
+        self,
+        object_name: str,
+        fields: Sequence[str],
+        folder: str,
+        partition_field: str | None = None,
+        num_ranges: int = DEFAULT_RANGES,
+    ) -> DataFrame:
+        """Bring a local copy of the fields up to date, fetching only the records changed since the last call.
+
+        Returns the copy, whose columns are named as in a table, with this call's ``action``
+        on each record. A record that was deleted in the service stays.
+        """
+        check_fields(list(self.describe(object_name)), [*fields, _MODIFIED])
+        table = Table(self.spark, folder)
+        watermark = stored_watermark(table)
+        where = watermark and f"{_MODIFIED} >= {literal(watermark)}"
+        # Asked for first: a record that changes after its range was read must come again next time.
+        _, newest = self._client.bounds(Request(object_name, where=where, partition_field=_MODIFIED))
+        wanted = list(dict.fromkeys([SERVICE_KEY, *fields, _MODIFIED]))
+        changed = with_column_names(self.extract(object_name, wanted, where, partition_field, num_ranges))
+        next_watermark = watermark if newest is None else from_text(str(newest), T.TimestampType())
+        return commit_changes(table, latest(changed, ["id"], ["modified_date"]), next_watermark)
+
     def load(
         self,
         object_name: str,
@@ -171,7 +201,7 @@ class Connector:
         table = Table(self.spark, output_folder(self.spark, folder, "pages"))
         identity = {"query": request.text(), "field": request.partition_field}
         run = ResumableExtract(table, identity, make_plan, fetch, require_complete)
-        return run.run(ranges_per_step).select("page_id", "body")
+        return run.run(ranges_per_step or _RANGES_PER_SESSION * self.concurrency).select("page_id", "body")
 
     def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame) -> LoadReport[ServiceLoad]:
         waves = plan_waves(rows, load.operation, load.batch_size, load.parent_field)

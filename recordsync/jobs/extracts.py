@@ -162,8 +162,11 @@ def start_contact_extract(data: DataFolder, folder: str) -> ResumableExtract:
 
 
 def extract_resume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges_per_step: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ranges_per_step: int = 3
 ) -> DataFrame:
-    """Extract the contacts in ranges; given the folder of a stopped run, fetch only what it lacks."""
+    """Extract the contacts in ranges; given the folder of a stopped run, fetch only what it lacks.
+
+    A stop loses at most one step of ``ranges_per_step`` ranges, and each step is one scan.
+    """
     folder = output_folder(spark, out_dir, "contact-extract")
     return start_contact_extract(DataFolder(spark, data_dir), folder).run(ranges_per_step)

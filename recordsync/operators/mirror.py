@@ -58,6 +58,29 @@ def merge_changes(mirror: DataFrame, changed: DataFrame, columns: Sequence[str])
     )
 
 
+def stored_watermark(table: Table) -> datetime | None:
+    """The time from which a mirror table's next extract has to start."""
+    stored = table.notes().get("watermark")
+    return datetime.fromisoformat(stored) if stored else None
+
+
+def commit_changes(
+    table: Table, changed: DataFrame, watermark: datetime | None, first_mirror: Callable[[], DataFrame] | None = None
+) -> DataFrame:
+    """Merge changed records into the mirror table, which starts empty or from ``first_mirror()``.
+
+    The next watermark is committed with the written mirror, so a stopped run leaves both as they were.
+    """
+    if table.exists():
+        mirror = table.read().drop("action")
+        if set(mirror.columns) != set(changed.columns):
+            raise ValueError(f"{table.folder.path} mirrors other fields: {', '.join(mirror.columns)}")
+    else:
+        mirror = first_mirror() if first_mirror else changed.limit(0)
+    columns = [name for name in changed.columns if name not in ("id", "modified_date")]
+    return table.replace(merge_changes(mirror, changed, columns), watermark=watermark and watermark.isoformat())
+
+
 def refresh_mirror(
     table: Table,
     source: DataFrame,
@@ -65,20 +88,16 @@ def refresh_mirror(
     first_mirror: Callable[[], DataFrame],
     first_watermark: datetime,
 ) -> DataFrame:
-    """Merge the records changed since the stored watermark into the mirror table.
+    """Merge the source's records that changed since the stored watermark into the mirror table.
 
     An empty table starts from ``first_mirror()`` and ``first_watermark``. The next
-    watermark is the latest change that was merged. It is committed with the written
-    mirror, so a stopped run leaves both as they were.
+    watermark is the latest change that was merged.
     """
-    mirror = table.read() if table.exists() else first_mirror()
-    stored = table.notes().get("watermark")
-    watermark = datetime.fromisoformat(stored) if stored else first_watermark
+    watermark = stored_watermark(table) or first_watermark
     changed = extract_range(source, "modified_date", watermark, None, ["id", *columns, "modified_date"])
     # Read before the merge, so a change that lands meanwhile is extracted next time.
     newest = changed.agg(F.max("modified_date")).first()[0]
-    next_watermark = newest.astimezone(timezone.utc) if newest else watermark
-    return table.replace(merge_changes(mirror, changed, columns), watermark=next_watermark.isoformat())
+    return commit_changes(table, changed, newest.astimezone(timezone.utc) if newest else watermark, first_mirror)
 
 
 def reconcile(mirror: DataFrame, source: DataFrame, columns: Sequence[str]) -> DataFrame:

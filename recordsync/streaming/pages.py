@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.operators.mirror import VERSION_ORDER, sightings, version_schema
@@ -36,12 +35,8 @@ class RecordAppender(Sync):
         self._ledger = self._table("ledger", Merge(["page_id"]))
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        parsed = distinct_pages(parse_pages(rows, self._schema).select(*_PARSED))
-        if self._ledger.table.exists():
-            # Ids mostly rise, so this range lets the scan skip nearly all of a long ledger.
-            low, high = rows.agg(F.min("page_id"), F.max("page_id")).first()
-            taken = self._ledger.table.read().where(F.col("page_id").between(low, high))
-            parsed = parsed.join(taken, "page_id", "anti")
+        unseen = self._ledger.not_yet_added(rows, "page_id")
+        parsed = distinct_pages(parse_pages(unseen, self._schema).select(*_PARSED))
         with computed_once(parsed) as new_pages:
             self.output.add(with_column_names(typed_records(new_pages, self._schema)), increment)
             self._quarantine.add(unreadable_pages(new_pages), increment)

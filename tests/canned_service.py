@@ -15,6 +15,7 @@ FIELDS = [
     {"name": "Name", "type": "string"},
     {"name": "Amount", "type": "currency", "precision": 8, "scale": 1},
     {"name": "CreatedDate", "type": "datetime"},
+    {"name": "ModifiedDate", "type": "datetime"},
 ]
 
 

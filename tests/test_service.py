@@ -126,6 +126,26 @@ def test_parent_fields_can_be_extracted_in_given_ranges(spark, service):
     assert sorted(tuples(found, "Id", "Owner.Name")) == [("a", "Ann"), ("b", None)]
 
 
+def test_a_mirror_fetches_only_changes_and_misses_none_made_meanwhile(spark, service, tmp_path):
+    def changed(record_id, name, day):
+        return {"Id": record_id, "Name": name, "ModifiedDate": f"2025-01-0{day}T00:00:00.000Z"}
+
+    def refresh(newest_before_the_extract, fields=("Name",)):
+        service.limits = (None, newest_before_the_extract)
+        return sorted(tuples(Connector(spark, service).mirror("Deal", fields, str(tmp_path)), "id", "name", "action"))
+
+    everything, since = "SELECT Id, Name, ModifiedDate FROM Deal", " WHERE (ModifiedDate >= 2025-01-02T00:00:00.000Z)"
+    service.answers = {
+        everything: pages([changed("a", "Ann", 1), changed("b", "Bo", 2)], [changed("b", "Bob", 4)]),
+        everything + since: pages([changed("a", None, 3), changed("b", "Bob", 4), changed("c", "Cy", 2)]),
+        "SELECT Id, ModifiedDate FROM Deal" + since: pages([]),
+    }
+    assert refresh("2025-01-02T00:00:00.000+0000") == [("a", "Ann", "inserted"), ("b", "Bob", "inserted")]
+    assert refresh(None) == [("a", None, "updated"), ("b", "Bob", "kept"), ("c", "Cy", "inserted")]
+    with pytest.raises(ValueError, match="other fields"):
+        refresh(None, fields=())
+
+
 def named(*names, with_id=True):
     return [{"Id": "known" if with_id else None, "Name": name} for name in names]
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from recordsync import DataFolder, IncrementalTable, Table
-from recordsync.jobs import streams
+from recordsync.jobs import service, streams
 from recordsync.jobs.definitions import definition
 from recordsync.streaming.feed import FeedUpsert
 from recordsync.streaming.incremental import Merge
 from tests.awkward import write_awkward_tables
+from tests.canned_service import CannedService
 from tests.helpers import assert_same_rows, bag, frame, tuples, write_table
 
 SOURCES = {
@@ -78,3 +79,19 @@ def test_parts_are_folded_in_and_replays_skipped(spark, tmp_path):
         table.add(frame(spark, rows, "key int, version int").selectExpr("*", "1L AS n"), increment)
     assert len(table.table.paths()) == 2
     assert sorted(tuples(IncrementalTable.open(spark, tmp_path).read())) == [(1, 5, 2), (2, 2, 3)]
+
+
+def test_the_service_gets_each_row_once_despite_a_crash_and_late_copies(spark, tmp_path, monkeypatch):
+    client, landing = CannedService(tmp_path / "calls"), tmp_path / "landing"
+
+    def land_and_run(part, *rows):
+        write_table(landing, "account_feed", [{"row_id": row_id, "name": name} for row_id, name in rows], part)
+        return service.stream_feed_to_service(spark, str(landing), client, str(tmp_path / "out"))
+
+    land_and_run(0, (2, "b"), (1, "invalid"), (2, "b"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(IncrementalTable, "add")
+        land_and_run(1, (3, "c"), (2, "b"))
+    outcomes = land_and_run(2, (1, "invalid"), (0, "late"))
+    assert [names for _, names in client.calls("submit")] == [["c"], ["invalid", "b"], ["late"]]
+    assert dict(tuples(outcomes, "row_id", "record_id")) == {0: "id of late", 1: None, 2: "id of b", 3: "id of c"}
