@@ -79,9 +79,9 @@ def test_a_row_with_a_lone_result_too_many_is_in_doubt(spark):
     ]
 
 
-def test_payloads_decode_to_their_rows(spark, data_dir):
-    payloads = {row["id"]: row for row in dicts(loads.load_records(spark, data_dir))}
-    for row in dicts(DataFolder(spark, data_dir).records("Opportunity")):
+def test_payloads_decode_to_their_rows(spark, any_dir):
+    payloads = {row["id"]: row for row in dicts(loads.load_records(spark, any_dir))}
+    for row in dicts(DataFolder(spark, any_dir).records("Opportunity")):
         expected = {
             "Id": row["id"],
             "Name": row["name"],
@@ -95,14 +95,14 @@ def test_payloads_decode_to_their_rows(spark, data_dir):
     assert not payloads
 
 
-def test_latency_percentiles_are_near_the_true_ones(spark, data_dir):
+def test_latency_percentiles_are_near_the_true_ones(spark, any_dir):
     latencies = defaultdict(list)
     sql = """SELECT coalesce(operation, 'insert'), coalesce(batch_size, 10000),
                     floor((epoch_us(received_at) - epoch_us(sent_at)) / 1000)
              FROM bulk_results JOIN load_jobs USING (load_id) WHERE results IS NOT NULL ORDER BY 3"""
-    for *group, latency in database(data_dir).sql(sql).fetchall():
+    for *group, latency in database(any_dir).sql(sql).fetchall():
         latencies[tuple(group)].append(latency)
-    for operation, batch_size, responses, *percentiles in tuples(reports.batch_latency_quantiles(spark, data_dir)):
+    for operation, batch_size, responses, *percentiles in tuples(reports.batch_latency_quantiles(spark, any_dir)):
         values = latencies.pop((operation, batch_size))
         assert responses == len(values)
         for share, found in zip((0.5, 0.95, 0.99), percentiles):
@@ -111,9 +111,9 @@ def test_latency_percentiles_are_near_the_true_ones(spark, data_dir):
     assert not latencies
 
 
-def test_the_profile_is_near_the_true_counts(spark, data_dir):
-    connection = database(data_dir)
-    profile = tuples(planning.partition_field_profile(spark, data_dir))
+def test_the_profile_is_near_the_true_counts(spark, any_dir):
+    connection = database(any_dir)
+    profile = tuples(planning.partition_field_profile(spark, any_dir))
     assert len(profile) == 8
     for field, *found, estimate in profile:
         sql = f"SELECT count(*), count(*) - count({field}), count(DISTINCT {field}) FROM opportunities"

@@ -8,8 +8,7 @@ from recordsync.jobs.definitions import definition
 from recordsync.models.causes import group_messages
 from recordsync.models.classifier import TokenClassifier
 from recordsync.sources.schemas import RESULTS
-from tests.awkward import write_awkward_tables
-from tests.helpers import database, frame, tuples
+from tests.helpers import database, frame, tuples, utc, write_table
 
 
 def area_under_curve(scores, labels):
@@ -47,10 +46,41 @@ def test_retries_are_foreseen_on_later_loads(spark, data_dir):
     assert area_under_curve(chances, accepted) >= 0.8
 
 
+def test_planted_rules_are_learned_from_rows_built_here(spark, tmp_path):
+    """An address without ``@`` is rejected for good, and every fifth row is locked the first time."""
+    odd_names = [None, "", " ", "😀", "x" * 5_000]
+    jobs, rows, responses = [], [], []
+
+    def result(message):
+        return {"success": message is None, "errors": message and [{"message": message}, None]}
+
+    def problem(place):
+        return "Bad address: x" if place % 3 == 0 else f"Locked for {place} ms" if place % 5 == 0 else None
+
+    for load_id, submitted_at in enumerate([utc("2025-11-01"), learning.CUTOFF]):
+        jobs.append({"load_id": load_id, "submitted_at": submitted_at})
+        for place in range(300):
+            email = f"p{place}.example" if place % 3 == 0 else f"p{place}@x.example"
+            values = {"email": email, "last_name": odd_names[place // 15 % 5]}
+            rows.append({"row_id": 1000 * load_id + place, "load_id": load_id, **values})
+    first = [problem(place) for place in range(300)]
+    second = [None if "Locked" in message else message for message in first if message]
+    for load_id, (attempt, messages) in product((0, 1), [(1, first), (2, second)]):
+        batch = {"response_id": len(responses), "load_id": load_id, "attempt": attempt, "batch_no": 0}
+        responses.append({**batch, "results": [result(message) for message in messages]})
+    for name, content in {"load_jobs": jobs, "load_rows": rows, "bulk_results": responses}.items():
+        write_table(tmp_path, name, content)
+
+    risks = dict(tuples(learning.predict_load_rejections(spark, str(tmp_path)), "row_id", "risk"))
+    assert area_under_curve(risks, {1000 + place: message is not None for place, message in enumerate(first)}) > 0.8
+    chances = dict(tuples(learning.predict_retry_success(spark, str(tmp_path)), "row_id", "chance"))
+    passes = {1000 + place: "Locked" in message for place, message in enumerate(first) if message}
+    assert chances.keys() == passes.keys() and area_under_curve(chances, passes) == 1
+
+
 @pytest.mark.parametrize("job", [learning.predict_load_rejections, learning.predict_retry_success])
-def test_odd_rows_are_scored_even_without_history(spark, tmp_path, job):
-    write_awkward_tables(tmp_path)
-    scores = [score for *_, score in tuples(job(spark, str(tmp_path), cutoff=learning.CUTOFF.replace(year=2000)))]
+def test_odd_rows_are_scored_even_without_history(spark, awkward_dir, job):
+    scores = [score for *_, score in tuples(job(spark, awkward_dir, cutoff=learning.CUTOFF.replace(year=2000)))]
     assert scores and all(score == pytest.approx(0.5) for score in scores)
 
 

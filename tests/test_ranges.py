@@ -127,13 +127,13 @@ def assert_balanced(report, values, num_ranges, tolerance):
         assert values[bisect_left(values, cut)] == cut
 
 
-def test_balanced_jobs_stay_within_their_error(spark, data_dir):
+def test_balanced_jobs_stay_within_their_error(spark, any_dir):
     def column(sql):
-        return sorted(database(data_dir).sql(sql).to_arrow_table().column(0).to_pylist())
+        return sorted(database(any_dir).sql(sql).to_arrow_table().column(0).to_pylist())
 
-    assert_balanced(dicts(planning.ranges_id(spark, data_dir)), column("SELECT id FROM contacts"), 10, 0.01)
+    assert_balanced(dicts(planning.ranges_id(spark, any_dir)), column("SELECT id FROM contacts"), 10, 0.01)
     created = column("SELECT created_date FROM opportunities")
-    assert_balanced(dicts(planning.ranges_balanced(spark, data_dir)), created, 50, 0.002)
+    assert_balanced(dicts(planning.ranges_balanced(spark, any_dir)), created, 50, 0.002)
 
 
 def test_balanced_cuts_from_a_sample_cope_with_a_hot_value(spark):

@@ -7,7 +7,7 @@ from recordsync import Table, TableLoader
 from recordsync.jobs import feed, relations
 from recordsync.sources.csv_files import write_csv
 from recordsync.sources.data_folder import DataFolder
-from tests.helpers import bag, dicts, frame, plan_of, tuples, utc
+from tests.helpers import bag, dicts, frame, plan_of, tuples, utc, write_table
 
 TARGET = "id string, name string, staff bigint"
 
@@ -197,3 +197,46 @@ def test_a_migration_relinks_contacts_and_repeats_its_ids(spark, data_dir, tmp_p
             new_id = new_ids["Contact", contact["id"]]
             assert copied.pop(new_id) == contact | {"id": new_id, "account_id": account}
     assert not copied and not failed
+
+
+def test_an_upsert_on_external_keys_creates_each_account_once(spark, tmp_path):
+    known = [("a", "K1"), ("b", "shared"), ("c", "shared")]
+    write_table(tmp_path, "accounts", [{"id": id_, "external_key": key, "name": "old"} for id_, key in known])
+    keys = ["K1", "k1", "k1", "shared", None]
+    rows = [{"row_id": place, "id": "b", "external_key": key, "name": f"row {place}"} for place, key in enumerate(keys)]
+    write_table(tmp_path, "account_feed", rows)
+
+    def run():
+        outcomes = feed.load_upsert_by_external_key(spark, str(tmp_path), f"{tmp_path}/out")
+        verdicts = sorted(tuples(outcomes, "row_id", "action", "error_message"))
+        return [action or message for _, action, message in verdicts], Table(spark, tmp_path / "out/records").read()
+
+    refusals = ["shared external key", "missing external key"]
+    first, accounts = run()
+    assert first == ["updated", "inserted", "updated", *refusals]
+    assert bag(accounts, "external_key", "name") == {("K1", "row 0"): 1, ("k1", "row 2"): 1, ("shared", "old"): 2}
+    second, again = run()
+    assert second == ["updated"] * 3 + refusals and bag(again, "id", "name") == bag(accounts, "id", "name")
+
+
+def test_duplicates_are_merged_unless_their_names_disagree(spark, tmp_path):
+    # The people are made up for the test.
+    people = [
+        ("kept", "Lee", "ann@x.example", None),
+        ("older", " lee", "ANN@x.example", "1"),
+        ("newer", None, "ann@x.example", "2"),
+        ("stranger", "Roy", "none@x.example", None),
+        ("another", "Kim", "none@x.example", "3"),
+        ("alone", "Day", None, None),
+    ]
+    days = [utc(f"2025-01-0{day}") for day in range(1, 7)]
+    names = ("id", "last_name", "email", "phone", "created_date", "modified_date")
+    write_table(tmp_path, "contacts", [dict(zip(names, (*person, day, day))) for person, day in zip(people, days)])
+    merged = relations.merge_duplicate_contacts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert sorted(tuples(merged, "id", "group_size", "needs_review")) == [("kept", 3, False), ("stranger", 2, True)]
+    updates = Table(spark, tmp_path / "out/updates").read()
+    assert tuples(updates, "id", "last_name", "email", "phone") == [("kept", "Lee", "ann@x.example", "2")]
+    assert sorted(tuples(Table(spark, tmp_path / "out/redirects").read(), "id", "keep_id")) == [
+        ("newer", "kept"),
+        ("older", "kept"),
+    ]
