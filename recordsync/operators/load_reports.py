@@ -23,7 +23,7 @@ def _row_counts(log: LoadLog) -> DataFrame:
     return log.rows.groupBy("load_id").agg(F.count("*").alias("total_records"))
 
 
-def first_answers(responses: DataFrame) -> DataFrame:
+def _first_answers(responses: DataFrame) -> DataFrame:
     """Per batch of attempt 1: its ``responses``, and the ``results`` and ``successes`` of the last."""
     sizes = responses.where("attempt = 1").select(
         *BATCH,
@@ -37,8 +37,9 @@ def first_answers(responses: DataFrame) -> DataFrame:
 def load_summary(log: LoadLog) -> DataFrame:
     """Attempt 1 of every load in counts. A refused load has only its reason and total."""
     loads = judge_loads(log.jobs).join(_row_counts(log), "load_id", "left").fillna({"total_records": 0})
-    answers = lookup(first_answers(log.responses), loads, ["load_id"], ["batch_no"], "inner", sample_from=log.responses)
-    usable = answers.where(f"batch_no >= 0 AND results = {_BATCH_ROWS}")
+    answers = _first_answers(log.responses)
+    of_loads = lookup(answers, loads, ["load_id"], ["batch_no"], "inner", sample_from=log.responses)
+    usable = of_loads.where(f"batch_no >= 0 AND results = {_BATCH_ROWS}")
     answered = usable.groupBy("load_id").agg(F.sum("results").alias("answered"), F.sum("successes").alias("accepted"))
     return (
         loads.join(answered, "load_id", "left")
@@ -67,7 +68,7 @@ def batch_stats(log: LoadLog) -> DataFrame:
         .selectExpr("load_id", "int(batch_no) AS batch_no", f"{_BATCH_ROWS} AS batch_rows")
     )
     return (
-        batches.join(first_answers(log.responses), BATCH, "left")
+        batches.join(_first_answers(log.responses), BATCH, "left")
         .withColumn("usable", F.expr("results <=> batch_rows"))
         .selectExpr(
             *BATCH,

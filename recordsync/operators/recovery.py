@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.results import succeeded
 from recordsync.operators.batches import creates_record
-from recordsync.operators.load_reports import first_answers
+from recordsync.operators.load_reports import batch_stats
 from recordsync.operators.matching import count_matches
 from recordsync.operators.outcomes import BATCH, LoadLog
 from recordsync.operators.skew import latest, lookup
 
+_ROWS_PER_CHUNK = 10_000
+
 
 def unfinished_rows(log: LoadLog, *fields: str) -> DataFrame:
     """The batched rows without a usable response to attempt 1, with ``reason`` and ``resend``.
@@ -19,19 +21,21 @@ def unfinished_rows(log: LoadLog, *fields: str) -> DataFrame:
     A batch that got an unusable response may have been applied, so those of its rows that
     create a record must not be sent again unchecked.
     """
-    answers = first_answers(log.responses).select(*BATCH, "results", "responses")
-    unanswered = F.isnull("responses")
-    batched = log.batched("id", *fields)
+    # A batch may be of any size, so it meets its rows chunk by chunk.
+    last_chunk = f"(batch_rows - 1) DIV {_ROWS_PER_CHUNK}"
+    unfinished = batch_stats(log).where("in_doubt > 0")
+    chunks = unfinished.selectExpr(*BATCH, "responses", f"explode(sequence(0L, {last_chunk})) AS chunk")
+    batched = log.batched("id", *fields).withColumn("chunk", F.expr(f"pos DIV {_ROWS_PER_CHUNK}"))
+    unanswered = F.col("responses") == 0
     return (
-        batched.join(answers, BATCH, "left")
-        .where("NOT results <=> batch_rows")
+        batched.join(chunks, [*BATCH, "chunk"])
         .withColumns(
             {
                 "reason": F.when(unanswered, "unanswered").otherwise("unusable"),
                 "resend": unanswered | ~creates_record(batched),
             }
         )
-        .drop("results", "responses")
+        .drop("chunk", "responses")
     )
 
 

@@ -68,13 +68,13 @@ class IncrementalTable:
         if len(self.table.paths()) > self._most_parts:
             self.fold()
 
-    def not_yet_added(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is in no earlier increment, however long ago that was."""
+    def known_keys(self, rows: DataFrame, key: str) -> DataFrame:
+        """The integer keys of earlier increments, however long ago, that could recur among the rows."""
         if not self.table.exists():
-            return rows
+            return rows.select(key).limit(0)
         # Keys mostly rise, so this range lets the scan skip nearly all of a long table.
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        return rows.join(self.table.read().select(key).where(F.col(key).between(low, high)), key, "anti")
+        return self.table.read().select(key).where(F.col(key).between(low, high))
 
     def fold(self) -> None:
         """Rewrite the table as one part, which any Parquet reader can take as it is."""

@@ -35,9 +35,8 @@ class RecordAppender(Sync):
         self._ledger = self._table("ledger", Merge(["page_id"]))
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        unseen = self._ledger.not_yet_added(rows, "page_id")
-        parsed = distinct_pages(parse_pages(unseen, self._schema).select(*_PARSED))
-        with computed_once(parsed) as new_pages:
+        parsed = distinct_pages(parse_pages(rows, self._schema).select(*_PARSED))
+        with computed_once(parsed.join(self._ledger.known_keys(rows, "page_id"), "page_id", "anti")) as new_pages:
             self.output.add(with_column_names(typed_records(new_pages, self._schema)), increment)
             self._quarantine.add(unreadable_pages(new_pages), increment)
             self._ledger.add(new_pages.select("page_id"), increment, merged=True)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from recordsync.operators.batches import cut_load_batches, valid_loads
 from recordsync.operators.load_reports import hourly_progress
 from recordsync.operators.outcomes import BATCH, last_responses, pair_results
+from recordsync.operators.skew import lookup
 from recordsync.sources.table import Table
 from recordsync.streaming.incremental import Merge
 from recordsync.streaming.sync import Sync
@@ -27,7 +28,7 @@ class OutcomeSync(Sync):
 
     def process(self, rows: DataFrame, increment: int) -> None:
         counting = last_responses(rows, attempt=1)
-        answered = self._batched.join(counting.select(*BATCH, "response_id"), BATCH)
+        answered = lookup(self._batched, counting.select(*BATCH, "response_id"), BATCH, ["row_id"], "inner")
         outcomes = pair_results(answered, counting).select("row_id", "response_id", "status", "record_id")
         self.output.add(outcomes, increment, merged=True)
 

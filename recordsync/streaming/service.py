@@ -33,7 +33,7 @@ class ServiceSync(Sync):
     def process(self, rows: DataFrame, increment: int) -> None:
         report = self._connector.load(
             self._object_name,
-            self.output.not_yet_added(rows, "row_id"),
+            rows.join(self.output.known_keys(rows, "row_id"), "row_id", "anti"),
             self._operation,
             self._batch_size,
             order_by="row_id",

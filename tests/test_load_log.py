@@ -5,8 +5,11 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from recordsync import DataFolder, LoadLog, Table
 from recordsync.jobs import loads, planning, reports
+from recordsync.operators.recovery import unfinished_rows
 from tests.helpers import bag, database, dicts, frame, plan_of, tuples, utc
 
 
@@ -79,6 +82,15 @@ def test_a_row_with_a_lone_result_too_many_is_in_doubt(spark):
     ]
 
 
+def test_one_huge_unanswered_batch_is_shared_among_tasks(spark, data_dir, nothing_is_small, setting):
+    jobs = frame(spark, [(1, "update", 2**31 - 1)], "load_id bigint, operation string, batch_size int")
+    rows = spark.range(200_000).selectExpr("id AS row_id", "1L AS load_id", "'known' AS id")
+    log = LoadLog(jobs, rows, DataFolder(spark, data_dir).table("bulk_results").limit(0))
+    with setting("spark.sql.adaptive.enabled", "false"):
+        sizes = [size for _, size in tuples(unfinished_rows(log).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 3
+
+
 def test_payloads_decode_to_their_rows(spark, any_dir):
     payloads = {row["id"]: row for row in dicts(loads.load_records(spark, any_dir))}
     for row in dicts(DataFolder(spark, any_dir).records("Opportunity")):
