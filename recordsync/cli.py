@@ -236,8 +236,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in sorted(find_jobs().items()):
-            print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+        found = find_jobs()
+        for name, job in sorted(found.items()):
+            print(name.ljust(max(map(len, found))), inspect.getdoc(job).splitlines()[0])
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("recordsync").setLevel(logging.INFO)

@@ -26,7 +26,7 @@ def _log(spark: SparkSession, data_dir: str) -> LoadLog:
 
 def _to_correct(log: LoadLog, outcomes: DataFrame) -> DataFrame:
     rejected = outcomes.where("status = 'rejected'").select("row_id", "load_id", "error_message")
-    return log.with_records(rejected).select(*rejected.columns, "original_record.*")
+    return log.pick_records(rejected).select(*rejected.columns, "original_record.*")
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def load_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the rows that still lack an outcome: those safe to resend, and those to check first."""
     log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "resume")
     columns = ("row_id", "load_id", "batch_no", "reason", "resend")
-    with computed_once(log.with_records(recovery.unfinished_rows(log).select(*columns, "operation", "pos"))) as rows:
+    with computed_once(log.pick_records(recovery.unfinished_rows(log).select(*columns, "operation", "pos"))) as rows:
         resend, held_back = replace_tables(
             spark, folder, resend=rows.where("resend"), held_back=rows.where("NOT resend")
         )

@@ -81,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges neighbours and keeps only the edges between what it merged, so the
     graph shrinks geometrically, be it a long chain or a star about one hot node.
     """
-    edges = stage(edges.where("a <> b").select("a", "b"), "edges")
+    edges = stage(edges.where("a <> b").select("a", "b").distinct(), "edges")
     merges: list[DataFrame] = []
     for seed in count():
         if edges.isEmpty():

@@ -19,6 +19,7 @@ from recordsync.operators.sequence import plan_slices
 from recordsync.operators.skew import latest
 from recordsync.plans.ranges import RangePlan
 from recordsync.sources.data_folder import DataFolder
+from recordsync.sources.storage import stage
 from recordsync.sources.table import Table
 
 BATCH = ["load_id", "batch_no"]
@@ -127,6 +128,14 @@ class LoadLog:
         records = pack_records(self.rows.drop("load_id"), "row_id")
         return outcomes.drop("original_record").join(records, "row_id")
 
+    def pick_records(self, outcomes: DataFrame) -> DataFrame:
+        """Like :meth:`with_records`, for the outcomes of a small share of the rows.
+
+        They are written first. Spark then knows their size, and if that is small enough to
+        broadcast it picks the records where they are scanned instead of shuffling them all.
+        """
+        return self.with_records(stage(outcomes, "picked-rows"))
+
     def write_attempts(self, table: Table, last_attempt: int | None = None) -> list[DataFrame]:
         """Write the outcomes of attempt after attempt, and return those of each as read back.
 

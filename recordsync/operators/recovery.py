@@ -15,7 +15,7 @@ from recordsync.operators.skew import latest, lookup
 _ROWS_PER_CHUNK = 10_000
 
 
-def unfinished_rows(log: LoadLog, *fields: str) -> DataFrame:
+def unfinished_rows(log: LoadLog) -> DataFrame:
     """The batched rows without a usable response to attempt 1, with ``reason`` and ``resend``.
 
     A batch that got an unusable response may have been applied, so those of its rows that
@@ -25,7 +25,7 @@ def unfinished_rows(log: LoadLog, *fields: str) -> DataFrame:
     last_chunk = f"(batch_rows - 1) DIV {_ROWS_PER_CHUNK}"
     unfinished = batch_stats(log).where("in_doubt > 0")
     chunks = unfinished.selectExpr(*BATCH, "responses", f"explode(sequence(0L, {last_chunk})) AS chunk")
-    batched = log.batched("id", *fields).withColumn("chunk", F.expr(f"pos DIV {_ROWS_PER_CHUNK}"))
+    batched = log.batched("id").withColumn("chunk", F.expr(f"pos DIV {_ROWS_PER_CHUNK}"))
     unanswered = F.col("responses") == 0
     return (
         batched.join(chunks, [*BATCH, "chunk"])
@@ -46,9 +46,9 @@ def check_doubtful_creates(log: LoadLog, target: DataFrame, columns: Sequence[st
     not created before the load was submitted. Adds ``match_count`` and ``least_id``.
     """
     sent = F.struct(*(f"original_record.{name}" for name in columns))
-    unfinished = unfinished_rows(log, *columns)
-    doubtful = unfinished.where(creates_record(unfinished))
-    probes = doubtful.select("row_id", "load_id", sent.alias("match_key"), F.col("submitted_at").alias("asked_at"))
+    unfinished = unfinished_rows(log)
+    doubtful = unfinished.where(creates_record(unfinished)).selectExpr("row_id", "load_id", "submitted_at AS asked_at")
+    probes = log.pick_records(doubtful).select(*doubtful.columns, sent.alias("match_key"))
     records = target.select("id", F.struct(*columns).alias("match_key"), "created_date")
     return count_matches(probes, records, created_before=False)
 

@@ -36,7 +36,8 @@ def plan_slices(rows: DataFrame, position: str) -> RangePlan:
         wanted = _SAMPLED_PER_SLICE * slices
         values = values.sample(wanted / max(values.count(), wanted), seed=0)
     quantiles = values.approxQuantile(position, [i / slices for i in range(1, slices)], 0.25 / slices)
-    cuts = {int(quantile) for quantile in quantiles if abs(quantile) < 2**63}
+    # Without any cut the slice would be a constant, and a window over it would have no partition.
+    cuts = {int(quantile) for quantile in quantiles if abs(quantile) < 2**63} or {0}
     return RangePlan(position, T.LongType(), tuple(sorted(cuts)))
 
 
