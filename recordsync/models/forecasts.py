@@ -14,7 +14,7 @@ from recordsync.functions.results import error_cause
 from recordsync.functions.text import named
 from recordsync.models.classifier import TokenClassifier
 from recordsync.operators.outcomes import LoadLog
-from recordsync.operators.skew import lookup
+from recordsync.operators.skew import is_small, lookup
 from recordsync.sources.storage import stage
 
 # Values of more bytes are prose, whose punctuation says nothing; only their size is a feature.
@@ -45,6 +45,12 @@ def value_tokens(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), tokens.alias("tokens"))
 
 
+def _tokens_for_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Tokens for at least these loads' rows. They are costly, so others are left out if no shuffle is needed."""
+    wanted = loads.select("load_id")
+    return value_tokens(rows.join(wanted, "load_id", "semi") if is_small(wanted) else rows)
+
+
 def error_tokens() -> Column:
     """Tokens for the codes and causes of a rejection's ``errors``, and for how many there are."""
     described = F.concat(
@@ -63,13 +69,13 @@ def rejection_risk(log: LoadLog, cutoff: datetime, model_folder: str) -> DataFra
     is_earlier = F.col("submitted_at") < cutoff
 
     def examples() -> DataFrame:
-        outcomes = replace(log, jobs=log.jobs.where(is_earlier)).first_attempt().where("NOT in_doubt")
-        labels = outcomes.selectExpr("row_id", "operation", "NOT success AS label")
-        return labels.join(value_tokens(log.rows), "row_id").selectExpr(_OPERATION_TOKEN, "label")
+        earlier = replace(log, jobs=log.jobs.where(is_earlier))
+        labels = earlier.first_attempt().where("NOT in_doubt").selectExpr("row_id", "operation", "NOT success AS label")
+        return labels.join(_tokens_for_loads(log.rows, earlier.loads), "row_id").selectExpr(_OPERATION_TOKEN, "label")
 
     classifier = TokenClassifier.stored(log.rows.sparkSession, model_folder, examples)
     later = log.loads.where(~is_earlier).select("load_id", "operation")
-    rows = lookup(value_tokens(log.rows), later, ["load_id"], ["row_id"], "inner")
+    rows = lookup(_tokens_for_loads(log.rows, later), later, ["load_id"], ["row_id"], "inner")
     return classifier.score(rows.selectExpr("row_id", "load_id", _OPERATION_TOKEN), "risk")
 
 
