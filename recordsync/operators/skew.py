@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +58,8 @@ def lookup(
     if not hot:
         return rows.join(table, on, how)
 
-    pieces_by_key = pa.table({"_key_hash": pa.array(hot, pa.int64()), "_pieces": list(hot.values())})
-    hot_table = F.broadcast(rows.sparkSession.createDataFrame(pieces_by_key))
+    values = ", ".join(f"({key}L, {n})" for key, n in hot.items())
+    hot_table = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS hot(_key_hash, _pieces)"))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
