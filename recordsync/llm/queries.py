@@ -1,5 +1,7 @@
 """The corpus operators as jobs over a folder of tables, with the settings used in production."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,18 @@ from recordsync.llm import warc
 from recordsync.llm.corpus import whole_text
 from recordsync.llm.exact_dedup import find_exact_duplicates
 from recordsync.llm.mixing import Mix, cycling_weights, mix_sources
+from recordsync.llm.near_dedup import ChosenPathJoin
+from recordsync.llm.pieces import Vocabulary
 from recordsync.llm.repetition import judge_repetition
+from recordsync.llm.sanitising import PERSONAL_DATA, sanitise
+from recordsync.llm.segmentation import sample_segmentations
 from recordsync.llm.sharding import write_shards
+from recordsync.llm.substring_dedup import remove_repeated_passages
 from recordsync.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from recordsync.sources.data_folder import DataFolder
 
 SHARDS = 8
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +37,11 @@ def production_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return train_toxicity(docs, DataFolder(docs.sparkSession, data_dir).table("labels").where(~_is_held_out()))
 
 
+def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The SentencePiece model in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
@@ -43,6 +56,12 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(documents(spark, data_dir), keep="largest")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage of 20, and the digest of the others."""
+    cleaned = remove_repeated_passages(documents(spark, data_dir), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shuffled shards of equally many rows, and list what the shards hold."""
     return write_shards(documents(spark, data_dir), SHARDS).select(
@@ -63,6 +82,34 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "digest_ok")
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two distinct sampled encodings of every document, with their scores and the check that they decode to it."""
+    return sample_segmentations(documents(spark, data_dir), production_vocabulary(tokenizer_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of personal data, and the spans of that data and of the terms that reveal it."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return sanitise(documents(spark, data_dir)).select(
+        "doc_id",
+        *(count_of(kind.name) for kind in PERSONAL_DATA),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != "term")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count_of("term"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that share 80% of their word pairs; the smallest id stays."""
+    return ChosenPathJoin(shingle_words=2, percent=80).components(documents(spark, data_dir))
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its repetition measures and the verdict of the quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
