@@ -1,7 +1,7 @@
 """Follow chains and find connected groups of any depth in a logarithmic number of passes.
 
 Every pass is staged on shared storage, so plans stay short and a lost executor costs one
-task. While the tables are small enough to broadcast, a pass takes several steps at once.
+task. What is left to do is counted while a pass is written.
 """
 
 from functools import reduce
@@ -10,45 +10,32 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsync.operators.skew import is_small, lookup
-from recordsync.sources.storage import stage
-
-_BROADCAST_STEPS = 7
-
-
-def _steps_per_pass(table: DataFrame) -> int:
-    return _BROADCAST_STEPS if is_small(table) else 1
-
-
-def _step(walks: DataFrame, table: DataFrame, on: str, broadcast: bool) -> DataFrame:
-    return walks.join(F.broadcast(table), on, "left") if broadcast else lookup(walks, table, [on], ["node"])
+from recordsync.operators.skew import lookup
+from recordsync.sources.storage import stage, stage_counting
 
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``node -> target`` links, at most one per node, to the first target without a link.
 
     Returns ``node``, that ``end`` and the number of ``steps`` to it; both are null for a
-    node whose chain runs into a loop. Each pass at least doubles the distance covered,
-    and only unfinished walks are written again.
+    node whose chain runs into a loop. Each pass doubles the distance covered, and only
+    unfinished walks are written again.
     """
-    unfinished = stage(links.selectExpr("node", "target AS end", "1L AS steps", "false AS done"), "walks")
-    remaining = unfinished.count()
+    starts = links.selectExpr("node", "target AS end", "1L AS steps", "false AS done")
+    unfinished, remaining = stage_counting(starts, "walks")
     finished: list[DataFrame] = []
     while remaining:
         known = reduce(DataFrame.union, finished, unfinished).toDF("end", "next_end", "next_steps", "next_done")
-        steps = _steps_per_pass(known)
-        walks = unfinished
-        for _ in range(steps):
-            walks = _step(walks, known, "end", broadcast=steps > 1).selectExpr(
-                "node",
-                "coalesce(next_end, end) AS end",
-                "steps + coalesce(next_steps, 0) AS steps",
-                "coalesce(next_done, true) AS done",
-            )
-        walks = stage(walks, "walks")
+        walks = lookup(unfinished, known, ["end"], ["node"]).selectExpr(
+            "node",
+            "coalesce(next_end, end) AS end",
+            "steps + coalesce(next_steps, 0) AS steps",
+            "coalesce(next_done, true) AS done",
+        )
+        before = remaining
+        walks, remaining = stage_counting(walks, "walks", ~F.col("done"))
         finished.append(walks.where("done"))
         unfinished = walks.where("NOT done")
-        before, remaining = remaining, unfinished.count()
         # The shortest unfinished chain always ends within a pass, so the rest are loops.
         if remaining == before:
             break
@@ -64,15 +51,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     two nodes that point to each other, and the lesser of the two labels all who get there.
     """
     both_ways = edges.selectExpr("inline(array(struct(a, b), named_struct('a', b, 'b', a)))")
-    pointers = both_ways.groupBy("a").agg(F.expr(f"min(struct(xxhash64(b, {seed}), b)).b"))
-    following = pointers.toDF("reached", "next")
-    steps = _steps_per_pass(following)
-    walks = pointers.toDF("node", "reached")
-    for _ in range(steps):
-        walks = _step(walks, following, "reached", broadcast=steps > 1).selectExpr(
-            "node", "least(reached, next) AS label", "next AS reached"
-        )
-    return walks.select("node", "label")
+    pointers = stage(both_ways.groupBy("a").agg(F.expr(f"min_by(b, xxhash64(b, {seed})) AS b")), "pointers")
+    walks = lookup(pointers.toDF("node", "reached"), pointers.toDF("reached", "next"), ["reached"], ["node"])
+    return walks.selectExpr("node", "least(reached, next) AS label")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -81,10 +62,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges neighbours and keeps only the edges between what it merged, so the
     graph shrinks geometrically, be it a long chain or a star about one hot node.
     """
-    edges = stage(edges.where("a <> b").select("a", "b").distinct(), "edges")
+    edges, remaining = stage_counting(edges.where("a <> b").select("a", "b").distinct(), "edges")
     merges: list[DataFrame] = []
     for seed in count():
-        if edges.isEmpty():
+        if not remaining:
             break
         labels = stage(_merge_neighbours(edges, seed), "labels")
         merges.append(labels)
@@ -93,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between = relabelled.where("label_a <> label_b").selectExpr(
             "least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b"
         )
-        edges = stage(between.distinct(), "edges")
+        edges, remaining = stage_counting(between.distinct(), "edges")
 
     components = edges.toDF("node", "component")
     for labels in reversed(merges):

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _WRITES_AT_ONCE = 4
 
@@ -41,6 +42,13 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stage_counting(df: DataFrame, purpose: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, and count the rows that meet a condition while they are written."""
+    counted = Observation()
+    staged = stage(df.observe(counted, F.count_if(F.lit(True) if condition is None else condition)), purpose)
+    return staged, next(iter(counted.get.values()), 0)
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs; after a lost executor they are simply computed again."""
