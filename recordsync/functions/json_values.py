@@ -1,4 +1,9 @@
-"""Type and clean JSON values one by one, so that a bad value spoils nothing beside it."""
+"""Type and clean JSON values one by one, so that a bad value spoils nothing beside it.
+
+A JSON parser turns numbers into floats or refuses long ones. So a page is first *tagged*: the
+number ``1e400`` becomes the string ``"1e400:"``, and the string ``"abc"`` becomes ``":abc"``.
+Any value can then be read as text, its first character tells its kind, and no digit is lost.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,79 +15,94 @@ from recordsync.functions.times import parse_date, parse_instant
 # The member in which the service describes a record instead of the record's subject.
 METADATA = "attributes"
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# From the end of one value to the start of the next: punctuation, literals and member names.
+_UP_TO_VALUE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)'
 
-def raw_type(data_type: T.DataType) -> T.DataType:
-    """The type in which a value is first read. Either kind accepts any JSON value.
 
-    Numbers are read as variants because reading them as text goes through a float.
-    """
-    is_text = isinstance(data_type, (T.StringType, T.TimestampType, T.DateType))
-    return T.StringType() if is_text else T.VariantType()
+def tagged(json_text: Column) -> Column:
+    """The JSON text with its strings and numbers tagged. It is valid only if it was before."""
+    return F.regexp_replace(json_text, rf'{_UP_TO_VALUE}(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))', '$1"$3:$2"')
+
+
+def untagged(json_text: Column) -> Column:
+    """The inverse of :func:`tagged`."""
+    return F.regexp_replace(json_text, rf'{_UP_TO_VALUE}(?:("):({_CHARACTERS}")|"({_NUMBER}):")', "$1$2$3$4")
 
 
 def raw_struct(schema: T.StructType) -> T.StructType:
-    """The schema with every field in its :func:`raw_type`."""
-    return T.StructType([T.StructField(field.name, raw_type(field.dataType)) for field in schema])
+    """The schema in which tagged records are read: every field is text."""
+    return T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
 
 
 def typed(raw: Column, data_type: T.DataType) -> Column:
-    """A value read in its :func:`raw_type` as the declared type, or null if it is not one."""
+    """A tagged value as the declared type, or null if it is not one. As text, any value is its JSON."""
+    scalar = F.when(raw.startswith(":"), F.substr(raw, F.lit(2))).otherwise(F.substring_index(raw, ":", 1))
     match data_type:
         case T.StringType():
-            return raw
+            return F.when(raw.startswith("{") | raw.startswith("["), untagged(raw)).otherwise(scalar)
         case T.TimestampType():
-            return parse_instant(raw)
+            return parse_instant(scalar)
         case T.DateType():
-            return parse_date(raw)
+            return parse_date(scalar)
         case T.IntegralType():
-            return parse_long(raw.cast("string")).try_cast(data_type)
+            return parse_long(scalar).try_cast(data_type)
         case T.DecimalType():
-            return parse_decimal(raw.cast("string"), data_type)
+            return parse_decimal(scalar, data_type)
         case T.FractionalType():
-            return parse_double(raw.cast("string")).cast(data_type)
+            return parse_double(scalar).cast(data_type)
         case T.BooleanType():
-            return F.when(value_kind(raw) == "boolean", raw.try_cast("boolean"))
+            return F.when(raw.isin("true", "false"), raw == "true")
         case T.StructType():
-            members = raw.try_cast(raw_struct(data_type))
-            return F.when(members.isNotNull(), F.struct(*typed_fields(members, data_type)))
+            record = F.array(members(raw, data_type))
+            fields = F.transform(record, lambda found: F.struct(*typed_fields(found, data_type)))
+            return F.when(raw.startswith("{"), fields[0])
         case T.ArrayType(elementType=element_type):
-            elements = raw.try_cast(T.ArrayType(raw_type(element_type)))
-            return F.transform(elements, lambda element: typed(element, element_type))
+            return F.transform(elements(raw), lambda element: typed(element, element_type))
     raise ValueError(f"JSON values cannot be read as {data_type.simpleString()}")
 
 
+def members(raw: Column, schema: T.StructType) -> Column:
+    """The tagged members that the schema names, if the tagged value is an object."""
+    return F.when(raw.startswith("{"), F.from_json(raw, raw_struct(schema)))
+
+
+def elements(raw: Column) -> Column:
+    """The tagged elements, if the tagged value is an array."""
+    return F.when(raw.startswith("["), F.from_json(raw, "array<string>"))
+
+
 def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
     """One typed column per field of a record read with :func:`raw_struct`."""
     return [typed(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
-def value_kind(value: Column) -> Column:
-    """A variant's kind: null, boolean, bigint, double, string, struct or array.
+def value_kind(raw: Column) -> Column:
+    """A tagged value's kind: null, boolean, bigint, double, string, struct or array.
 
     ``bigint`` is a number without point or exponent that fits 64 bits; any other is ``double``.
     """
-    kinds = F.expr(
-        "map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'bigint', 'DEC', 'double', 'DOU', 'double',"
-        " 'STR', 'string', 'OBJ', 'struct', 'ARR', 'array')"
+    return (
+        F.when(raw.isNull(), "null")
+        .when(raw.startswith(":"), "string")
+        .when(raw.startswith("{"), "struct")
+        .when(raw.startswith("["), "array")
+        .when(raw.isin("true", "false"), "boolean")
+        .when(F.when(raw.rlike(r"\A-?[0-9]+:"), typed(raw, T.LongType())).isNotNull(), "bigint")
+        .otherwise("double")
     )
-    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def compact_elements(json_object: Column, member: str) -> Column:
-    """The elements of an array member, each as JSON text without white space or needless escapes.
-
-    Copying them as text is several times faster than writing variants, but takes fractions
-    through a float. So text that may hold a number too long for that goes the slow way.
-    """
-    copied = F.from_json(json_object, f"`{member}` array<string>")[member]
-    exact = F.transform(F.from_json(json_object, f"`{member}` array<variant>")[member], lambda v: F.to_json(v))
-    return F.coalesce(F.when(json_object.rlike("[0-9.]{17}"), exact), copied)
+    """The elements of an array member, each as tagged JSON text without white space or needless escapes."""
+    return F.from_json(tagged(json_object), f"`{member}` array<string>")[member]
 
 
 # In compact JSON a quote that follows a brace or comma is never escaped, so this finds
 # the metadata members and nothing that merely looks like one inside a string.
 _METADATA_KEY = f'"{METADATA}":(?<=[{{,]"{METADATA}":)'
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_CHARACTERS}"'
 _FLAT_VALUE = rf'(?:\{{(?:{_STRING}(?<!"{METADATA}")|[^"{{}}]++)*+\}}|{_STRING}|[^"{{}}\[\],]++)'
 _TOKEN = rf'{_STRING}:?|[{{}}\[\],]|[^"{{}}\[\],]++'
 

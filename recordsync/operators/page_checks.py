@@ -6,7 +6,6 @@ from pyspark.sql import types as T
 
 from recordsync.functions.field_types import TYPE_CLASSES
 from recordsync.functions.json_values import METADATA, typed, value_kind
-from recordsync.functions.times import parse_instant
 from recordsync.operators.catalog import declared_fields
 from recordsync.operators.sequence import OrderedGroups
 from recordsync.operators.skew import latest
@@ -76,10 +75,14 @@ def _value_counts(pages: DataFrame, tell_instants: bool = False) -> DataFrame:
     are scanned, and each page's counts are divided by its number of copies.
     """
     records = raw_records(parse_pages(pages.select("page_id", "object_name", "body")), "object_name")
-    members = records.select("page_id", "object_name", F.explode("record").alias("field_name", "value"))
+    # Of members with one name, the last counts.
+    entries = """if(size(array_distinct(map_keys(record))) = size(record), map_entries(record), filter(
+        map_entries(record), (entry, i) -> NOT array_contains(slice(map_keys(record), i + 2, size(record)), entry.key)
+    ))"""
+    members = records.selectExpr("page_id", "object_name", f"inline({entries}) AS (field_name, value)")
     kinds = members.where(F.col("field_name") != METADATA).withColumn("kind", value_kind(F.col("value")))
     if tell_instants:
-        instant = F.when(F.col("kind") == "string", parse_instant(F.col("value").cast("string")))
+        instant = F.when(F.col("kind") == "string", typed(F.col("value"), T.TimestampType()))
         kinds = kinds.withColumn("kind", F.when(instant.isNotNull(), "instant").otherwise(F.col("kind")))
     copies = pages.groupBy("page_id").agg(F.count("*").alias("copies"))
     return (

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.functions.json_values import compact_elements, raw_struct, typed, typed_fields, without_metadata
+from recordsync.functions.json_values import (
+    compact_elements,
+    elements,
+    members,
+    typed,
+    typed_fields,
+    untagged,
+    without_metadata,
+)
 from recordsync.sources.pages import (
     distinct_pages,
     parse_pages,
@@ -49,14 +57,17 @@ def child_records(pages: DataFrame, parent: str, relation: str, child_schema: T.
     can be fetched with a query of their own.
     """
     schema = T.StructType().add("Id", T.StringType()).add(relation, T.StructType())
-    answer_type = T.StructType().add("done", T.VariantType()).add("records", T.ArrayType(raw_struct(child_schema)))
+    answer_type = T.StructType().add("done", T.BooleanType()).add("records", T.StringType())
     answers = _distinct_records(pages, schema).select(
-        "page_id", "pos", F.col("record.Id"), F.col("record")[relation].try_cast(answer_type).alias("answer")
+        "page_id",
+        "pos",
+        typed(F.col("record.Id"), T.StringType()).alias("Id"),
+        members(F.col("record")[relation], answer_type).alias("answer"),
     )
     marked = answers.withColumn("cut_off", typed(F.col("answer.done"), T.BooleanType()).eqNullSafe(False))
     children = marked.select(
-        "page_id", "pos", "Id", "cut_off", F.posexplode("answer.records").alias("child_pos", "child")
-    )
+        "page_id", "pos", "Id", "cut_off", F.posexplode(elements(F.col("answer.records"))).alias("child_pos", "child")
+    ).withColumn("child", members(F.col("child"), child_schema))
     fields = [F.col("Id").alias(f"{parent}Id"), *typed_fields(F.col("child"), child_schema)]
     return with_column_names(children.select("page_id", "pos", "child_pos", *fields, "cut_off"))
 
@@ -71,11 +82,11 @@ def clean_records(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(distinct.withColumn("text", F.col("body")), T.StructType().add("Id", T.StringType()))
     paired = F.arrays_zip(F.col("records.Id").alias("id"), compact_elements(F.col("text"), "records").alias("text"))
     records = parsed.where("readable").select("page_id", F.posexplode(paired).alias("pos", "record"))
-    return records.withColumn("clean", without_metadata(F.col("record.text"))).selectExpr(
+    return records.withColumn("clean", without_metadata(F.col("record.text"))).select(
         "page_id",
         "pos",
-        "record.id AS id",
-        "clean.text AS record",
-        "clean.removed AS removed",
-        "size(array_distinct(json_object_keys(clean.text))) AS field_count",
+        typed(F.col("record.id"), T.StringType()).alias("id"),
+        untagged(F.col("clean.text")).alias("record"),
+        F.col("clean.removed").alias("removed"),
+        F.expr("size(array_distinct(json_object_keys(clean.text))) AS field_count"),
     )

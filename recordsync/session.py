@@ -8,8 +8,6 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The older default, INT96, has no statistics, so time ranges could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON allows a member name twice; without this such a page may be quarantined.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

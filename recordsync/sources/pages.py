@@ -5,15 +5,19 @@ array of objects. Pages are parsed where they are scanned, so a shuffle moves on
 wanted fields and never the bodies of readable pages.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.functions.json_values import raw_struct, typed_fields
+from recordsync.functions.json_values import raw_struct, tagged, typed_fields
 from recordsync.functions.text import column_name, named
 
 # The record type for pages whose fields are not known beforehand.
-ANY_RECORD = T.MapType(T.StringType(), T.VariantType())
+ANY_RECORD = T.MapType(T.StringType(), T.StringType())
+# A name that no body can know, and so none can imitate the end mark.
+_END_MARK = f"_end_{uuid.uuid4().hex}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -30,18 +34,18 @@ def _parse_whole(body: Column, record_type: T.DataType) -> Column:
     """
     answer = (
         T.StructType()
-        .add("totalSize", T.VariantType())
-        .add("done", T.VariantType())
+        .add("totalSize", T.StringType())
+        .add("done", T.StringType())
         .add("records", T.ArrayType(record_type))
-        .add("_end_of_body", T.BooleanType())
+        .add(_END_MARK, T.BooleanType())
     )
     schema = T.StructType().add("_values", T.ArrayType(answer)).add("_corrupt", T.StringType())
-    marked = F.concat(F.lit('{"_values":['), body, F.lit(',{"_end_of_body":true}]}'))
+    marked = F.concat(F.lit('{"_values":['), tagged(body), F.lit(f',{{"{_END_MARK}":true}}]}}'))
     return F.from_json(marked, schema, _STRICT_JSON)
 
 
 def parse_pages(pages: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """Add ``readable``, the untyped ``records``, and ``total_size`` and ``done`` as variants.
+    """Add ``readable``, and ``records``, ``total_size`` and ``done`` with their values tagged but not typed.
 
     With a schema only its fields are read; without one each record is a map of all its
     members. ``body`` is kept for unreadable pages only, and their ``records`` is null.
@@ -50,8 +54,8 @@ def parse_pages(pages: DataFrame, schema: T.StructType | None = None) -> DataFra
     # Filters are not pushed through a generator, so each body is parsed exactly once.
     parsed = pages.select("*", F.inline(F.array(_parse_whole(F.col("body"), record_type))))
     readable = F.expr(
-        """coalesce(
-            _corrupt IS NULL AND size(_values) = 2 AND get(_values, 1)._end_of_body
+        f"""coalesce(
+            _corrupt IS NULL AND size(_values) = 2 AND get(_values, 1).{_END_MARK}
             AND get(_values, 0).records IS NOT NULL
             AND NOT exists(get(_values, 0).records, record -> record IS NULL), false)"""
     )
