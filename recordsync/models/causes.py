@@ -17,8 +17,9 @@ from recordsync.sources.storage import stage
 _COMMON_SHARE = 0.001
 # A further centre has to explain at least this share of all errors.
 _LEAST_GAIN = 0.001
-# A run of letters that touches no digit.
-_WORD = r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"
+# A run of letters, or a code: letters and digits with at most three digits, as in E101 or 5xx.
+# A run with more digits is a value, such as an id, and a bare number always is.
+_WORD = r"(?<![\p{L}\p{N}])(?=\p{N}*+\p{L})\p{L}*+(?:\p{N}\p{L}*+){0,3}+(?!\p{N})"
 
 Wording = Sequence[str]
 

@@ -14,25 +14,22 @@ from recordsync.functions.results import error_cause
 from recordsync.functions.text import named
 from recordsync.models.classifier import TokenClassifier
 from recordsync.operators.outcomes import LoadLog
-from recordsync.operators.skew import is_small, lookup
+from recordsync.operators.skew import lookup
 from recordsync.sources.storage import stage
 
-# Values of more bytes are prose, whose punctuation says nothing; only their size is a feature.
-_LONGEST_FORMATTED_VALUE = 64
-_DATE_LENGTH = len("YYYY-MM-DD")
-_WORD = r"[^\p{Punct}\s]++"
+# The traits of a value that a service might check, each a pattern that it has or lacks.
+_TRAITS = (r"\A[^@]*+@[^@]*+\z", r"@[^@.\s]++\.[^@\s]++\z", r"\A[^@\s]", r"\s", r"\S", r"\A[\p{Alnum}]++\z")
+# Lengths are told apart in steps of a fifth, which is fine enough to learn a field's limit.
+_LENGTH_STEP = 1.2
 _OPERATION_TOKEN = "array_append(tokens, hash(operation, has_id)) AS tokens"
 
 
 def _form_tokens(value: Column, field_no: Column) -> Column:
-    """Tokens for a value's form (``ann.lee@mail.example`` has ``w.w@w.w``) and for its rough size."""
-    size = F.octet_length(value)
-    form = (
-        F.when(size > _LONGEST_FORMATTED_VALUE, "prose")
-        .when((size == _DATE_LENGTH) & value.try_cast("date").isNotNull(), "date")
-        .otherwise(F.regexp_replace(value, _WORD, "w"))
-    )
-    return F.array(F.hash(2 * field_no, form), F.hash(2 * field_no + 1, F.log(4.0, size + 1).cast("int")))
+    """Tokens for a value's form and for its length, found in the same way for a value of any size."""
+    is_date = F.when(value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), value.try_cast("date").isNotNull())
+    form = F.array(is_date, *(value.rlike(trait) for trait in _TRAITS))
+    length = F.log(_LENGTH_STEP, F.length(value) + 1).cast("int")
+    return F.array(F.hash(2 * field_no, form.cast("string")), F.hash(2 * field_no + 1, length))
 
 
 def value_tokens(rows: DataFrame) -> DataFrame:
@@ -45,12 +42,6 @@ def value_tokens(rows: DataFrame) -> DataFrame:
     return rows.select("row_id", "load_id", F.expr("id IS NOT NULL AS has_id"), tokens.alias("tokens"))
 
 
-def _tokens_for_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Tokens for at least these loads' rows. They are costly, so others are left out if no shuffle is needed."""
-    wanted = loads.select("load_id")
-    return value_tokens(rows.join(wanted, "load_id", "semi") if is_small(wanted) else rows)
-
-
 def error_tokens() -> Column:
     """Tokens for the codes and causes of a rejection's ``errors``, and for how many there are."""
     described = F.concat(
@@ -71,11 +62,11 @@ def rejection_risk(log: LoadLog, cutoff: datetime, model_folder: str) -> DataFra
     def examples() -> DataFrame:
         earlier = replace(log, jobs=log.jobs.where(is_earlier))
         labels = earlier.first_attempt().where("NOT in_doubt").selectExpr("row_id", "operation", "NOT success AS label")
-        return labels.join(_tokens_for_loads(log.rows, earlier.loads), "row_id").selectExpr(_OPERATION_TOKEN, "label")
+        return labels.join(value_tokens(log.rows), "row_id").selectExpr(_OPERATION_TOKEN, "label")
 
     classifier = TokenClassifier.stored(log.rows.sparkSession, model_folder, examples)
     later = log.loads.where(~is_earlier).select("load_id", "operation")
-    rows = lookup(_tokens_for_loads(log.rows, later), later, ["load_id"], ["row_id"], "inner")
+    rows = lookup(value_tokens(log.rows), later, ["load_id"], ["row_id"], "inner")
     return classifier.score(rows.selectExpr("row_id", "load_id", _OPERATION_TOKEN), "risk")
 
 

@@ -7,6 +7,7 @@ from recordsync.jobs import learning
 from recordsync.jobs.definitions import definition
 from recordsync.models.causes import group_messages
 from recordsync.models.classifier import TokenClassifier
+from recordsync.models.forecasts import value_tokens
 from recordsync.sources.schemas import RESULTS
 from tests.helpers import database, frame, tuples, utc, write_table
 
@@ -123,3 +124,17 @@ def test_odd_messages_all_get_a_group(spark, messages):
     grouped = tuples(group_messages(responses, max_groups=3))
     assert {message for message, *_ in grouped} == set(messages) - {None}
     assert all(0 <= group < 3 for *_, group in grouped)
+
+
+def test_long_values_are_told_apart_by_form_and_length(spark):
+    # The address is made up.
+    address = "a" * 60 + "@mail.example.org"
+    values = [address, address.replace("@", "."), "n" * 70, "n" * 90, "n" * 200]
+    rows = frame(spark, [(n, 1, None, value) for n, value in enumerate(values)], "row_id long, load_id long, id string, v string")
+    assert len({tuple(tokens) for (tokens,) in tuples(value_tokens(rows), "tokens")}) == len(values)
+
+
+def test_codes_with_digits_are_wording(spark):
+    errors = [{"message": f"{code}: {n}"} for code in ("E101x", "E202x", "E303x") for n in range(300)]
+    groups = tuples(group_messages(frame(spark, [([{"errors": errors}],)], f"results {RESULTS}")), "message", "group_id")
+    assert len({(message[:5], group) for message, group in groups}) == len({group for _, group in groups}) == 3
