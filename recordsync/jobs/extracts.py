@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.numbers import CENTS
 from recordsync.operators.export import describe_files, export, export_objects
-from recordsync.operators.extract import concatenate, extract, extract_range
+from recordsync.operators.extract import Predicate, concatenate, extract, extract_range
+from recordsync.operators.paths import Relation, extract_paths
 from recordsync.operators.resumable import ResumableExtract, resumable_table_extract
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.schemas import OBJECT_TABLES
 from recordsync.sources.storage import output_folder
-from recordsync.sources.table import Table
 
+RELATIONS = {
+    "Contact": {"Account": Relation("AccountId", "Account")},
+    "Opportunity": {"Account": Relation("AccountId", "Account")},
+    "Account": {"Parent": Relation("ParentId", "Account")},
+}
 # Opportunities are totalled per account before the join, so a large account is one row in it.
 DEALS_BY_INDUSTRY = """
     WITH per_account AS (
@@ -123,6 +128,18 @@ def open_orders_by_segment(spark: SparkSession, data_dir: str, num_ranges: int =
     )
 
 
+def extract_by_time_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the contacts in ten equal spans of their call time, a time of day that is held as text."""
+    contacts = DataFolder(spark, data_dir).records("Contact")
+    return extract(contacts, ["id", "call_time"], partition_field="call_time", declared_type="time")
+
+
+def extract_path_fields(spark: SparkSession, data_dir: str, where: Predicate = None) -> DataFrame:
+    """Extract the contacts with fields of their account and of that account's parent."""
+    paths = ["Id", "LastName", "Account.Name", "Account.AnnualRevenue", "Account.CreatedDate", "Account.Parent.Name"]
+    return extract_paths(DataFolder(spark, data_dir), "Contact", paths, RELATIONS, where)
+
+
 def extract_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every account's id and name to Parquet, in ten ranges of creation time."""
     folder = output_folder(spark, out_dir, "account-names")
@@ -153,7 +170,7 @@ def extract_empty(spark: SparkSession, data_dir: str, out_dir: str | None = None
         partition_field="created_date",
         keep_range_id=False,
     )
-    return describe_files(Table(spark, folder))
+    return describe_files(spark, folder)
 
 
 def start_contact_extract(data: DataFolder, folder: str) -> ResumableExtract:

@@ -1,16 +1,42 @@
-"""Write extracts to Parquet."""
+"""Write extracts as plain Parquet folders, which any tool can read."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.functions.times import utc_clock
 from recordsync.operators.extract import check_fields, concatenate, extract
 from recordsync.sources.data_folder import DataFolder
-from recordsync.sources.storage import side_by_side
-from recordsync.sources.table import Table
+from recordsync.sources.storage import Folder, side_by_side
+
+_MARKER, _DONE = "_export.json", "_SUCCESS"
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make the rows all that a Parquet reader finds in the folder, and return them as read back.
+
+    They are written to a hidden subfolder and then moved in, so a failed write leaves the earlier
+    output. That is never deleted: it moves to ``_replaced``, which readers skip. ``_SUCCESS`` is
+    absent while files move. A folder with any other content than an earlier export is refused.
+    """
+    folder, run = Folder(rows.sparkSession, path), uuid.uuid4().hex
+    if not folder.has(_MARKER):
+        if folder.names():
+            raise FileExistsError(f"{folder.path} is not empty and does not hold an export")
+        folder.create_json(_MARKER, {"format": "parquet"})
+    staging = f"_staging/{run}"
+    rows.write.parquet(f"{folder.path}/{staging}", partitionBy=list(partition_by) or None)
+
+    def data_in(subfolder: str) -> list[str]:
+        return [name for name in folder.names(subfolder) if "=" in name or not name.startswith(("_", "."))]
+
+    if earlier := [_DONE] * folder.has(_DONE) + data_in("."):
+        folder.move(earlier, ".", f"_replaced/{run}")
+    folder.move(data_in(staging) + [_DONE] * folder.has(f"{staging}/{_DONE}"), staging, ".")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def export(source: DataFolder, object_name: str, folder: str, keep_range_id: bool = True, **options) -> DataFrame:
@@ -19,7 +45,7 @@ def export(source: DataFolder, object_name: str, folder: str, keep_range_id: boo
     The options are those of :func:`recordsync.operators.extract.extract`.
     """
     records = extract(source.records(object_name), **options)
-    return Table(source.spark, folder).replace(records if keep_range_id else records.drop("range_id"))
+    return publish(records if keep_range_id else records.drop("range_id"), folder)
 
 
 def export_objects(source: DataFolder, object_names: Sequence[str], folder: str) -> DataFrame:
@@ -36,7 +62,7 @@ def export_objects(source: DataFolder, object_names: Sequence[str], folder: str)
 
     def write(name: str) -> DataFrame:
         by_year = objects[name].withColumn("created_year", F.year(utc_clock(F.col("created_date"))))
-        written = Table(source.spark, f"{folder}/{name}").replace(by_year, partition_by=["created_year"])
+        written = publish(by_year, f"{folder}/{name}", partition_by=["created_year"])
         return written.select(F.lit(name).alias("object_name"), "created_year", "id", "modified_date")
 
     contents = side_by_side(source.spark, *(partial(write, name) for name in objects))
@@ -50,12 +76,12 @@ def export_objects(source: DataFolder, object_names: Sequence[str], folder: str)
             F.max("modified_date").alias("last_modified"),
         )
     )
-    return Table(source.spark, f"{folder}/manifest").replace(manifest)
+    return publish(manifest, f"{folder}/manifest")
 
 
-def describe_files(table: Table) -> DataFrame:
-    """The columns that the table's files themselves carry, each with the files' row count."""
-    stored = table.spark.read.parquet(*table.paths())
+def describe_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that the folder's files themselves carry, each with the files' row count."""
+    stored = spark.read.parquet(folder)
     columns = [F.struct(F.lit(name).alias("name"), F.lit(kind).alias("kind")) for name, kind in stored.dtypes]
     return (
         stored.agg(F.count("*").alias("row_count"))

@@ -27,12 +27,14 @@ def extract(
     partition_field: str | None = None,
     num_ranges: int = DEFAULT_RANGES,
     split: str = "auto",
+    declared_type: str | None = None,
 ) -> DataFrame:
     """The fields, in the order given, of the records that meet the predicate.
 
     With a partition field the rows are the same and each also gets its ``range_id``. The
     ranges are planned on the matching records and assigned in the one scan that reads
-    them, so a table is not read once per range and nothing is shuffled.
+    them, so a table is not read once per range and nothing is shuffled. ``declared_type``
+    is the partition field's type in the object's description.
     """
     fields = list(fields or records.columns)
     check_fields(records.columns, [*fields, partition_field] if partition_field else fields)
@@ -40,7 +42,8 @@ def extract(
     matching = records if where is None else records.where(where)
     columns = [named(name) for name in fields]
     if partition_field:
-        columns.append(plan_ranges(matching, partition_field, num_ranges, split).range_id().alias("range_id"))
+        plan = plan_ranges(matching, partition_field, num_ranges, split, declared_type)
+        columns.append(plan.range_id().alias("range_id"))
     return matching.select(*columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from recordsync.functions.field_types import TYPE_CLASSES, column_type
 from recordsync.operators.page_checks import audit_pages
 from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts, split_overfull
-from recordsync.plans.ranges import RangePlan, from_text
+from recordsync.plans.ranges import TIME_OF_DAY, RangePlan, from_text
 from recordsync.sources.client import PAGE_COLUMNS, Client, Connect, Request, fetch_pages
 
 
@@ -19,14 +19,19 @@ class IncompleteAnswer(RuntimeError):
     """The pages of a query do not add up to the answer that they announce."""
 
 
+def split_type(field: Mapping) -> T.DataType:
+    """The type of a described field's cuts."""
+    return TIME_OF_DAY if field.get("type") == "time" else column_type(field)
+
+
 def plan_service_ranges(client: Client, request: Request, field: Mapping, num_ranges: int, balance: bool) -> RangePlan:
     """Plan ranges from the field's declared type and the bounds of the matching records.
 
     With ``balance``, ranges of times, numbers or ids that hold more than their share are
     halved, at the cost of one counting query for each cut.
     """
-    data_type = column_type(field)
-    if isinstance(data_type, T.BooleanType) or field.get("type") == "time":
+    data_type = split_type(field)
+    if isinstance(data_type, T.BooleanType):
         raise ValueError(f"Cannot split on {field['name']!r}, which is a {field['type']}")
     if isinstance(data_type, T.StringType) and field.get("type") not in TYPE_CLASSES["id"]:
         return RangePlan(field["name"], data_type, tuple(letter_cuts(num_ranges)))

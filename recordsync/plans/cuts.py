@@ -4,10 +4,11 @@
 predicates need no cast and reach the scan.
 """
 
+import logging
 import math
 import string
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from functools import cache
@@ -18,8 +19,8 @@ _MICROSECOND = timedelta(microseconds=1)
 # The characters of record ids in code point order.
 _ID_DIGITS = string.digits + string.ascii_uppercase + string.ascii_lowercase
 _ID_PLACES = 8
-# Floats could be halved a thousand times around one hot value.
-_MOST_HALVINGS = 48
+
+logger = logging.getLogger("recordsync")
 
 
 def check_range_count(num_ranges: int) -> None:
@@ -28,7 +29,7 @@ def check_range_count(num_ranges: int) -> None:
 
 
 def even_cuts(low, high, num_ranges: int, scale: int = 0) -> list:
-    """Cut the span between two times, dates or numbers into equal parts.
+    """Cut the span between two instants, times of day, dates or numbers into equal parts.
 
     Times are cut at whole seconds and floats in float arithmetic. Dates, integers and
     decimals of the given ``scale`` are cut at the first value at or above the exact
@@ -37,6 +38,9 @@ def even_cuts(low, high, num_ranges: int, scale: int = 0) -> list:
     """
     if low is None or high is None or low == high:
         return []
+    if isinstance(low, time):
+        on_one_day = (datetime.combine(date.min, bound) for bound in (low, high))
+        return [cut.time() for cut in even_cuts(*on_one_day, num_ranges)]
     steps = range(1, num_ranges)
     if isinstance(low, datetime):
         span = (high - low) // _MICROSECOND
@@ -81,7 +85,7 @@ def split_overfull(low, high, cuts: Sequence, cut: Callable, rows_below: Callabl
 
     ``cut(start, end, 2)`` gives a range's middle. ``rows_below(value)`` counts the rows
     before a value, and all rows for None. Rows with one value, or within one second, stay
-    together however many they are.
+    together however many they are; such a range is logged as a warning.
     """
     rows_below = cache(rows_below)
     share = math.ceil(rows_below(None) / (len(cuts) + 1))
@@ -89,14 +93,17 @@ def split_overfull(low, high, cuts: Sequence, cut: Callable, rows_below: Callabl
     def size(start, end) -> int:
         return rows_below(end) - (0 if start is None else rows_below(start))
 
-    def middles(start, end, depth: int) -> list:
-        if size(start, end) <= share or depth == _MOST_HALVINGS:
-            return []
-        first, last = low if start is None else start, high if end is None else end
-        middle = next((value for value in cut(first, last, 2) if first < value < last), None)
-        return [] if middle is None else [*middles(start, middle, depth + 1), middle, *middles(middle, end, depth + 1)]
-
-    fine = [edge for start, end in pairwise([None, *cuts, None]) for edge in (*middles(start, end, 0), end)]
+    fine, waiting = [], list(pairwise([None, *cuts, None]))[::-1]
+    while waiting:
+        start, end = waiting.pop()
+        if size(start, end) > share:
+            first, last = low if start is None else start, high if end is None else end
+            middle = next((value for value in cut(first, last, 2) if first < value < last), None)
+            if middle is not None:
+                waiting += [(middle, end), (start, middle)]
+                continue
+            logger.warning("The %d records from %s to %s cannot be split further", size(start, end), first, last)
+        fine.append(end)
     kept = [None]
     for edge, next_edge in pairwise(fine):
         if size(kept[-1], edge) > 0 and size(kept[-1], next_edge) > share:

@@ -8,7 +8,7 @@ import json
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 from decimal import Decimal
 from itertools import accumulate
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsync.functions.field_types import TYPE_CLASSES
 from recordsync.functions.numbers import finite
 from recordsync.functions.text import named
 from recordsync.plans.cuts import check_range_count, even_cuts, letter_cuts
@@ -23,7 +24,10 @@ from recordsync.plans.cuts import check_range_count, even_cuts, letter_cuts
 DEFAULT_RANGES = 10
 SPLITS = ("auto", "even", "letters", "balanced")
 
-_TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
+_TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType, T.TimeType)
+# A time of day is held as text, which sorts as the times do once its Z is taken off.
+TIME_OF_DAY = T.TimeType()
+_READABLE_TIME = r"\A(([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)Z\z"
 _FLOAT_TYPES = (T.FloatType, T.DoubleType)
 # Up to this many cuts a chain of comparisons beats a binary search.
 _MOST_CHAINED_CUTS = 16
@@ -32,7 +36,7 @@ _CANDIDATE_DENSITY = 20
 
 
 def _as_text(value) -> str:
-    return value.isoformat() if isinstance(value, date) else str(value)
+    return value.isoformat() if isinstance(value, (date, time)) else str(value)
 
 
 def from_text(text: str, data_type: T.DataType):
@@ -44,6 +48,8 @@ def from_text(text: str, data_type: T.DataType):
             return datetime.fromisoformat(text)
         case T.DateType():
             return date.fromisoformat(text)
+        case T.TimeType():
+            return time.fromisoformat(text).replace(tzinfo=None)
         case T.DecimalType():
             return Decimal(text)
         case T.IntegralType():
@@ -136,10 +142,13 @@ class RangePlan:
         return cls(field.name, field.dataType, tuple(from_text(cut, field.dataType) for cut in stored["cuts"]))
 
     def _literal(self, cut) -> Column:
-        return F.lit(_as_text(cut)).cast(self.data_type)
+        return F.lit(_as_text(cut)).cast(self._column_type())
 
     def _cut_array(self) -> Column:
-        return literal_array(self.cuts, self.data_type)
+        return literal_array(self.cuts, self._column_type())
+
+    def _column_type(self) -> T.DataType:
+        return T.StringType() if self.data_type == TIME_OF_DAY else self.data_type
 
 
 def literal_array(values: Sequence, data_type: T.DataType) -> Column:
@@ -149,22 +158,31 @@ def literal_array(values: Sequence, data_type: T.DataType) -> Column:
 
 
 def _usable_value(field: str, data_type: T.DataType) -> Column:
+    if data_type == TIME_OF_DAY:
+        return F.nullif(F.regexp_extract(named(field), _READABLE_TIME, 1), F.lit(""))
     return finite(named(field)) if isinstance(data_type, _FLOAT_TYPES) else named(field)
 
 
 def _collect_values(values: DataFrame, data_type: T.DataType) -> list:
     found = [value for row in values.collect() for value in row]
+    if data_type == TIME_OF_DAY:
+        return [value and from_text(value, data_type) for value in found]
     return [_collected(value) for value in found] if isinstance(data_type, T.TimestampType) else found
 
 
 def plan_ranges(
-    records: DataFrame, field: str, num_ranges: int = DEFAULT_RANGES, split: str = "auto"
+    records: DataFrame,
+    field: str,
+    num_ranges: int = DEFAULT_RANGES,
+    split: str = "auto",
+    declared_type: str | None = None,
 ) -> RangePlan:
     """Plan ranges on a field of these records.
 
     ``even`` cuts the span of a time or number into equal parts, ``letters`` steps through
     the alphabet, and ``balanced`` makes ranges with about equally many rows. ``auto`` goes
-    by the field's type: even for times and numbers, balanced for ids, else letters.
+    by the field's type: even for times and numbers, balanced for ids, else letters. Text
+    is a time of day or an id if its ``declared_type`` says so; without one, ids are known by name.
     """
     check_range_count(num_ranges)
     if field not in records.columns:
@@ -172,11 +190,13 @@ def plan_ranges(
     if split not in SPLITS:
         raise ValueError(f"Unknown split {split!r}; there are {', '.join(SPLITS)}")
     data_type = records.schema[field].dataType
+    if declared_type == "time" and isinstance(data_type, T.StringType):
+        data_type = TIME_OF_DAY
     is_text = isinstance(data_type, T.StringType)
     if not is_text and not isinstance(data_type, (T.NumericType, *_TIME_TYPES)):
         raise ValueError(f"Cannot split on {field!r}, which is {data_type.simpleString()}")
     if split == "auto":
-        is_id = field in ("id", "Id") or field.endswith(("_id", "Id"))
+        is_id = declared_type in TYPE_CLASSES["id"] if declared_type else field == "id" or field.endswith(("_id", "Id"))
         split = "even" if not is_text else "balanced" if is_id else "letters"
     if split == ("even" if is_text else "letters"):
         raise ValueError(f"The {split} split does not suit {field!r}, which is {data_type.simpleString()}")

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -91,6 +91,20 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(path)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def size(self) -> int:
+        """The bytes in all the folder's files."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def move(self, names: Sequence[str], source: str, target: str) -> None:
+        """Move entries from one subfolder to another, which is made if need be."""
+        self._files.mkdirs(self._child(target))
+        for name in names:
+            if not self._files.rename(self._child(f"{source}/{name}"), self._child(f"{target}/{name}")):
+                raise OSError(f"Could not move {name} from {self.path}/{source} to {self.path}/{target}")
+
     def read_json(self, name: str) -> dict | None:
         """The content of a state file, or None if there is no such file."""
         path = self._child(name)

@@ -1,14 +1,16 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from recordsync import DataFolder, Table, extract
+from recordsync import DataFolder, extract
 from recordsync.jobs import extracts
-from recordsync.operators.export import export, export_objects
+from recordsync.operators.export import export, export_objects, publish
 from recordsync.operators.extract import concatenate, extract_range
+from recordsync.operators.paths import extract_paths
 from recordsync.operators.resumable import resumable_table_extract
-from tests.helpers import bag, frame, plan_of, tuples
+from tests.helpers import bag, frame, plan_of, tuples, write_table
 
 
 @pytest.fixture
@@ -73,8 +75,8 @@ def test_query_parameters_are_data(spark, data_dir):
 def test_a_second_export_replaces_the_first(spark, data_dir, source, tmp_path):
     for _ in range(2):
         export_objects(source, ["Contact"], str(tmp_path))
-    assert bag(Table(spark, tmp_path / "Contact").read().drop("created_year")) == bag(source.records("Contact"))
-    manifest = Table(spark, tmp_path / "manifest").read()
+    assert bag(spark.read.parquet(f"{tmp_path}/Contact").drop("created_year")) == bag(source.records("Contact"))
+    manifest = spark.read.parquet(f"{tmp_path}/manifest")
     assert tuples(manifest.agg(F.sum("row_count"))) == [(source.records("Contact").count(),)]
 
 
@@ -90,3 +92,36 @@ def test_a_stopped_extract_keeps_its_cuts_and_its_finished_ranges(spark, tmp_pat
     assert sorted(tuples(start(50).run())) == finished
     with pytest.raises(ValueError, match="another extract"):
         resumable_table_extract(spark.range(9), str(tmp_path), ["id"], "id", num_ranges=5)
+
+
+@pytest.mark.parametrize("job", [extracts.extract_to_parquet, extracts.export_parquet, extracts.extract_empty])
+def test_other_readers_see_exactly_the_last_export(spark, data_dir, tmp_path, job):
+    publish(spark.range(5), str(tmp_path))
+    returned = job(spark, data_dir, str(tmp_path))
+    rows = 0 if job is extracts.extract_empty else returned.count()
+    assert spark.read.parquet(str(tmp_path)).count() == len(pq.read_table(tmp_path)) == rows
+    assert (tmp_path / "_SUCCESS").exists() and len(pq.read_table(next((tmp_path / "_replaced").iterdir()))) == 5
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_text_that_is_declared_a_time_is_split_as_one(spark):
+    times = {"10:00:00.5Z": 0, "10:00:00Z": 0, "10:00:01.999Z": 0, "10:00:02Z": 1, "10:00:05Z": 1, "24:00:00Z": 0, None: 0}
+    rows = frame(spark, [(text,) for text in times], "owner_id string")
+    assert dict(tuples(extract(rows, partition_field="owner_id", num_ranges=2, declared_type="time"))) == times
+
+
+def test_paths_follow_references_and_keep_their_types_without_rows(spark, tmp_path):
+    write_table(tmp_path, "accounts", [{"id": "a", "name": "A", "parent_id": "a"}, {"id": "b", "parent_id": "gone"}])
+    write_table(tmp_path, "contacts", [{"id": str(n), "account_id": to} for n, to in enumerate(["a", "b", "A", None])])
+    found = extracts.extract_path_fields(spark, str(tmp_path))
+    assert sorted(tuples(found, "id", "account_parent_name")) == [("0", "A"), ("1", None), ("2", None), ("3", None)]
+    nothing = extracts.extract_path_fields(spark, str(tmp_path), "false")
+    assert nothing.dtypes == found.dtypes and tuples(nothing) == []
+    with pytest.raises(ValueError, match="Owner"):
+        extract_paths(DataFolder(spark, tmp_path), "Contact", ["Owner.Name"], extracts.RELATIONS)
