@@ -2,28 +2,38 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.functions.field_types import column_type
-from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record
-from recordsync.operators.extract import check_fields
-from recordsync.operators.load_input import Records, ordered_input
+from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record, record_key
+from recordsync.operators.extract import Predicate, check_fields
+from recordsync.operators.load_input import Records, fingerprint, ordered_input
 from recordsync.operators.mirror import commit_changes, stored_watermark
+from recordsync.operators.outcomes import mark_superseded
+from recordsync.operators.paths import Relations
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.records import clean_records
 from recordsync.operators.report import LoadReport
 from recordsync.operators.resumable import ResumableExtract
-from recordsync.operators.service_extract import plan_service_ranges, range_requests, require_complete, service_pages
-from recordsync.operators.service_load import SERVICE_KEY, plan_waves, send_attempt
+from recordsync.operators.service_extract import (
+    plan_service_ranges,
+    range_requests,
+    require_complete,
+    service_pages,
+    split_type,
+)
+from recordsync.operators.service_load import SERVICE_KEY, plan_batches, plan_consecutive_batches, send_attempt
 from recordsync.operators.skew import latest
 from recordsync.plans.cuts import check_range_count
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan, from_text
 from recordsync.sources.client import DEFAULT_CONCURRENCY, Connect, Request, literal
 from recordsync.sources.pages import parse_pages, typed_records, with_column_names
-from recordsync.sources.storage import output_folder, scratch_folder
+from recordsync.sources.storage import Folder, output_folder, scratch_folder
 from recordsync.sources.table import Table
 
 _ONE_RANGE = RangePlan(SERVICE_KEY, T.StringType(), ())
@@ -40,6 +50,7 @@ class ServiceLoad:
     operation: str
     batch_size: int
     parent_field: str | None
+    consecutive: bool
     folder: str
 
 
@@ -77,25 +88,31 @@ class Connector:
         *,
         balance: bool = False,
         cuts: Sequence | None = None,
+        relations: Relations | None = None,
         folder: str | None = None,
         ranges_per_step: int | None = None,
     ) -> DataFrame:
         """The matching records with the fields in this order, typed by the object's description.
 
-        ``where`` is in the service's own language. If a field is a path such as ``Account.Name``
-        or a nested query, the schema is inferred as in :meth:`query`.
+        ``where`` is in the service's own language. A path such as ``Account.Name`` is a column of that
+        name, typed by the field it ends at if ``relations`` say where it leads, and else text. If a
+        field is a nested query, the schema is inferred as in :meth:`query`.
 
         With a ``partition_field`` each range is one query in one task. Ranges have equal
         widths, unless ``balance`` has the service count them to even out their sizes, or
         ``cuts`` are given. They are read at different moments, so split on a field that does
         not change. The pages land in ``folder``, ``ranges_per_step`` ranges at a time; giving the
-        folder of a stopped extract fetches only the steps that it lacks.
+        folder of a stopped extract fetches only the steps that it lacks, and that of a finished one
+        starts a new extract beside it.
         """
         check_range_count(num_ranges)
         described = self.describe(object_name)
         fields = tuple(fields or described)
         own_fields = [name for name in fields if name.isidentifier()]
         check_fields(list(described), [*own_fields, partition_field] if partition_field else own_fields)
+        paths = [name.split(".") for name in fields]
+        is_flat = all(step.isidentifier() for path in paths for step in path)
+        types = [self._path_type(object_name, path, relations or {}) for path in paths] if is_flat else []
         request = Request(object_name, fields, where, partition_field)
 
         def make_plan() -> RangePlan:
@@ -103,13 +120,14 @@ class Connector:
                 return _ONE_RANGE
             field = described[partition_field]
             if cuts is not None:
-                return RangePlan(partition_field, column_type(field), tuple(sorted(set(cuts))))
+                return RangePlan(partition_field, split_type(field), tuple(sorted(set(cuts))))
             return plan_service_ranges(self._client, request, field, num_ranges, balance)
 
         pages = self._land(request, make_plan, folder, ranges_per_step)
-        if len(own_fields) < len(fields):
+        if not is_flat:
             return _inferred(pages)
-        return _typed(pages, T.StructType([T.StructField(name, column_type(described[name])) for name in fields]))
+        columns = (reduce(Column.getField, path[1:], F.col(path[0])).alias(".".join(path)) for path in paths)
+        return _typed(pages, _nested(list(zip(paths, types)))).select(*columns)
 
     def query(self, text: str, schema: T.StructType | str | None = None, *, folder: str | None = None) -> DataFrame:
         """The records that answer any query, sent unchanged.
@@ -133,7 +151,8 @@ class Connector:
         """Bring a local copy of the fields up to date, fetching only the records changed since the last call.
 
         Returns the copy, whose columns are named as in a table, with this call's ``action``
-        on each record. A record that was deleted in the service stays.
+        on each record: any that was fetched again is ``updated``. A record that was deleted in the
+        service stays.
         """
         check_fields(list(self.describe(object_name)), [*fields, _MODIFIED])
         table = Table(self.spark, folder)
@@ -144,7 +163,7 @@ class Connector:
         wanted = list(dict.fromkeys([SERVICE_KEY, *fields, _MODIFIED]))
         changed = with_column_names(self.extract(object_name, wanted, where, partition_field, num_ranges))
         next_watermark = watermark if newest is None else from_text(str(newest), T.TimestampType())
-        return commit_changes(table, latest(changed, ["id"], ["modified_date"]), next_watermark)
+        return commit_changes(table, latest(changed, ["id"], ["modified_date"]), next_watermark, only_newer=False)
 
     def load(
         self,
@@ -155,41 +174,84 @@ class Connector:
         *,
         order_by: str | None = None,
         parent_field: str | None = None,
+        consecutive: bool = False,
         folder: str | None = None,
     ) -> LoadReport[ServiceLoad]:
         """Insert, update or upsert the rows, whose columns are the service's fields, in batches.
 
-        ``order_by`` names an integer column that orders the rows and is not sent. Of several
-        rows for one record the last is sent last. Rows with the same ``parent_field`` are
-        batched together, so that fewer batches wait for that parent's lock.
+        ``order_by`` names an integer column that orders the rows and is not sent. The rows for one
+        record are sent in that order; to that end records with several rows get batches of their
+        own. With ``consecutive`` the batches are plain slices of the input instead, and those that
+        share a record wait for each other. Rows with the same ``parent_field`` are batched
+        together, so that fewer batches wait for that parent's lock.
 
-        The input, journal and outcomes are kept in ``folder``. Giving the folder of a stopped
-        load finishes that load, with the rows it was first given.
+        The input, journal and outcomes are kept in ``folder``. Giving the same rows and the folder
+        of a stopped load finishes that load; a folder that holds any other load is refused.
         """
         check_load(operation, batch_size)
-        load = ServiceLoad(object_name, operation, batch_size, parent_field, output_folder(self.spark, folder, "load"))
-        kept, request = Table(self.spark, f"{load.folder}/input"), [object_name, operation, batch_size, parent_field]
+        if consecutive and parent_field:
+            raise ValueError("Batches cannot be both consecutive and grouped by parent")
+        request = [object_name, operation, batch_size, parent_field, consecutive]
+        load = ServiceLoad(*request, output_folder(self.spark, folder, "load"))
+        rows = ordered_input(self.spark, data, order_by)
+        check_fields(rows.schema["original_record"].dataType.names, [parent_field] if parent_field else [])
+        rows, kept = rows if order_by is None else distinct_rows(rows), Table(self.spark, f"{load.folder}/input")
+        has_order = order_by is not None or not isinstance(data, DataFrame)
         if not kept.exists():
-            rows = ordered_input(self.spark, data, order_by)
-            check_fields(rows.schema["original_record"].dataType.names, [parent_field] if parent_field else [])
-            kept.replace(rows if order_by is None else distinct_rows(rows), request=request)
-        elif kept.notes()["request"] != request:
-            raise ValueError(f"{load.folder} holds another load: {kept.notes()['request']}")
-        return self._send(load, 1, kept.read())
+            kept.replace(rows, request=request)
+        elif kept.notes()["request"] != request or fingerprint(kept.read(), has_order) != fingerprint(rows, has_order):
+            raise ValueError(f"{load.folder} holds another load, with other rows or settings: {kept.notes()['request']}")
+        return self._send(load, 1, kept.read(), f"{load.folder}/attempt-1")
 
     def retry(
-        self, report: LoadReport[ServiceLoad], batch_size: int | None = None, *, risk_duplicates: bool = False
+        self,
+        report: LoadReport[ServiceLoad],
+        batch_size: int | None = None,
+        *,
+        where: Predicate = None,
+        operation: str | None = None,
+        risk_duplicates: bool = False,
     ) -> LoadReport[ServiceLoad]:
-        """Send a report's failed rows once more, under the same operation; report on those alone.
+        """Send a report's failed rows once more, or those ``where`` a condition holds; report on those alone.
 
-        Rows in doubt that would create a record are held back unless ``risk_duplicates``.
+        The operation and batch size are those of the report unless they are given. Rows in doubt
+        that would create a record are left out unless ``risk_duplicates``. A row that has been
+        accepted since is never sent, nor one that a later accepted row for its record supersedes.
         """
-        load = report.load if batch_size is None else replace(report.load, batch_size=batch_size)
+        changes = {"batch_size": batch_size, "operation": operation}
+        load = replace(report.load, **{name: value for name, value in changes.items() if value is not None})
         check_load(load.operation, load.batch_size)
-        failures = report.failures
+        failures = report.failures if where is None else report.failures.where(where)
         if not risk_duplicates:
-            failures = failures.where(~(F.col("in_doubt") & creates_record(failures, SERVICE_KEY)))
-        return self._send(load, report.attempt + 1, failures.select("row_id", "original_record"))
+            as_retried = F.lit(load.operation)
+            doubles = creates_record(failures, SERVICE_KEY) | creates_record(failures, SERVICE_KEY, as_retried)
+            failures = failures.where(~(F.col("in_doubt") & doubles))
+        failures = failures.select("row_id", "original_record")
+
+        # The same retry finds its own folder again, and so is finished and not repeated.
+        attempt = report.attempt + 1
+        home = f"{load.folder}/attempt-{attempt}-{load.operation}-{load.batch_size}-{fingerprint(failures)}"
+        kept = Table(self.spark, f"{home}/input")
+        if not kept.exists():
+            accepted = self._accepted(load)
+            unsent = failures.join(accepted, "row_id", "anti")
+            kept.replace(mark_superseded(unsent, accepted, record_key(failures, SERVICE_KEY)))
+        retried = self._send(load, attempt, kept.read().where("superseded_by IS NULL").drop("superseded_by"), home)
+        return replace(retried, held_back=kept.read().where("superseded_by IS NOT NULL"))
+
+    def _accepted(self, load: ServiceLoad) -> DataFrame:
+        attempts = (name for name in Folder(self.spark, load.folder).names() if name.startswith("attempt-"))
+        tables = (Table(self.spark, f"{load.folder}/{name}/outcomes") for name in attempts)
+        accepted = (table.read().where("success") for table in tables if table.exists())
+        return reduce(DataFrame.union, (rows.select("row_id", "original_record") for rows in accepted))
+
+    def _path_type(self, object_name: str, path: Sequence[str], relations: Relations) -> T.DataType:
+        for step in path[:-1]:
+            if step not in relations.get(object_name, {}):
+                return T.StringType()
+            object_name = relations[object_name][step].target
+        check_fields(list(self.describe(object_name)), path[-1:])
+        return column_type(self.describe(object_name)[path[-1]])
 
     def _land(
         self, request: Request, make_plan: Callable[[], RangePlan], folder: str | None, ranges_per_step: int | None
@@ -198,17 +260,37 @@ class Connector:
             requests = range_requests(request, plan, first, last)
             return service_pages(self.spark, self._connect, requests, self.concurrency)
 
-        table = Table(self.spark, output_folder(self.spark, folder, "pages"))
+        folder = output_folder(self.spark, folder, "pages")
+        tables = (Table(self.spark, f"{folder}/extract-{number}") for number in count(1))
+        table = next(table for table in tables if not table.notes().get("done"))
         identity = {"query": request.text(), "field": request.partition_field}
         run = ResumableExtract(table, identity, make_plan, fetch, require_complete)
         return run.run(ranges_per_step or _RANGES_PER_SESSION * self.concurrency).select("page_id", "body")
 
-    def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame) -> LoadReport[ServiceLoad]:
-        waves = plan_waves(rows, load.operation, load.batch_size, load.parent_field)
-        outcomes = send_attempt(waves, load.object_name, self._connect, load.folder, attempt, self.concurrency)
+    def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame, home: str) -> LoadReport[ServiceLoad]:
+        rows = rows.withColumn("load_id", F.lit(0).cast("bigint"))
+        loads = self.spark.range(1).selectExpr(
+            "id AS load_id", f"'{load.operation}' AS operation", f"{load.batch_size:d} AS batch_size", "0 AS turn"
+        )
+        key = F.lit(None) if load.operation == "insert" else record_key(rows, SERVICE_KEY)
+        if load.consecutive:
+            batched = plan_consecutive_batches(rows, loads, key)
+        else:
+            parent = F.col("original_record")[load.parent_field] if load.parent_field else None
+            batched = plan_batches(rows, loads, key, parent, load.batch_size)
+        outcomes = send_attempt(batched, load.object_name, self._connect, home, attempt, self.concurrency)
         return LoadReport.of(load, attempt, outcomes.drop("load_id"))
 
 
+def _nested(fields: Sequence[tuple[Sequence[str], T.DataType]]) -> T.StructType:
+    """The record that holds fields of these paths and types."""
+    schema = T.StructType()
+    for name in dict.fromkeys(path[0] for path, _ in fields):
+        below = [(path[1:], data_type) for path, data_type in fields if path[0] == name]
+        schema.add(name, _nested(below) if below[0][0] else below[0][1])
+    return schema
+
+
 def _typed(pages: DataFrame, schema: T.StructType) -> DataFrame:
     return typed_records(parse_pages(pages, schema), schema).drop("page_id", "pos")
 

@@ -1,5 +1,7 @@
 """Jobs that prepare the upstream account feed and load it into the account table."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from recordsync.operators.preparation import (
 )
 from recordsync.operators.report import LoadReport
 from recordsync.operators.table_load import TableLoader
+from recordsync.operators.undo import back_up, undo
 from recordsync.sources.csv_files import MALFORMED, read_csv
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.schemas import TABLE_SCHEMAS
@@ -23,6 +26,7 @@ from recordsync.sources.storage import output_folder, stage
 from recordsync.sources.table import Table
 
 SUPPLIED_COLUMNS = ("name", "industry", "annual_revenue")
+SECOND_LOAD_FROM = datetime(2025, 12, 1, tzinfo=timezone.utc)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +176,22 @@ def load_from_files(spark: SparkSession, data_dir: str, csv_dir: str, out_dir: s
     )
     Table(spark, f"{folder}/quarantine").replace(report.failures.select("row_id", "original_record.*", "error_message"))
     return report.outcomes.select("row_id", "original_record.name", "success", "error_message", "action")
+
+
+def load_undo(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Update the accounts from the feed in two loads, divided at ``cutoff``, and take the first one back.
+
+    Fields that the second load changed again are spared, and written to ``conflicts``.
+    """
+    folder = output_folder(spark, out_dir, "accounts")
+    loader = TableLoader(DataFolder(spark, data_dir).records("Account"), folder)
+    feed, is_first = _feed(spark, data_dir), F.col("received_at") < cutoff
+    first, second = (feed.where(part).select("row_id", "id", *SUPPLIED_COLUMNS) for part in (is_first, ~is_first))
+    backup = back_up(loader, first, SUPPLIED_COLUMNS, "row_id", Table(spark, f"{folder}/backup"))
+    for rows in (first, second):
+        loader.load(rows, "update", order_by="row_id")
+    counts = undo(loader, backup, Table(spark, f"{folder}/conflicts"))
+    accounts = loader.read().select("id", *SUPPLIED_COLUMNS).join(counts, "id", "left")
+    return accounts.fillna(0, ["restored_count", "conflict_count"])

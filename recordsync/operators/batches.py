@@ -39,11 +39,15 @@ def valid_loads(jobs: DataFrame) -> DataFrame:
     return judge_loads(jobs).where("refused IS NULL").drop("refused")
 
 
-def creates_record(rows: DataFrame, key: str = "id") -> Column:
+def record_key(rows: DataFrame, key: str = "id") -> Column:
+    """The id of the record that a row writes; null if the rows name none."""
+    return F.col("original_record")[key] if key in rows.schema["original_record"].dataType.names else F.lit(None)
+
+
+def creates_record(rows: DataFrame, key: str = "id", operation: Column | None = None) -> Column:
     """Whether sending one of these rows twice would make two records: an insert, or an upsert without id."""
-    has_key = key in rows.schema["original_record"].dataType.names
-    lacks_id = F.col("original_record")[key].isNull() if has_key else F.lit(True)
-    return (F.col("operation") == "insert") | ((F.col("operation") == "upsert") & lacks_id)
+    operation = F.col("operation") if operation is None else operation
+    return (operation == "insert") | ((operation == "upsert") & record_key(rows, key).isNull())
 
 
 def pack_records(rows: DataFrame, *bookkeeping: str) -> DataFrame:

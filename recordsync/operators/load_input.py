@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsync.functions.payloads import ABSENT
+from recordsync.functions.payloads import ABSENT, payload
 from recordsync.functions.text import named
 from recordsync.operators.extract import check_fields
 
@@ -37,6 +37,13 @@ def ordered_input(spark: SparkSession, data: Records, order_by: str | None) -> D
     return data.select(row_id.alias("row_id"), record)
 
 
+def fingerprint(rows: DataFrame, with_order: bool = True) -> str:
+    """A text that is the same for the same input rows however they are partitioned, and else differs."""
+    row_hash = F.xxhash64(payload(F.col("original_record")), *["row_id"] * with_order)
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def _columns(records: Sequence[Mapping]) -> dict[str, pa.Array]:
     """One column per key; one with only nulls is text.
 

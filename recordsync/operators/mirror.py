@@ -43,13 +43,10 @@ def _side_by_side(mirror: DataFrame, source: DataFrame, columns: Sequence[str])
     return side(mirror, "mirror").join(side(source, "source"), "id", "full")
 
 
-def merge_changes(mirror: DataFrame, changed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The mirror with newer records in place and new ones added, and the ``action`` for each."""
-    action = F.expr(
-        """CASE WHEN mirror IS NULL THEN 'inserted'
-                WHEN source.modified_date > mirror.modified_date THEN 'updated'
-                ELSE 'kept' END"""
-    )
+def merge_changes(mirror: DataFrame, changed: DataFrame, columns: Sequence[str], only_newer: bool = True) -> DataFrame:
+    """The mirror with changed records in place and new ones added, and the ``action`` for each."""
+    replaces = "source.modified_date > mirror.modified_date" if only_newer else "source IS NOT NULL"
+    action = F.expr(f"CASE WHEN mirror IS NULL THEN 'inserted' WHEN {replaces} THEN 'updated' ELSE 'kept' END")
     return (
         _side_by_side(mirror, changed, columns)
         .withColumn("action", action)
@@ -65,7 +62,11 @@ def stored_watermark(table: Table) -> datetime | None:
 
 
 def commit_changes(
-    table: Table, changed: DataFrame, watermark: datetime | None, first_mirror: Callable[[], DataFrame] | None = None
+    table: Table,
+    changed: DataFrame,
+    watermark: datetime | None,
+    first_mirror: Callable[[], DataFrame] | None = None,
+    only_newer: bool = True,
 ) -> DataFrame:
     """Merge changed records into the mirror table, which starts empty or from ``first_mirror()``.
 
@@ -78,7 +79,8 @@ def commit_changes(
     else:
         mirror = first_mirror() if first_mirror else changed.limit(0)
     columns = [name for name in changed.columns if name not in ("id", "modified_date")]
-    return table.replace(merge_changes(mirror, changed, columns), watermark=watermark and watermark.isoformat())
+    merged = merge_changes(mirror, changed, columns, only_newer)
+    return table.replace(merged, watermark=watermark and watermark.isoformat())
 
 
 def refresh_mirror(

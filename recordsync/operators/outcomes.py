@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.results import error_message
 from recordsync.operators.batches import cut_load_batches, pack_records, valid_loads
 from recordsync.operators.sequence import plan_slices
-from recordsync.operators.skew import latest
+from recordsync.operators.skew import latest, lookup
 from recordsync.plans.ranges import RangePlan
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.storage import stage
@@ -70,6 +70,19 @@ def stamped(outcomes: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return outcomes.withColumn("created_date", F.lit(run_time or datetime.now(timezone.utc)))
 
 
+def mark_superseded(failures: DataFrame, accepted: DataFrame, key: Column, order: str = "row_id") -> DataFrame:
+    """Add ``superseded_by``: the last accepted row for the same record, if it is not earlier in ``order``.
+
+    Sending such a failure again would put its older values in place of the accepted ones.
+    """
+    key = key.cast("string").alias("_key")
+    newest = accepted.select(key, F.col(order).alias("_place"), "row_id").where("_key IS NOT NULL")
+    newest = newest.groupBy("_key").agg(F.max(F.struct("_place", "row_id")).alias("_newest"))
+    judged = lookup(failures.select("*", key), newest, ["_key"], ["row_id"])
+    superseded_by = F.when(F.col("_newest._place") >= F.col(order), F.col("_newest.row_id"))
+    return judged.withColumn("superseded_by", superseded_by).drop("_key", "_newest")
+
+
 def count_outcomes(outcomes: DataFrame, *by: str) -> DataFrame:
     """Total, successful, failed and, among the failed, in-doubt records."""
     return outcomes.groupBy(*by).agg(

@@ -17,6 +17,8 @@ class LoadReport(Generic[Load]):
     """The counts of one attempt, and its written outcomes: reading them sends nothing again.
 
     ``load`` says what was asked for and where it is kept, so that a retry can ask the same.
+    A retry lists in ``held_back`` the rows that it did not send, each with the accepted row that
+    it is ``superseded_by``. They are in none of the counts.
     """
 
     load: Load
@@ -26,6 +28,7 @@ class LoadReport(Generic[Load]):
     successful_records: int
     failed_records: int
     in_doubt_records: int
+    held_back: DataFrame | None = None
 
     @classmethod
     def of(cls, load: Load, attempt: int, outcomes: DataFrame) -> "LoadReport[Load]":

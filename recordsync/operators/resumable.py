@@ -58,7 +58,8 @@ class ResumableExtract:
         if self._check:
             self._check(self.table.read_part(part))
         finished = min(self.ranges_finished + num_ranges, len(self.plan))
-        self.table.commit(part, replace=False, ranges_finished=finished, run_no=self.run_no)
+        is_done = finished == len(self.plan)
+        self.table.commit(part, replace=False, ranges_finished=finished, run_no=self.run_no, done=is_done)
         self.ranges_finished = finished
 
     def run(self, ranges_per_step: int | None = None) -> DataFrame:

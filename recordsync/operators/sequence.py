@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsync.functions.text import named
 from recordsync.operators.skew import hot_keys, is_small, shuffle_partitions
 from recordsync.plans.ranges import RangePlan, literal_array
+from recordsync.sources.storage import stage
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 10_000
@@ -84,6 +86,15 @@ def number_groups(rows: DataFrame, groups: DataFrame, key: str, slices: RangePla
     )
 
 
+def number_in_time(rows: DataFrame, moment: Column) -> DataFrame:
+    """Add ``seq``, the row's place from 0 by an instant that is never null, and then by its unique ``row_id``."""
+    timed = rows.withColumn("_moment", F.unix_micros(moment))
+    moments = stage(timed.groupBy("_moment").count().withColumn("_all", F.lit(0)), "moments")
+    starts = OrderedGroups(moments, ["_all"], "_moment").preceding(moments, _start=(F.sum, "count"))
+    numbered = number_groups(timed, starts.select("_moment", "_start"), "_moment", plan_slices(rows, "row_id"))
+    return numbered.select(*map(named, rows.columns), F.expr("coalesce(_start, 0) + seq AS seq"))
+
+
 class OrderedGroups:
     """Running aggregates over groups in which an integer ``position`` occurs at most once.
 

@@ -25,10 +25,10 @@ from pyspark.sql import types as T
 from recordsync.functions.payloads import ABSENT, new_id
 from recordsync.functions.results import MESSAGE_SEPARATOR
 from recordsync.functions.text import named
-from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, cut_batches
+from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, cut_batches, record_key
 from recordsync.operators.extract import check_fields, concatenate
 from recordsync.operators.load_input import Records, ordered_input
-from recordsync.operators.outcomes import stamped
+from recordsync.operators.outcomes import mark_superseded, stamped
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.report import LoadReport
 from recordsync.operators.skew import latest, lookup
@@ -89,7 +89,7 @@ class TableLoader:
         """Apply the rows and report on them.
 
         ``order_by`` names an integer column; rows that share its value are copies. Such an input
-        is read whole once and for its ids a few times, so write it first if it is costly to compute.
+        is read once whole and once for its ids, so write it first if it is costly to compute.
         ``fields`` are the input columns to supply, by default all, or a mapping from field
         to expression. A row that breaks any of the ``rules`` fails with all their messages.
         ``add_fields`` lets the table gain columns. New keys follow from ``source_name``, the
@@ -113,9 +113,17 @@ class TableLoader:
         return self._attempt(load, 1, rows, run_time)
 
     def retry(self, report: LoadReport[TableLoad], rules: Sequence[Rule] | None = None) -> LoadReport[TableLoad]:
-        """Load a report's failed rows once more in the same way, or under other rules."""
+        """Load a report's failed rows once more in the same way, or under other rules.
+
+        A row that a later accepted row of this load supersedes is held back.
+        """
         load = report.load if rules is None else replace(report.load, rules=rules)
-        return self._attempt(load, report.attempt + 1, report.failures.select("row_id", "original_record"), None)
+        accepted = Table(self.records.spark, load.folder).read().where("success")
+        failures = report.failures.select("row_id", "original_record")
+        judged = stage(mark_superseded(failures, accepted, record_key(failures, load.key)), "retry")
+        rows = judged.where("superseded_by IS NULL").drop("superseded_by")
+        retried = self._attempt(load, report.attempt + 1, rows, None)
+        return replace(retried, held_back=judged.where("superseded_by IS NOT NULL"))
 
     def _attempt(self, load: TableLoad, attempt: int, rows: DataFrame, run_time: datetime | None) -> LoadReport:
         current = self.read()
@@ -164,9 +172,10 @@ def _check_rows(rows: DataFrame, target: T.StructType, load: TableLoad) -> DataF
 
 def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFrame:
     """Decide every row. Verdicts are reached on ids alone and joined to the wide rows by ``row_id``."""
-    passing = checked.where("problems IS NULL").select("row_id", "record_id")
+    ids = stage(checked.selectExpr("row_id", "record_id", "problems IS NULL AS passes").distinct(), "load-ids")
+    passing = ids.where("passes").select("row_id", "record_id")
     if load.operation == "update":
-        marked = lookup(passing.distinct(), existing, ["record_id"], ["row_id"], "semi", sample_from=passing)
+        marked = lookup(passing, existing, ["record_id"], ["row_id"], "semi")
         action, refusal = "if(marked, 'updated', NULL)", "id not found"
     else:
         first_rows = passing.groupBy("record_id").agg(F.min("row_id").alias("row_id"))
@@ -175,7 +184,7 @@ def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFram
         action, refusal = f"if(marked, 'inserted', {otherwise})", "duplicate id"
     return (
         distinct_rows(checked)
-        .join(cut_batches(checked, load.batch_size).select("row_id", "batch_no"), "row_id")
+        .join(cut_batches(ids, load.batch_size).select("row_id", "batch_no"), "row_id")
         .join(marked.selectExpr("row_id", "true AS marked"), "row_id", "left")
         .withColumn("action", F.expr(f"if(problems IS NULL, {action}, NULL)"))
         .selectExpr(

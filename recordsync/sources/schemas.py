@@ -12,6 +12,9 @@ TABLE_SCHEMAS = {
         id string, name string, parent_id string, external_key string, industry string,
         annual_revenue decimal(18,2), employees bigint, is_active boolean, description string,
         created_date timestamp, modified_date timestamp""",
+    "accounts_before": """
+        id string, name string, industry string, annual_revenue decimal(18,2),
+        created_date timestamp, modified_date timestamp""",
     "contacts": """
         id string, account_id string, first_name string, last_name string, email string,
         phone string, birthdate date, call_time string, description string,

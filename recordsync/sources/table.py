@@ -6,7 +6,7 @@ names it::
 
     accounts/000000001/part-*.parquet
     accounts/000000002/part-*.parquet
-    accounts/_commits/000000002.json schema, first live part, notes
+    accounts/_commits/000000002.json schema, live parts, notes
 
 A stopped run leaves the earlier content readable, and a job may read the table that it
 is replacing. Nothing is ever deleted. A table has one writer at a time.
@@ -15,13 +15,16 @@ is replacing. Nothing is ever deleted. A table has one writer at a time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recordsync.sources.storage import Folder, side_by_side
 
-_COMMITS = "_commits"
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:09d}.json"
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Table:
         self.folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._committed())
+        return self.folder.has(_commit_file(1))
 
     def notes(self) -> dict:
         """Progress that was committed together with the data, such as a watermark."""
@@ -54,8 +57,8 @@ class Table:
     def superseded_paths(self) -> list[str]:
         """Older parts that no reader of the current content needs, for a retention job."""
         head = self._required_head()
-        stale = set(self._parts()) - {name for name in self._committed() if name >= head["since"]}
-        return [self._path(name) for name in sorted(stale) if name < head["part"]]
+        stale = {name for name in self.folder.names() if name.isdigit()} - set(head["parts"])
+        return [self._path(name) for name in sorted(stale) if name < head["parts"][-1]]
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The current content, or some of its :meth:`paths`. Later commits do not change it."""
@@ -73,20 +76,26 @@ class Table:
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Write the files of a new part without committing them."""
-        name = f"{int(max(self._parts(), default=0)) + 1:09d}"
+        head = self._head()
+        names = (f"{number:09d}" for number in count(int(head["parts"][-1]) + 1 if head else 1))
+        name = next(name for name in names if not self.folder.has(name))
         df.write.parquet(self._path(name), partitionBy=list(partition_by) or None)
         return Part(name, df.schema)
 
-    def commit(self, part: Part, replace: bool, **notes) -> DataFrame:
-        """Show a part to readers. Notes of earlier commits stay unless they are given again."""
-        head = self._head()
+    def commit(self, part: Part, replace: bool | int, **notes) -> DataFrame:
+        """Show a part to readers, in place of all other parts, of none, or of so many of the newest.
+
+        Notes of earlier commits stay unless they are given again.
+        """
+        head = self._head() or {"number": 0, "parts": [], "notes": {}}
+        kept = [] if replace is True else head["parts"][: len(head["parts"]) - replace]
         commit = {
-            "part": part.name,
-            "since": head["since"] if head and not replace else part.name,
-            "notes": {**(head["notes"] if head else {}), **notes},
+            "number": head["number"] + 1,
+            "parts": [*kept, part.name],
+            "notes": {**head["notes"], **notes},
             "schema": part.schema.jsonValue(),
         }
-        self.folder.create_json(f"{_COMMITS}/{part.name}.json", commit)
+        self.folder.create_json(_commit_file(commit["number"]), commit)
         return self.read_part(part)
 
     def read_part(self, part: Part) -> DataFrame:
@@ -96,19 +105,17 @@ class Table:
     def _path(self, name: str) -> str:
         return f"{self.folder.path}/{name}"
 
-    def _parts(self) -> list[str]:
-        return [name for name in self.folder.names() if name.isdigit()]
-
-    def _committed(self) -> list[str]:
-        names = self.folder.names(_COMMITS)
-        return sorted(name.removesuffix(".json") for name in names if name.endswith(".json"))
-
     def _live_paths(self, head: dict) -> list[str]:
-        return [self._path(name) for name in self._committed() if head["since"] <= name <= head["part"]]
+        return [self._path(name) for name in head["parts"]]
 
     def _head(self) -> dict | None:
-        committed = self._committed()
-        return self.folder.read_json(f"{_COMMITS}/{committed[-1]}.json") if committed else None
+        """The last commit. Commits are numbered without gaps, so it is found without listing them all."""
+        last, step = 0, 1
+        while self.folder.has(_commit_file(last + step)):
+            last, step = last + step, step * 2
+        while step := step // 2:
+            last += step * self.folder.has(_commit_file(last + step))
+        return self.folder.read_json(_commit_file(last)) if last else None
 
     def _required_head(self) -> dict:
         head = self._head()

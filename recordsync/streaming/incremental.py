@@ -2,13 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.operators.skew import latest
+from recordsync.sources.storage import Folder
 from recordsync.sources.table import Table
 
+_KEY_RANGES = 32
+# A part is folded with the newer ones only if it is at most so many times their size.
+_FOLD_RATIO = 2
+
+
+def near_keys(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold all the rows' integer keys. A scan of a table ordered by them skips the rest."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cells = rows.groupBy(F.expr(f"{key} DIV {(high - low) // _KEY_RANGES + 1}")).agg(F.min(key), F.max(key))
+    return reduce(Column.__or__, (F.col(key).between(first, last) for _, first, last in cells.collect()))
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -42,8 +57,9 @@ class IncrementalTable:
 
     An increment's number is committed with its rows, so one that Spark replays after a
     stop is skipped. Rewriting a large table for every increment would be far too costly.
-    So increments are kept as parts, merged when read, and folded in once there are more
-    than ``most_parts``.
+    So increments are kept as parts and merged when read. Once there are more than
+    ``most_parts``, the newest are folded into one, together with older ones of a similar size.
+    A large part is thus left alone until enough has gathered behind it.
     """
 
     def __init__(self, table: Table, merge: Merge | None = None, most_parts: int = 16):
@@ -61,24 +77,30 @@ class IncrementalTable:
         done = self.table.notes().get("increment")
         if done is not None and done >= increment:
             return
-        if self._merge is None:
-            self.table.append(rows, increment=increment)
-            return
-        self.table.append(rows if merged else self._merge.apply(rows), increment=increment, merge=asdict(self._merge))
-        if len(self.table.paths()) > self._most_parts:
-            self.fold()
+        rule = self._merge and asdict(self._merge)
+        self.table.append(rows if merged else self._merged(rows), increment=increment, merge=rule)
+        if len(paths := self.table.paths()) > self._most_parts:
+            sizes, newest = [Folder(self.table.spark, path).size() for path in paths], 2
+            while newest < len(paths) and sizes[-newest - 1] <= _FOLD_RATIO * sum(sizes[-newest:]):
+                newest += 1
+            self._fold(paths[-newest:])
 
     def known_keys(self, rows: DataFrame, key: str) -> DataFrame:
         """The integer keys of earlier increments, however long ago, that could recur among the rows."""
         if not self.table.exists():
             return rows.select(key).limit(0)
-        # Keys mostly rise, so this range lets the scan skip nearly all of a long table.
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        return self.table.read().select(key).where(F.col(key).between(low, high))
+        # Keys mostly rise, so these ranges let the scan skip nearly all of a long table.
+        return self.table.read().select(key).where(near_keys(rows, key))
 
     def fold(self) -> None:
         """Rewrite the table as one part, which any Parquet reader can take as it is."""
-        self.table.replace(self.read())
+        self._fold(self.table.paths())
+
+    def _fold(self, newest_paths: Sequence[str]) -> None:
+        self.table.commit(self.table.write(self._merged(self.table.read(newest_paths))), replace=len(newest_paths))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows if self._merge is None else self._merge.apply(rows)
 
     def read(self) -> DataFrame:
         """The merged content. Only rows whose key occurs in a recent part are merged."""

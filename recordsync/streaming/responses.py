@@ -6,8 +6,9 @@ from recordsync.operators.batches import cut_load_batches, valid_loads
 from recordsync.operators.load_reports import hourly_progress
 from recordsync.operators.outcomes import BATCH, last_responses, pair_results
 from recordsync.operators.skew import lookup
+from recordsync.sources.storage import stage
 from recordsync.sources.table import Table
-from recordsync.streaming.incremental import Merge
+from recordsync.streaming.incremental import Merge, near_keys
 from recordsync.streaming.sync import Sync
 
 
@@ -15,7 +16,8 @@ class OutcomeSync(Sync):
     """Keeps each row's outcome of attempt 1; a newer response to its batch replaces an older one.
 
     The loads' rows are at rest, so they are placed in their batches once, on the first
-    start, and every increment is paired with that stored placement.
+    start. That placement is stored in the order of the loads, and an increment reads only
+    the stretches that hold its own.
     """
 
     def __init__(self, responses: DataFrame, jobs: DataFrame, rows: DataFrame, folder: str):
@@ -23,12 +25,14 @@ class OutcomeSync(Sync):
         placement = Table(responses.sparkSession, f"{folder}/batches")
         if not placement.exists():
             batched = cut_load_batches(rows.select("row_id", "load_id"), valid_loads(jobs))
-            placement.replace(batched.select("row_id", *BATCH, "pos", "batch_rows"))
+            places = stage(batched.select("row_id", *BATCH, "pos", "batch_rows"), "batches")
+            placement.replace(places.orderBy(*BATCH, "pos"))
         self._batched = placement.read()
 
     def process(self, rows: DataFrame, increment: int) -> None:
         counting = last_responses(rows, attempt=1)
-        answered = lookup(self._batched, counting.select(*BATCH, "response_id"), BATCH, ["row_id"], "inner")
+        of_loads = self._batched.where(near_keys(rows, "load_id"))
+        answered = lookup(of_loads, counting.select(*BATCH, "response_id"), BATCH, ["row_id"], "inner")
         outcomes = pair_results(answered, counting).select("row_id", "response_id", "status", "record_id")
         self.output.add(outcomes, increment, merged=True)
 

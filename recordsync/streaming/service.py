@@ -1,19 +1,29 @@
 """Load a stream into the remote service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.connector import Connector
+from recordsync.functions.text import named
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load
+from recordsync.operators.sequence import number_in_time
+from recordsync.operators.service_load import SERVICE_KEY
+from recordsync.operators.skew import lookup
+from recordsync.sources.storage import stage
+from recordsync.sources.table import Table
+from recordsync.streaming.incremental import Merge
 from recordsync.streaming.sync import Sync
 
 
 class ServiceSync(Sync):
     """Sends each row once, as it arrives, and appends its outcome to the table.
 
-    Rows have a ``row_id``, which orders them within an increment, and the service's fields.
-    Each increment is a load with a folder of its own, so one that Spark replays after a
-    stop takes its finished batches from that load's journal.
+    Rows have a ``row_id``, the service's fields, and perhaps a ``change_time`` that is never null
+    and is not sent. An increment is sent in the order of change times and then ids. A late row that
+    is older than one accepted for its record is not sent, and its status is ``superseded``.
+
+    Each increment stores what it will send in a folder of its own, so one that Spark replays
+    after a stop sends the same batches, and takes the finished ones from that load's journal.
     """
 
     def __init__(
@@ -29,14 +39,49 @@ class ServiceSync(Sync):
         super().__init__(rows, folder, merge=None)
         self._connector, self._object_name = connector, object_name
         self._operation, self._batch_size = operation, batch_size
+        self._taken = self._table("ledger", Merge(["row_id"]))
+        self._newest = self._table("newest", Merge(["key"], newest_by=["version"]))
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        folder = f"{self._folder}/loads/{increment}"
+        stored = Table(rows.sparkSession, f"{folder}/plan")
+        plan = stored.read() if stored.exists() else stored.replace(self._plan(rows))
+        sent = plan.where("NOT is_superseded")
         report = self._connector.load(
             self._object_name,
-            rows.join(self.output.known_keys(rows, "row_id"), "row_id", "anti"),
+            sent.select("seq", "record.*"),
             self._operation,
             self._batch_size,
-            order_by="row_id",
-            folder=f"{self._folder}/loads/{increment}",
+            order_by="seq",
+            folder=folder,
+        )
+        answered = report.outcomes.withColumnRenamed("row_id", "seq").join(sent.drop("record", "is_superseded"), "seq")
+        superseded = plan.where("is_superseded").selectExpr(
+            "row_id", "'superseded' AS status", "false AS success", "false AS in_doubt", "record AS original_record"
+        )
+        outcomes = answered.drop("seq", "key", "version").unionByName(superseded, allowMissingColumns=True)
+        self.output.add(outcomes.withColumn("increment", F.lit(increment).cast("bigint")), increment)
+        self._newest.add(answered.where("success AND key IS NOT NULL").select("key", "version"), increment)
+        self._taken.add(plan.select("row_id"), increment, merged=True)
+
+    def _plan(self, rows: DataFrame) -> DataFrame:
+        """The new rows, each with its ``seq`` in the order of sending and whether it ``is_superseded``."""
+        moment = _column_or(rows, "change_time", F.timestamp_micros(F.lit(0)))
+        key = F.lit(None) if self._operation == "insert" else _column_or(rows, SERVICE_KEY, F.lit(None))
+        fields = (named(name) for name in rows.columns if name not in ("row_id", "change_time"))
+        new = rows.join(self._taken.known_keys(rows, "row_id"), "row_id", "anti").dropDuplicates(["row_id"])
+        new = new.select(
+            "row_id",
+            key.cast("string").alias("key"),
+            F.struct(moment.alias("change_time"), "row_id").alias("version"),
+            F.struct(*fields).alias("record"),
         )
-        self.output.add(report.outcomes.withColumn("increment", F.lit(increment).cast("bigint")), increment)
+        new = stage(new, "increment")
+        places = number_in_time(new.select("row_id", "version"), F.col("version.change_time")).drop("version")
+        newest = self._newest.read() if self._newest.table.exists() else new.select("key", "version").limit(0)
+        judged = lookup(new, newest.toDF("key", "newest"), ["key"], ["row_id"]).join(places, "row_id")
+        return judged.withColumn("is_superseded", F.expr("(version < newest) <=> true")).drop("newest")
+
+
+def _column_or(rows: DataFrame, name: str, otherwise: Column) -> Column:
+    return F.col(name) if name in rows.columns else otherwise

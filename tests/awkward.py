@@ -244,6 +244,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     for name, rows in tables.items():
         for part in (0, 1):
             write_table(folder, name, rows[part::2], part)
+    write_table(folder, "accounts_before", inventor.accounts()[::2])
     write_table(folder, "orders", arrow(inventor.orders(), ORDERS))
     write_table(folder, "customer", arrow([(0, "HOME"), (1, None), (2, "home"), (3, "HOME"), (4, "IDLE")], CUSTOMER))
 

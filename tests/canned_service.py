@@ -14,6 +14,10 @@ FIELDS = [
     {"name": "Id", "type": "id"},
     {"name": "Name", "type": "string"},
     {"name": "Amount", "type": "currency", "precision": 8, "scale": 1},
+    {"name": "Industry", "type": "picklist"},
+    {"name": "AnnualRevenue", "type": "currency"},
+    {"name": "Employees", "type": "int"},
+    {"name": "CallTime", "type": "time"},
     {"name": "CreatedDate", "type": "datetime"},
     {"name": "ModifiedDate", "type": "datetime"},
 ]
@@ -26,6 +30,7 @@ class CannedService:
     log: Path
     answers: dict[str, list[str]] = field(default_factory=dict)
     limits: tuple = (None, None)
+    name_field: str = "Name"
 
     def __call__(self):
         return self
@@ -64,7 +69,7 @@ class CannedService:
 
     def submit(self, object_name, operation, records):
         """A record's name says what happens to it or to its batch."""
-        names = [json.loads(record)["Name"] for record in records]
+        names = [json.loads(record)[self.name_field] for record in records]
         self._note("submit", operation, names)
         self._note("records", *records)
         if "slow" in names:

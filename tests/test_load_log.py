@@ -131,3 +131,12 @@ def test_the_profile_is_near_the_true_counts(spark, any_dir):
         sql = f"SELECT count(*), count(*) - count({field}), count(DISTINCT {field}) FROM opportunities"
         ((*exact, distinct),) = connection.sql(sql).fetchall()
         assert found == exact and abs(estimate - distinct) <= max(2, 0.05 * distinct)
+
+
+def test_a_retry_writes_the_unchanged_records_and_its_own_counts(spark, data_dir, tmp_path):
+    second = loads.load_retry(spark, data_dir, str(tmp_path))
+    sent = DataFolder(spark, data_dir).table("load_rows").join(second, "row_id", "semi")
+    resent = written(spark, tmp_path, "resent").select("row_id", "original_record.*")
+    assert bag(resent) == bag(sent, *resent.columns) and not second.isEmpty()
+    expected = second.groupBy("load_id").agg(F.count("*"), F.count_if(F.col("status") == "accepted"))
+    assert bag(written(spark, tmp_path, "counts"), "load_id", "total_records", "successful_records") == bag(expected)

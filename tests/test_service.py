@@ -5,10 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from recordsync import Connector, Request
+from recordsync import Connector, Request, Table
+from recordsync.jobs import service as live_jobs
+from recordsync.operators.paths import Relation
 from recordsync.operators.service_extract import IncompleteAnswer
+from recordsync.sources.journal import Sender
 from tests.canned_service import CannedService
-from tests.helpers import dicts, frame, tuples, utc
+from tests.helpers import dicts, frame, tuples, utc, write_table
 
 
 def pages(*record_lists):
@@ -93,6 +96,26 @@ def test_an_incomplete_answer_is_refused_and_fetched_again_later(spark, deals, t
     assert deals.calls("fetch") == sorted([[EARLY, 0], [EARLY, 1], [MIDDLE, 0], [LATE, 0], [LATE, 0]])
 
 
+def test_a_finished_folder_gets_a_new_extract(spark, service, tmp_path):
+    text = f"SELECT {', '.join(live_jobs.ACCOUNT_FIELDS)} FROM Account"
+    for name in ("old", "new"):
+        service.answers = {text: pages([{"Id": "a", "Name": name}])}
+        found = live_jobs.extract_live_service(spark, service, f"{tmp_path}/pages")
+        assert tuples(found, "id", "name", "annual_revenue") == [("a", name, None)]
+
+
+def test_a_time_field_is_split_and_empty_paths_are_typed(spark, service):
+    select = "SELECT Id, Owner.Amount, Owner.Boss.Name FROM Deal WHERE "
+    service.limits = ("09:00:00.000Z", "10:00:01.000Z")
+    service.answers = {
+        select + "(CallTime < 09:30:00.000Z OR CallTime = null)": pages([]),
+        select + "(CallTime >= 09:30:00.000Z)": pages([]),
+    }
+    fields, relations = ["Id", "Owner.Amount", "Owner.Boss.Name"], {"Deal": {"Owner": Relation("OwnerId", "User")}}
+    found = Connector(spark, service).extract("Deal", fields, None, "CallTime", 2, relations=relations)
+    assert found.dtypes == list(zip(fields, ["string", "decimal(8,1)", "string"])) and tuples(found) == []
+
+
 def test_an_empty_extract_has_the_fields_asked_for(spark, service):
     service.answers = {"SELECT CreatedDate, Id FROM Deal": pages([])}
     found = Connector(spark, service).extract("Deal", ["CreatedDate", "Id"], partition_field="Id")
@@ -123,7 +146,7 @@ def test_parent_fields_can_be_extracted_in_given_ranges(spark, service):
         select + "(Name >= 'M')": pages([{"Id": "b", "Owner": None}]),
     }
     found = Connector(spark, service).extract("Deal", ["Id", "Owner.Name"], partition_field="Name", cuts=["M"])
-    assert sorted(tuples(found, "Id", "Owner.Name")) == [("a", "Ann"), ("b", None)]
+    assert sorted(tuples(found, "Id", "`Owner.Name`")) == [("a", "Ann"), ("b", None)]
 
 
 def test_a_mirror_fetches_only_changes_and_misses_none_made_meanwhile(spark, service, tmp_path):
@@ -141,7 +164,7 @@ def test_a_mirror_fetches_only_changes_and_misses_none_made_meanwhile(spark, ser
         "SELECT Id, ModifiedDate FROM Deal" + since: pages([]),
     }
     assert refresh("2025-01-02T00:00:00.000+0000") == [("a", "Ann", "inserted"), ("b", "Bob", "inserted")]
-    assert refresh(None) == [("a", None, "updated"), ("b", "Bob", "kept"), ("c", "Cy", "inserted")]
+    assert refresh(None) == [("a", None, "updated"), ("b", "Bob", "updated"), ("c", "Cy", "inserted")]
     with pytest.raises(ValueError, match="other fields"):
         refresh(None, fields=())
 
@@ -202,12 +225,57 @@ def test_a_dataframe_is_sent_in_the_order_named(spark, service, setting):
     assert sorted(tuples(report.successes, "row_id", "original_record.Name")) == [(10, "a"), (20, "b"), (30, "c")]
 
 
-def test_the_last_row_for_a_record_is_applied_last(spark, service):
+@pytest.mark.parametrize(("consecutive", "batches"), [(False, [3, 0, 4, 1, 2, 5]), (True, [0, 1, 2, 3, 4, 5])])
+def test_all_rows_for_a_record_are_applied_in_order(spark, service, consecutive, batches):
     rows = [("a", "slow"), ("b", "only b"), ("a", "second a"), (None, "new"), (None, "newer"), ("a", "last a")]
-    report = Connector(spark, service).load("Deal", [{"Id": key, "Name": name} for key, name in rows], "upsert", 1)
+    records = [{"Id": key, "Name": name} for key, name in rows]
+    report = Connector(spark, service).load("Deal", records, "upsert", 1, consecutive=consecutive)
     applied = [name for _, (name,) in service.calls("applied")]
-    assert set(applied[:2]) == {"slow", "second a"} and len(applied) == 6
-    assert sorted(tuples(report.successes, "row_id", "batch_no")) == list(enumerate([0, 2, 1, 3, 4, 5]))
+    assert [name for name in applied if ("a", name) in rows] == ["slow", "second a", "last a"] and len(applied) == 6
+    assert sorted(tuples(report.successes, "row_id", "batch_no")) == list(enumerate(batches))
+
+
+def test_a_retry_takes_chosen_failures_and_spares_newer_changes(spark, service):
+    connector = Connector(spark, service)
+    rows = [("a", "invalid"), ("a", "fresh"), ("b", "locked once"), ("c", "invalid")]
+    report = connector.load("Deal", [{"Id": key, "Name": name} for key, name in rows], "update")
+    for _ in range(2):
+        second = connector.retry(report, where="original_record.Id <> 'c'", operation="upsert")
+    assert tuples(second.successes, "row_id") == [(2,)] and tuples(second.held_back, "row_id", "superseded_by") == [(0, 1)]
+    assert [names for operation, names in service.calls("submit") if operation == "upsert"] == [["locked once"]]
+    assert tuples(connector.retry(report).outcomes, "row_id") == [(3,)]
+
+
+def test_other_rows_for_a_used_folder_are_refused(spark, service, tmp_path):
+    connector = Connector(spark, service)
+    connector.load("Deal", named("a"), folder=f"{tmp_path}/load")
+    with pytest.raises(ValueError, match="another load"):
+        connector.load("Deal", named("b"), folder=f"{tmp_path}/load")
+
+
+def test_of_two_tasks_that_claim_a_batch_at_once_only_one_sends_it(service, tmp_path):
+    def deliver(connect):
+        return Sender(connect, "Deal", (tmp_path / "journal").as_uri()).deliver(0, 0, "insert", 0, ['{"Name":"a"}'], True)
+
+    def log_in_while_a_rival_sends():
+        deliver(service)
+        return service
+
+    with pytest.raises(RuntimeError, match="Another task"):
+        deliver(log_in_while_a_rival_sends)
+    assert deliver(service).fault is None and len(service.calls("submit")) == 1
+
+
+def test_the_loads_of_one_contact_go_in_the_order_of_submission(spark, service, tmp_path):
+    jobs = [(1, "update", "2025-10-02"), (2, "update", "2025-10-01"), (3, "delete", "2025-10-01")]
+    write_table(tmp_path, "load_jobs", [{"load_id": n, "operation": op, "submitted_at": utc(day)} for n, op, day in jobs])
+    rows = [(1, "last"), (2, "slow"), (3, "refused")]
+    write_table(tmp_path, "load_rows", [{"row_id": n, "load_id": n, "id": "c", "last_name": name} for n, name in rows])
+    service.name_field = "LastName"
+    outcomes = live_jobs.load_live_service(spark, str(tmp_path), service, f"{tmp_path}/out")
+    assert sorted(tuples(outcomes, "row_id", "status")) == [(1, "accepted"), (2, "accepted")]
+    assert [names for _, names in service.calls("applied")] == [["slow"], ["last"]]
+    assert tuples(Table(spark, tmp_path / "out/refused").read(), "load_id", "refused") == [(3, "unsupported operation")]
 
 
 def test_the_children_of_a_parent_are_sent_together_also_in_a_retry(spark, service):

@@ -10,10 +10,10 @@ from recordsync import DataFolder, IncrementalTable, Table
 from recordsync.jobs import service, streams
 from recordsync.jobs.definitions import definition
 from recordsync.streaming.feed import FeedUpsert
-from recordsync.streaming.incremental import Merge
+from recordsync.streaming.incremental import Merge, near_keys
 from tests.awkward import write_awkward_tables
 from tests.canned_service import CannedService
-from tests.helpers import assert_same_rows, bag, frame, tuples, write_table
+from tests.helpers import assert_same_rows, bag, frame, plan_of, tuples, utc, write_table
 
 SOURCES = {
     "stream_pages_to_table": "result_pages",
@@ -85,7 +85,8 @@ def test_the_service_gets_each_row_once_despite_a_crash_and_late_copies(spark, t
     client, landing = CannedService(tmp_path / "calls"), tmp_path / "landing"
 
     def land_and_run(part, *rows):
-        write_table(landing, "account_feed", [{"row_id": row_id, "name": name} for row_id, name in rows], part)
+        feed = [{"row_id": row_id, "name": name, "received_at": utc("2025-10-01")} for row_id, name in rows]
+        write_table(landing, "account_feed", feed, part)
         return service.stream_feed_to_service(spark, str(landing), client, str(tmp_path / "out"))
 
     land_and_run(0, (2, "b"), (1, "invalid"), (2, "b"))
@@ -95,3 +96,32 @@ def test_the_service_gets_each_row_once_despite_a_crash_and_late_copies(spark, t
     outcomes = land_and_run(2, (1, "invalid"), (0, "late"))
     assert [names for _, names in client.calls("submit")] == [["c"], ["invalid", "b"], ["late"]]
     assert dict(tuples(outcomes, "row_id", "record_id")) == {0: "id of late", 1: None, 2: "id of b", 3: "id of c"}
+
+
+def test_a_late_row_does_not_overwrite_a_newer_change_in_the_service(spark, tmp_path):
+    client, landing = CannedService(tmp_path / "calls"), tmp_path / "landing"
+    for part, rows in enumerate([[(8, "december", 12), (9, "october", 10)], [(1, "november", 11)]]):
+        feed = [{"row_id": n, "id": "a", "name": name, "changed_at": f"2025-{m}-01T00:00:00Z"} for n, name, m in rows]
+        write_table(landing, "account_feed", feed, part)
+        outcomes = service.stream_feed_to_service(spark, str(landing), client, str(tmp_path / "out"))
+    assert client.calls("submit") == [["upsert", ["october", "december"]]]
+    assert dict(tuples(outcomes, "row_id", "status")) == {1: "superseded", 8: "accepted", 9: "accepted"}
+
+
+def test_small_increments_never_rewrite_a_large_base_and_parts_stay_few(spark, tmp_path):
+    def rows(first, last, version):
+        return spark.range(first, last, 1, 1).selectExpr("id AS key", f"{version} AS version", "md5(string(id)) AS text")
+
+    table = IncrementalTable(Table(spark, tmp_path), Merge(["key"], newest_by=["version"]), most_parts=8)
+    table.add(rows(0, 20_000, 0), 0, merged=True)
+    (base,) = table.table.paths()
+    for increment in range(1, 41):
+        table.add(rows(increment % 5, increment % 5 + 1, increment), increment, merged=True)
+        assert table.table.paths()[0] == base and len(table.table.paths()) <= 8
+    assert bag(table.read(), "version") == {(0,): 19_995} | {(version,): 1 for version in range(36, 41)}
+
+
+def test_an_increment_reads_only_the_stretches_of_its_keys(spark, tmp_path):
+    stored = Table(spark, tmp_path).replace(spark.range(100_000))
+    near = stored.where(near_keys(frame(spark, [(7,), (9,), (90_000,)], "id long"), "id"))
+    assert sorted(tuples(near)) == [(7,), (8,), (9,), (90_000,)] and "PushedFilters: [Or(" in plan_of(near)

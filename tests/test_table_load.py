@@ -240,3 +240,21 @@ def test_duplicates_are_merged_unless_their_names_disagree(spark, tmp_path):
         ("newer", "kept"),
         ("older", "kept"),
     ]
+
+
+def test_a_retry_does_not_undo_a_later_accepted_row(spark, loader):
+    rows = [{"id": "a", "name": "stale"}, {"id": "a", "name": "fresh"}]
+    first = loader.load(rows, "update", rules=[(F.col("name") == "stale", "locked")])
+    second = loader.retry(first, rules=[])
+    assert second.total_records == 0 and tuples(second.held_back, "row_id", "superseded_by") == [(0, 1)]
+    assert tuples(loader.read().where("id = 'a'"), "name") == [("fresh",)]
+
+
+def test_an_undo_restores_only_the_fields_that_were_not_changed_again(spark, tmp_path):
+    write_table(tmp_path, "accounts", [{"id": "a", "name": "old", "industry": "old"}, {"id": "b", "name": "b"}])
+    changes = [("bad", "2025-11-01"), ("newer", "2025-12-02")]
+    rows = [{"row_id": n, "id": "a", "name": name, "received_at": utc(day)} for n, (name, day) in enumerate(changes)]
+    write_table(tmp_path, "account_feed", rows)
+    accounts = feed.load_undo(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(tuples(accounts)) == [("a", "newer", "old", None, 1, 1), ("b", "b", None, None, 0, 0)]
+    assert tuples(Table(spark, tmp_path / "out/conflicts").read()) == [("a", "name", "old", "bad", "newer")]
