@@ -43,7 +43,9 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.alias("docs").join(wanted.alias("wanted"), is_listed, how)
 
 
-def with_offset(rows: DataFrame, group: Sequence[str], piece: Column, order: Sequence[str], amount: Column) -> DataFrame:
+def with_offset(
+    rows: DataFrame, group: Sequence[str], piece: Column, order: Sequence[str], amount: Column
+) -> DataFrame:
     """Add ``offset``, the sum of ``amount`` over the earlier rows of the group.
 
     ``piece`` cuts a group into parts that follow each other in ``order``. Each part is summed on

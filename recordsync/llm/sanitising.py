@@ -53,6 +53,10 @@ def _is_card(match: Column) -> Column:
     return F.when(F.length(_digits(match)).between(14, 19), total % 10 == 0).otherwise(False)
 
 
+def _is_phone(match: Column) -> Column:
+    return F.length(_digits(match)).between(10, 15)
+
+
 # Possessive repeats and look-behinds find the same leftmost matches as the plain patterns,
 # but in linear time and without recursion, however long a run of letters or digits is.
 PERSONAL_DATA = (
@@ -65,7 +69,7 @@ PERSONAL_DATA = (
         lambda match: F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255),
     ),
     EntityKind("card", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
-    EntityKind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(10, 15), _digits, "+"),
+    EntityKind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, needs="+"),
 )
 
 
@@ -198,10 +202,10 @@ def _term_spans(private: DataFrame, risky: DataFrame, remove_from: float) -> Dat
     # Partitioned once by document, the texts are cut into terms, located and joined where they lie.
     concerned = private.repartition(*_DOCUMENT).join(risky, _DOCUMENT, "semi")
     located = _located(concerned, _TERM).withColumn("term", F.xxhash64(F.lower("match")))
-    by_document = risky.groupBy(*_DOCUMENT).agg(F.expr("map_from_entries(collect_list(struct(term, disclosure))) AS of"))
+    by_term = F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("by_term")
     return (
-        located.join(by_document, _DOCUMENT)
-        .withColumn("disclosure", F.try_element_at("of", F.col("term")))
+        located.join(risky.groupBy(*_DOCUMENT).agg(by_term), _DOCUMENT)
+        .withColumn("disclosure", F.try_element_at("by_term", F.col("term")))
         .where("disclosure IS NOT NULL")
         .select(*_DOCUMENT, "start", "end", F.lit("term").alias("kind"), replacement.alias("replacement"))
     )
@@ -220,4 +224,5 @@ def _rewritten() -> Column:
         return F.concat(F.array_join(parts, ""), between(F.array_max("found.end"), F.size(chars)))
 
     # Cut from an array of its characters, a piece costs its own length and not that of the text.
-    return F.when(F.col("found").isNull(), F.col("text")).otherwise(F.transform(F.array(F.split("text", "")), rewrite)[0])
+    rewritten = F.transform(F.array(F.split("text", "")), rewrite)[0]
+    return F.when(F.col("found").isNull(), F.col("text")).otherwise(rewritten)

@@ -37,6 +37,7 @@ _ANCHOR_WORDS = 6
 _COMMON_IN_CORPUS, _COMMON_IN_CHUNK = 4096, 16
 _SEARCHES_AT_ONCE = 1 << 14
 _INTERVALS = "key long, fingerprint long, start long, end long"
+_CLEANED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int = 500_000) -> DataFrame:
@@ -79,9 +80,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int
         .groupBy("key")
         .agg(F.collect_list(F.struct("fingerprint", "start", "end")).alias("found"))
     )
-    return texts.join(intervals.hint("shuffle_hash"), "key", "left").mapInArrow(
-        _take_out, "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
-    )
+    return texts.join(intervals.hint("shuffle_hash"), "key", "left").mapInArrow(_take_out, _CLEANED)
 
 
 @dataclass(frozen=True)
@@ -119,8 +118,8 @@ def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         words = Words.of(chunk["text"])
         segments = _Segments.of(words, words.hashes(), window)
         key = chunk["key"].to_numpy()[segments.row]
-        _, firsts, which, counts = np.unique(segments.anchor, return_index=True, return_inverse=True, return_counts=True)
-        is_common = counts[which] >= _COMMON_IN_CHUNK
+        _, firsts, which = np.unique(segments.anchor, return_index=True, return_inverse=True)
+        is_common = np.bincount(which)[which] >= _COMMON_IN_CHUNK
         anywhere = scramble(scramble(key.view(np.uint64)) + segments.first.astype(np.uint64))
         route = np.where(is_common & (firsts[which] != np.arange(len(which))), anywhere, segments.anchor)
         weight = np.where(is_common, _COMMON_IN_CORPUS, 1).astype(np.int32)

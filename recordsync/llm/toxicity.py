@@ -88,10 +88,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         .orderBy(draw)
         .limit(training.max_examples)
     )
-    examples = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    examples = examples.select("text", "toxic", F.xxhash64(draw, "text").alias("draw"), F.octet_length("text").alias("n"))
-    examples = stage(examples, "examples")
-    parts = max(1, math.ceil((examples.agg(F.sum("n")).first()[0] or 0) / _PART_BYTES))
+    labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    columns = ["text", "toxic", F.xxhash64(draw, "text").alias("draw"), F.octet_length("text").alias("bytes")]
+    examples = stage(labelled.select(columns), "examples")
+    parts = max(1, math.ceil((examples.agg(F.sum("bytes")).first()[0] or 0) / _PART_BYTES))
 
     def nominate(part: pa.Table) -> pa.Table:
         return _telling_features(part, training.min_evidence)

@@ -24,9 +24,7 @@ def by_brute_force(rows, length):
     return Counter((doc_id, len(members), component[doc_id], component[doc_id] == doc_id) for doc_id, members in sets)
 
 
-@pytest.mark.parametrize(
-    "join", [ChosenPathJoin(), ChosenPathJoin(shingle_words=2, leaf_size=6, block_shingles=1200)], ids=["plain", "tight"]
-)
+@pytest.mark.parametrize("join", [ChosenPathJoin(), ChosenPathJoin(2, leaf_size=6, block_shingles=1200)])
 def test_components_equal_brute_force(spark, join):
     """With tight bounds, crowded nodes branch and the large group is compared in many blocks."""
     rng = random.Random(8)
@@ -46,8 +44,8 @@ def test_components_equal_brute_force(spark, join):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    text = prose(random.Random(1), 200)
-    docs = documents(spark, [(3, " ".join(text)), (2, " ".join(text[1:])), (4, None), (5, None), (None, " ".join(text))])
+    text = " ".join(prose(random.Random(1), 200))
+    docs = documents(spark, [(3, text), (2, f"{text} more"), (4, None), (5, None), (None, text)])
     kept = ChosenPathJoin().drop_near_duplicates(docs)
     assert kept.columns == docs.columns and set(tuples(kept, "doc_id")) == {(2,), (4,), (5,), (None,)}
 

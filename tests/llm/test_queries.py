@@ -39,5 +39,6 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     labels = dict(database(data_dir).sql("SELECT doc_id, toxic FROM labels").fetchall())
     scores = dicts(queries.toxicity_scores(spark, data_dir))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in scores)
-    judged = [(labels[row["doc_id"]], row["predicted"]) for row in scores if row["held_out"] and row["doc_id"] in labels]
+    held_out = [row for row in scores if row["held_out"] and row["doc_id"] in labels]
+    judged = [(labels[row["doc_id"]], row["predicted"]) for row in held_out]
     assert judged.count((0, 1)) <= 0.02 * len(judged) and judged.count((1, 1)) > judged.count((1, 0))

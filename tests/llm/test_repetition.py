@@ -42,7 +42,8 @@ def test_counts_equal_plain_counting(spark):
 
 def test_each_limit_rejects_and_clean_text_is_kept(spark):
     fresh = [f"w{n:04d}" for n in range(3000)]
-    texts = [fresh[:100], fresh[:49], fresh[:30] * 2, fresh[:80] + fresh[:20], fresh + fresh[:201], fresh[:90] + fresh[:9]]
+    texts = [fresh[:100], fresh[:49], fresh[:30] * 2, fresh[:80] + fresh[:20]]
+    texts += [fresh + fresh[:201], fresh[:90] + fresh[:9]]
     rows = dicts(judge_repetition(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id"))
     reasons = [None, "too short", "repeated windows", "covered fraction", "longest repeat", None]
     assert [(row["reason"], row["kept"]) for row in rows] == [(reason, reason is None) for reason in reasons]

@@ -39,7 +39,8 @@ def plain_spans(text):
 
 def test_entities_are_those_of_the_plain_patterns(spark, tmp_path):
     rng = random.Random(7)
-    bits = ["a@b.c", "_x", "@", ".", "1.2.3.4", "256", "007", "4111 1111 1111 1111", "+1 (555) 010-9999", "😀é", " ", "-"]
+    bits = ["a@b.c", "_x", "@", ".", "1.2.3.4", "256", "007", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    bits += ["😀é", " ", "-"]
     rows = [(n, "".join(rng.choices(bits, k=rng.randrange(12))), "a") for n in range(1500)] + ODD_ROWS
     rows += [(None, "a@b.c", "a"), (0, "+4111111111111111", "a"), *[(1500, "x 10.0.0.1", "a")] * 2]
     frame(spark, rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")

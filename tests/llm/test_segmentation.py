@@ -35,7 +35,8 @@ def all_segmentations(vocabulary, model, text):
         pieces = [(model.piece_to_id(rest[:end]), end) for end in range(1, len(rest) + 1)]
         return [(piece, *tail) for piece, end in pieces if piece for tail in spell(rest[end:])] if rest else [()]
 
-    weights = {ids: math.exp(ALPHA * vocabulary.scores[list(ids)].sum()) for ids in spell(f" {text}".replace(" ", "▁"))}
+    spellings = spell(f" {text}".replace(" ", "▁"))
+    weights = {ids: math.exp(ALPHA * vocabulary.scores[list(ids)].sum()) for ids in spellings}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -72,7 +73,8 @@ def test_samples_follow_the_law_of_drawing_without_replacement(vocabulary, model
 
 
 def test_odd_and_long_texts_decode_exactly_also_with_the_library(spark, vocabulary, model):
-    rows = [*ODD_ROWS, (1, "  two  spaces \n<s> 𠜎 "), (2, "a" * 30_000), (3, "some more words, " * 150_000), (4, "7")]
+    rows = [*ODD_ROWS, (1, "  two  spaces \n<s> 𠜎 "), (2, "a" * 30_000)]
+    rows += [(3, "some more words, " * 150_000), (4, "7")]
     encoded = sample_segmentations(documents(spark, rows), vocabulary, samples=3)
     decoded = dicts(encoded.withColumn("text", decode_pieces(spark, vocabulary, F.col("piece_ids"))))
     assert all(row["round_trip"] and model.decode(row["piece_ids"]) == row["text"] for row in decoded)

@@ -54,7 +54,8 @@ def test_removal_equals_brute_force(spark, window):
 
 
 def test_removed_spans_are_reported(spark):
-    rows = dicts(remove_repeated_passages(documents(spark, [(2, "x a b c y a b z"), (1, "a b c")]), 2).orderBy("doc_id"))
+    cleaned = remove_repeated_passages(documents(spark, [(2, "x a b c y a b z"), (1, "a b c")]), 2)
+    rows = sorted(dicts(cleaned), key=lambda row: row["doc_id"])
     assert [row["removed"] for row in rows] == [[], [{"start": 1, "end": 4}, {"start": 5, "end": 7}]]
 
 

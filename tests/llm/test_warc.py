@@ -32,10 +32,9 @@ def test_pages_come_back_from_chunked_archives(spark, tmp_path, nothing_is_small
     pages = frame(spark, ROWS, PAGES).repartition(3).withColumns({"digest": F.lit(1), "record_id": F.lit(2)})
     archives = warc.write_archives(warc.page_chunks(pages, chunk_bytes=500), f"{tmp_path}/out", file_bytes=5000)
     chunks = warc.read_archives(archives, chunk_bytes=700)
-    response_of = {TRICKY: 39, "y" * 1000: 53}
+    refers_to = dict.fromkeys([*range(39), None], 39) | {52: 53}
     assert bag(warc.archived_pages(chunks), "page_id", "payload_bytes", "payload_digest", "refers_to", "digest_ok") == {
-        (n, len((html or "").encode()), sha1(html), None if response_of.get(html, n) == n else response_of[html], True): 1
-        for n, _, html in ROWS
+        (n, len((html or "").encode()), sha1(html), refers_to.get(n), True): 1 for n, _, html in ROWS
     }
 
     payloads = set()
