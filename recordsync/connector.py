@@ -200,7 +200,7 @@ class Connector:
         if not kept.exists():
             kept.replace(rows, request=request)
         elif kept.notes()["request"] != request or fingerprint(kept.read(), has_order) != fingerprint(rows, has_order):
-            raise ValueError(f"{load.folder} holds another load, with other rows or settings: {kept.notes()['request']}")
+            raise ValueError(f"{load.folder} holds another load or other rows: {kept.notes()['request']}")
         return self._send(load, 1, kept.read(), f"{load.folder}/attempt-1")
 
     def retry(

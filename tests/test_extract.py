@@ -111,7 +111,8 @@ def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
 
 
 def test_text_that_is_declared_a_time_is_split_as_one(spark):
-    times = {"10:00:00.5Z": 0, "10:00:00Z": 0, "10:00:01.999Z": 0, "10:00:02Z": 1, "10:00:05Z": 1, "24:00:00Z": 0, None: 0}
+    times = dict.fromkeys(["10:00:00.5Z", "10:00:00Z", "10:00:01.999Z", "24:00:00Z", None], 0)
+    times |= {"10:00:02Z": 1, "10:00:05Z": 1}
     rows = frame(spark, [(text,) for text in times], "owner_id string")
     assert dict(tuples(extract(rows, partition_field="owner_id", num_ranges=2, declared_type="time"))) == times
 

@@ -130,11 +130,12 @@ def test_long_values_are_told_apart_by_form_and_length(spark):
     # The address is made up.
     address = "a" * 60 + "@mail.example.org"
     values = [address, address.replace("@", "."), "n" * 70, "n" * 90, "n" * 200]
-    rows = frame(spark, [(n, 1, None, value) for n, value in enumerate(values)], "row_id long, load_id long, id string, v string")
+    rows = frame(spark, [(1, 1, None, value) for value in values], "row_id long, load_id long, id string, name string")
     assert len({tuple(tokens) for (tokens,) in tuples(value_tokens(rows), "tokens")}) == len(values)
 
 
 def test_codes_with_digits_are_wording(spark):
     errors = [{"message": f"{code}: {n}"} for code in ("E101x", "E202x", "E303x") for n in range(300)]
-    groups = tuples(group_messages(frame(spark, [([{"errors": errors}],)], f"results {RESULTS}")), "message", "group_id")
+    responses = frame(spark, [([{"errors": errors}],)], f"results {RESULTS}")
+    groups = tuples(group_messages(responses), "message", "group_id")
     assert len({(message[:5], group) for message, group in groups}) == len({group for _, group in groups}) == 3

@@ -241,7 +241,8 @@ def test_a_retry_takes_chosen_failures_and_spares_newer_changes(spark, service):
     report = connector.load("Deal", [{"Id": key, "Name": name} for key, name in rows], "update")
     for _ in range(2):
         second = connector.retry(report, where="original_record.Id <> 'c'", operation="upsert")
-    assert tuples(second.successes, "row_id") == [(2,)] and tuples(second.held_back, "row_id", "superseded_by") == [(0, 1)]
+    assert tuples(second.successes, "row_id") == [(2,)]
+    assert tuples(second.held_back, "row_id", "superseded_by") == [(0, 1)]
     assert [names for operation, names in service.calls("submit") if operation == "upsert"] == [["locked once"]]
     assert tuples(connector.retry(report).outcomes, "row_id") == [(3,)]
 
@@ -255,7 +256,8 @@ def test_other_rows_for_a_used_folder_are_refused(spark, service, tmp_path):
 
 def test_of_two_tasks_that_claim_a_batch_at_once_only_one_sends_it(service, tmp_path):
     def deliver(connect):
-        return Sender(connect, "Deal", (tmp_path / "journal").as_uri()).deliver(0, 0, "insert", 0, ['{"Name":"a"}'], True)
+        sender = Sender(connect, "Deal", (tmp_path / "journal").as_uri())
+        return sender.deliver(0, 0, "insert", 0, ['{"Name":"a"}'], creates=True)
 
     def log_in_while_a_rival_sends():
         deliver(service)
@@ -268,7 +270,7 @@ def test_of_two_tasks_that_claim_a_batch_at_once_only_one_sends_it(service, tmp_
 
 def test_the_loads_of_one_contact_go_in_the_order_of_submission(spark, service, tmp_path):
     jobs = [(1, "update", "2025-10-02"), (2, "update", "2025-10-01"), (3, "delete", "2025-10-01")]
-    write_table(tmp_path, "load_jobs", [{"load_id": n, "operation": op, "submitted_at": utc(day)} for n, op, day in jobs])
+    write_table(tmp_path, "load_jobs", [(n, operation, None, utc(day)) for n, operation, day in jobs])
     rows = [(1, "last"), (2, "slow"), (3, "refused")]
     write_table(tmp_path, "load_rows", [{"row_id": n, "load_id": n, "id": "c", "last_name": name} for n, name in rows])
     service.name_field = "LastName"

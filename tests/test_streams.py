@@ -110,7 +110,7 @@ def test_a_late_row_does_not_overwrite_a_newer_change_in_the_service(spark, tmp_
 
 def test_small_increments_never_rewrite_a_large_base_and_parts_stay_few(spark, tmp_path):
     def rows(first, last, version):
-        return spark.range(first, last, 1, 1).selectExpr("id AS key", f"{version} AS version", "md5(string(id)) AS text")
+        return spark.range(first, last, 1, 1).selectExpr("id AS key", f"{version} AS version", "md5(string(id)) AS md5")
 
     table = IncrementalTable(Table(spark, tmp_path), Merge(["key"], newest_by=["version"]), most_parts=8)
     table.add(rows(0, 20_000, 0), 0, merged=True)
