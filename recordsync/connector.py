@@ -53,6 +53,10 @@ class ServiceLoad:
     consecutive: bool
     folder: str
 
+    def written_record(self, rows: DataFrame) -> Column:
+        """The id of the existing record that a row changes. An insert changes none, whatever id it carries."""
+        return F.lit(None) if self.operation == "insert" else record_key(rows, SERVICE_KEY)
+
 
 class Connector:
     """Moves records between Spark and the service through the caller's client.
@@ -235,7 +239,7 @@ class Connector:
         if not kept.exists():
             accepted = self._accepted(load)
             unsent = failures.join(accepted, "row_id", "anti")
-            kept.replace(mark_superseded(unsent, accepted, record_key(failures, SERVICE_KEY)))
+            kept.replace(mark_superseded(unsent, accepted, load.written_record(failures)))
         retried = self._send(load, attempt, kept.read().where("superseded_by IS NULL").drop("superseded_by"), home)
         return replace(retried, held_back=kept.read().where("superseded_by IS NOT NULL"))
 
@@ -272,7 +276,7 @@ class Connector:
         loads = self.spark.range(1).selectExpr(
             "id AS load_id", f"'{load.operation}' AS operation", f"{load.batch_size:d} AS batch_size", "0 AS turn"
         )
-        key = F.lit(None) if load.operation == "insert" else record_key(rows, SERVICE_KEY)
+        key = load.written_record(rows)
         if load.consecutive:
             batched = plan_consecutive_batches(rows, loads, key)
         else:
