@@ -77,8 +77,8 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest", fan_in: int =
 
 def _merge_up(entries: DataFrame, fan_in: int) -> DataFrame:
     """Rounds of exchange and merge, until all partitions' runs have met."""
-    branches, lanes = entries.rdd.getNumPartitions(), fan_in
-    runs = entries.mapInArrow(partial(_leaf_runs, fan_in, lanes), _RUNS)
+    branches, lanes = max(entries.rdd.getNumPartitions(), 1), fan_in
+    runs = entries.mapInArrow(partial(_leaf_runs, branches, fan_in), _RUNS)
     while True:
         lanes *= fan_in
         runs = runs.groupBy("branch", "lane").applyInArrow(_node(fan_in, lanes), _RUNS)
@@ -118,13 +118,15 @@ def _dealt_out(run: np.ndarray, branch: int, lanes: int) -> pa.RecordBatch:
     return pa.record_batch({"branch": np.full(len(firsts), branch), "lane": lane[firsts], "run": slices})
 
 
-def _leaf_runs(fan_in: int, lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leaf_runs(leaves: int, fan_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # If executors have joined since the rounds were planned, the scan may have more partitions than leaves.
+    leaf = TaskContext.get().partitionId() % leaves
     for batch in filter(len, batches):
         entries = np.ones(len(batch), ENTRY)
         digests = b"".join(batch["digest"].to_pylist())
         entries["digest"], entries["prefix"] = np.frombuffer(digests, "V32"), np.frombuffer(digests, ">u8")[::4]
         entries["length"], entries["identifier"] = batch["length"], batch["identifier"]
-        yield _dealt_out(merge_runs([entries]), TaskContext.get().partitionId() // fan_in, lanes)
+        yield _dealt_out(merge_runs([entries]), leaf // fan_in, fan_in)
 
 
 def _node(fan_in: int, next_lanes: int):
