@@ -91,7 +91,7 @@ class ChosenPathJoin:
         firsts = stage(firsts.where("rows > 1").drop("rows"), "copies")
         copies = lookup(linkable.select("digest", "doc_id"), firsts, ["digest"], ["doc_id"], "inner")
         copies = stage(copies.where("doc_id <> b"), "copies")
-        distinct = linkable.join(copies, ["doc_id", "digest"], "anti").drop("digest")
+        distinct = stage(linkable.join(_shuffled(copies), ["doc_id", "digest"], "anti").drop("digest"), "signatures")
 
         links = self._confirm(self._cells(self._leaves(distinct), distinct), texts)
         groups = connected_components(links.union(copies.select("doc_id", "b")).toDF("a", "b"))
@@ -146,11 +146,14 @@ class ChosenPathJoin:
             if crowded.isEmpty():
                 return reduce(DataFrame.union, leaves)
 
+            # Each level needs the signatures of fewer documents than the one before.
+            documents = documents.select("doc_id", "signature").join(_shuffled(crowded), "doc_id", "semi")
+            documents = stage(documents, "signatures")
             branch = F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES))).alias("branch")
             token = _tokens_at(F.pmod(F.xxhash64("parent", "branch"), F.lit(self.tokens)), 1)
-            children = crowded.join(documents.select("doc_id", "signature"), "doc_id").select("*", branch)
+            children = documents.join(_shuffled(crowded), "doc_id").select("*", branch)
             children = children.select(F.xxhash64("parent", "branch", token).alias("node"), *crowded.columns)
-            children = _in_shared_nodes(children)
+            children = _in_shared_nodes(stage(children, "members"))
             # Documents that are alike stay together down every branch; branching would only copy them.
             dense = children.groupBy("parent").agg(F.expr("2 * sum(size / parent_size) > max(parent_size) AS dense"))
             dense = stage(dense.where("dense").select("parent"), "nodes")
@@ -165,7 +168,7 @@ class ChosenPathJoin:
         resembling = f"filter(members, a -> exists(members, b -> a.doc_id <> b.doc_id AND {distance} <= {most_bits}))"
         small = (
             leaves.where(F.col("size") <= self.leaf_size)
-            .join(documents.select("doc_id", "sketch"), "doc_id")
+            .join(_shuffled(documents.select("doc_id", "sketch")), "doc_id")
             .groupBy("node")
             .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
             .selectExpr("node", f"{resembling}.doc_id AS ids")
@@ -183,7 +186,7 @@ class ChosenPathJoin:
 
     def _confirm(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between ids, confirmed on full sets, that connect all that the cells' links connect."""
-        texts = stage(texts.join(cells.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "semi"), "texts")
+        texts = stage(texts.join(_shuffled(cells.select("doc_id").distinct()), "doc_id", "semi"), "texts")
 
         def link_block(block: pa.Table) -> pa.Table:
             ids, roots = self._link(block)
@@ -192,7 +195,7 @@ class ChosenPathJoin:
             return pa.table({"pivot": pivot, "doc_id": ids, "root": roots, "is_anchored": is_anchored})
 
         def compare(tiles: DataFrame, *keys: str) -> DataFrame:
-            with_texts = tiles.join(texts, "doc_id").groupBy("pivot", *keys)
+            with_texts = texts.join(_shuffled(tiles), "doc_id").groupBy("pivot", *keys)
             return stage(with_texts.applyInArrow(link_block, _LINKED), "links")
 
         blocked = self._in_blocks(cells.where("doc_id <> pivot"), ["pivot"])
@@ -272,6 +275,11 @@ def _intersections(rows: np.ndarray, shingles: np.ndarray, texts: int) -> np.nda
     return shared
 
 
+def _shuffled(side: DataFrame) -> DataFrame:
+    """The narrow side of a join. It grows with the corpus, so it is hashed by partition and never broadcast."""
+    return side.hint("shuffle_hash")
+
+
 def _tokens_at(position: Column, tokens: int) -> Column:
     return F.substring("signature", (position * _TOKEN_BYTES + 1).cast("int"), F.lit(tokens * _TOKEN_BYTES))
 
@@ -279,4 +287,4 @@ def _tokens_at(position: Column, tokens: int) -> Column:
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
     """The members that are not alone in their node, with its ``size``."""
     sizes = stage(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "nodes")
-    return stage(lookup(members, sizes, ["node"], ["doc_id"], "inner"), "members")
+    return stage(lookup(members, _shuffled(sizes), ["node"], ["doc_id"], "inner"), "members")
