@@ -15,9 +15,9 @@ to reach the wanted recall, and the members of each leaf are compared exhaustive
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ _FURTHER_LEVELS = 6
 _TOKEN_BYTES = 2
 _SKETCH_DEVIATIONS = 5.5
 _MATRIX_CELLS = 1 << 22
+_SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch array<long>"
 _LINKED = "pivot long, doc_id long, root long, is_anchored boolean"
 
 
@@ -83,8 +84,8 @@ class ChosenPathJoin:
         an empty result.
         """
         texts = texts_of(docs)
-        schema = "doc_id long, n_shingles long, digest binary, signature binary, sketch array<long>"
-        signed = stage(texts.mapInArrow(self._sign, schema), "signatures")
+        sign = partial(_sign, self.shingle_words, self.tokens, self.seed)
+        signed = stage(texts.mapInArrow(sign, _SIGNED), "signatures")
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows"))
@@ -110,29 +111,6 @@ class ChosenPathJoin:
         dropped = self.components(docs).where("NOT kept").select(F.col("doc_id").alias("key"))
         return filter_by_ids(docs, stage(dropped, "ids"), "anti")
 
-    def _sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        multipliers = np.random.default_rng(self.seed).integers(0, 2**32, self.tokens, np.uint32) | np.uint32(1)
-        for chunk in text_chunks(batches):
-            rows, shingles = shingle_sets(chunk["text"], self.shingle_words)
-            firsts = np.flatnonzero(run_starts(rows))
-            # Multiplying by an odd number permutes the hashes, which are already well mixed.
-            values, least = shingles.astype(np.uint32), np.zeros((self.tokens, len(chunk)), np.uint64)
-            for position, multiplier in enumerate(multipliers):
-                least[position, rows[firsts]] = np.minimum.reduceat(values * multiplier, firsts)
-            tokens = np.ascontiguousarray(scramble(least).T).astype(f"u{_TOKEN_BYTES}")
-            sketch = np.packbits(tokens & 1, axis=1).view(np.int64)
-            digest = np.zeros((len(chunk), 2), np.uint64)
-            digest[rows[firsts]] = np.add.reduceat(np.column_stack([shingles, scramble(shingles)]), firsts)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_shingles": np.bincount(rows, minlength=len(chunk)),
-                    "digest": [row.tobytes() for row in digest],
-                    "signature": [row.tobytes() for row in tokens],
-                    "sketch": list(sketch),
-                }
-            )
-
     def _leaves(self, documents: DataFrame) -> DataFrame:
         """``node``, ``doc_id`` and ``size`` for the members of all leaves with two or more."""
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
@@ -188,11 +166,7 @@ class ChosenPathJoin:
         """Links between ids, confirmed on full sets, that connect all that the cells' links connect."""
         texts = stage(texts.join(_shuffled(cells.select("doc_id").distinct()), "doc_id", "semi"), "texts")
 
-        def link_block(block: pa.Table) -> pa.Table:
-            ids, roots = self._link(block)
-            pivot = np.full(len(ids), block["pivot"][0].as_py())
-            is_anchored = np.isin(roots, roots[ids == pivot])
-            return pa.table({"pivot": pivot, "doc_id": ids, "root": roots, "is_anchored": is_anchored})
+        link_block = _block_linker(self.shingle_words, self.percent)
 
         def compare(tiles: DataFrame, *keys: str) -> DataFrame:
             with_texts = texts.join(_shuffled(tiles), "doc_id").groupBy("pivot", *keys)
@@ -228,19 +202,49 @@ class ChosenPathJoin:
         dealt = lookup(members, counts, group, ["doc_id"], "inner")
         return stage(dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(len(group))), "blocks")), "blocks")
 
-    def _link(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The block's distinct ids in order, and for each the least id that links in the block lead to."""
-        rows, shingles = shingle_sets(block["text"], self.shingle_words)
+
+def _sign(shingle_words: int, n_tokens: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    multipliers = np.random.default_rng(seed).integers(0, 2**32, n_tokens, np.uint32) | np.uint32(1)
+    for chunk in text_chunks(batches):
+        rows, shingles = shingle_sets(chunk["text"], shingle_words)
+        firsts = np.flatnonzero(run_starts(rows))
+        # Multiplying by an odd number permutes the hashes, which are already well mixed.
+        values, least = shingles.astype(np.uint32), np.zeros((n_tokens, len(chunk)), np.uint64)
+        for position, multiplier in enumerate(multipliers):
+            least[position, rows[firsts]] = np.minimum.reduceat(values * multiplier, firsts)
+        tokens = np.ascontiguousarray(scramble(least).T).astype(f"u{_TOKEN_BYTES}")
+        sketch = np.packbits(tokens & 1, axis=1).view(np.int64)
+        digest = np.zeros((len(chunk), 2), np.uint64)
+        digest[rows[firsts]] = np.add.reduceat(np.column_stack([shingles, scramble(shingles)]), firsts)
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_shingles": np.bincount(rows, minlength=len(chunk)),
+                "digest": [row.tobytes() for row in digest],
+                "signature": [row.tobytes() for row in tokens],
+                "sketch": list(sketch),
+            }
+        )
+
+
+def _block_linker(shingle_words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    def link(block: pa.Table) -> pa.Table:
+        """The block's distinct ids, each with the least id that links in the block lead to."""
+        rows, shingles = shingle_sets(block["text"], shingle_words)
         sizes = np.bincount(rows, minlength=len(block))
         shared = _intersections(rows, shingles, len(block))
         ids, which = np.unique(block["doc_id"].to_numpy(), return_inverse=True)
-        is_link = (100 * shared >= self.percent * (sizes[:, None] + sizes - shared)) & (shared > 0)
+        is_link = (100 * shared >= percent * (sizes[:, None] + sizes - shared)) & (shared > 0)
         ends, other_ends = (which[side] for side in np.nonzero(is_link))
         roots = np.arange(len(ids))
         while (roots[ends] != roots[other_ends]).any():
             np.minimum.at(roots, ends, roots[other_ends])
             roots = roots[roots]
-        return ids, ids[roots]
+        pivot = np.full(len(ids), block["pivot"][0].as_py())
+        is_anchored = np.isin(roots, roots[ids == pivot])
+        return pa.table({"pivot": pivot, "doc_id": ids, "root": ids[roots], "is_anchored": is_anchored})
+
+    return link
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

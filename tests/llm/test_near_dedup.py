@@ -1,10 +1,13 @@
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark import cloudpickle
 
-from recordsync.llm.near_dedup import ChosenPathJoin
+from recordsync.llm.near_dedup import ChosenPathJoin, _block_linker, _sign
 from tests.helpers import bag, tuples
 from tests.llm.corpora import ODD_ROWS, documents, edited, lowered, prose, words_of
 
@@ -58,3 +61,8 @@ def test_more_recall_takes_more_trees():
 
 def test_an_empty_table_has_no_components(spark):
     assert tuples(ChosenPathJoin().components(documents(spark, []))) == []
+
+
+def test_task_functions_load_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['recordsync'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((_sign, _block_linker(5, 80))), check=True)
