@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from recordsync.llm.corpus import filter_by_ids, texts_of
 from recordsync.llm.words import Words, bounds_of, hash_grams, run_starts, scramble, text_chunks
 from recordsync.operators.graph import connected_components
-from recordsync.operators.skew import lookup
-from recordsync.sources.storage import stage
+from recordsync.operators.skew import latest, lookup
+from recordsync.sources.storage import stage, stage_counting
 
 _FIRST_LEVELS = 5
 _BRANCHES = 3
@@ -39,7 +39,7 @@ _TOKEN_BYTES = 2
 _SKETCH_DEVIATIONS = 5.5
 _MATRIX_CELLS = 1 << 22
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch array<long>"
-_LINKED = "pivot long, doc_id long, root long, is_anchored boolean"
+_LINKED = "pivot long, doc_id long, n_shingles long, root long, is_anchored boolean"
 
 
 @dataclass(frozen=True)
@@ -88,14 +88,12 @@ class ChosenPathJoin:
         signed = stage(texts.mapInArrow(sign, _SIGNED), "signatures")
         linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("rows"))
-        firsts = stage(firsts.where("rows > 1").drop("rows"), "copies")
-        copies = lookup(linkable.select("digest", "doc_id"), firsts, ["digest"], ["doc_id"], "inner")
-        copies = stage(copies.where("doc_id <> b"), "copies")
-        distinct = stage(linkable.join(_shuffled(copies), ["doc_id", "digest"], "anti").drop("digest"), "signatures")
+        distinct = stage(latest(linkable, ["digest"], ["doc_id"], F.count("*").alias("rows")), "signatures")
+        copied = distinct.where("rows > 1").selectExpr("digest", "doc_id AS original")
+        copies = lookup(linkable.select("digest", "doc_id"), copied, ["digest"], ["doc_id"], "inner")
 
         links = self._confirm(self._cells(self._leaves(distinct), distinct), texts)
-        groups = connected_components(links.union(copies.select("doc_id", "b")).toDF("a", "b"))
+        groups = connected_components(links.union(copies.select("doc_id", "original")).toDF("a", "b"))
         groups = stage(groups.toDF("doc_id", "component"), "groups")
         least = stage(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "groups")
         named = lookup(groups, least, ["component"], ["doc_id"]).drop("component")
@@ -116,30 +114,48 @@ class ChosenPathJoin:
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")
         path = _tokens_at(F.col("tree") * _FIRST_LEVELS, _FIRST_LEVELS)
         members = documents.select("doc_id", "signature", tree).select(F.xxhash64("tree", path).alias("node"), "doc_id")
-        members, leaves = _in_shared_nodes(members), []
+        sizes = stage(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "nodes")
+        members = lookup(members, _shuffled(sizes), ["node"], ["doc_id"], "inner")
+        members, leaves = members.withColumn("is_leaf", F.col("size") <= self.leaf_size), []
         while True:
-            is_crowded = F.col("size") > self.leaf_size
-            leaves.append(members.where(~is_crowded))
-            crowded = members.where(is_crowded).toDF("parent", "doc_id", "parent_size")
-            if crowded.isEmpty():
+            members, crowded = stage_counting(members, "members", ~F.col("is_leaf"))
+            leaves.append(members.where("is_leaf").select("node", "doc_id", "size"))
+            if not crowded:
                 return reduce(DataFrame.union, leaves)
 
             # Each level needs the signatures of fewer documents than the one before.
-            documents = documents.select("doc_id", "signature").join(_shuffled(crowded), "doc_id", "semi")
-            documents = stage(documents, "signatures")
-            branch = F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES))).alias("branch")
-            token = _tokens_at(F.pmod(F.xxhash64("parent", "branch"), F.lit(self.tokens)), 1)
-            children = documents.join(_shuffled(crowded), "doc_id").select("*", branch)
-            children = children.select(F.xxhash64("parent", "branch", token).alias("node"), *crowded.columns)
-            children = _in_shared_nodes(stage(children, "members"))
-            # Documents that are alike stay together down every branch; branching would only copy them.
-            dense = children.groupBy("parent").agg(F.expr("2 * sum(size / parent_size) > max(parent_size) AS dense"))
-            dense = stage(dense.where("dense").select("parent"), "nodes")
-            leaves.append(lookup(crowded, dense, ["parent"], ["doc_id"], "semi").select(crowded.columns))
-            members = lookup(children, dense, ["parent"], ["doc_id"], "anti").select("node", "doc_id", "size")
+            parents = F.expr("collect_set(struct(node AS parent, size AS parent_size)) AS parents")
+            parents = members.where("NOT is_leaf").groupBy("doc_id").agg(parents)
+            documents = stage(documents.select("doc_id", "signature").join(_shuffled(parents), "doc_id"), "signatures")
+            members = self._branch(documents)
+
+    def _branch(self, documents: DataFrame) -> DataFrame:
+        """The members of the next level, for documents that list the crowded nodes they are in as ``parents``."""
+        branch = F.explode(F.sequence(F.lit(1), F.lit(_BRANCHES))).alias("branch")
+        token = _tokens_at(F.pmod(F.xxhash64("parent", "branch"), F.lit(self.tokens)), 1)
+        children = documents.selectExpr("doc_id", "signature", "inline(parents)").select("*", branch)
+        children = children.withColumn("child", F.xxhash64("parent", "branch", token))
+
+        # Documents that are alike stay together down every branch; branching would only copy them, so
+        # their node becomes a leaf. However large a node is, it has at most one child per branch and token.
+        together = "sum(if(size > 1, size * (size / parent_size), 0)) OVER (PARTITION BY parent)"
+        nodes = (
+            children.groupBy("child", "parent", "parent_size", "branch")
+            .agg(F.count("*").alias("size"))
+            .withColumn("is_dense", F.expr(f"2 * {together} > parent_size"))
+            .where("if(is_dense, branch = 1, size > 1)")
+            .selectExpr(
+                "child",
+                "if(is_dense, parent, child) AS node",
+                "if(is_dense, parent_size, size) AS size",
+                f"is_dense OR size <= {self.leaf_size} AS is_leaf",
+            )
+        )
+        nodes = _shuffled(stage(nodes, "nodes"))
+        return lookup(children.select("child", "doc_id"), nodes, ["child"], ["doc_id"], "inner").drop("child")
 
     def _cells(self, leaves: DataFrame, documents: DataFrame) -> DataFrame:
-        """``pivot``, ``doc_id`` and ``n_shingles`` of the members of every cell, the pivot among them."""
+        """``doc_id``, ``n_shingles`` and the ``pivots`` of its cells for every document that is in one."""
         differing = (1 - self.percent / 100) / 2
         most_bits = self.tokens * differing + _SKETCH_DEVIATIONS * math.sqrt(self.tokens * differing * (1 - differing))
         distance = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(self.tokens // 64))
@@ -158,49 +174,52 @@ class ChosenPathJoin:
         centrality = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
         pivot = F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot")
         pivots = stage(members.join(centrality, "doc_id").groupBy("node").agg(pivot), "pivots")
-        cells = lookup(members, pivots, ["node"], ["doc_id"]).select("pivot", "doc_id").distinct()
+        cells = lookup(members, pivots, ["node"], ["doc_id"])
+        cells = cells.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
         sizes = documents.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
         return stage(cells.join(sizes, "doc_id"), "cells")
 
     def _confirm(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between ids, confirmed on full sets, that connect all that the cells' links connect."""
-        texts = stage(texts.join(_shuffled(cells.select("doc_id").distinct()), "doc_id", "semi"), "texts")
-
+        texts = stage(texts.join(_shuffled(cells.select("doc_id")), "doc_id", "semi"), "texts")
         link_block = _block_linker(self.shingle_words, self.percent)
 
         def compare(tiles: DataFrame, *keys: str) -> DataFrame:
             with_texts = texts.join(_shuffled(tiles), "doc_id").groupBy("pivot", *keys)
             return stage(with_texts.applyInArrow(link_block, _LINKED), "links")
 
-        blocked = self._in_blocks(cells.where("doc_id <> pivot"), ["pivot"])
-        pivots = blocked.select("pivot", "block").distinct().withColumn("doc_id", F.col("pivot"))
-        within = compare(blocked.select(pivots.columns).union(pivots), "block")
-
-        rest = blocked.where("blocks > 1").drop("block", "blocks")
-        if rest.isEmpty():
+        members = cells.selectExpr("doc_id", "n_shingles", "explode(pivots) AS pivot").where("doc_id <> pivot")
+        counts = stage(members.groupBy("pivot").agg(self._blocks_for(F.lit(True)).alias("blocks")), "blocks")
+        dealt = lookup(members, counts, ["pivot"], ["doc_id"], "inner")
+        dealt = dealt.selectExpr("pivot", "doc_id", "pmod(xxhash64(doc_id, 1), blocks) AS block")
+        pivots = counts.selectExpr("pivot", "pivot AS doc_id", "explode(sequence(0L, blocks - 1)) AS block")
+        within = compare(dealt.union(pivots), "block")
+
+        members, is_anchored = within.where("doc_id <> pivot"), F.col("is_anchored")
+        unsettled = (
+            members.groupBy("pivot")
+            .agg(self._blocks_for(~is_anchored).alias("loose"), self._blocks_for(is_anchored).alias("anchored"))
+            .where("loose > 0")
+            .join(counts.where("blocks > 1"), "pivot", "semi")
+        )
+        unsettled, any_unsettled = stage_counting(unsettled, "blocks")
+        if not any_unsettled:
             return within.select("doc_id", "root")
-        blocked = self._in_blocks(rest.join(within.drop("root"), ["pivot", "doc_id"]), ["pivot", "is_anchored"])
         # Blocks of loose members come first; each of them meets itself and all later blocks.
-        counts = blocked.groupBy("pivot").agg(
-            F.expr("coalesce(max(blocks) FILTER (WHERE NOT is_anchored), 0) AS loose"),
-            F.expr("coalesce(max(blocks) FILTER (WHERE is_anchored), 0) AS anchored"),
-        )
+        own = "if(is_anchored, loose, 0) + pmod(xxhash64(doc_id, 2), if(is_anchored, anchored, loose))"
         tiles = (
-            lookup(blocked, stage(counts.where("loose > 0"), "blocks"), ["pivot"], ["doc_id"], "inner")
-            .withColumn("own", F.expr("block + if(is_anchored, loose, 0)"))
+            lookup(members, unsettled, ["pivot"], ["doc_id"], "inner")
+            .withColumn("own", F.expr(own))
             .withColumn("other", F.expr("explode(sequence(0, loose + if(is_anchored, 0, anchored) - 1))"))
             .selectExpr("pivot", "doc_id", "least(own, other) AS low", "greatest(own, other) AS high")
         )
         return within.union(compare(tiles, "low", "high")).select("doc_id", "root")
 
-    def _in_blocks(self, members: DataFrame, group: list[str]) -> DataFrame:
-        """Deal each group's members by hash into ``blocks`` blocks of bounded size."""
+    def _blocks_for(self, is_counted: Column) -> Column:
+        """Into how many blocks of bounded size the counted members of a group must be dealt."""
         # A short document takes little room itself, but a row and a column in the matrix of pairs.
-        room = F.sum(F.greatest("n_shingles", F.lit(self.block_shingles // 500)))
-        blocks = F.least(F.ceil(room / self.block_shingles), F.count("*")).alias("blocks")
-        counts = stage(members.groupBy(*group).agg(blocks), "blocks")
-        dealt = lookup(members, counts, group, ["doc_id"], "inner")
-        return stage(dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(len(group))), "blocks")), "blocks")
+        room = F.sum(F.when(is_counted, F.greatest("n_shingles", F.lit(self.block_shingles // 500))))
+        return F.least(F.ceil(room / self.block_shingles), F.count_if(is_counted))
 
 
 def _sign(shingle_words: int, n_tokens: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +261,10 @@ def _block_linker(shingle_words: int, percent: int) -> Callable[[pa.Table], pa.T
             roots = roots[roots]
         pivot = np.full(len(ids), block["pivot"][0].as_py())
         is_anchored = np.isin(roots, roots[ids == pivot])
-        return pa.table({"pivot": pivot, "doc_id": ids, "root": ids[roots], "is_anchored": is_anchored})
+        n_shingles = np.bincount(which, sizes).astype(np.int64)
+        return pa.table(
+            {"pivot": pivot, "doc_id": ids, "n_shingles": n_shingles, "root": ids[roots], "is_anchored": is_anchored}
+        )
 
     return link
 
@@ -286,9 +308,3 @@ def _shuffled(side: DataFrame) -> DataFrame:
 
 def _tokens_at(position: Column, tokens: int) -> Column:
     return F.substring("signature", (position * _TOKEN_BYTES + 1).cast("int"), F.lit(tokens * _TOKEN_BYTES))
-
-
-def _in_shared_nodes(members: DataFrame) -> DataFrame:
-    """The members that are not alone in their node, with its ``size``."""
-    sizes = stage(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "nodes")
-    return stage(lookup(members, _shuffled(sizes), ["node"], ["doc_id"], "inner"), "members")
