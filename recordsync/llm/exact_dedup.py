@@ -28,6 +28,7 @@ from recordsync.sources.storage import stage
 # are taken for the same text only once the whole digest and the length have been verified.
 ENTRY = np.dtype([("prefix", "u8"), ("digest", "V32"), ("length", "i8"), ("identifier", "i8"), ("copies", "i8")])
 _RUNS = "branch long, lane long, run binary"
+_REPEATED = "digest binary, identifier long, copies long"
 
 
 def find_exact_duplicates(docs: DataFrame, keep: str = "smallest", fan_in: int = 8) -> DataFrame:
@@ -45,7 +46,7 @@ def find_exact_duplicates(docs: DataFrame, keep: str = "smallest", fan_in: int =
     ordered = F.bitwise_not if keep == "largest" else F.col
     entries = digests.select("digest", "length", F.coalesce(ordered("doc_id"), F.lit(NO_ID)).alias("identifier"))
 
-    roots = _merge_up(entries, fan_in).mapInArrow(_repeated_entries, "digest binary, identifier long, copies long")
+    roots = _merge_up(entries, fan_in)
     groups = stage(roots.withColumn("identifier", F.nullif("identifier", F.lit(NO_ID))), "copies")
     keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(ordered("identifier"))
     return lookup(digests, groups, ["digest"], ["doc_id"]).select(
@@ -76,15 +77,17 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest", fan_in: int =
 
 
 def _merge_up(entries: DataFrame, fan_in: int) -> DataFrame:
-    """Rounds of exchange and merge, until all partitions' runs have met."""
+    """Exchange and merge until all partitions' runs have met, and give the entries of repeated texts.
+
+    Every task has one Python step. A second would need a second worker, which then stays on the
+    executor with its memory for the rest of the application.
+    """
     branches, lanes = max(entries.rdd.getNumPartitions(), 1), fan_in
     runs = entries.mapInArrow(partial(_leaf_runs, branches, fan_in), _RUNS)
-    while True:
-        lanes *= fan_in
+    while branches > fan_in:
+        branches, lanes = -(-branches // fan_in), lanes * fan_in
         runs = runs.groupBy("branch", "lane").applyInArrow(_node(fan_in, lanes), _RUNS)
-        branches = -(-branches // fan_in)
-        if branches <= 1:
-            return runs
+    return runs.groupBy("branch", "lane").applyInArrow(_root, _REPEATED)
 
 
 def merge_runs(runs: list[np.ndarray]) -> np.ndarray:
@@ -129,17 +132,19 @@ def _leaf_runs(leaves: int, fan_in: int, batches: Iterator[pa.RecordBatch]) -> I
         yield _dealt_out(merge_runs([entries]), leaf // fan_in, fan_in)
 
 
+def _merged(runs: pa.Table) -> np.ndarray:
+    return merge_runs([np.frombuffer(run.as_buffer(), ENTRY) for run in runs["run"]])
+
+
 def _node(fan_in: int, next_lanes: int):
     def merge(runs: pa.Table) -> pa.Table:
-        merged = merge_runs([np.frombuffer(run.as_buffer(), ENTRY) for run in runs["run"]])
-        return pa.table(_dealt_out(merged, runs["branch"][0].as_py() // fan_in, next_lanes))
+        return pa.table(_dealt_out(_merged(runs), runs["branch"][0].as_py() // fan_in, next_lanes))
 
     return merge
 
 
-def _repeated_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = np.frombuffer(b"".join(batch["run"].to_pylist()), ENTRY)
-        entries = entries[entries["copies"] > 1]
-        digests = pa.array(entries["digest"].tolist(), pa.binary())
-        yield pa.record_batch({"digest": digests, "identifier": entries["identifier"], "copies": entries["copies"]})
+def _root(runs: pa.Table) -> pa.Table:
+    entries = _merged(runs)
+    entries = entries[entries["copies"] > 1]
+    digests = pa.array(entries["digest"].tolist(), pa.binary())
+    return pa.table({"digest": digests, "identifier": entries["identifier"], "copies": entries["copies"]})
