@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from recordsync.llm.corpus import texts_of
 from recordsync.llm.pieces import DONE, Lattice, Vocabulary
-from recordsync.llm.words import scramble, text_chunks
+from recordsync.llm.words import CHUNK_BYTES, scramble, text_chunks
 
 _SAMPLES = """
     doc_id long, sample int, piece_ids array<int>, log_probability double, perturbed_score double,
@@ -209,7 +209,8 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(**shared.value)
     trie = vocabulary.trie()
-    for chunk in text_chunks(batches):
+    # A lattice has several edges for every byte, so it takes more room than the words of the same text.
+    for chunk in text_chunks(batches, CHUNK_BYTES // 2):
         lattice = Lattice(vocabulary, trie, chunk["text"], alpha)
         for columns in sample_lattice(lattice, chunk["row_key"].to_numpy().view(np.uint64), samples):
             texts = chunk.take(columns.pop("row"))
