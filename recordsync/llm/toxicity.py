@@ -1,9 +1,9 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Training reads a bounded sample of the labelled documents. Parts of the sample nominate the
-features whose presence says something about the label, and FTRL then learns their weights in
-one sequence of online steps. Its L1 term leaves most weights at exactly zero, so the model is
-small enough to broadcast, and scoring shuffles nothing.
+Training reads a bounded sample of the labelled documents. Every feature is counted over the whole
+sample, those whose presence says something about the label are nominated, and FTRL then learns
+their weights in one sequence of online steps. Its L1 term leaves most weights at exactly zero, so
+the model is small enough to broadcast, and scoring shuffles nothing.
 
 Features are 64-bit hashes. In a smaller hash space a long clean text would be sure to hit the
 bucket of some insult.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.corpus import texts_of
-from recordsync.llm.words import Words, bounds_of, hash_grams, hash_strings, run_starts, text_chunks
+from recordsync.llm.words import Words, hash_grams, hash_strings, run_starts, sums, text_chunks
 from recordsync.sources.storage import stage
 
 # The words of each kind of feature, as steps from its first: words, pairs, and pairs that skip a word.
@@ -91,19 +91,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     columns = ["text", "toxic", F.xxhash64(draw, "text").alias("draw"), F.octet_length("text").alias("bytes")]
     examples = stage(labelled.select(columns), "examples")
-    parts = max(1, math.ceil((examples.agg(F.sum("bytes")).first()[0] or 0) / _PART_BYTES))
+    distinct = examples.select("draw", "toxic", "bytes").distinct()
+    n_examples, n_toxic, n_bytes = distinct.agg(F.count("*"), F.count_if("toxic"), F.sum("bytes")).first()
+    parts = max(1, math.ceil((n_bytes or 0) / _PART_BYTES))
 
-    def nominate(part: pa.Table) -> pa.Table:
-        return _telling_features(part, training.min_evidence)
+    def count(part: pa.Table) -> pa.Table:
+        return _feature_counts(part, parts)
+
+    def nominate(counts: pa.Table) -> pa.Table:
+        return _telling_features(counts, (n_toxic + 0.5) / (n_examples + 1), training.min_evidence)
 
     def fit(sample: pa.Table) -> pa.Table:
         return _fit(sample.sort_by("draw"), len(features), training)
 
     nominated = (
         examples.groupBy(F.pmod("draw", F.lit(parts)))
+        .applyInArrow(count, "bucket long, features array<long>, texts array<int>, hits array<int>")
+        .groupBy("bucket")
         .applyInArrow(nominate, "feature long, evidence double")
-        .groupBy("feature")
-        .agg(F.max("evidence").alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features)
     )
@@ -156,26 +161,43 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.divmod(np.unique(np.concatenate(pairs)), max(len(features), 1))
 
 
-def _telling_features(part: pa.Table, min_evidence: float) -> pa.Table:
-    """The features whose texts are toxic much more or less often than the part's, by a G-test."""
+def _feature_counts(part: pa.Table, buckets: int) -> pa.Table:
+    """All ``features`` of a part, with the number of ``texts`` that have each and of toxic ``hits`` among those.
+
+    A feature falls into the same ``bucket`` in every part. Most occur once, so a row lists many of them.
+    """
     part = part.take(np.unique(part["draw"].to_numpy(), return_index=True)[1])
-    toxic = part["toxic"].to_numpy()
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    toxic, half = part["toxic"].to_numpy(), np.uint64(32)
     found = []
     for rows, grams in _features(part["text"]):
         order = np.argsort(grams, kind="stable")
         rows, grams = rows[order], grams[order]
         once = run_starts(grams, rows)
         rows, grams = rows[once], grams[once]
-        firsts = np.flatnonzero(run_starts(grams))
-        bounds = np.append(firsts, len(grams))
-        texts, hits = np.diff(bounds), np.diff(bounds_of(toxic[rows])[bounds])
-        evidence = 2 * (_surprise(hits, texts * share) + _surprise(texts - hits, texts * (1 - share)))
-        telling = evidence >= min_evidence
-        found.append(pa.table({"feature": grams[firsts[telling]].view(np.int64), "evidence": evidence[telling]}))
+        bounds = np.append(np.flatnonzero(run_starts(grams)), len(grams))
+        features = grams[bounds[:-1]]
+        counts = {
+            "features": features.view(np.int64),
+            "texts": np.diff(bounds).astype(np.int32),
+            "hits": sums(toxic[rows], bounds).astype(np.int32),
+        }
+        edges = np.searchsorted(((features >> half) * np.uint64(buckets)) >> half, np.arange(buckets + 1))
+        lists = {name: pa.ListArray.from_arrays(edges, values) for name, values in counts.items()}
+        found.append(pa.table({"bucket": np.arange(buckets), **lists}))
     return pa.concat_tables(found)
 
 
+def _telling_features(counts: pa.Table, share: float, min_evidence: float) -> pa.Table:
+    """The features whose texts, summed over all parts, are toxic much more or less often than ``share``: a G-test."""
+    features, texts, hits = (pc.list_flatten(counts[name]).to_numpy() for name in ("features", "texts", "hits"))
+    order = np.argsort(features, kind="stable")
+    bounds = np.append(np.flatnonzero(run_starts(features[order])), len(order))
+    features, texts, hits = features[order[bounds[:-1]]], sums(texts[order], bounds), sums(hits[order], bounds)
+    evidence = 2 * (_surprise(hits, texts * share) + _surprise(texts - hits, texts * (1 - share)))
+    telling = evidence >= min_evidence
+    return pa.table({"feature": features[telling], "evidence": evidence[telling]})
+
+
 def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
     return seen * np.log(np.maximum(seen, 1) / expected)
 

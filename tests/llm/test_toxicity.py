@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from recordsync.llm import toxicity
 from recordsync.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -56,6 +57,18 @@ def test_the_model_ignores_partitioning_and_keeps_its_bounds(spark, training_dat
     assert len(train_toxicity(documents(spark, rows), labels, Training(max_examples=3)).weights) == 0
 
 
+def test_a_rare_insult_is_learned_however_the_sample_is_divided(spark, monkeypatch):
+    # Made-up abuse: ten insults, each in six texts, which are too few for any one of twenty parts.
+    rng, insults = random.Random(13), [f"grobnik{n}" for n in range(10)]
+    rows = [(n, " ".join(prose(rng, 30, 100) + [insults[n % 10]] * (n < 60))) for n in range(600)]
+    docs, labels = documents(spark, rows + rows[:30]), frame(spark, [(n, int(n < 60)) for n in range(600)], LABELS)
+    whole = train_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "_PART_BYTES", sum(len(text) for _, text in rows) // 20)
+    divided = train_toxicity(docs, labels)
+    assert (divided.probabilities(pa.array(insults)) >= 0.3).all()
+    assert np.array_equal(divided.features, whole.features) and np.array_equal(divided.weights, whole.weights)
+
+
 def test_without_examples_nothing_is_rejected(spark):
     model = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert tuples(score_toxicity(documents(spark, [(1, "any text")]), model)) == [(1, pytest.approx(0.1), 0)]
