@@ -1,11 +1,11 @@
-"""Find personal data, and the terms around it that would give it away once it is masked.
+"""Find personal data, and the terms in its text that would give it away once it is masked.
 
 Patterns find the protected entities: addresses, numbers, and any terms that the caller names.
 Masking them is not enough if the text still holds a term that the corpus ties to the entity,
 such as the rare surname beside an email address. As in C-sanitisation (Sánchez and Batet, 2016),
 an entity ``c`` holds ``IC(c) = -log p(c)`` of information, a term ``t`` reveals
 ``PMI(c, t) = log(p(c, t) / (p(c) p(t)))`` of it, and their ratio is the term's disclosure.
-Probabilities are shares of all documents, and ``t`` occurs with ``c`` if it stands near it.
+Probabilities are shares of all documents, and ``t`` occurs with ``c`` if one document holds both.
 
 Only DataFrame functions are used. All texts are scanned for the term counts; those with
 personal data are the only ones that are searched for spans.
@@ -82,17 +82,17 @@ def protected_terms(terms: Sequence[str], name: str = "protected") -> EntityKind
 def sanitise(
     docs: DataFrame,
     kinds: Sequence[EntityKind] = PERSONAL_DATA,
-    context_terms: int = 20,
+    *,
     generalise_from: float = 0.9,
     remove_from: float = 1.0,
 ) -> DataFrame:
     """Every row with ``doc_id``, its ``spans`` (``kind``, ``start``, ``end``, ``replacement``) and sanitised ``text``.
 
     Spans count code points, end exclusive, and are ordered by start and then as ``kinds`` are. An
-    entity becomes its kind, as in ``[EMAIL]``. A term within ``context_terms`` terms of it is
-    treated throughout that document, under the kind ``term``: from a disclosure of
+    entity becomes its kind, as in ``[EMAIL]``. Every term of its document is scored, however far
+    away, and treated throughout that document, under the kind ``term``: from a disclosure of
     ``generalise_from`` it becomes ``[NUMBER]``, ``[NAME]`` or ``[WORD]``, and from ``remove_from`` it
-    is removed. At 1, the term occurs nowhere but beside the entity.
+    is removed. At 1, the term occurs only in documents that hold the entity.
 
     A text without entities stays as it is, and a null text becomes empty. Ids may be null or
     repeated; repeated rows all count and get the same answer. An empty table gives an empty result.
@@ -101,20 +101,23 @@ def sanitise(
     has_entity = reduce(Column.__or__, (F.exists(_matches(kind), kind.is_valid) for kind in kinds))
     private = stage(texts.where(has_entity).groupBy(*_DOCUMENT, "text").agg(F.count("*").alias("rows")), "private")
 
-    mentions = [_mentions(private, rank, kind, context_terms) for rank, kind in enumerate(kinds)]
+    mentions = [_mentions(private, rank, kind) for rank, kind in enumerate(kinds)]
     mentions = stage(reduce(DataFrame.union, mentions), "mentions")
-    risky = _disclosures(mentions, texts).where(F.col("disclosure") >= min(generalise_from, remove_from))
+    risky = _disclosures(private, mentions, texts, min(generalise_from, remove_from))
     terms = _term_spans(private, stage(risky, "terms"), remove_from).withColumn("rank", F.lit(len(kinds)))
 
     span = ["start", "rank", "end", "kind", "replacement"]
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    is_entity = F.col("rank") < len(kinds)
+    masked = F.coalesce(F.max(F.when(is_entity, F.col("end"))).over(earlier), F.lit(0))
     spans = (
         mentions.select(*_DOCUMENT, *span)
         .unionByName(terms)
         .withColumn("done", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-        .where(F.expr(f"rank < {len(kinds)} OR end > done"))
+        .withColumn("shown", F.col("start") >= F.when(is_entity, masked).otherwise(F.col("done")))
+        .where(is_entity | (F.col("end") > F.col("done")))
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct(*span, "done"))).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct(*span, "done", "shown"))).alias("found"))
     )
     listed = "transform(coalesce(found, array()), s -> struct(s.kind, s.start, s.end, s.replacement))"
     return texts.join(spans.hint("shuffle_hash"), _DOCUMENT, "left").select(
@@ -127,21 +130,23 @@ def _matches(kind: EntityKind) -> Column:
     return F.when(F.contains("text", F.lit(kind.needs)), found).otherwise(F.array())
 
 
-def _term_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0), lambda term: F.xxhash64(term))
+def _each_term() -> Column:
+    """One row for the hash of each distinct ``term`` of ``text``."""
+    hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0), lambda term: F.xxhash64(term))
+    return F.explode(F.array_distinct(hashes)).alias("term")
 
 
 def _located(rows: DataFrame, pattern: str, *carried: str) -> DataFrame:
-    """One row per ``match`` in ``text``, with its ``start`` and ``end``, and the text ``before`` and ``after`` it."""
+    """One row per ``match`` in ``text``, with its ``start`` and ``end``, and the text ``before`` it."""
     pieces = rows.select(
         *_DOCUMENT,
         *carried,
         F.regexp_extract_all("text", F.lit(pattern), 0).alias("match"),
         F.split("text", pattern).alias("before"),
-    ).withColumn("after", F.expr("slice(before, 2, size(before))"))
+    )
     so_far = Window.partitionBy(*_DOCUMENT).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        pieces.select(*_DOCUMENT, *carried, F.posexplode(F.arrays_zip("match", "before", "after")))
+        pieces.select(*_DOCUMENT, *carried, F.posexplode(F.arrays_zip("match", "before")))
         .select(*_DOCUMENT, *carried, "pos", "col.*")
         .where("match IS NOT NULL")
         .withColumn("width", F.length("before") + F.length("match"))
@@ -150,9 +155,8 @@ def _located(rows: DataFrame, pattern: str, *carried: str) -> DataFrame:
     )
 
 
-def _mentions(private: DataFrame, rank: int, kind: EntityKind, context_terms: int) -> DataFrame:
-    """The valid matches of one kind, each with its ``entity`` and the hashes of the terms in its ``context``."""
-    before, after = F.reverse(_term_hashes(F.col("before"))), _term_hashes(F.col("after"))
+def _mentions(private: DataFrame, rank: int, kind: EntityKind) -> DataFrame:
+    """The valid matches of one kind, each with its ``entity``."""
     return (
         _located(private.where(F.contains("text", F.lit(kind.needs))), kind.pattern, "rows")
         .where(kind.is_valid(F.col("match")))
@@ -165,29 +169,37 @@ def _mentions(private: DataFrame, rank: int, kind: EntityKind, context_terms: in
             F.lit(kind.name).alias("kind"),
             F.lit(f"[{kind.name.upper()}]").alias("replacement"),
             F.xxhash64(F.lit(kind.name), kind.normal_form(F.col("match"))).alias("entity"),
-            F.concat(F.slice(before, 1, context_terms), F.slice(after, 1, context_terms)).alias("context"),
         )
     )
 
 
-def _disclosures(mentions: DataFrame, texts: DataFrame) -> DataFrame:
-    """For every document and term near one of its entities, the most that the term discloses of any."""
+def _disclosures(private: DataFrame, mentions: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """For every document and term, the most that the term discloses of any of its entities, from ``least`` on."""
     total = texts.count()
-    with_term = texts.select(F.explode(F.array_distinct(_term_hashes(F.col("text")))).alias("term"))
-    with_term = stage(with_term.groupBy("term").agg(F.count("*").alias("n_term")), "counts")
-    with_entity = mentions.select(*_DOCUMENT, "rows", "entity").distinct().groupBy("entity")
-    with_entity = stage(with_entity.agg(F.sum("rows").alias("n_entity")), "counts")
-    near = mentions.select(*_DOCUMENT, "rows", "entity", F.explode("context").alias("term")).distinct()
-    near = stage(near, "contexts")
-
-    pairs = stage(near.groupBy("entity", "term").agg(F.sum("rows").alias("n_both")), "counts")
-    counted = lookup(pairs, with_entity, ["entity"], ["term"])
-    counted = lookup(counted, with_term, ["term"], ["entity"], sample_from=pairs)
-    # PMI / IC, written so that it is exactly 1 where the term occurs only with the entity.
-    # An entity that every document holds is no secret, and nothing discloses it.
-    disclosure = f"coalesce(1 - try_divide(ln(greatest(n_term, n_both) / n_both), ln({total} / n_entity)), 0)"
-    scored = stage(counted.selectExpr("entity", "term", f"{disclosure} AS disclosure"), "disclosures")
-    of_documents = lookup(near, scored, ["entity", "term"], _DOCUMENT, "inner")
+
+    def disclosure(n_both: str) -> Column:
+        # PMI / IC, written so that it is exactly 1 where the term occurs only with the entity.
+        # An entity that every document holds is no secret, and nothing discloses it.
+        return F.expr(f"coalesce(1 - try_divide(ln(n_term / {n_both}), ln({total} / n_entity)), 0)")
+
+    with_term = stage(texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term")), "counts")
+    terms = lookup(private.select(*_DOCUMENT, "rows", _each_term()), with_term, ["term"], _DOCUMENT, "inner")
+
+    # Entities in the very same documents have the same counts. Scored as one, under a hash of those
+    # ``holders``, the addresses of a long list are not each paired with all of its terms.
+    held = mentions.select(*_DOCUMENT, "rows", "entity").distinct()
+    counts = F.sum("rows").alias("n_entity"), F.bit_xor(F.xxhash64(*_DOCUMENT)).alias("holders")
+    with_entity = stage(held.groupBy("entity").agg(*counts), "counts")
+    entities = lookup(mentions.select(*_DOCUMENT, "entity"), with_entity, ["entity"], _DOCUMENT, "inner")
+    entities = entities.drop("entity").repartition(*_DOCUMENT).distinct()
+
+    # Two things are together at most as often as the rarer occurs. A pair that falls short even then needs no count.
+    together = terms.join(entities.hint("shuffle_hash"), _DOCUMENT)
+    together = stage(together.where(disclosure("least(n_term, n_entity)") >= least), "pairs")
+    counted = together.groupBy("holders", "term", "n_entity", "n_term").agg(F.sum("rows").alias("n_both"))
+    scored = counted.select("holders", "term", disclosure("n_both").alias("disclosure"))
+    scored = stage(scored.where(F.col("disclosure") >= least), "disclosures")
+    of_documents = lookup(together, scored, ["holders", "term"], _DOCUMENT, "inner")
     return of_documents.groupBy(*_DOCUMENT, "term").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -212,14 +224,17 @@ def _term_spans(private: DataFrame, risky: DataFrame, remove_from: float) -> Dat
 
 
 def _rewritten() -> Column:
-    """The text with the ``found`` spans replaced. Of overlapping spans, the first speaks for all."""
+    """The text with the ``found`` spans replaced.
+
+    Of overlapping spans the first speaks for all, except that a term never hides the kind of an entity.
+    """
 
     def rewrite(chars: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(chars, (start + 1).cast("int"), (end - start).cast("int")), "")
 
         parts = F.transform(
-            "found", lambda s: F.when(s.start >= s.done, F.concat(between(s.done, s.start), s.replacement))
+            "found", lambda s: F.when(s.shown, F.concat(between(s.done, F.greatest(s.start, s.done)), s.replacement))
         )
         return F.concat(F.array_join(parts, ""), between(F.array_max("found.end"), F.size(chars)))
 

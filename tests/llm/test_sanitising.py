@@ -1,6 +1,7 @@
 """All addresses, card and phone numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -71,6 +72,41 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, nothing_i
     assert all(found[doc_id]["text"] == text and not found[doc_id]["spans"] for doc_id, text in (rows[0], rows[-2]))
 
 
+def test_terms_are_scored_and_counted_wherever_they_stand_in_the_document(spark):
+    filler = " and so on" * 34
+    rows = [(n, "age 42, card and so on") for n in range(10, 400)]
+    rows += [(1, "Quillfeather, age 42, card 4111 1111 1111 1111"), (2, f"Oakhollow{filler} a@b.example")]
+    rows += [(3, "Zebulon z@y.example"), (4, f"z@y.example{filler} Zebulon"), (5, f"Zebulon{filler} z@y.example")]
+    rows += [(6, "card5555 5555 5555 4444 and so on")]
+    found = dict(tuples(sanitise(documents(spark, rows)), "doc_id", "text"))
+    assert [found[n] for n in range(1, 7)] == [
+        ", age 42, card [CARD]",
+        f"{filler} [EMAIL]",
+        " [EMAIL]",
+        f"[EMAIL]{filler} ",
+        f"{filler} [EMAIL]",
+        "[CARD] and so on",
+    ]
+
+
+def test_flagged_terms_are_those_of_plain_counts_over_all_pairs(spark):
+    rng = random.Random(8)
+    words = [{f"w{int(rng.paretovariate(0.4))}" for _ in range(40)} for _ in range(300)]
+    entities = [{f"p{int(rng.paretovariate(0.5))}@b.example" for _ in range(rng.randrange(4))} for _ in words]
+    rows = [(n, " ".join(sorted(words[n] | entities[n]))) for n in range(300)]
+    ids = [*range(300), *range(20)]
+    n_one = Counter(one for n in ids for one in words[n] | entities[n])
+    n_both = Counter((entity, word) for n in ids for entity in entities[n] for word in words[n])
+
+    def disclosure(entity, word):
+        return 1 - math.log(n_one[word] / n_both[entity, word]) / math.log(len(ids) / n_one[entity])
+
+    expected = {(n, w) for n in ids for w in words[n] if any(disclosure(e, w) >= 0.7 for e in entities[n])}
+    cleaned = dicts(sanitise(documents(spark, [rows[n] for n in ids]), generalise_from=0.7))
+    spans = [(row["doc_id"], span) for row in cleaned for span in row["spans"] if span["kind"] == "term"]
+    assert expected and {(n, rows[n][1][span["start"] : span["end"]]) for n, span in spans} == expected
+
+
 def test_very_long_runs_neither_overflow_nor_hang(spark):
     rows = [(1, "a" * 300_000 + " @ " + "1" * 300_000 + " x@" + "y." * 50_000 + "z"), (2, "a@b.c " * 20_000)]
     cleaned = sanitise(documents(spark, rows), generalise_from=2, remove_from=2)
