@@ -169,6 +169,16 @@ def test_a_mirror_fetches_only_changes_and_misses_none_made_meanwhile(spark, ser
         refresh(None, fields=())
 
 
+def test_the_account_mirror_is_fetched_in_ranges_of_creation_time(spark, service, tmp_path):
+    select = f"SELECT {', '.join(live_jobs.MIRRORED_FIELDS)} FROM Account WHERE "
+    ranges = [query.removeprefix(SELECT) for query in (EARLY, MIDDLE, LATE)]
+    service.limits = ("2024-01-01T00:00:00.000Z", "2024-01-04T00:00:00.000Z")
+    service.answers = {select + part: pages([{"Id": record_id}]) for part, record_id in zip(ranges, "abc")}
+    mirror = live_jobs.extract_live_mirror(spark, service, str(tmp_path / "mirror"), concurrency=3)
+    assert sorted(tuples(mirror, "id", "action")) == [(record_id, "inserted") for record_id in "abc"]
+    assert service.calls("fetch") == sorted([query, 0] for query in service.answers)
+
+
 def named(*names, with_id=True):
     return [{"Id": "known" if with_id else None, "Name": name} for name in names]
 
