@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsync.sources.storage import Folder, stage
+from recordsync.sources.storage import Folder, output_folder, stage
 
 _FEATURES = 1 << 12
 _MAX_ITERATIONS = 20
@@ -28,8 +28,8 @@ class TokenClassifier:
         self._model = model
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "TokenClassifier":
-        """Fit on the distinct examples, weighted, so iterations do not pass over every row.
+    def train(cls, examples: DataFrame, path: str | None = None) -> "TokenClassifier":
+        """Fit on the distinct examples, weighted, so iterations do not pass over every row, and save to ``path``.
 
         One featureless example of each label is added. With it there is a model, and a
         cautious one, even when history is empty or has only one kind of outcome.
@@ -39,7 +39,10 @@ class TokenClassifier:
         regression = LogisticRegression(
             weightCol="count", maxIter=_MAX_ITERATIONS, regParam=_REGULARISATION, family="binomial"
         )
-        return cls(regression.fit(_vectors(stage(weighted.union(neutral), "examples"))))
+        path = output_folder(examples.sparkSession, path, "model")
+        regression.fit(_vectors(stage(weighted.union(neutral), "examples"))).save(path)
+        # A model fresh from fitting refers to its session, which cannot always be sent to tasks. A loaded one does not.
+        return cls(LogisticRegressionModel.load(path))
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str, examples: Callable[[], DataFrame]) -> "TokenClassifier":
@@ -48,8 +51,8 @@ class TokenClassifier:
         pointer = home.read_json(_POINTER)
         if pointer is not None:
             return cls(LogisticRegressionModel.load(f"{home.path}/{pointer['name']}"))
-        classifier, name = cls.train(examples()), f"model-{uuid.uuid4().hex}"
-        classifier._model.save(f"{home.path}/{name}")
+        name = f"model-{uuid.uuid4().hex}"
+        classifier = cls.train(examples(), f"{home.path}/{name}")
         # Named only once it is whole, so a run stopped while saving leaves no broken model.
         home.create_json(_POINTER, {"name": name})
         return classifier

@@ -3,7 +3,7 @@ from itertools import product
 
 import pytest
 
-from recordsync.jobs import learning
+from recordsync.jobs import learning, relations
 from recordsync.jobs.definitions import definition
 from recordsync.models.causes import group_messages
 from recordsync.models.classifier import TokenClassifier
@@ -47,6 +47,12 @@ def test_retries_are_foreseen_on_later_loads(spark, data_dir):
     assert area_under_curve(chances, accepted) >= 0.8
 
 
+def test_forecasts_run_in_a_session_that_has_observed_other_jobs(spark, data_dir):
+    relations.account_top_parents(spark, data_dir)
+    for forecast in (learning.predict_load_rejections, learning.predict_retry_success):
+        assert tuples(forecast(spark, data_dir))
+
+
 def test_planted_rules_are_learned_from_rows_built_here(spark, tmp_path):
     """An address without ``@`` is rejected for good, and every fifth row is locked the first time."""
     odd_names = [None, "", " ", "😀", "x" * 5_000]
