@@ -42,11 +42,17 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def stage_measuring(df: DataFrame, purpose: str, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """Like :func:`stage`, and take whole-number aggregates of the rows while they are written; 0 stands for null."""
+    seen = Observation()
+    staged = stage(df.observe(seen, *(measure.alias(f"m{i}") for i, measure in enumerate(measures))), purpose)
+    return staged, [seen.get.get(f"m{i}") or 0 for i in range(len(measures))]
+
+
 def stage_counting(df: DataFrame, purpose: str, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Like :func:`stage`, and count the rows that meet a condition while they are written."""
-    counted = Observation()
-    staged = stage(df.observe(counted, F.count_if(F.lit(True) if condition is None else condition)), purpose)
-    return staged, next(iter(counted.get.values()), 0)
+    staged, (counted,) = stage_measuring(df, purpose, F.count_if(F.lit(True) if condition is None else condition))
+    return staged, counted
 
 
 @contextmanager
