@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm import warc
+from recordsync.llm.collocations import find_collocations
 from recordsync.llm.corpus import whole_text
 from recordsync.llm.exact_dedup import find_exact_duplicates
+from recordsync.llm.infilling import FillInMiddle
 from recordsync.llm.mixing import Mix, cycling_weights, mix_sources
 from recordsync.llm.near_dedup import ChosenPathJoin
+from recordsync.llm.packing import pack_documents
+from recordsync.llm.phrase_counts import Toivonen
 from recordsync.llm.pieces import Vocabulary
 from recordsync.llm.repetition import judge_repetition
 from recordsync.llm.sanitising import PERSONAL_DATA, sanitise
@@ -21,6 +25,7 @@ from recordsync.sources.data_folder import DataFolder
 
 SHARDS = 8
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +44,15 @@ def production_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The SentencePiece model in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return Vocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
 
 
 def _is_held_out() -> Column:
@@ -123,3 +136,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     scores = score_toxicity(docs, production_toxicity_model(docs, data_dir))
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and list every piece with its checksum and its place."""
+    packing = pack_documents(documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), 2048, end_id=0)
+    return packing.placed("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's form and cuts for infilling, with the digests of its output and of the text restored from it."""
+    infilling = FillInMiddle(seed=1, percent=90, suffix_first_percent=20)
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(infilling.restored(), 256)}
+    return infilling.transform(documents(spark, data_dir)).withColumns(digests).drop("output")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times or more."""
+    return find_collocations(documents(spark, data_dir), Toivonen(min_count=100, max_words=5), top=2000)

@@ -16,6 +16,8 @@ from tests.helpers import assert_same_rows, database, dicts, tuples
         (queries.substring_dedup, "repeated_passages"),
         (queries.warc_round_trip, "archived_pages"),
         (queries.near_dedup, "near_duplicates"),
+        (queries.fill_in_middle, "infilled_texts"),
+        (queries.phrase_collocations, "collocations"),
     ],
 )
 def test_job_agrees_with_its_sql(spark, data_dir, job, sql):
