@@ -1,6 +1,6 @@
 """Count every frequent phrase of a corpus exactly, by Toivonen's algorithm (VLDB 1996).
 
-1. A sample of the documents *proposes* the phrases that reach a lowered threshold in it.
+1. A sample of the lines *proposes* the phrases that reach a lowered threshold in it.
 2. One pass over all documents counts these and their *negative border*: the phrases that were not
    proposed although all their parts were. Any other phrase contains one of the border.
 3. So if no border phrase is frequent, nothing was missed. One that is, a *failure*, joins the
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.llm.memo import flat_bytes, stretches
-from recordsync.llm.words import ODD_MULTIPLIER, Words, hash_strings, ranges, scramble, text_chunks
+from recordsync.llm.words import ODD_MULTIPLIER, Words, ranges, scramble, sums, text_chunks
 from recordsync.sources.storage import stage, stage_counting
 
 # The signs and line breaks that end a clause. No phrase reaches across one.
@@ -65,7 +65,8 @@ class Toivonen:
 
     def passes(self, texts: DataFrame) -> Iterator[DataFrame]:
         """The frequent phrases that each pass adds, and whether it found them ``on_border``."""
-        texts = texts.select("lang", "text")
+        # Spark hands Python a fixed number of rows at a time, so lines take far less memory than documents.
+        texts = texts.select("lang", F.explode(F.split("text", "\n")).alias("text"))
         filters = [self._propose(texts)]
         is_failure = F.col("on_border") & (F.col("n_words") < self.max_words)
         while True:
@@ -122,8 +123,8 @@ class _Clauses:
 
     def hashes(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, whether a phrase of it starts at each word, and its hash in its language."""
-        word_hashes, remaining = self.words.hashes(), self.words.remaining()
-        hashes = np.repeat(hash_strings(self.langs.dictionary)[self.langs.indices.to_numpy()], self.words.counts())
+        word_hashes, remaining = _hash_bytes(self.words.vocabulary)[self.words.ids], self.words.remaining()
+        hashes = np.repeat(_hash_bytes(self.langs.dictionary)[self.langs.indices.to_numpy()], self.words.counts())
         for n_words in range(1, max_words + 1):
             hashes = hashes * ODD_MULTIPLIER + np.roll(word_hashes, 1 - n_words)
             yield remaining >= n_words, hashes
@@ -146,6 +147,13 @@ class _Clauses:
             counted, counted_before = (parts & np.roll(parts, -1) for parts in (proposed, proposed_before))
 
 
+def _hash_bytes(texts: pa.Array) -> np.ndarray:
+    """The sum of one pseudo-random number for each byte and its place, which takes no Python object per text."""
+    data, bounds = flat_bytes(texts)
+    places = ranges(np.zeros(len(texts), np.int64), np.diff(bounds))
+    return sums(scramble((256 * places + data + 1).view(np.uint64)).view(np.int64), bounds).view(np.uint64)
+
+
 def _cells_and_bits(n_cells: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A phrase sets four bits of one 64-bit cell, so looking for it takes one read."""
     hashes = scramble(hashes)
