@@ -10,6 +10,10 @@
 The proposed phrases grow with the corpus, so tasks get them as a Bloom filter of bounded size. A
 phrase that passes it by chance is simply proposed too. That costs counting and changes no result,
 because phrases are counted under their own text.
+
+Most of the border occurs once, and a row for each such phrase would cost far more than the phrase.
+So a task counts a few megabytes of text at a time and sends one row for each *bucket* of phrases.
+Buckets go by the phrase's hash, and their number grows with the text.
 """
 
 import math
@@ -17,23 +21,28 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordsync.llm.memo import flat_bytes, stretches
-from recordsync.llm.words import ODD_MULTIPLIER, Words, ranges, scramble, sums, text_chunks
-from recordsync.sources.storage import stage, stage_counting
+from recordsync.llm.words import ODD_MULTIPLIER, Words, ranges, run_starts, scramble, sums, text_chunks
+from recordsync.operators.skew import shuffle_partitions
+from recordsync.sources.storage import stage_counting, stage_measuring
 
 # The signs and line breaks that end a clause. No phrase reaches across one.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL_BYTES = bytes.maketrans(
     string.ascii_uppercase.encode() + CLAUSE_ENDS, string.ascii_lowercase.encode() + b"\n" * len(CLAUSE_ENDS)
 )
-_COUNTS = "lang string, phrase string, n_words int, on_border boolean, count long"
+_BUNDLES = "lang string, bucket long, phrases string, counts binary"
+_COUNTS = "lang string, phrase string, n_words int, count long, hash long, on_border boolean"
+_TEXT_BYTES_PER_BUCKET = _TEXT_BYTES_AT_ONCE = 4 << 20
 _PHRASES_PER_CELL = 3
 
 
@@ -61,47 +70,59 @@ class Toivonen:
 
         ``texts`` has a ``lang`` and a ``text``, both never null. The empty phrase counts all words of a language.
         """
-        return reduce(DataFrame.union, self.passes(texts)).drop("on_border")
+        return reduce(DataFrame.union, self.passes(texts)).drop("hash", "on_border")
 
     def passes(self, texts: DataFrame) -> Iterator[DataFrame]:
         """The frequent phrases that each pass adds, and whether it found them ``on_border``."""
         # Spark hands Python a fixed number of rows at a time, so lines take far less memory than documents.
         texts = texts.select("lang", F.explode(F.split("text", "\n")).alias("text"))
-        filters = [self._propose(texts)]
+        text_bytes, whole = F.sum(F.octet_length("text")), Observation()
+        drawn = texts.observe(whole, text_bytes.alias("bytes")).sample(self.sample_fraction, seed=self.seed)
+        sample, (sample_bytes,) = stage_measuring(drawn, "sample", text_bytes)
+        filters, n_bytes = [self._propose(sample, sample_bytes)], whole.get.get("bytes") or 0
         is_failure = F.col("on_border") & (F.col("n_words") < self.max_words)
         while True:
-            counts = (
-                texts.mapInArrow(partial(_count_phrases, tuple(filters), self.max_words), _COUNTS)
-                .groupBy("lang", "phrase", "n_words", "on_border")
-                .agg(F.sum("count").alias("count"))
-                .where((F.col("count") >= self.min_count) | (F.col("n_words") == 0))
-            )
+            counts = _count_new_border(texts, n_bytes, tuple(filters), self.max_words, self.min_count)
             frequent, n_failures = stage_counting(counts, "phrases", is_failure)
             yield frequent
             if not n_failures:
                 return
-            failures = frequent.where(is_failure).selectExpr("lang", "phrase AS text")
-            filters.append(self._share(failures.mapInArrow(_hash_phrases, "hash long"), n_failures))
-            near_failures = partial(_clauses_that_gain, tuple(filters), self.max_words)
-            texts = stage(texts.mapInArrow(near_failures, texts.schema), "clauses")
+            filters.append(self._share(frequent.where(is_failure), n_failures))
+            near_failures = texts.mapInArrow(partial(_clauses_that_gain, tuple(filters), self.max_words), texts.schema)
+            texts, (n_bytes,) = stage_measuring(near_failures, "clauses", text_bytes)
 
-    def _propose(self, texts: DataFrame) -> Broadcast:
+    def _propose(self, sample: DataFrame, n_bytes: int) -> Broadcast:
         """The longest phrases need no proposing: they are counted whenever their parts are proposed."""
-        sample = texts.sample(self.sample_fraction, seed=self.seed)
-        counts = sample.mapInArrow(partial(_count_hashes, self.max_words - 1), "hash long, count long")
+        everything = sample.sparkSession.sparkContext.broadcast(~np.zeros(1, np.uint64))
         threshold = self.min_count * self.sample_fraction * self.lowering
-        proposed = counts.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= threshold)
-        return self._share(*stage_counting(proposed.select("hash"), "proposed"))
+        proposed = _count_new_border(sample, n_bytes, [everything], self.max_words - 1, threshold)
+        return self._share(*stage_counting(proposed.where("n_words > 0").select("hash"), "proposed"))
 
     def _share(self, hashes: DataFrame, n_hashes: int) -> Broadcast:
         """Build the filter on executors. Only its cells, at most ``filter_bytes`` of them, come to the driver."""
         cells = np.zeros(min(math.ceil((n_hashes + 1) / _PHRASES_PER_CELL), self.filter_bytes // 8), np.uint64)
-        marks = hashes.mapInArrow(partial(_mark_cells, len(cells)), "cell long, bits long")
+        marks = hashes.select("hash").mapInArrow(partial(_mark_cells, len(cells)), "cell long, bits long")
         marked = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
         cells[marked["cell"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
         return hashes.sparkSession.sparkContext.broadcast(cells)
 
 
+def _count_new_border(
+    texts: DataFrame, n_bytes: int, filters: Sequence[Broadcast], max_words: int, min_count: float
+) -> DataFrame:
+    """The phrases that reach the count, of those that only the last filter makes worth counting."""
+
+    def add_up(key: tuple[pa.Scalar, ...], bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases, counts = _totals(bundles)
+        kept = (counts >= min_count) | (pc.binary_length(phrases).to_numpy() == 0)
+        if kept.any():
+            yield _described(key[0], phrases.filter(kept), counts[kept], [shared.value for shared in filters])
+
+    buckets = max(math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
+    bundled = texts.mapInArrow(partial(_count_in_bundles, filters, max_words, buckets), _BUNDLES)
+    return bundled.groupBy("lang", "bucket").applyInArrow(add_up, _COUNTS)
+
+
 @dataclass(frozen=True)
 class _Clauses:
     """The words of some clauses with A to Z lowered, and each clause's language."""
@@ -111,14 +132,14 @@ class _Clauses:
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["_Clauses"]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
             data, text_bounds = flat_bytes(chunk["text"])
             data = np.frombuffer(data.tobytes().translate(_NORMAL_BYTES), np.uint8)
             bounds = np.sort(np.concatenate([text_bounds, np.flatnonzero(data == ord("\n"))]))
             rows = np.searchsorted(text_bounds[:-1], bounds[:-1], "right") - 1
             clauses = {"text": stretches(data, bounds, pa.large_string()), "row": rows}
             langs = chunk["lang"].dictionary_encode()
-            for part in text_chunks([pa.record_batch(clauses)]):
+            for part in text_chunks([pa.record_batch(clauses)], _TEXT_BYTES_AT_ONCE):
                 yield cls(Words.of(part["text"]), langs.take(part["row"]))
 
     def hashes(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -132,8 +153,8 @@ class _Clauses:
     def frontier(self, filters: Sequence[np.ndarray], max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, where the phrases start that only the last filter makes worth counting.
 
-        With them comes whether the phrase at each word is proposed. A phrase is worth counting if both
-        its longest parts are proposed, and proposed if it also passes a filter.
+        With them come the hashes at all words. A phrase is worth counting if both its longest
+        parts are proposed, and proposed if it also passes a filter.
         """
         size = len(self.words.ids)
         counted, counted_before = np.ones(size, bool), np.full(size, len(filters) > 1)
@@ -143,9 +164,20 @@ class _Clauses:
             proposed, proposed_before = np.zeros(size, bool), np.zeros(size, bool)
             passed_earlier = reduce(np.logical_or, earlier, False)
             proposed[starts], proposed_before[starts] = passed_earlier | last, passed_earlier & counted_before[starts]
-            yield starts[~counted_before[starts]], proposed
+            yield starts[~counted_before[starts]], hashes
             counted, counted_before = (parts & np.roll(parts, -1) for parts in (proposed, proposed_before))
 
+    def distinct(self, starts: np.ndarray, n_words: int, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One start of each distinct phrase among these, and its count. Words are compared, not hashes."""
+        numbers = langs[starts]
+        for step in range(n_words):
+            longer = numbers.astype(np.int64) * len(self.words.vocabulary) + self.words.ids[starts + step]
+            numbers = pa.array(longer).dictionary_encode().indices.to_numpy()
+        counts = np.bincount(numbers)
+        examples = np.empty(len(counts), np.int64)
+        examples[numbers] = starts
+        return examples[counts > 0], counts[counts > 0]
+
 
 def _hash_bytes(texts: pa.Array) -> np.ndarray:
     """The sum of one pseudo-random number for each byte and its place, which takes no Python object per text."""
@@ -173,47 +205,59 @@ def _mark_cells(n_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"cell": at, "bits": bits.view(np.int64)})
 
 
-def _count_hashes(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for clauses in _Clauses.read(batches):
-        for fits, hashes in clauses.hashes(max_words):
-            distinct, counts = np.unique(hashes[fits], return_counts=True)
-            yield pa.record_batch({"hash": distinct.view(np.int64), "count": counts})
-
-
-def _hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for phrases in _Clauses.read(batches):
-        starts, sizes = phrases.words.bounds[:-1], phrases.words.counts()
-        for n_words, (_, hashes) in enumerate(phrases.hashes(sizes.max()), 1):
-            yield pa.record_batch({"hash": hashes[starts[sizes == n_words]].view(np.int64)})
-
-
-def _count_phrases(
-    filters: Sequence[Broadcast], max_words: int, batches: Iterator[pa.RecordBatch]
+def _count_in_bundles(
+    filters: Sequence[Broadcast], max_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Counts for a few megabytes of text at a time, so a phrase on every line leaves as a few rows."""
+    """Rows of ``phrases``, one to a line, and their 32-bit ``counts``. A first pass counts the empty phrase too."""
     for clauses in _Clauses.read(batches):
-        words, rows = clauses.words, clauses.words.rows()
-        lengths = list(enumerate(clauses.frontier([shared.value for shared in filters], max_words), 1))
-        if len(filters) == 1:
-            lengths.append((0, (np.arange(len(rows)), np.ones(len(rows), bool))))
-        for n_words, (starts, proposed) in lengths:
-            numbers = clauses.langs.indices.take(rows[starts]).dictionary_encode().indices.to_numpy()
-            for step in range(n_words):
-                longer = numbers.astype(np.int64) * len(words.vocabulary) + words.ids[starts + step]
-                numbers = pa.array(longer).dictionary_encode().indices.to_numpy()
-            counts = np.bincount(numbers)
-            examples = np.empty(len(counts), np.int64)
-            examples[numbers] = starts
-            sizes = np.full(len(counts), n_words, np.int32)
-            yield pa.record_batch(
-                {
-                    "lang": clauses.langs.take(rows[examples]).cast(pa.string()),
-                    "phrase": words.joined(ranges(examples, sizes), sizes).cast(pa.string()),
-                    "n_words": sizes,
-                    "on_border": ~proposed[examples],
-                    "count": counts,
-                }
-            )
+        words, names = clauses.words, clauses.langs.dictionary
+        langs = np.repeat(clauses.langs.indices.to_numpy(), words.counts())
+        every_word = np.arange(len(langs) if len(filters) == 1 else 0), np.zeros(len(langs), np.uint64)
+        frontier, found = clauses.frontier([shared.value for shared in filters], max_words), []
+        for n_words, (starts, hashes) in enumerate(chain([every_word], frontier)):
+            starts, counts = clauses.distinct(starts, n_words, langs)
+            bundle = (scramble(hashes[starts]) % np.uint64(buckets)).view(np.int64) * len(names) + langs[starts]
+            found.append(np.array([bundle, starts, np.full_like(starts, n_words), counts]))
+        found = np.concatenate(found, axis=1)
+        bundle, starts, sizes, counts = found[:, np.argsort(found[0])]
+        bounds = np.append(np.flatnonzero(run_starts(bundle)), len(bundle))
+        phrases = words.joined(ranges(starts, sizes), sizes).cast(pa.string())
+        yield pa.record_batch(
+            {
+                "lang": names.take(bundle[bounds[:-1]] % len(names)),
+                "bucket": bundle[bounds[:-1]] // len(names),
+                "phrases": pc.binary_join(pa.ListArray.from_arrays(bounds, phrases), "\n"),
+                "counts": stretches(counts.astype("<u4").view(np.uint8), 4 * bounds).cast(pa.binary()),
+            }
+        )
+
+
+def _totals(bundles: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """A bucket's distinct phrases and their counts. It is merged as it arrives, so a hot phrase takes no room."""
+
+    def merged(parts: list[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+        encoded = pa.concat_arrays([phrases for phrases, _ in parts]).dictionary_encode()
+        totals = np.zeros(len(encoded.dictionary), np.int64)
+        np.add.at(totals, encoded.indices.to_numpy(), np.concatenate([counts for _, counts in parts], dtype=np.int64))
+        return encoded.dictionary, totals
+
+    parts = []
+    for batch in bundles:
+        if parts and sum(len(counts) for _, counts in parts) >= 2 * len(parts[0][1]):
+            parts = [merged(parts)]
+        parts.append((pc.split_pattern(batch["phrases"], "\n").flatten(), flat_bytes(batch["counts"])[0].view("<u4")))
+    return merged(parts)
+
+
+def _described(lang: pa.Scalar, phrases: pa.Array, counts: np.ndarray, filters: Sequence[np.ndarray]) -> pa.RecordBatch:
+    langs = pa.repeat(lang, len(phrases))
+    parsed = _Clauses(Words.of(phrases), langs.dictionary_encode())
+    starts, sizes, hashes = parsed.words.bounds[:-1], parsed.words.counts(), np.zeros(len(phrases), np.uint64)
+    for n_words, (_, of_length) in enumerate(parsed.hashes(sizes.max()), 1):
+        hashes[sizes == n_words] = of_length[starts[sizes == n_words]]
+    proposed = reduce(np.logical_or, (_passes(cells, hashes) for cells in filters), sizes == 0)
+    columns = [langs, phrases, sizes.astype(np.int32), counts, hashes.view(np.int64), ~proposed]
+    return pa.record_batch(columns, ["lang", "phrase", "n_words", "count", "hash", "on_border"])
 
 
 def _clauses_that_gain(
