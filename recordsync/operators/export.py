@@ -12,31 +12,51 @@ from recordsync.operators.extract import check_fields, concatenate, extract
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.storage import Folder, side_by_side
 
-_MARKER, _DONE = "_export.json", "_SUCCESS"
+_MARKER, _REPLACED = "_export.json", "_replaced"
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make the rows all that a Parquet reader finds in the folder, and return them as read back.
 
-    They are written to a hidden subfolder and then moved in, so a failed write leaves the earlier
-    output. That is never deleted: it moves to ``_replaced``, which readers skip. ``_SUCCESS`` is
-    absent while files move. A folder with any other content than an earlier export is refused.
+    A first export is committed by Spark itself. A later one is written to a hidden subfolder, which then
+    takes the whole folder's place in four renames, however many files there are. A reader finds all the
+    earlier rows, for a moment no folder, or all the new rows. The earlier output is never deleted: it moves
+    to ``_replaced``, which readers skip. A folder with any other content than an export is refused.
     """
-    folder, run = Folder(rows.sparkSession, path), uuid.uuid4().hex
-    if not folder.has(_MARKER):
-        if folder.names():
+    spark, columns = rows.sparkSession, list(partition_by) or None
+    finish_swap(spark, path)
+    folder = Folder(spark, path)
+    content = folder.names()
+    if _MARKER not in content:
+        if content:
             raise FileExistsError(f"{folder.path} is not empty and does not hold an export")
         folder.create_json(_MARKER, {"format": "parquet"})
-    staging = f"_staging/{run}"
-    rows.write.parquet(f"{folder.path}/{staging}", partitionBy=list(partition_by) or None)
-
-    def data_in(subfolder: str) -> list[str]:
-        return [name for name in folder.names(subfolder) if "=" in name or not name.startswith(("_", "."))]
-
-    if earlier := [_DONE] * folder.has(_DONE) + data_in("."):
-        folder.move(earlier, ".", f"_replaced/{run}")
-    folder.move(data_in(staging) + [_DONE] * folder.has(f"{staging}/{_DONE}"), staging, ".")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        rows.write.parquet(folder.path, mode="append", partitionBy=columns)
+    else:
+        staging, (parent, name) = f"_staging/{uuid.uuid4().hex}", folder.beside()
+        rows.write.parquet(f"{folder.path}/{staging}", partitionBy=columns)
+        folder.create_json(f"{staging}/{_MARKER}", {"format": "parquet"})
+        Folder(spark, parent).rename(f"{name}/{staging}", _successor(name))
+        finish_swap(spark, path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put a finished export in its folder's place, if a stopped run has left one waiting beside it."""
+    parent, name = Folder(spark, path).beside()
+    home, successor = Folder(spark, parent), _successor(name)
+    if not home.has(f"{successor}/{_MARKER}"):
+        return
+    if home.has(f"{name}/{_MARKER}"):
+        if home.has(f"{name}/{_REPLACED}"):
+            home.rename(f"{name}/{_REPLACED}", f"{successor}/{_REPLACED}")
+        home.rename(name, f"{successor}/{_REPLACED}/{uuid.uuid4().hex}")
+    home.rename(successor, name)
+
+
+def _successor(name: str) -> str:
+    """Only a complete export ever gets this name."""
+    return f".{name}.next"
 
 
 def export(source: DataFolder, object_name: str, folder: str, keep_range_id: bool = True, **options) -> DataFrame:

@@ -3,15 +3,17 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _WRITES_AT_ONCE = 4
+Written = TypeVar("Written")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -65,7 +67,7 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
+def side_by_side(spark: SparkSession, *writes: Callable[[], Written]) -> list[Written]:
     """Run independent writes at once, so that the tail of one does not leave executors idle.
 
     They share the caller's job group, and all have ended before any error is raised.
@@ -104,12 +106,18 @@ class Folder:
         """The bytes in all the folder's files."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
-    def move(self, names: Sequence[str], source: str, target: str) -> None:
-        """Move entries from one subfolder to another, which is made if need be."""
-        self._files.mkdirs(self._child(target))
-        for name in names:
-            if not self._files.rename(self._child(f"{source}/{name}"), self._child(f"{target}/{name}")):
-                raise OSError(f"Could not move {name} from {self.path}/{source} to {self.path}/{target}")
+    def beside(self) -> tuple[str, str]:
+        """The path of the folder that holds this one, and this one's name in it."""
+        path = self._files.makeQualified(self._hadoop_path(self.path))
+        if path.isRoot():
+            raise ValueError(f"{self.path} lies in no other folder")
+        return path.getParent().toString(), path.getName()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give an entry, with all that it holds, another name or place within the folder."""
+        self._files.mkdirs(self._child(target).getParent())
+        if self.has(target) or not self._files.rename(self._child(source), self._child(target)):
+            raise OSError(f"Could not move {self.path}/{source} to {self.path}/{target}")
 
     def read_json(self, name: str) -> dict | None:
         """The content of a state file, or None if there is no such file."""

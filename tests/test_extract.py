@@ -1,3 +1,4 @@
+from contextlib import suppress
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -6,10 +7,11 @@ from pyspark.sql import functions as F
 
 from recordsync import DataFolder, extract
 from recordsync.jobs import extracts
-from recordsync.operators.export import export, export_objects, publish
+from recordsync.operators.export import export, export_objects, finish_swap, publish
 from recordsync.operators.extract import concatenate, extract_range
 from recordsync.operators.paths import extract_paths
 from recordsync.operators.resumable import resumable_table_extract
+from recordsync.sources.storage import Folder
 from tests.helpers import bag, frame, plan_of, tuples, write_table
 
 
@@ -103,6 +105,30 @@ def test_other_readers_see_exactly_the_last_export(spark, data_dir, tmp_path, jo
     assert (tmp_path / "_SUCCESS").exists() and len(pq.read_table(next((tmp_path / "_replaced").iterdir()))) == 5
 
 
+@pytest.mark.parametrize(("renames", "found"), [(0, 20), (1, 20), (2, 20), (3, None), (4, 30)])
+def test_a_stop_in_mid_swap_shows_no_part_of_an_export_and_is_made_good(spark, tmp_path, monkeypatch, renames, found):
+    def rows_in(path):
+        return len(pq.read_table(path)) if path.exists() else None
+
+    def rename_until_stopped(*arguments):
+        if not next(allowed, False):
+            raise KeyboardInterrupt
+        rename(*arguments)
+
+    folder, rename, allowed = tmp_path / "export", Folder.rename, iter([True] * renames)
+    for size in (10, 20):
+        publish(spark.range(size), str(folder))
+    with monkeypatch.context() as patch, suppress(KeyboardInterrupt):
+        patch.setattr(Folder, "rename", rename_until_stopped)
+        publish(spark.range(0, 30, 1, 10), str(folder))
+    assert rows_in(folder) == found
+
+    finish_swap(spark, str(folder))
+    assert [path.name for path in tmp_path.iterdir()] == ["export"]
+    versions = [*sorted(map(rows_in, (folder / "_replaced").iterdir())), rows_in(folder)]
+    assert versions == ([10, 20, 30] if renames else [10, 20])
+
+
 def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not an export")
     with pytest.raises(FileExistsError):
