@@ -14,11 +14,13 @@ Supplied fields overwrite, even with null; the others keep their values.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +34,14 @@ from recordsync.operators.outcomes import mark_superseded, stamped
 from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.report import LoadReport
 from recordsync.operators.skew import latest, lookup
+from recordsync.sources.buckets import DEFAULT_BUCKET_RECORDS, BucketedTable
 from recordsync.sources.storage import stage
 from recordsync.sources.table import Table
 
-# What the load that last wrote a record's file did to it, stored beside the record's own columns.
-AUDIT_COLUMNS = ("_action", "_last_row_id", "_rows_applied", "_key_generated")
+# What the last load that named a record did to it, stored beside the record's own columns, with
+# the values for a record that a load has left alone.
+_UNTOUCHED = {"_action": "kept", "_last_row_id": None, "_rows_applied": 0, "_key_generated": False}
+AUDIT_COLUMNS = (*_UNTOUCHED, "_written_by")
 
 # A condition under which a row fails, over the input's columns, and the message for it.
 Rule = tuple[Column, str]
@@ -55,23 +60,68 @@ class TableLoad:
     folder: str
 
 
+@dataclass(frozen=True)
+class _Changes:
+    """What an attempt's accepted rows come to: per key, the new ``values`` of fields and audit columns."""
+
+    report: LoadReport[TableLoad]
+    values: DataFrame
+
+
 class TableLoader:
     """Loads into ``folder/records`` and keeps each load's outcomes under ``folder/loads``.
 
-    Until the first load the target's content is ``initial``. A load writes its outcomes
-    first, derives the new content from what it wrote, and commits that last. So the table
-    always agrees with the report, and a stopped run leaves the earlier table in place.
-    Parquet cannot be changed in place, so only an insert gets by without rewriting it.
+    Until the first load the target's content is ``initial``. That load lays the target out in
+    buckets of about ``bucket_records`` by the hash of the key. Every later one reads only the
+    buckets of its keys, and rewrites only those in which it changes a record.
+
+    A load writes its outcomes first, derives the new content from what it wrote, and commits that
+    last. So the table always agrees with the report, and a stopped run leaves the earlier table in place.
     """
 
-    def __init__(self, initial: DataFrame, folder: str, key: str = "id"):
+    def __init__(
+        self, initial: DataFrame, folder: str, key: str = "id", bucket_records: int = DEFAULT_BUCKET_RECORDS
+    ):
         check_fields(initial.columns, [key])
-        self.records = Table(initial.sparkSession, f"{folder}/records")
+        self.records = BucketedTable(initial.sparkSession, f"{folder}/records", key, bucket_records)
         self._initial, self._folder, self._key = initial, folder, key
+        self._pending: list[_Changes] | None = None
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The target as it is now, without audit columns.
+
+        Given a column of ``keys``, it may leave out records with other keys, and reads no other buckets than theirs.
+        """
+        records = self._stored(keys)
+        if self._pending:
+            rows = concatenate([records, _all_changes(self._pending)])
+            records = _apply(len(self._pending), rows, Window.partitionBy(named(self._key)))
+        return records.drop(*AUDIT_COLUMNS)
+
+    def audited(self, report: LoadReport[TableLoad]) -> DataFrame:
+        """The committed target, with the audit columns of the records that this attempt was the last to write.
+
+        ``_action`` is ``inserted``, ``updated`` or, for all other records, ``kept``.
+        """
+        is_own = F.col("_written_by") == _attempt_name(report)
+        audit = {name: F.when(is_own, F.col(name)).otherwise(value) for name, value in _UNTOUCHED.items()}
+        return self.records.read().withColumns(audit).drop("_written_by")
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit the loads of a ``with`` block together, rewriting each bucket once.
 
-    def read(self) -> DataFrame:
-        """The target as it is now, without audit columns."""
-        return self.records.read().drop(*AUDIT_COLUMNS) if self.records.exists() else self._initial
+        Each load sees those before it. If the block raises, none reaches the table, whatever its report says.
+        """
+        if self._pending is not None:
+            raise RuntimeError("This loader is already in a transaction")
+        self._pending = []
+        try:
+            yield
+            if self._pending:
+                self._commit(self._pending)
+        finally:
+            self._pending = None
 
     def load(
         self,
@@ -105,7 +155,7 @@ class TableLoader:
             fields = {name: named(name) for name in fields or offered}
         values = {name: value for name, value in fields.items() if name not in (self._key, ABSENT)}
         if not add_fields:
-            check_fields(self.read().columns, list(values))
+            check_fields(self._schema().names, list(values))
         if order_by is None:
             rows = stage(rows, "load-input")
         folder = f"{self._folder}/loads/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -126,18 +176,43 @@ class TableLoader:
         return replace(retried, held_back=judged.where("superseded_by IS NOT NULL"))
 
     def _attempt(self, load: TableLoad, attempt: int, rows: DataFrame, run_time: datetime | None) -> LoadReport:
-        current = self.read()
-        existing = current.select(named(load.key).alias("record_id"))
-        outcomes = _judge(_check_rows(rows, current.schema, load), existing, load).withColumn("attempt", F.lit(attempt))
+        target = self._schema()
+        checked = _check_rows(rows, target, load)
+        ids = stage(checked.selectExpr("row_id", "record_id", "problems IS NULL AS passes").distinct(), "load-ids")
+        stored = self._stored(ids.where("passes").select("record_id")).select(named(load.key).alias("record_id"))
+        added = (changes.report.outcomes.where("action = 'inserted'") for changes in self._pending or ())
+        existing = concatenate([stored, *(outcomes.select("record_id") for outcomes in added)])
+        outcomes = _judge(checked, ids, existing, load).withColumn("attempt", F.lit(attempt))
         written = Table(self.records.spark, load.folder).append(stamped(outcomes, run_time))
         report = LoadReport.of(load, attempt, written)
-        last_load = {"outcomes": load.folder, "attempt": attempt, **report.counts()}
-        if load.operation == "insert" and self.records.exists():
-            self.records.append(_merge(current.limit(0), report.successes, load), last_load=last_load)
+        changes = _Changes(report, _last_changes(report, target))
+        if self._pending is None:
+            self._commit([changes])
         else:
-            self.records.replace(_merge(current, report.successes, load), last_load=last_load)
+            self._pending.append(changes)
         return report
 
+    def _stored(self, keys: DataFrame | None) -> DataFrame:
+        if not self.records.exists():
+            return self._initial
+        if keys is None:
+            return self.records.read()
+        return self.records.read_around(keys.select(keys[0].try_cast(self._schema()[self._key].dataType)))
+
+    def _schema(self) -> T.StructType:
+        """The target's columns, found without listing its files."""
+        columns = [*(self.records.read([]) if self.records.exists() else self._initial).schema]
+        columns += [column for changes in self._pending or () for column in changes.values.schema["_change"].dataType]
+        distinct = {column.name: column for column in columns if column.name not in AUDIT_COLUMNS}
+        return T.StructType(list(distinct.values()))
+
+    def _commit(self, loads: Sequence[_Changes]) -> None:
+        accepted = (changes.report.successes for changes in loads)
+        keys = concatenate([rows.selectExpr("record_id AS key", "action = 'inserted' AS is_new") for rows in accepted])
+        last = loads[-1].report
+        last_load = {"outcomes": last.load.folder, "attempt": last.attempt, **last.counts()}
+        self.records.merge(_all_changes(loads), keys, partial(_apply, len(loads)), self._initial, last_load=last_load)
+
 
 def _over_records(rows: DataFrame) -> DataFrame:
     """Open up ``original_record`` for the caller's expressions; our own columns move into ``_row``."""
@@ -170,9 +245,8 @@ def _check_rows(rows: DataFrame, target: T.StructType, load: TableLoad) -> DataF
     )
 
 
-def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFrame:
+def _judge(checked: DataFrame, ids: DataFrame, existing: DataFrame, load: TableLoad) -> DataFrame:
     """Decide every row. Verdicts are reached on ids alone and joined to the wide rows by ``row_id``."""
-    ids = stage(checked.selectExpr("row_id", "record_id", "problems IS NULL AS passes").distinct(), "load-ids")
     passing = ids.where("passes").select("row_id", "record_id")
     if load.operation == "update":
         marked = lookup(passing, existing, ["record_id"], ["row_id"], "semi")
@@ -202,49 +276,49 @@ def _judge(checked: DataFrame, existing: DataFrame, load: TableLoad) -> DataFram
     )
 
 
-def _last_changes(accepted: DataFrame, target: T.StructType, load: TableLoad) -> DataFrame:
-    """Per id the values of its last accepted row as ``_new_<field>``, and whether it ``_is_new``."""
-    values = {
-        f"_new_{name}": value.try_cast(target[name].dataType) if name in target.names else value
+def _attempt_name(report: LoadReport[TableLoad]) -> str:
+    return f"{report.load.folder.rpartition('/')[2]}/{report.attempt}"
+
+
+def _last_changes(report: LoadReport[TableLoad], target: T.StructType) -> DataFrame:
+    """Per key one ``_change``: the values of its last accepted row, and the audit columns."""
+    load = report.load
+    values = (
+        (value.try_cast(target[name].dataType) if name in target.names else value).alias(name)
         for name, value in load.values.items()
-    }
-    changes = _over_records(accepted.where("record_id IS NOT NULL")).select(
-        F.col("_row.record_id").alias(load.key),
-        F.expr("_row.action = 'inserted' AS _is_new"),
+    )
+    audit = (
+        F.col("_row.action").alias("_action"),
         F.col("_row.row_id").alias("_last_row_id"),
+        F.expr("1L AS _rows_applied"),
         F.col("_row.key_generated").alias("_key_generated"),
-        *(value.alias(name) for name, value in values.items()),
     )
-    if load.operation == "insert":
-        return changes.selectExpr("*", "1L AS _rows_applied")
-    totals = (F.bool_or("_is_new").alias("_is_new"), F.count("*").alias("_rows_applied"))
-    return latest(changes, [load.key], ["_last_row_id"], *totals, columns=["_last_row_id", "_key_generated", *values])
-
-
-def _merge(current: DataFrame, accepted: DataFrame, load: TableLoad) -> DataFrame:
-    """The target with the accepted rows applied, plus the audit columns.
-
-    The outcomes already say which ids are new, so this needs no full outer join: a small
-    load is broadcast to the target, and an insert is not joined at all.
-    """
-    changes = _last_changes(accepted, current.schema, load)
-    if load.operation == "insert":
-        rows = concatenate([current, changes])
-    else:
-        rows = current.join(changes.where("NOT _is_new"), load.key, "left")
-        if load.operation == "upsert":
-            rows = concatenate([rows, changes.where("_is_new")])
-
-    def merged(name: str) -> Column:
-        if name not in load.values:
-            return named(name)
-        old = named(name) if name in current.columns else F.lit(None)
-        return F.when(F.isnull("_last_row_id"), old).otherwise(named(f"_new_{name}")).alias(name)
-
-    return rows.select(
-        *map(merged, dict.fromkeys([*current.columns, *load.values])),
-        F.expr("CASE WHEN _is_new THEN 'inserted' WHEN NOT _is_new THEN 'updated' ELSE 'kept' END AS _action"),
-        "_last_row_id",
-        F.expr("coalesce(_rows_applied, 0) AS _rows_applied"),
-        F.expr("_key_generated <=> true AS _key_generated"),
+    changes = _over_records(report.successes).select(
+        F.col("_row.record_id").alias("key"), F.struct(*values, *audit).alias("_change")
     )
+    change = F.col("_change").withField("_written_by", F.lit(_attempt_name(report)))
+    if load.operation != "insert":
+        totals = (F.expr("bool_or(_change._action = 'inserted') AS is_new"), F.count("*").alias("applied"))
+        changes = latest(changes, ["key"], ["_change._last_row_id"], *totals)
+        change = change.withField("_action", F.expr("if(is_new, 'inserted', 'updated')"))
+        change = change.withField("_rows_applied", F.col("applied"))
+    return changes.select(F.col("key").alias(load.key), change.alias("_change"))
+
+
+def _all_changes(loads: Sequence[_Changes]) -> DataFrame:
+    """The changes of all loads, those of the i-th in the column ``_change<i>``."""
+    return concatenate([load.values.withColumnRenamed("_change", f"_change{i}") for i, load in enumerate(loads)])
+
+
+def _apply(n_loads: int, rows: DataFrame, same_key: WindowSpec) -> DataFrame:
+    """The records that stored ones and changes come to. A key has at most one change from each load."""
+    names = [f"_change{i}" for i in range(n_loads)]
+    # The row of a change that inserts becomes the record, and that of any other change goes.
+    is_record = F.coalesce(*(F.col(name)["_action"] == "inserted" for name in names), F.lit(True))
+    spread = {name: F.first(name, ignorenulls=True).over(same_key) for name in names}
+    columns = {name: named(name) for name in rows.columns if name not in names}
+    for name in names:
+        for field in rows.schema[name].dataType.names:
+            columns[field] = F.when(F.isnotnull(name), F.col(name)[field]).otherwise(columns.get(field))
+    records = rows.withColumn("_is_record", is_record).withColumns(spread).where("_is_record")
+    return records.select(*(value.alias(name) for name, value in columns.items()))

@@ -19,7 +19,7 @@ def _values(fields: Sequence[str], name: str) -> Column:
 def back_up(loader: TableLoader, rows: DataFrame, fields: Sequence[str], order_by: str, backup: Table) -> DataFrame:
     """Before an update by these rows, store the ``original`` and ``loaded`` fields of each record that it changes."""
     loaded = latest(rows.select("id", order_by, _values(fields, "loaded")), ["id"], [order_by], columns=["loaded"])
-    original = loader.read().select("id", _values(fields, "original"))
+    original = loader.read(rows.select("id")).select("id", _values(fields, "original"))
     return backup.replace(original.join(loaded, "id").where("NOT original <=> loaded"))
 
 
@@ -30,7 +30,8 @@ def undo(loader: TableLoader, backup: DataFrame, conflicts: Table) -> DataFrame:
     as text. Returns the ``restored_count`` and ``conflict_count`` of each backed-up record.
     """
     fields = backup.schema["original"].dataType.names
-    records = stage(backup.join(loader.read().select("id", _values(fields, "present")), "id"), "undo")
+    current = loader.read(backup.select("id")).select("id", _values(fields, "present"))
+    records = stage(backup.join(current, "id"), "undo")
     versions = ("original", "loaded", "present")
     restores, conflicting, values, details = [], [], [], []
     for field in fields:

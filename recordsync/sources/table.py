@@ -29,10 +29,14 @@ def _commit_file(number: int) -> str:
 
 @dataclass(frozen=True)
 class Part:
-    """Files that are written but not yet visible to readers."""
+    """Files that are written but not yet visible to readers. Its ``subfolders``, if listed, can be replaced singly."""
 
     name: str
     schema: StructType
+    subfolders: Sequence[str] | None = None
+
+    def names(self) -> list[str]:
+        return [self.name] if self.subfolders is None else [f"{self.name}/{folder}" for folder in self.subfolders]
 
 
 class Table:
@@ -56,15 +60,18 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """Older parts that no reader of the current content needs, for a retention job."""
-        head = self._required_head()
-        stale = {name for name in self.folder.names() if name.isdigit()} - set(head["parts"])
-        return [self._path(name) for name in sorted(stale) if name < head["parts"][-1]]
+        live = set(self._required_head()["parts"])
+        in_use = {name.partition("/")[0] for name in live}
+        newest = max(in_use, default="")
+        whole = [name for name in self.folder.names() if name.isdigit() and name < newest and name not in in_use]
+        partly = [f"{name}/{folder}" for name in in_use - live for folder in self.folder.names(name) if "=" in folder]
+        return [self._path(name) for name in sorted(whole + partly) if name not in live]
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The current content, or some of its :meth:`paths`. Later commits do not change it."""
         head = self._required_head()
         schema = StructType.fromJson(head["schema"])
-        return self.spark.read.schema(schema).parquet(*(paths or self._live_paths(head)))
+        return self.spark.read.schema(schema).parquet(*(self._live_paths(head) if paths is None else paths))
 
     def replace(self, df: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
         """Make ``df`` the whole content, and return it as read back."""
@@ -77,21 +84,29 @@ class Table:
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Write the files of a new part without committing them."""
         head = self._head()
-        names = (f"{number:09d}" for number in count(int(head["parts"][-1]) + 1 if head else 1))
+        names = (f"{number:09d}" for number in count(head["number"] + 1 if head else 1))
         name = next(name for name in names if not self.folder.has(name))
         df.write.parquet(self._path(name), partitionBy=list(partition_by) or None)
         return Part(name, df.schema)
 
-    def commit(self, part: Part, replace: bool | int, **notes) -> DataFrame:
-        """Show a part to readers, in place of all other parts, of none, or of so many of the newest.
+    def extend(self, part: Part, df: DataFrame) -> None:
+        """Add rows to a part that is not yet committed."""
+        df.write.parquet(self._path(part.name), mode="append")
+
+    def commit(self, part: Part, replace: bool | int | Sequence[str], **notes) -> DataFrame:
+        """Show a part to readers, in place of all other parts, of none, of so many of the newest, or of these paths.
 
         Notes of earlier commits stay unless they are given again.
         """
         head = self._head() or {"number": 0, "parts": [], "notes": {}}
-        kept = [] if replace is True else head["parts"][: len(head["parts"]) - replace]
+        if isinstance(replace, int):
+            kept = [] if replace is True else head["parts"][: len(head["parts"]) - replace]
+        else:
+            replaced = set(replace)
+            kept = [name for name in head["parts"] if self._path(name) not in replaced]
         commit = {
             "number": head["number"] + 1,
-            "parts": [*kept, part.name],
+            "parts": [*kept, *part.names()],
             "notes": {**head["notes"], **notes},
             "schema": part.schema.jsonValue(),
         }
@@ -100,7 +115,7 @@ class Table:
 
     def read_part(self, part: Part) -> DataFrame:
         """The rows of one part, committed or not."""
-        return self.spark.read.schema(part.schema).parquet(self._path(part.name))
+        return self.spark.read.schema(part.schema).parquet(*map(self._path, part.names()))
 
     def _path(self, name: str) -> str:
         return f"{self.folder.path}/{name}"

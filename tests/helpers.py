@@ -1,13 +1,16 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,3 +76,30 @@ def assert_same_rows(result: DataFrame, sql: str, folder) -> int:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Collects the DataFrames that are written as Parquet within a ``with`` block."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noted_write):
+        yield frames
+
+
+def shuffled(df: DataFrame, column: str) -> tuple[int, int]:
+    """Run a plan, and return the rows and bytes in the shuffles of whatever is made from this column."""
+    df.collect()
+    rows, size, waiting = 0, 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange" and f"{column}#" in node.toString():
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+            size += node.metrics().apply("dataSize").value()
+        children = node.children()
+        waiting += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return rows, size

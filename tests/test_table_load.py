@@ -7,7 +7,7 @@ from recordsync import Table, TableLoader
 from recordsync.jobs import feed, relations
 from recordsync.sources.csv_files import write_csv
 from recordsync.sources.data_folder import DataFolder
-from tests.helpers import bag, dicts, frame, plan_of, tuples, utc, write_table
+from tests.helpers import bag, dicts, frame, tuples, utc, write_table
 
 TARGET = "id string, name string, staff bigint"
 
@@ -121,15 +121,6 @@ def test_a_later_insert_only_appends(loader):
     ]
 
 
-@pytest.mark.parametrize("operation", ["insert", "update", "upsert"])
-def test_a_small_load_does_not_shuffle_the_records_of_a_large_target(spark, tmp_path, monkeypatch, operation):
-    loader = TableLoader(spark.range(10**7).selectExpr("id", "string(id) AS name"), str(tmp_path))
-    plans = []
-    monkeypatch.setattr(loader.records, "replace", lambda records, **notes: plans.append(plan_of(records)))
-    loader.load([{"id": 1, "name": "known"}, {"id": -1, "name": "new"}], operation)
-    assert "Range (0, 10000000" in plans[0] and "SortMergeJoin" not in plans[0]
-
-
 def test_a_stopped_load_leaves_the_earlier_table(loader, monkeypatch):
     loader.load([{"id": "a", "name": "first"}], "update")
     before = bag(loader.read())
