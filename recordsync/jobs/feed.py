@@ -18,7 +18,9 @@ from recordsync.operators.preparation import (
 )
 from recordsync.operators.report import LoadReport
 from recordsync.operators.table_load import TableLoader
+from recordsync.operators.two_way import synchronise
 from recordsync.operators.undo import back_up, undo
+from recordsync.sources.buckets import DEFAULT_BUCKET_RECORDS
 from recordsync.sources.csv_files import MALFORMED, read_csv
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.schemas import TABLE_SCHEMAS
@@ -38,15 +40,15 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_feed(
-    spark: SparkSession, data_dir: str, out_dir: str | None, operation: str, batch_size: int
+    spark: SparkSession, data_dir: str, out_dir: str | None, operation: str, batch_size: int, bucket_records: int
 ) -> tuple[LoadReport, DataFrame]:
     check_load(operation, batch_size)
     feed = _feed(spark, data_dir)
-    loader = TableLoader(_accounts(spark, data_dir), output_folder(spark, out_dir, "accounts"))
+    loader = TableLoader(_accounts(spark, data_dir), output_folder(spark, out_dir, "accounts"), "id", bucket_records)
     report = loader.load(
         feed, operation, batch_size, order_by="row_id", fields=SUPPLIED_COLUMNS, source_name="account_feed"
     )
-    return report, loader.records.read()
+    return report, loader.audited(report)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,31 +93,43 @@ def load_parent_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_insert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    bucket_records: int = DEFAULT_BUCKET_RECORDS,
 ) -> DataFrame:
     """Insert the feed into the accounts, and return what became of each row."""
-    report, _ = _load_feed(spark, data_dir, out_dir, "insert", batch_size)
+    report, _ = _load_feed(spark, data_dir, out_dir, "insert", batch_size, bucket_records)
     return report.outcomes.select("row_id", "batch_no", "success", "error_message", "record_id", "created_date")
 
 
 def load_update(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    bucket_records: int = DEFAULT_BUCKET_RECORDS,
 ) -> DataFrame:
     """Update existing accounts from the feed, and return them with the rows that changed each."""
-    _, accounts = _load_feed(spark, data_dir, out_dir, "update", batch_size)
+    _, accounts = _load_feed(spark, data_dir, out_dir, "update", batch_size, bucket_records)
     return accounts.selectExpr(
         "id", *SUPPLIED_COLUMNS, "employees", "_last_row_id AS last_row_id", "_rows_applied AS rows_applied"
     )
 
 
 def load_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    bucket_records: int = DEFAULT_BUCKET_RECORDS,
 ) -> DataFrame:
     """Upsert the feed into the accounts, and return them with what the load did to each.
 
     ``record_key`` names a record by its id or, if the id was generated, by the row that made it.
     """
-    _, accounts = _load_feed(spark, data_dir, out_dir, "upsert", batch_size)
+    _, accounts = _load_feed(spark, data_dir, out_dir, "upsert", batch_size, bucket_records)
     return accounts.selectExpr(
         "if(_key_generated, concat('row:', _last_row_id), concat('id:', id)) AS record_key",
         "id",
@@ -184,14 +198,28 @@ def load_undo(
     """Update the accounts from the feed in two loads, divided at ``cutoff``, and take the first one back.
 
     Fields that the second load changed again are spared, and written to ``conflicts``.
+    The three loads are committed together, so the table is written once.
     """
     folder = output_folder(spark, out_dir, "accounts")
     loader = TableLoader(DataFolder(spark, data_dir).records("Account"), folder)
     feed, is_first = _feed(spark, data_dir), F.col("received_at") < cutoff
     first, second = (feed.where(part).select("row_id", "id", *SUPPLIED_COLUMNS) for part in (is_first, ~is_first))
     backup = back_up(loader, first, SUPPLIED_COLUMNS, "row_id", Table(spark, f"{folder}/backup"))
-    for rows in (first, second):
-        loader.load(rows, "update", order_by="row_id")
-    counts = undo(loader, backup, Table(spark, f"{folder}/conflicts"))
+    with loader.transaction():
+        for rows in (first, second):
+            loader.load(rows, "update", order_by="row_id")
+        counts = undo(loader, backup, Table(spark, f"{folder}/conflicts"))
     accounts = loader.read().select("id", *SUPPLIED_COLUMNS).join(counts, "id", "left")
     return accounts.fillna(0, ["restored_count", "conflict_count"])
+
+
+def sync_both_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the edits of the accounts and of the upstream feed since ``accounts_before``, field by field.
+
+    Upstream's edits are upserted, and the accounts' own are written out for upstream. Where both
+    changed a field, the account keeps its value and the conflict is written out.
+    """
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, out_dir, "accounts")
+    loader = TableLoader(data.records("Account"), folder)
+    counts = synchronise(loader, data.table("accounts_before"), data.table("account_feed"), SUPPLIED_COLUMNS, folder)
+    return loader.read().select("id", *SUPPLIED_COLUMNS).join(counts, "id", "left").fillna(0, counts.columns[1:])

@@ -7,6 +7,7 @@ from recordsync.functions.text import normal_text, normal_phone
 from recordsync.operators.extract import extract
 from recordsync.operators.migration import migrate_accounts
 from recordsync.operators.relations import duplicate_groups, merge_groups, orphans, top_parents
+from recordsync.operators.restore import restore_deleted
 from recordsync.operators.skew import lookup
 from recordsync.operators.table_load import TableLoader
 from recordsync.sources.data_folder import DataFolder
@@ -14,6 +15,8 @@ from recordsync.sources.storage import output_folder, stage
 from recordsync.sources.table import Table, replace_tables
 
 MERGED_COLUMNS = ("account_id", "first_name", "last_name", "email", "phone", "birthdate")
+# The column in which each object points to an account.
+ACCOUNT_REFERENCES = {"Account": "parent_id", "Contact": "account_id", "Opportunity": "account_id"}
 
 
 def account_top_parents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,8 +55,24 @@ def merge_duplicate_contacts(spark: SparkSession, data_dir: str, out_dir: str |
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts, contacts and opportunities that point to an account that does not exist."""
     data = DataFolder(spark, data_dir)
-    links = {"Account": "parent_id", "Contact": "account_id", "Opportunity": "account_id"}
-    return orphans(data.records("Account"), {name: (data.records(name), column) for name, column in links.items()})
+    links = {name: (data.records(name), column) for name, column in ACCOUNT_REFERENCES.items()}
+    return orphans(data.records("Account"), links)
+
+
+def restore_deleted_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring back the accounts that only ``accounts_before`` has, and relink what points to them.
+
+    Each object's new table is in ``<out_dir>/<object>/records``. Returns every record that was written, with
+    the account that it now is or names. A second run into the same folder finds nothing left to do.
+    """
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, out_dir, "restore")
+    loaders = {name: TableLoader(data.records(name), f"{folder}/{name}") for name in ACCOUNT_REFERENCES}
+    written = restore_deleted(data.table("accounts_before"), "Account", loaders, ACCOUNT_REFERENCES, folder)
+    values = ("name", "industry", "annual_revenue")
+    accounts = loaders["Account"].read(written.select("new_id")).selectExpr("id AS new_id", *values)
+    return lookup(written, accounts, ["new_id"], ["id"], "inner").selectExpr(
+        "object_name", "id", "action", "old_id AS old_account_id", "new_id AS new_account_id", *values
+    )
 
 
 def migrate_with_new_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -244,7 +244,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     for name, rows in tables.items():
         for part in (0, 1):
             write_table(folder, name, rows[part::2], part)
-    write_table(folder, "accounts_before", inventor.accounts()[::2])
+    earlier = inventor.accounts()
+    named = {row["account_id"] for row in tables["contacts"]} | {"deleted without a trace"}
+    deleted = sorted(named - {None, *(row["id"] for row in earlier)})
+    write_table(folder, "accounts_before", earlier[::2] + [row | {"id": key} for row, key in zip(earlier, deleted)])
     write_table(folder, "orders", arrow(inventor.orders(), ORDERS))
     write_table(folder, "customer", arrow([(0, "HOME"), (1, None), (2, "home"), (3, "HOME"), (4, "IDLE")], CUSTOMER))
 
