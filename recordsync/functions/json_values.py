@@ -5,6 +5,8 @@ number ``1e400`` becomes the string ``"1e400:"``, and the string ``"abc"`` becom
 Any value can then be read as text, its first character tells its kind, and no digit is lost.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,7 +106,12 @@ def compact_elements(json_object: Column, member: str) -> Column:
 _METADATA_KEY = f'"{METADATA}":(?<=[{{,]"{METADATA}":)'
 _STRING = f'"{_CHARACTERS}"'
 _FLAT_VALUE = rf'(?:\{{(?:{_STRING}(?<!"{METADATA}")|[^"{{}}]++)*+\}}|{_STRING}|[^"{{}}\[\],]++)'
-_TOKEN = rf'{_STRING}:?|[{{}}\[\],]|[^"{{}}\[\],]++'
+# A metadata name with any comma before it, a bracket or comma, or all that lies between such.
+_TOKEN = rf',?"{METADATA}":|[{{}}\[\],]|(?:{_STRING}|[^"{{}}\[\],]++)++'
+# Tokens are walked in runs of these lengths, each run within a longer one.
+_RUNS = (64**4, 64**3, 64**2, 64)
+# Stands where the first member of an object was removed. JSON has no bare control characters.
+_GAP = "\x01"
 
 
 def without_metadata(compact_json: Column) -> Column:
@@ -122,23 +129,45 @@ def without_metadata(compact_json: Column) -> Column:
 
 
 def _walk_tokens(compact_json: Column) -> Column:
-    """Copy tokens, skipping each metadata member; ``depth`` is null outside of one."""
-
-    def step(state: Column, token: Column) -> Column:
-        text, removed, depth = state["text"], state["removed"], state["depth"]
-        starts = depth.isNull() & (token == f'"{METADATA}":')
-        ends = (depth == 0) & token.isin(",", "}")
-        nesting = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
-        kept = (
-            F.when(ends & (token == "}"), F.concat(F.rtrim(text, F.lit(",")), token))
-            .when(starts | depth.isNotNull(), text)
-            .otherwise(F.concat(text, token))
-        )
-        next_depth = F.when(starts, 0).when(~ends, depth + nesting)
-        return F.struct(
-            kept.alias("text"), (removed + starts.cast("int")).alias("removed"), next_depth.alias("depth")
-        )
-
-    tokens = F.regexp_extract_all(compact_json, F.lit(_TOKEN), F.lit(0))
-    start = F.expr("CAST(('', 0, NULL) AS STRUCT<text: STRING, removed: INT, depth: INT>)")
-    return F.aggregate(tokens, start, step, lambda state: state.dropFields("depth"))
+    """Copy tokens, skipping each metadata member."""
+
+    def walk(tokens: Column) -> Column:
+        return _walk_run(tokens, F.lit(None).cast("int"), _RUNS, closed)
+
+    def closed(state: Column) -> Column:
+        text = F.regexp_replace(state["text"], f"{_GAP},?", "")
+        return F.struct(text.alias("text"), state["removed"].alias("removed"))
+
+    return F.transform(F.array(F.regexp_extract_all(compact_json, F.lit(_TOKEN), F.lit(0))), walk)[0]
+
+
+def _walk_run(tokens: Column, depth: Column, runs: Sequence[int], finish: Callable[[Column], Column]) -> Column:
+    """What ``finish`` makes of the state after these tokens. ``depth`` is null outside of a metadata member.
+
+    Appending to a text copies it. So shorter runs build texts of their own, and no text is appended to over 64 times.
+    """
+    start = _state(F.lit(""), F.lit(0), depth)
+    if not runs:
+        return F.aggregate(tokens, start, _step, finish)
+
+    def append_run(state: Column, first: Column) -> Column:
+        def appended(run: Column) -> Column:
+            return _state(F.concat(state["text"], run["text"]), state["removed"] + run["removed"], run["depth"])
+
+        return _walk_run(F.slice(tokens, first, runs[0]), state["depth"], runs[1:], appended)
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(tokens), F.lit(runs[0])), start, append_run, finish)
+
+
+def _step(state: Column, token: Column) -> Column:
+    depth, name = state["depth"], f'"{METADATA}":'
+    is_outside = depth.isNull() | ((depth == 0) & token.isin(",", "}", f",{name}"))
+    starts = is_outside & token.isin(name, f",{name}")
+    kept = F.when(~is_outside | (token == f",{name}"), "").when(starts, _GAP).otherwise(token)
+    nesting = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+    next_depth = F.when(starts, 0).when(~is_outside, depth + nesting)
+    return _state(F.concat(state["text"], kept), state["removed"] + starts.cast("int"), next_depth)
+
+
+def _state(text: Column, removed: Column, depth: Column) -> Column:
+    return F.struct(text.alias("text"), removed.alias("removed"), depth.alias("depth"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.results import error_message
 from recordsync.operators.batches import cut_load_batches, pack_records, valid_loads
+from recordsync.operators.key_filter import join_few
 from recordsync.operators.sequence import plan_slices
 from recordsync.operators.skew import latest, lookup
 from recordsync.plans.ranges import RangePlan
 from recordsync.sources.data_folder import DataFolder
-from recordsync.sources.storage import stage
 from recordsync.sources.table import Table
 
 BATCH = ["load_id", "batch_no"]
@@ -138,16 +138,11 @@ class LoadLog:
 
     def with_records(self, outcomes: DataFrame) -> DataFrame:
         """Add each row's whole ``original_record``."""
-        records = pack_records(self.rows.drop("load_id"), "row_id")
-        return outcomes.drop("original_record").join(records, "row_id")
+        return outcomes.drop("original_record").join(self._records(), "row_id")
 
     def pick_records(self, outcomes: DataFrame) -> DataFrame:
-        """Like :meth:`with_records`, for the outcomes of a small share of the rows.
-
-        They are written first. Spark then knows their size, and if that is small enough to
-        broadcast it picks the records where they are scanned instead of shuffling them all.
-        """
-        return self.with_records(stage(outcomes, "picked-rows"))
+        """Like :meth:`with_records`, for a small share of the rows: the other records stay where they are scanned."""
+        return join_few(outcomes.drop("original_record"), self._records(), "row_id")
 
     def write_attempts(self, table: Table, last_attempt: int | None = None) -> list[DataFrame]:
         """Write the outcomes of attempt after attempt, and return those of each as read back.
@@ -168,6 +163,9 @@ class LoadLog:
             attempts.append(table.append(for_table(self.retry(attempts[-1], attempt))))
         return attempts
 
+    def _records(self) -> DataFrame:
+        return pack_records(self.rows.drop("load_id"), "row_id")
+
     def _outcomes(self, batched: DataFrame, attempt: int) -> DataFrame:
         paired = pair_results(batched, last_responses(self.responses, attempt))
         return paired.withColumn("attempt", F.lit(attempt))

@@ -13,6 +13,7 @@ from recordsync.functions.json_values import (
     untagged,
     without_metadata,
 )
+from recordsync.operators.key_filter import drop_copies
 from recordsync.sources.pages import (
     distinct_pages,
     parse_pages,
@@ -78,7 +79,7 @@ def clean_records(pages: DataFrame) -> DataFrame:
     ``removed`` counts the metadata members taken out, ``field_count`` the top-level
     members that are left.
     """
-    distinct = distinct_pages(pages.select("page_id", "body"))
+    distinct = drop_copies(pages.select("page_id", "body"), "page_id")
     parsed = parse_pages(distinct.withColumn("text", F.col("body")), T.StructType().add("Id", T.StringType()))
     paired = F.arrays_zip(F.col("records.Id").alias("id"), compact_elements(F.col("text"), "records").alias("text"))
     records = parsed.where("readable").select("page_id", F.posexplode(paired).alias("pos", "record"))

@@ -1,6 +1,7 @@
 import json
 import random
 import re
+import time
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -188,3 +189,21 @@ def test_metadata_goes_at_any_depth_and_nothing_else_does(spark):
     texts = [json.dumps(value, separators=(",", ":")) for value in values]
     for value, cleaned in zip(values, apply(spark, without_metadata, texts)):
         assert (json.loads(cleaned["text"]), cleaned["removed"]) == strip(value), value
+
+
+def test_repeated_metadata_members_go_with_their_commas(spark):
+    # JSON with repeated names, made up for the test.
+    texts = ['{"attributes":[1],"attributes":{"a":{}},"n":1,"attributes":[]}', '{"attributes":[],"attributes":[]}']
+    assert [tuple(cleaned.values()) for cleaned in apply(spark, without_metadata, texts)] == [('{"n":1}', 3), ("{}", 2)]
+
+
+def test_nested_metadata_is_removed_in_linear_time(spark):
+    def seconds(children):
+        value = {"list": [{"attributes": {"urls": [n]}, "Name": "x" * 60} for n in range(children)]}
+        text, start = json.dumps(value, separators=(",", ":")), time.perf_counter()
+        (cleaned,) = apply(spark, without_metadata, [text])
+        taken = time.perf_counter() - start
+        assert (json.loads(cleaned["text"]), cleaned["removed"]) == strip(value)
+        return taken
+
+    assert seconds(50_000) < 20 * seconds(5_000)
