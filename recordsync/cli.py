@@ -20,6 +20,7 @@ from recordsync.operators.extract import extract
 from recordsync.operators.table_load import TableLoader
 from recordsync.plans.ranges import DEFAULT_RANGES, SPLITS
 from recordsync.session import build_session
+from recordsync.sources.buckets import DEFAULT_BUCKET_RECORDS
 from recordsync.sources.client import DEFAULT_CONCURRENCY
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.table import Table
@@ -78,6 +79,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _typed_value(text: str, annotation):
     """The text as the type that a job's parameter declares. A time without a zone is in UTC."""
     kind = (get_args(annotation) or (annotation,))[0]
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"Expected true or false, not {text!r}")
+        return text.lower() == "true"
     value = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
     return value.replace(tzinfo=value.tzinfo or timezone.utc) if isinstance(value, datetime) else value
 
@@ -120,11 +125,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.fields:
             rows = extract(rows, [*args.fields, order_by] if order_by else args.fields)
         options = {"order_by": order_by, "parent_field": args.parent_field, "folder": args.out}
+        options |= {"consecutive": args.consecutive, "lanes": args.lanes}
         report = loader.load(args.object, rows, args.operation, args.batch_size, **options)
     elif args.parent_field:
         raise ValueError("A table has no locks to wait for, so --parent-field needs --connect")
     else:
-        loader = TableLoader(_source(spark, args).records(args.object), args.out)
+        loader = TableLoader(_source(spark, args).records(args.object), args.out, bucket_records=args.bucket_records)
         report = loader.load(
             rows, args.operation, args.batch_size, order_by=order_by, fields=args.fields, source_name=args.input
         )
@@ -227,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     sub.add_argument("--order-by", help="integer column that orders the rows")
     sub.add_argument("--fields", nargs="+", help="columns to supply; by default all")
+    sub.add_argument("--bucket-records", type=int, default=DEFAULT_BUCKET_RECORDS, help="size of a table's buckets")
+    sub.add_argument("--consecutive", action="store_true", help="send plain slices of the input, in waves")
+    sub.add_argument("--lanes", type=int, help="sessions that share the records with several rows")
     sub.add_argument("--parent-field", help="field whose equal values are batched together, such as AccountId")
     sub.add_argument("--retries", type=int, default=0, help="how often to load the failed rows again")
     return parser

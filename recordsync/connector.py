@@ -27,16 +27,17 @@ from recordsync.operators.service_extract import (
     service_pages,
     split_type,
 )
-from recordsync.operators.service_load import SERVICE_KEY, plan_batches, plan_consecutive_batches, send_attempt
+from recordsync.operators.service_load import plan_batches, plan_waves, send_attempt, stored_lanes
 from recordsync.operators.skew import latest
+from recordsync.plans.compound import CompoundPlan
 from recordsync.plans.cuts import check_range_count
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan, from_text
-from recordsync.sources.client import DEFAULT_CONCURRENCY, Connect, Request, literal
+from recordsync.sources.client import DEFAULT_CONCURRENCY, SERVICE_KEY, Connect, Request, literal
 from recordsync.sources.pages import parse_pages, typed_records, with_column_names
 from recordsync.sources.storage import Folder, output_folder, scratch_folder
 from recordsync.sources.table import Table
 
-_ONE_RANGE = RangePlan(SERVICE_KEY, T.StringType(), ())
+_ONE_RANGE = CompoundPlan(RangePlan(SERVICE_KEY, T.StringType(), ()))
 _MODIFIED = "ModifiedDate"
 # Each session gets this many ranges between two commits: enough to even out their sizes.
 _RANGES_PER_SESSION = 4
@@ -51,6 +52,7 @@ class ServiceLoad:
     batch_size: int
     parent_field: str | None
     consecutive: bool
+    lanes: int
     folder: str
 
     def written_record(self, rows: DataFrame) -> Column:
@@ -103,8 +105,9 @@ class Connector:
         field is a nested query, the schema is inferred as in :meth:`query`.
 
         With a ``partition_field`` each range is one query in one task. Ranges have equal
-        widths, unless ``balance`` has the service count them to even out their sizes, or
-        ``cuts`` are given. They are read at different moments, so split on a field that does
+        widths, unless ``cuts`` are given or ``balance`` has the service count them to even out
+        their sizes. Balancing also divides, by their ids, the records that share one value of the
+        field. Ranges are read at different moments, so split on a field that does
         not change. The pages land in ``folder``, ``ranges_per_step`` ranges at a time; giving the
         folder of a stopped extract fetches only the steps that it lacks, and that of a finished one
         starts a new extract beside it.
@@ -119,12 +122,12 @@ class Connector:
         types = [self._path_type(object_name, path, relations or {}) for path in paths] if is_flat else []
         request = Request(object_name, fields, where, partition_field)
 
-        def make_plan() -> RangePlan:
+        def make_plan() -> CompoundPlan:
             if partition_field is None or (num_ranges == 1 and cuts is None):
                 return _ONE_RANGE
             field = described[partition_field]
             if cuts is not None:
-                return RangePlan(partition_field, split_type(field), tuple(sorted(set(cuts))))
+                return CompoundPlan(RangePlan(partition_field, split_type(field), tuple(sorted(set(cuts)))))
             return plan_service_ranges(self._client, request, field, num_ranges, balance)
 
         pages = self._land(request, make_plan, folder, ranges_per_step)
@@ -179,15 +182,17 @@ class Connector:
         order_by: str | None = None,
         parent_field: str | None = None,
         consecutive: bool = False,
+        lanes: int | None = None,
         folder: str | None = None,
     ) -> LoadReport[ServiceLoad]:
         """Insert, update or upsert the rows, whose columns are the service's fields, in batches.
 
         ``order_by`` names an integer column that orders the rows and is not sent. The rows for one
         record are sent in that order; to that end records with several rows get batches of their
-        own. With ``consecutive`` the batches are plain slices of the input instead, and those that
-        share a record wait for each other. Rows with the same ``parent_field`` are batched
-        together, so that fewer batches wait for that parent's lock.
+        own, in so many ``lanes`` that go out side by side, by default one for each session. With
+        ``consecutive`` the batches are plain slices of the input instead, and go out in waves: each
+        after the batches with earlier rows for its records. Rows with the same ``parent_field``
+        are batched together, so that fewer batches wait for that parent's lock.
 
         The input, journal and outcomes are kept in ``folder``. Giving the same rows and the folder
         of a stopped load finishes that load; a folder that holds any other load is refused.
@@ -196,9 +201,10 @@ class Connector:
         if consecutive and parent_field:
             raise ValueError("Batches cannot be both consecutive and grouped by parent")
         request = [object_name, operation, batch_size, parent_field, consecutive]
-        load = ServiceLoad(*request, output_folder(self.spark, folder, "load"))
         rows = ordered_input(self.spark, data, order_by)
         check_fields(rows.schema["original_record"].dataType.names, [parent_field] if parent_field else [])
+        home = Folder(self.spark, output_folder(self.spark, folder, "load"))
+        load = ServiceLoad(*request, stored_lanes(home, lanes, self.concurrency), home.path)
         rows, kept = rows if order_by is None else distinct_rows(rows), Table(self.spark, f"{load.folder}/input")
         has_order = order_by is not None or not isinstance(data, DataFrame)
         if not kept.exists():
@@ -258,9 +264,9 @@ class Connector:
         return column_type(self.describe(object_name)[path[-1]])
 
     def _land(
-        self, request: Request, make_plan: Callable[[], RangePlan], folder: str | None, ranges_per_step: int | None
+        self, request: Request, make_plan: Callable[[], CompoundPlan], folder: str | None, ranges_per_step: int | None
     ) -> DataFrame:
-        def fetch(plan: RangePlan, first: int, last: int) -> DataFrame:
+        def fetch(plan: CompoundPlan, first: int, last: int) -> DataFrame:
             requests = range_requests(request, plan, first, last)
             return service_pages(self.spark, self._connect, requests, self.concurrency)
 
@@ -268,7 +274,7 @@ class Connector:
         tables = (Table(self.spark, f"{folder}/extract-{number}") for number in count(1))
         table = next(table for table in tables if not table.notes().get("done"))
         identity = {"query": request.text(), "field": request.partition_field}
-        run = ResumableExtract(table, identity, make_plan, fetch, require_complete)
+        run = ResumableExtract(table, identity, make_plan, fetch, require_complete, CompoundPlan)
         return run.run(ranges_per_step or _RANGES_PER_SESSION * self.concurrency).select("page_id", "body")
 
     def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame, home: str) -> LoadReport[ServiceLoad]:
@@ -278,11 +284,11 @@ class Connector:
         )
         key = load.written_record(rows)
         if load.consecutive:
-            batched = plan_consecutive_batches(rows, loads, key)
+            steps = plan_waves(rows, loads, key)
         else:
             parent = F.col("original_record")[load.parent_field] if load.parent_field else None
-            batched = plan_batches(rows, loads, key, parent, load.batch_size)
-        outcomes = send_attempt(batched, load.object_name, self._connect, home, attempt, self.concurrency)
+            steps = [plan_batches(rows, loads, key, load.lanes, parent)]
+        outcomes = send_attempt(steps, load.object_name, self._connect, home, attempt, self.concurrency)
         return LoadReport.of(load, attempt, outcomes.drop("load_id"))
 
 

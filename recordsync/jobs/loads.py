@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from recordsync.functions.payloads import payload
 from recordsync.functions.text import field_name
 from recordsync.operators import recovery
-from recordsync.operators.batches import cut_batches_by_parent, judge_loads
+from recordsync.operators.batches import cut_batches_by_parent, cut_load_batches, judge_loads
 from recordsync.operators.extract import concatenate
 from recordsync.operators.matching import match_by_email
 from recordsync.operators.outcomes import OUTCOME_COLUMNS, LoadLog, count_outcomes, final_outcomes, stamped
 from recordsync.operators.preparation import split_by_description
+from recordsync.operators.waves import schedule_waves
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.storage import computed_once, output_folder
 from recordsync.sources.table import Table, replace_tables
@@ -62,6 +63,20 @@ def load_batches_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("row_id", "load_id", "account_id", "batch_no", "pos", "batch_rows", "contended")
 
 
+def load_batch_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each load's batches with their predecessors, and the wave in which they can go out side by side."""
+    log = _log(spark, data_dir)
+    batched = cut_load_batches(log.rows.select("row_id", "load_id", "id"), log.loads, log.slices)
+    schedule = Table(spark, output_folder(spark, out_dir, "schedule")).replace(schedule_waves(batched, "id"))
+    return schedule.selectExpr(
+        "load_id",
+        "batch_no",
+        "bigint(batch_rows) AS batch_rows",
+        "bigint(size(predecessors)) AS predecessor_count",
+        "int(wave) AS wave",
+    )
+
+
 def load_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every row its batch and position, and the verdict that came back at that position."""
     return _log(spark, data_dir).first_attempt().select("row_id", "load_id", "batch_no", "pos", "status", "record_id")
@@ -116,7 +131,7 @@ def load_retry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     log, folder = _log(spark, data_dir), output_folder(spark, out_dir, "retry")
     _, second = log.write_attempts(Table(spark, f"{folder}/outcomes"), last_attempt=2)
     placed = second.select("row_id", "load_id", "operation", "batch_no")
-    replace_tables(spark, folder, resent=log.with_records(placed), counts=count_outcomes(second, "load_id", "attempt"))
+    replace_tables(spark, folder, resent=log.pick_records(placed), counts=count_outcomes(second, "load_id", "attempt"))
     return second.select(*placed.columns, *_VERDICT)
 
 

@@ -19,9 +19,10 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     Returns ``node``, that ``end`` and the number of ``steps`` to it; both are null for a
     node whose chain runs into a loop. Each pass doubles the distance covered, and only
-    unfinished walks are written again.
+    unfinished walks are written again. A link is one step unless it has ``steps`` of its own.
     """
-    starts = links.selectExpr("node", "target AS end", "1L AS steps", "false AS done")
+    steps = "steps" if "steps" in links.columns else "1L AS steps"
+    starts = links.selectExpr("node", "target AS end", steps, "false AS done")
     unfinished, remaining = stage_counting(starts, "walks")
     finished: list[DataFrame] = []
     while remaining:

@@ -1,16 +1,19 @@
 """A ranged extract that a later run can finish."""
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.functions.text import named
 from recordsync.operators.extract import Predicate, check_fields
+from recordsync.plans.compound import CompoundPlan
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan, plan_ranges
 from recordsync.sources.table import Part, Table
 
 _PLAN_FILE = "_plan.json"
+Plan = TypeVar("Plan", RangePlan, CompoundPlan)
 
 
 class ResumableExtract:
@@ -29,9 +32,10 @@ class ResumableExtract:
         self,
         table: Table,
         request: dict,
-        make_plan: Callable[[], RangePlan],
-        fetch: Callable[[RangePlan, int, int], DataFrame],
+        make_plan: Callable[[], Plan],
+        fetch: Callable[[Plan, int, int], DataFrame],
         check: Callable[[DataFrame], None] | None = None,
+        plan_type: type[Plan] = RangePlan,
     ):
         self.table = table
         self._fetch, self._check = fetch, check
@@ -41,7 +45,7 @@ class ResumableExtract:
             table.folder.create_json(_PLAN_FILE, stored)
         elif stored["request"] != request:
             raise ValueError(f"{table.folder.path} holds another extract: {stored['request']}")
-        self.plan = RangePlan.from_json(stored["plan"])
+        self.plan = plan_type.from_json(stored["plan"])
         notes = table.notes()
         self.run_no = notes.get("run_no", 0) + 1
         self.ranges_finished = notes.get("ranges_finished", 0)

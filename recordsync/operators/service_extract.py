@@ -1,8 +1,9 @@
 """Extract from the remote service: executors land its pages, and Spark parses them."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import types as T
 
 from recordsync.functions.field_types import TYPE_CLASSES, column_type
 from recordsync.operators.page_checks import audit_pages
+from recordsync.plans.compound import CompoundPlan
 from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts, split_overfull
 from recordsync.plans.ranges import TIME_OF_DAY, RangePlan, from_text
-from recordsync.sources.client import PAGE_COLUMNS, Client, Connect, Request, fetch_pages
+from recordsync.sources.client import PAGE_COLUMNS, SERVICE_KEY, Client, Connect, Request, fetch_pages
 
 
 class IncompleteAnswer(RuntimeError):
@@ -24,30 +26,62 @@ def split_type(field: Mapping) -> T.DataType:
     return TIME_OF_DAY if field.get("type") == "time" else column_type(field)
 
 
-def plan_service_ranges(client: Client, request: Request, field: Mapping, num_ranges: int, balance: bool) -> RangePlan:
+def plan_service_ranges(
+    client: Client, request: Request, field: Mapping, num_ranges: int, balance: bool
+) -> CompoundPlan:
     """Plan ranges from the field's declared type and the bounds of the matching records.
 
-    With ``balance``, ranges of times, numbers or ids that hold more than their share are
-    halved, at the cost of one counting query for each cut.
+    With ``balance`` no range keeps more than its share of the records, at the cost of a query for
+    bounds and one for a count with each cut. Overfull ranges of times, numbers or ids are halved.
+    Those that stay too full, as when many records have one value or none, are divided by id.
     """
     data_type = split_type(field)
     if isinstance(data_type, T.BooleanType):
         raise ValueError(f"Cannot split on {field['name']!r}, which is a {field['type']}")
-    if isinstance(data_type, T.StringType) and field.get("type") not in TYPE_CLASSES["id"]:
-        return RangePlan(field["name"], data_type, tuple(letter_cuts(num_ranges)))
+    is_text = isinstance(data_type, T.StringType)
+    cut = id_cuts if is_text else partial(even_cuts, scale=getattr(data_type, "scale", 0))
 
-    is_id = isinstance(data_type, T.StringType)
-    cut = id_cuts if is_id else partial(even_cuts, scale=getattr(data_type, "scale", 0))
-    low, high = (None if bound is None else from_text(str(bound), data_type) for bound in client.bounds(request))
-    cuts = sorted(set(cut(low, high, num_ranges)))
-    if balance and cuts:
-        cuts = split_overfull(low, high, cuts, cut, lambda end: client.count(replace(request, end=end)))
-    return RangePlan(field["name"], data_type, tuple(cuts))
+    @cache
+    def bounds(start, end) -> tuple:
+        found = client.bounds(replace(request, start=start, end=end))
+        return tuple(None if bound is None else from_text(str(bound), data_type) for bound in found)
 
+    @cache
+    def rows_below(end) -> int:
+        return client.count(replace(request, end=end))
 
-def range_requests(request: Request, plan: RangePlan, first: int, last: int) -> dict[int, Request]:
+    by_letters = is_text and field.get("type") not in TYPE_CLASSES["id"]
+    cuts = letter_cuts(num_ranges) if by_letters else sorted(set(cut(*bounds(None, None), num_ranges)))
+    if not balance:
+        return CompoundPlan(RangePlan(field["name"], data_type, tuple(cuts)))
+
+    share = max(math.ceil(rows_below(None) / num_ranges), 1)
+    if cuts and not by_letters:
+        cuts = split_overfull(*bounds(None, None), cuts, cut, rows_below, share=share, bounds=bounds, when_stuck=None)
+    ranges = RangePlan(field["name"], data_type, tuple(cuts))
+    by_id = (
+        _cut_by_id(client, replace(request, start=start, end=end), share)
+        if rows_below(end) - (0 if start is None else rows_below(start)) > share
+        else ()
+        for start, end in ranges.edges()
+    )
+    return CompoundPlan(ranges, tuple(by_id))
+
+
+def _cut_by_id(client: Client, overfull: Request, share: int) -> tuple[str, ...]:
+    @cache
+    def bounds(start: str | None, end: str | None) -> tuple:
+        return tuple(client.bounds(replace(overfull, id_start=start, id_end=end, bounds_field=SERVICE_KEY)))
+
+    def rows_below(end: str | None) -> int:
+        return client.count(replace(overfull, id_end=end))
+
+    return tuple(split_overfull(*bounds(None, None), [], id_cuts, rows_below, share=share, bounds=bounds))
+
+
+def range_requests(request: Request, plan: CompoundPlan, first: int, last: int) -> dict[int, Request]:
     edges = plan.edges()
-    return {i: replace(request, start=edges[i][0], end=edges[i][1]) for i in range(first, last + 1)}
+    return {i: replace(request, **edges[i]) for i in range(first, last + 1)}
 
 
 def service_pages(

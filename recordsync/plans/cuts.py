@@ -80,15 +80,30 @@ def id_cuts(low: str | None, high: str | None, num_ranges: int) -> list[str]:
     return sorted({to_id(number) for number in even_cuts(to_number(low), to_number(high), num_ranges)})
 
 
-def split_overfull(low, high, cuts: Sequence, cut: Callable, rows_below: Callable) -> list:
-    """Better cuts for clumped values: halve the ranges that exceed an equal share, then join small ones.
-
-    ``cut(start, end, 2)`` gives a range's middle. ``rows_below(value)`` counts the rows
-    before a value, and all rows for None. Rows with one value, or within one second, stay
-    together however many they are; such a range is logged as a warning.
+def _warn(size: int, first, last) -> None:
+    logger.warning("The %d records from %s to %s cannot be split further", size, first, last)
+
+
+def split_overfull(
+    low,
+    high,
+    cuts: Sequence,
+    cut: Callable,
+    rows_below: Callable,
+    *,
+    share: int | None = None,
+    bounds: Callable | None = None,
+    when_stuck: Callable | None = _warn,
+) -> list:
+    """Better cuts for clumped values: halve the ranges that exceed their ``share``, then join small ones.
+
+    ``cut(start, end, 2)`` gives a range's middle. ``rows_below(value)`` counts the rows before a
+    value, and all rows for None. ``bounds(start, end)`` may give the least and greatest value in
+    a range, which saves halving its empty stretches. Rows with one value, or within one second,
+    stay together however many they are; by default such a range is logged as a warning.
     """
     rows_below = cache(rows_below)
-    share = math.ceil(rows_below(None) / (len(cuts) + 1))
+    share = share or math.ceil(rows_below(None) / (len(cuts) + 1))
 
     def size(start, end) -> int:
         return rows_below(end) - (0 if start is None else rows_below(start))
@@ -98,11 +113,14 @@ def split_overfull(low, high, cuts: Sequence, cut: Callable, rows_below: Callabl
         start, end = waiting.pop()
         if size(start, end) > share:
             first, last = low if start is None else start, high if end is None else end
-            middle = next((value for value in cut(first, last, 2) if first < value < last), None)
+            least, greatest = bounds(start, end) if bounds else (first, last)
+            middles = cut(least, greatest, 2)
+            middle = next((value for value in middles if max(first, least) < value < last), None)
             if middle is not None:
                 waiting += [(middle, end), (start, middle)]
                 continue
-            logger.warning("The %d records from %s to %s cannot be split further", size(start, end), first, last)
+            if when_stuck:
+                when_stuck(size(start, end), least, greatest)
         fine.append(end)
     kept = [None]
     for edge, next_edge in pairwise(fine):

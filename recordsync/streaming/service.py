@@ -1,14 +1,15 @@
 """Load a stream into the remote service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from recordsync.connector import Connector
 from recordsync.functions.text import named
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load
 from recordsync.operators.sequence import number_in_time
-from recordsync.operators.service_load import SERVICE_KEY
 from recordsync.operators.skew import lookup
+from recordsync.sources.buckets import BucketedTable
+from recordsync.sources.client import SERVICE_KEY
 from recordsync.sources.storage import stage
 from recordsync.sources.table import Table
 from recordsync.streaming.incremental import Merge
@@ -24,6 +25,7 @@ class ServiceSync(Sync):
 
     Each increment stores what it will send in a folder of its own, so one that Spark replays
     after a stop sends the same batches, and takes the finished ones from that load's journal.
+    The accepted versions are kept by key bucket, and an increment reads only the buckets of its records.
     """
 
     def __init__(
@@ -40,7 +42,7 @@ class ServiceSync(Sync):
         self._connector, self._object_name = connector, object_name
         self._operation, self._batch_size = operation, batch_size
         self._taken = self._table("ledger", Merge(["row_id"]))
-        self._newest = self._table("newest", Merge(["key"], newest_by=["version"]))
+        self._newest = BucketedTable(rows.sparkSession, f"{folder}/newest", "key")
 
     def process(self, rows: DataFrame, increment: int) -> None:
         folder = f"{self._folder}/loads/{increment}"
@@ -61,9 +63,16 @@ class ServiceSync(Sync):
         )
         outcomes = answered.drop("seq", "key", "version").unionByName(superseded, allowMissingColumns=True)
         self.output.add(outcomes.withColumn("increment", F.lit(increment).cast("bigint")), increment)
-        self._newest.add(answered.where("success AND key IS NOT NULL").select("key", "version"), increment)
+        self._remember(answered.where("success AND key IS NOT NULL"), increment)
         self._taken.add(plan.select("row_id"), increment, merged=True)
 
+    def _remember(self, accepted: DataFrame, increment: int) -> None:
+        """Versions are only added. A bucket sheds its older ones when it has been added to many times."""
+        if self._newest.notes().get("increment", increment - 1) < increment:
+            versions = stage(accepted.groupBy("key").agg(F.max("version").alias("version")), "versions")
+            keys = versions.selectExpr("key", "true AS is_new")
+            self._newest.merge(versions, keys, _newest_versions, versions.limit(0), increment=increment)
+
     def _plan(self, rows: DataFrame) -> DataFrame:
         """The new rows, each with its ``seq`` in the order of sending and whether it ``is_superseded``."""
         moment = _column_or(rows, "change_time", F.timestamp_micros(F.lit(0)))
@@ -78,10 +87,16 @@ class ServiceSync(Sync):
         )
         new = stage(new, "increment")
         places = number_in_time(new.select("row_id", "version"), F.col("version.change_time")).drop("version")
-        newest = self._newest.read() if self._newest.table.exists() else new.select("key", "version").limit(0)
-        judged = lookup(new, newest.toDF("key", "newest"), ["key"], ["row_id"]).join(places, "row_id")
+        keys = new.where("key IS NOT NULL").select("key")
+        known = self._newest.read_around(keys) if self._newest.exists() else new.limit(0)
+        newest = known.groupBy("key").agg(F.max("version").alias("newest"))
+        judged = lookup(new, newest, ["key"], ["row_id"]).join(places, "row_id")
         return judged.withColumn("is_superseded", F.expr("(version < newest) <=> true")).drop("newest")
 
 
+def _newest_versions(versions: DataFrame, same_key: WindowSpec) -> DataFrame:
+    return versions.withColumn("newest", F.max("version").over(same_key)).where("version = newest").drop("newest")
+
+
 def _column_or(rows: DataFrame, name: str, otherwise: Column) -> Column:
     return F.col(name) if name in rows.columns else otherwise

@@ -8,7 +8,7 @@ import uuid
 from dataclasses import dataclass, field
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 FIELDS = [
     {"name": "Id", "type": "id"},
@@ -72,6 +72,8 @@ class CannedService:
         names = [json.loads(record)[self.name_field] for record in records]
         self._note("submit", operation, names)
         self._note("records", *records)
+        if task := TaskContext.get():
+            self._note("task", task.stageId(), task.partitionId(), names)
         if "slow" in names:
             time.sleep(1)
         self._note("applied", time.time_ns(), names)
