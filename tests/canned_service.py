@@ -60,6 +60,9 @@ class CannedService:
         self._note("bounds", request.bounds_text())
         return self.limits
 
+    def count(self, request):
+        return json.loads(self.answers[request.text()][0])["totalSize"]
+
     def fetch(self, request, cursor):
         page_no, bodies = int(cursor or 0), self.answers[request.text()]
         if "flaky" in bodies[page_no] and self._first_time("dropped connection"):
