@@ -10,6 +10,7 @@ import base64
 import gzip
 import hashlib
 import io
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,8 @@ from recordsync.sources.storage import Folder, output_folder, stage
 
 CHUNK_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
-_LONGEST_HEAD = 1 << 20
+# A version line is a few bytes long. This keeps a file that is no WARC from being read as one line.
+_VERSION_BYTES = 1 << 10
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _READ_CHUNKS = """
     archive string, record_no long, record_id string, chunk_no int, headers map<string, string>, http_head binary,
@@ -124,7 +126,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     Every chunk also has ``bytes_so_far`` and ``sha1_so_far`` of the payload. The one that ``is_last``
     has the headers again, and ``digest_ok`` if they state a SHA-1 of a payload that the record holds.
-    A file that is cut short or is no WARC is an error.
+    The heads of a record are held whole, however long. A file that is cut short or is no WARC is an error.
     """
     schema = to_arrow_schema(StructType.fromDDL(_READ_CHUNKS))
     files = archives.select("archive").repartition(shuffle_partitions(archives.sparkSession))
@@ -235,13 +237,15 @@ def _read_files(chunk_bytes: int, schema: pa.Schema, batches: Iterator[pa.Record
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunks of all records of an uncompressed stream. Header names are lowered."""
     for record_no in count():
-        while (version := stream.readline(_LONGEST_HEAD)).isspace():
+        while (version := stream.readline(_VERSION_BYTES)).isspace():
             pass
         if not version:
             return
         if not version.startswith(b"WARC/"):
             raise ValueError(f"Record {record_no} does not start with a WARC version")
         headers = _parse_headers(_read_head(stream))
+        if "content-length" not in headers:
+            raise ValueError(f"Record {record_no} is cut short or has no Content-Length")
         left = int(headers["content-length"])
         is_http = headers.get("content-type", "").startswith("application/http")
         http_head = _read_head(stream, left) if is_http else b""
@@ -269,9 +273,9 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
                 break
 
 
-def _read_head(stream: BinaryIO, most: int = _LONGEST_HEAD) -> bytes:
-    """Lines up to and including the first empty one, but no more than so many bytes."""
-    lines, most = [], min(most, _LONGEST_HEAD)
+def _read_head(stream: BinaryIO, most: int = sys.maxsize) -> bytes:
+    """Lines up to and including the first empty one, however long, within the bytes that the record has left."""
+    lines = []
     while most and (line := stream.readline(most)):
         lines.append(line)
         most -= len(line)

@@ -79,3 +79,14 @@ def test_a_record_with_a_lost_chunk_is_not_written():
 def test_no_pages_make_no_archives(spark):
     archives = warc.write_archives(warc.page_chunks(frame(spark, [], PAGES)))
     assert tuples(warc.archived_pages(warc.read_archives(archives))) == tuples(archives) == []
+
+
+def test_very_long_heads_come_back_whole(spark):
+    url = "https://example.org/" + "u" * 2_000_000
+    archives = warc.write_archives(warc.page_chunks(frame(spark, [(1, url, "abc")], PAGES)))
+    assert tuples(warc.archived_pages(warc.read_archives(archives)), "url", "payload_bytes") == [(url, 3)]
+
+    head = b"HTTP/1.1 200 OK\r\nX-Long: " + b"x" * 2_000_000 + b"\r\n\r\n"
+    record = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%sabc" % (len(head) + 3, head)
+    (chunk,) = warc.read_chunks(io.BytesIO(record), 9)
+    assert (chunk["http_head"], chunk["data"]) == (head, b"abc")
