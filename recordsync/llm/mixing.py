@@ -48,9 +48,10 @@ class Mix:
         """The rows of ``docs``, whole, each as often as the mix takes it.
 
         The one document of a source at which the target falls is rounded to the nearer count.
+        Of rows that count as one document, any one stands for all. A null id is kept, and no rows give none.
         """
         copies = self.usage().selectExpr(*_DOCUMENT, "int(round(try_divide(taken, size))) AS copies")
-        rows = docs.select(*_identity(), whole_row(docs).alias("row"))
+        rows = docs.select(*_identity(), whole_row(docs).alias("row")).dropDuplicates(_DOCUMENT)
         taken = rows.join(copies.where("copies > 0").hint("shuffle_hash"), _DOCUMENT)
         return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

@@ -71,5 +71,10 @@ def test_whole_rows_are_repeated_or_left_out(spark):
     assert mixed.columns == docs.columns and bag(mixed, "doc_id") == {(1,): 2, (None,): 2}
 
 
+def test_repeated_rows_do_not_overshoot_the_target(spark):
+    docs = documents(spark, [(1, "a b c d")] * 10)
+    assert tuples(mix_sources(docs, F.lit(1)).apply(docs), "doc_id") == [(1,)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert tuples(mix_sources(documents(spark, []), cycling_weights(1)).usage()) == []
