@@ -17,6 +17,7 @@ to reach the wanted recall, and the members of each leaf are compared exhaustive
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
@@ -33,10 +34,11 @@ from recordsync.sources.storage import stage, stage_counting
 
 _FIRST_LEVELS = 5
 _BRANCHES = 3
-# Trees are counted so that the recall holds through so many levels of crowded nodes.
+# Crowded nodes branch at most so many times, and trees are counted so that the recall holds through them all.
 _FURTHER_LEVELS = 6
 _TOKEN_BYTES = 2
-_SKETCH_DEVIATIONS = 5.5
+# Of the pairs that the recall allows to be lost, the sketches may lose this share.
+_SKETCH_SHARE = 0.05
 _MATRIX_CELLS = 1 << 22
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch array<long>"
 _LINKED = "pivot long, doc_id long, n_shingles long, root long, is_anchored boolean"
@@ -48,7 +50,8 @@ class ChosenPathJoin:
 
     ``recall`` is the chance of finding a pair that is exactly at the threshold; closer pairs do
     better. ``leaf_size`` and ``block_shingles`` bound what a task compares at once, and do not
-    limit what is compared.
+    limit what is compared. The recall allows for the pairs that small leaves pass over for their
+    sketches; without ``use_sketches`` every leaf is compared on full sets.
     """
 
     shingle_words: int = 5
@@ -57,6 +60,7 @@ class ChosenPathJoin:
     leaf_size: int = 64
     block_shingles: int = 150_000
     seed: int = 0
+    use_sketches: bool = True
 
     def __post_init__(self):
         if not (0 < self.percent <= 100 and 0 < self.recall < 1):
@@ -68,20 +72,32 @@ class ChosenPathJoin:
     def trees(self) -> int:
         similarity = self.percent / 100
         survival = similarity**_FIRST_LEVELS * (1 - (1 - similarity) ** _BRANCHES) ** _FURTHER_LEVELS
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-survival)) if survival < 1 else 1
+        tree_losses = (1 - self.recall) * (1 - _SKETCH_SHARE)
+        return math.ceil(math.log(tree_losses) / math.log1p(-survival)) if survival < 1 else 1
 
     @property
     def tokens(self) -> int:
         """Every tree has tokens of its own for its first levels, and the sketch fills whole words."""
         return 64 * math.ceil(self.trees * _FIRST_LEVELS / 64)
 
+    @property
+    def most_differing_bits(self) -> int:
+        """The sketches of a pair at the threshold differ in more bits only as rarely as the recall allows."""
+        differing, bits, lost = Fraction(100 - self.percent, 200), self.tokens, 0
+        while self.use_sketches and bits:
+            lost += math.comb(self.tokens, bits) * differing**bits * (1 - differing) ** (self.tokens - bits)
+            if lost > (1 - self.recall) * _SKETCH_SHARE:
+                break
+            bits -= 1
+        return bits
+
     def components(self, docs: DataFrame) -> DataFrame:
         """Every row with ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
 
         A to Z are lowered. A text with fewer words than a shingle is one shingle, and a null or
         empty text has none and is linked with nothing. A row without an id is linked with nothing
         and kept. Rows with one id are one document with the links of all. An empty table gives
-        an empty result.
+        an empty result. A text is shingled whole, in about fifty times its size of memory.
         """
         texts = texts_of(docs)
         sign = partial(_sign, self.shingle_words, self.tokens, self.seed)
@@ -156,8 +172,7 @@ class ChosenPathJoin:
 
     def _cells(self, leaves: DataFrame, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_shingles`` and the ``pivots`` of its cells for every document that is in one."""
-        differing = (1 - self.percent / 100) / 2
-        most_bits = self.tokens * differing + _SKETCH_DEVIATIONS * math.sqrt(self.tokens * differing * (1 - differing))
+        most_bits = self.most_differing_bits
         distance = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(self.tokens // 64))
         resembling = f"filter(members, a -> exists(members, b -> a.doc_id <> b.doc_id AND {distance} <= {most_bits}))"
         small = (

@@ -59,6 +59,12 @@ def test_more_recall_takes_more_trees():
         ChosenPathJoin(recall=1)
 
 
+def test_sketches_reject_less_for_more_recall_and_nothing_when_off():
+    limits = [ChosenPathJoin(recall=recall).most_differing_bits for recall in (0.99999, 0.999999)]
+    assert limits[0] < limits[1] < ChosenPathJoin(use_sketches=False).most_differing_bits == ChosenPathJoin().tokens
+    assert ChosenPathJoin(percent=100).most_differing_bits == 0
+
+
 def test_an_empty_table_has_no_components(spark):
     assert tuples(ChosenPathJoin().components(documents(spark, []))) == []
 
