@@ -30,7 +30,8 @@ def write_shards(
     only on ids, texts and the arguments, so a rerun or a repeated task gives the same shards.
 
     Rows with null ids or texts, and repeated rows, are placed like any other. Copies of a text
-    under different ids are scattered independently; rows equal in both share a bucket. An empty
+    under different ids are scattered independently; rows equal in both share a bucket, and may
+    trade their slots from run to run. A bucket holds a text of any length whole. An empty
     table gives empty shards. The folder must not exist yet.
     """
     if shards < 1 or bucket_bytes < 1:

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from recordsync.llm.sharding import write_shards
 from tests.helpers import bag, tuples
@@ -25,6 +26,17 @@ def test_shards_are_even_gapless_shuffled_and_plain_parquet(spark, tmp_path):
         write_shards(documents(spark, ROWS[:1]), 7, f"{tmp_path}/shards")
 
 
+def test_the_order_is_that_of_scattering_and_shuffling_lists(spark):
+    docs, buckets, order = documents(spark, ROWS[:2000]), [[] for _ in range(256)], []
+    for draw, doc_id in sorted(tuples(docs.select(F.xxhash64(F.lit(3), "doc_id", "text"), "doc_id"))):
+        buckets[draw % 256].append(doc_id)
+    for number, bucket in enumerate(buckets):
+        np.random.default_rng([3, number]).shuffle(bucket)
+        order += bucket
+    placed = sorted(tuples(write_shards(docs, 4, seed=3), "shard", "slot", "doc_id"))
+    assert placed == [(*divmod(place, 500), doc_id) for place, doc_id in enumerate(order)]
+
+
 def test_only_the_seed_changes_the_order(spark):
     def order(rows, partitions, seed):
         return bag(write_shards(documents(spark, rows, partitions), 2, seed=seed), *PLACE)
