@@ -1,9 +1,11 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Training reads a bounded sample of the labelled documents. Every feature is counted over the whole
-sample, those whose presence says something about the label are nominated, and FTRL then learns
-their weights in one sequence of online steps. Its L1 term leaves most weights at exactly zero, so
-the model is small enough to broadcast, and scoring shuffles nothing.
+Training reads a bounded sample of the labelled documents, and FTRL learns from it in one sequence
+of online steps. Its L1 term alone decides which features get a weight. It leaves nearly all at
+exactly zero, so the model is small enough to broadcast, and scoring shuffles nothing.
+
+Most features are too rare ever to overcome that term. Spark counts all features over the sample, and
+FTRL keeps no state for those; the model is the same as if it did.
 
 Features are 64-bit hashes. In a smaller hash space a long clean text would be sure to hit the
 bucket of some insult.
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.corpus import texts_of
+from recordsync.llm.memo import stretches
 from recordsync.llm.words import Words, hash_grams, hash_strings, run_starts, sums, text_chunks
 from recordsync.sources.storage import stage
 
@@ -33,19 +36,21 @@ _PART_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on the sample and the model, and the constants of FTRL-proximal."""
+    """The bound on the sample, and the constants of FTRL-proximal."""
 
     max_examples: int = 50_000
-    max_features: int = 100_000
-    # The likelihood-ratio statistic that nominates a feature; chance gives 15 once in 10,000 times.
-    min_evidence: float = 15.0
     epochs: int = 4
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 0.5
-    l1: float = 1.0
+    l1: float = 7.0
+    l1_growth: float = 0.2
     l2: float = 0.01
     seed: int = 0
 
+    def l1_terms(self, texts: np.ndarray) -> np.ndarray:
+        """The L1 terms of features that so many texts have. Chance alone gives a common feature larger gradients."""
+        return self.l1 * texts**self.l1_growth
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -91,48 +96,42 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     columns = ["text", "toxic", F.xxhash64(draw, "text").alias("draw"), F.octet_length("text").alias("bytes")]
     examples = stage(labelled.select(columns), "examples")
-    distinct = examples.select("draw", "toxic", "bytes").distinct()
-    n_examples, n_toxic, n_bytes = distinct.agg(F.count("*"), F.count_if("toxic"), F.sum("bytes")).first()
+    (n_bytes,) = examples.select("draw", "bytes").distinct().agg(F.sum("bytes")).first()
     parts = max(1, math.ceil((n_bytes or 0) / _PART_BYTES))
 
     def count(part: pa.Table) -> pa.Table:
         return _feature_counts(part, parts)
 
-    def nominate(counts: pa.Table) -> pa.Table:
-        return _telling_features(counts, (n_toxic + 0.5) / (n_examples + 1), training.min_evidence)
-
-    def fit(sample: pa.Table) -> pa.Table:
-        return _fit(sample.sort_by("draw"), len(features), training)
+    def movable(counts: pa.Table) -> pa.Table:
+        return _movable_features(counts, training)
 
-    nominated = (
+    in_play = (
         examples.groupBy(F.pmod("draw", F.lit(parts)))
         .applyInArrow(count, "bucket long, features array<long>, texts array<int>, hits array<int>")
         .groupBy("bucket")
-        .applyInArrow(nominate, "feature long, evidence double")
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(training.max_features)
+        .applyInArrow(movable, "feature long, texts int")
+        .toArrow()
     )
-    features = np.sort(nominated.toArrow()["feature"].to_numpy().view(np.uint64))
-    fitted = (
-        examples.mapInArrow(partial(_encode, features), "draw long, toxic boolean, columns array<long>")
-        .dropDuplicates(["draw"])
-        .groupBy(F.lit(True))
-        .applyInArrow(fit, "weights array<double>")
-        .first()
-    )
-    weights = np.array(fitted.weights if fitted else [_prior_logit(0, 0)])
-    in_use = np.flatnonzero(weights[:-1])
-    return ToxicityModel(features[in_use], weights[in_use], float(weights[-1]))
+    features, order = np.unique(in_play["feature"].to_numpy().view(np.uint64), return_index=True)
+    encoded = examples.mapInArrow(partial(_encode, features), "draw long, toxic boolean, columns binary")
+    fit = partial(_fit, in_play["texts"].to_numpy()[order], training)
+    fitted = encoded.repartition(1).mapInArrow(fit, "column long, weight double").toArrow()
+    columns, weights = (fitted[name].to_numpy() for name in ("column", "weight"))
+    return ToxicityModel(features[columns[:-1]], weights[:-1], weights[-1] if len(weights) else _prior_logit(0, 0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted``, which is 1 from the threshold on, for every input row."""
+    """``doc_id``, ``score`` and ``predicted``, which is 1 from the threshold on, for every input row.
+
+    Null ids and repeated rows are scored like any other, and an empty table gives no rows. A text is
+    scored whole, in about fifty times its size of memory.
+    """
     scored = docs.select("doc_id", model.score(docs.sparkSession, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows that score below the threshold, with all their columns."""
+    """The rows that :func:`score_toxicity` puts below the threshold, with all their columns and repeats."""
     return docs.where(model.score(docs.sparkSession, F.col("text")) < threshold)
 
 
@@ -187,26 +186,27 @@ def _feature_counts(part: pa.Table, buckets: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _telling_features(counts: pa.Table, share: float, min_evidence: float) -> pa.Table:
-    """The features whose texts, summed over all parts, are toxic much more or less often than ``share``: a G-test."""
+def _movable_features(counts: pa.Table, training: Training) -> pa.Table:
+    """The features whose weights can leave zero, by their counts over all parts.
+
+    A weight stays zero while the sum of its gradients is within the L1 term. In each epoch, a toxic text
+    lowers that sum by less than 1 and a clean text raises it by less than 1.
+    """
     features, texts, hits = (pc.list_flatten(counts[name]).to_numpy() for name in ("features", "texts", "hits"))
     order = np.argsort(features, kind="stable")
     bounds = np.append(np.flatnonzero(run_starts(features[order])), len(order))
     features, texts, hits = features[order[bounds[:-1]]], sums(texts[order], bounds), sums(hits[order], bounds)
-    evidence = 2 * (_surprise(hits, texts * share) + _surprise(texts - hits, texts * (1 - share)))
-    telling = evidence >= min_evidence
-    return pa.table({"feature": features[telling], "evidence": evidence[telling]})
-
-
-def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return seen * np.log(np.maximum(seen, 1) / expected)
+    can_move = training.epochs * np.maximum(hits, texts - hits) > training.l1_terms(texts)
+    return pa.table({"feature": features[can_move], "texts": texts[can_move].astype(np.int32)})
 
 
 def _encode(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's ``columns``: the 32-bit indexes of its features."""
     for chunk in text_chunks(batches):
+        chunk = chunk.take(np.unique(chunk["draw"].to_numpy(), return_index=True)[1])
         rows, columns = _present(chunk["text"], features)
-        lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(chunk) + 1)), columns)
-        yield pa.record_batch({"draw": chunk["draw"], "toxic": chunk["toxic"], "columns": lists})
+        packed = stretches(columns.astype("<i4").view(np.uint8), 4 * np.searchsorted(rows, np.arange(len(chunk) + 1)))
+        yield pa.record_batch({"draw": chunk["draw"], "toxic": chunk["toxic"], "columns": packed.cast(pa.binary())})
 
 
 def _prior_logit(toxic: int, examples: int) -> float:
@@ -214,27 +214,27 @@ def _prior_logit(toxic: int, examples: int) -> float:
     return math.log(share / (1 - share))
 
 
-def _fit(sample: pa.Table, n_features: int, training: Training) -> pa.Table:
-    """FTRL-proximal (McMahan et al., KDD 2013). The last weight is the intercept, which L1 spares."""
-    toxic = sample["toxic"].to_numpy()
-    examples = [np.append(columns.values.to_numpy(), n_features) for columns in sample["columns"]]
-    prior = _prior_logit(toxic.sum(), len(toxic))
+def _fit(texts: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """FTRL-proximal (McMahan et al., KDD 2013). Yields the weights in use and last the intercept, which L1 spares."""
+    by_draw = {row["draw"]: (row["columns"], row["toxic"]) for batch in batches for row in batch.to_pylist()}
+    examples = [by_draw[draw] for draw in sorted(by_draw)]
+    prior = _prior_logit(sum(toxic for _, toxic in examples), len(examples))
+    n_features, l1 = len(texts), np.append(training.l1_terms(texts), 0)
     z, squares = np.zeros(n_features + 1), np.zeros(n_features + 1)
-    l1 = np.append(np.full(n_features, training.l1), 0)
 
-    def weights(at: np.ndarray) -> np.ndarray:
-        inverse_rate = (training.beta + np.sqrt(squares[at])) / training.alpha
-        return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1[at], 0) / (inverse_rate + training.l2)
+    def weights(pull: np.ndarray, roots: np.ndarray, forgiven: np.ndarray) -> np.ndarray:
+        return (pull.clip(-forgiven, forgiven) - pull) / ((training.beta + roots) / training.alpha + training.l2)
 
     generator = np.random.default_rng(training.seed)
     for _ in range(training.epochs):
-        for example in generator.permutation(len(examples)):
-            at = examples[example]
-            current, before = weights(at), squares[at]
-            gradient = 0.5 * (1 + math.tanh((prior + current.sum()) / 2)) - toxic[example]
-            after = before + gradient**2
-            z[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * current
-            squares[at] = after
-    learned = weights(np.arange(n_features + 1))
+        for columns, toxic in map(examples.__getitem__, generator.permutation(len(examples))):
+            at = np.append(np.frombuffer(columns, "<i4"), n_features)
+            before, z_before = squares[at], z[at]
+            current = weights(z_before, roots := np.sqrt(before), l1[at])
+            gradient = 0.5 * (1 + math.tanh((prior + current.sum()) / 2)) - toxic
+            squares[at] = after = before + gradient**2
+            z[at] = z_before + gradient - (np.sqrt(after) - roots) / training.alpha * current
+    learned = weights(z, np.sqrt(squares), l1)
     learned[-1] += prior
-    return pa.table({"weights": [learned]})
+    in_use = np.append(np.flatnonzero(learned[:-1]), n_features)
+    yield pa.record_batch({"column": in_use, "weight": learned[in_use]})

@@ -1,8 +1,11 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from recordsync.llm import toxicity
 from recordsync.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
@@ -53,10 +56,36 @@ def test_the_model_ignores_partitioning_and_keeps_its_bounds(spark, training_dat
     rows, labels = training_data
     again = train_toxicity(documents(spark, rows[::-1], 7), labels)
     assert (again.features == model.features).all() and (again.weights == model.weights).all()
-    assert len(train_toxicity(documents(spark, rows), labels, Training(max_features=2)).weights) == 2
     assert len(train_toxicity(documents(spark, rows), labels, Training(max_examples=3)).weights) == 0
 
 
+def test_the_weights_are_those_of_a_plain_loop_over_every_feature(spark):
+    rng, settings = random.Random(14), Training()
+    labels = {n: int(n % 4 == 0) for n in range(150)}
+    docs = documents(spark, [(n, example(rng, toxic)) for n, toxic in labels.items()])
+    in_order = tuples(docs.orderBy(F.xxhash64(F.xxhash64(F.lit(0), "doc_id"), "text")), "doc_id", "text")
+    prior, z, squares = math.log(38.1 / 112.9), defaultdict(float), defaultdict(float)
+    grams = {text: {int(g) for _, kind in toxicity._features(pa.array([text])) for g in kind} for _, text in in_order}
+    texts_with = Counter(gram for of_text in grams.values() for gram in of_text)
+
+    def weight(feature):
+        excess = max(abs(z[feature]) - settings.l1 * texts_with[feature] ** settings.l1_growth, 0)
+        rate = settings.alpha / (settings.beta + math.sqrt(squares[feature]))
+        return -math.copysign(excess, z[feature]) / (1 / rate + settings.l2)
+
+    generator = np.random.default_rng(0)
+    for doc_id, text in (in_order[n] for _ in range(settings.epochs) for n in generator.permutation(150)):
+        current = {feature: weight(feature) for feature in [*grams[text], "intercept"]}
+        gradient = 1 / (1 + math.exp(-prior - sum(current.values()))) - labels[doc_id]
+        for feature, value in current.items():
+            step = (math.sqrt(squares[feature] + gradient**2) - math.sqrt(squares[feature])) / settings.alpha
+            z[feature], squares[feature] = z[feature] + gradient - step * value, squares[feature] + gradient**2
+
+    model = train_toxicity(docs, frame(spark, list(labels.items()), LABELS), settings)
+    learned = dict(zip(model.features.tolist(), model.weights)) | {"intercept": model.intercept - prior}
+    assert learned == pytest.approx({feature: weight(feature) for feature in z if weight(feature)})
+
+
 def test_a_rare_insult_is_learned_however_the_sample_is_divided(spark, monkeypatch):
     # Made-up abuse: ten insults, each in six texts, which are too few for any one of twenty parts.
     rng, insults = random.Random(13), [f"grobnik{n}" for n in range(10)]
