@@ -52,6 +52,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each is written as Parquet and read back by the next."""
+    # A missing vocabulary should stop the run now, and not after four stages.
+    queries.production_vocabulary()
     docs = queries.documents(spark, sf_dir)
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
