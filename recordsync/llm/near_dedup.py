@@ -135,8 +135,9 @@ class ChosenPathJoin:
         members, leaves = members.withColumn("is_leaf", F.col("size") <= self.leaf_size), []
         while True:
             members, crowded = stage_counting(members, "members", ~F.col("is_leaf"))
-            leaves.append(members.where("is_leaf").select("node", "doc_id", "size"))
-            if not crowded:
+            is_last = not crowded or len(leaves) == _FURTHER_LEVELS
+            leaves.append((members if is_last else members.where("is_leaf")).select("node", "doc_id", "size"))
+            if is_last:
                 return reduce(DataFrame.union, leaves)
 
             # Each level needs the signatures of fewer documents than the one before.
