@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsync.llm.corpus import texts_of
-from recordsync.llm.memo import stretches
 from recordsync.llm.words import Words, hash_grams, hash_strings, run_starts, sums, text_chunks
 from recordsync.sources.storage import stage
 
@@ -180,8 +179,11 @@ def _feature_counts(part: pa.Table, buckets: int) -> pa.Table:
             "texts": np.diff(bounds).astype(np.int32),
             "hits": sums(toxic[rows], bounds).astype(np.int32),
         }
-        edges = np.searchsorted(((features >> half) * np.uint64(buckets)) >> half, np.arange(buckets + 1))
-        lists = {name: pa.ListArray.from_arrays(edges, values) for name, values in counts.items()}
+        bucket = ((features >> half) * np.uint64(buckets)) >> half
+        edges = np.searchsorted(bucket, np.arange(buckets + 1))
+        # Runs of equal counts take almost no room in the compressed shuffle.
+        order = np.lexsort([counts["texts"].astype(np.uint8), counts["hits"].astype(np.uint8), bucket])
+        lists = {name: pa.ListArray.from_arrays(edges, values[order]) for name, values in counts.items()}
         found.append(pa.table({"bucket": np.arange(buckets), **lists}))
     return pa.concat_tables(found)
 
@@ -201,12 +203,21 @@ def _movable_features(counts: pa.Table, training: Training) -> pa.Table:
 
 
 def _encode(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each example's ``columns``: the 32-bit indexes of its features."""
+    """Each example with the indexes of its features, packed, as ``columns``."""
     for chunk in text_chunks(batches):
         chunk = chunk.take(np.unique(chunk["draw"].to_numpy(), return_index=True)[1])
         rows, columns = _present(chunk["text"], features)
-        packed = stretches(columns.astype("<i4").view(np.uint8), 4 * np.searchsorted(rows, np.arange(len(chunk) + 1)))
-        yield pa.record_batch({"draw": chunk["draw"], "toxic": chunk["toxic"], "columns": packed.cast(pa.binary())})
+        packed = list(map(_packed, np.split(columns, np.searchsorted(rows, np.arange(1, len(chunk))))))
+        yield pa.record_batch({"draw": chunk["draw"], "toxic": chunk["toxic"], "columns": packed})
+
+
+def _packed(ascending: np.ndarray) -> bytes:
+    """The gaps between the numbers, with all their lowest bytes first. The high ones are zeros, which compress."""
+    return np.diff(ascending, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.flatten().view("<u4").cumsum(dtype=np.int64)
 
 
 def _prior_logit(toxic: int, examples: int) -> float:
@@ -228,7 +239,7 @@ def _fit(texts: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch
     generator = np.random.default_rng(training.seed)
     for _ in range(training.epochs):
         for columns, toxic in map(examples.__getitem__, generator.permutation(len(examples))):
-            at = np.append(np.frombuffer(columns, "<i4"), n_features)
+            at = np.append(_unpacked(columns), n_features)
             before, z_before = squares[at], z[at]
             current = weights(z_before, roots := np.sqrt(before), l1[at])
             gradient = 0.5 * (1 + math.tanh((prior + current.sum()) / 2)) - toxic
