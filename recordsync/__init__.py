@@ -3,6 +3,7 @@
 from recordsync.connector import Connector
 from recordsync.operators.extract import extract
 from recordsync.operators.outcomes import LoadLog
+from recordsync.operators.range_planning import plan_compound
 from recordsync.operators.report import LoadReport
 from recordsync.operators.table_load import TableLoader
 from recordsync.plans.ranges import RangePlan, plan_ranges
@@ -23,5 +24,6 @@ __all__ = [
     "Table",
     "TableLoader",
     "extract",
+    "plan_compound",
     "plan_ranges",
 ]

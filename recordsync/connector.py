@@ -93,7 +93,7 @@ class Connector:
         num_ranges: int = DEFAULT_RANGES,
         *,
         balance: bool = False,
-        cuts: Sequence | None = None,
+        cuts: Sequence | CompoundPlan | None = None,
         relations: Relations | None = None,
         folder: str | None = None,
         ranges_per_step: int | None = None,
@@ -107,8 +107,10 @@ class Connector:
         With a ``partition_field`` each range is one query in one task. Ranges have equal
         widths, unless ``cuts`` are given or ``balance`` has the service count them to even out
         their sizes. Balancing also divides, by their ids, the records that share one value of the
-        field. Ranges are read at different moments, so split on a field that does
-        not change. The pages land in ``folder``, ``ranges_per_step`` ranges at a time; giving the
+        field. So do ``cuts`` that :func:`plan_compound` made from a copy, without any counting.
+        Ranges are read at different moments, so split on a field that does not change.
+
+        The pages land in ``folder``, ``ranges_per_step`` ranges at a time; giving the
         folder of a stopped extract fetches only the steps that it lacks, and that of a finished one
         starts a new extract beside it.
         """
@@ -126,6 +128,8 @@ class Connector:
             if partition_field is None or (num_ranges == 1 and cuts is None):
                 return _ONE_RANGE
             field = described[partition_field]
+            if isinstance(cuts, CompoundPlan):
+                return cuts
             if cuts is not None:
                 return CompoundPlan(RangePlan(partition_field, split_type(field), tuple(sorted(set(cuts)))))
             return plan_service_ranges(self._client, request, field, num_ranges, balance)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordsync.functions.times import format_date, format_instant
 from recordsync.operators.extract import bounds
 from recordsync.operators.profiling import profile_fields
+from recordsync.operators.range_planning import plan_compound, report_compound
 from recordsync.plans.adaptive import adaptive_ranges
 from recordsync.plans.ranges import plan_ranges
 from recordsync.sources.data_folder import DataFolder
@@ -60,6 +61,12 @@ def ranges_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     return adaptive_ranges(DataFolder(spark, data_dir).records("Opportunity"), "created_date", Fraction(1, 50))
 
 
+def ranges_compound(spark: SparkSession, data_dir: str, num_ranges: int = 100) -> DataFrame:
+    """Divide the opportunities evenly by creation time, and by id where too many were created at one instant."""
+    opportunities = DataFolder(spark, data_dir).records("Opportunity")
+    return report_compound(plan_compound(opportunities, "created_date", num_ranges), opportunities)
+
+
 def format_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each opportunity's creation time and closing date as a range predicate needs them."""
     opportunities = DataFolder(spark, data_dir).records("Opportunity")

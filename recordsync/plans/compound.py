@@ -1,9 +1,13 @@
 """Ranges of a field, of which the overfull ones are divided again by record id."""
 
 from dataclasses import dataclass
-from itertools import pairwise, zip_longest
+from itertools import accumulate, pairwise, zip_longest
 
-from recordsync.plans.ranges import RangePlan
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordsync.plans.ranges import RangePlan, literal_array
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,16 @@ class CompoundPlan:
             for id_start, id_end in pairwise((None, *cuts, None))
         ]
 
+    def range_id(self, key: str) -> Column:
+        """The place among :meth:`edges` of the range that holds a row."""
+        outer = self.ranges.range_id()
+        if not any(self.id_cuts):
+            return outer
+        added_before = literal_array(list(accumulate(map(len, self.id_cuts), initial=0)), T.IntegerType())
+        by_key = ((index, RangePlan(key, T.StringType(), cuts)) for index, cuts in enumerate(self.id_cuts) if cuts)
+        inner = F.coalesce(*(F.when(outer == index, plan.range_id()) for index, plan in by_key), F.lit(0))
+        return outer + F.get(added_before, outer) + inner
+
     def to_json(self) -> dict:
         return self.ranges.to_json() | {"id_cuts": self.id_cuts}
 

@@ -91,7 +91,7 @@ class RangePlan:
 
     def range_id(self) -> Column:
         """The number of cuts at or below the row's value."""
-        value = _usable_value(self.field, self.data_type)
+        value = usable_value(self.field, self.data_type)
         if len(self.cuts) > _MOST_CHAINED_CUTS:
             cuts = self._cut_array()
 
@@ -108,7 +108,7 @@ class RangePlan:
         start, end = self.edges()[first][0], self.edges()[last][1]
         value = named(self.field)
         inside = within(value, *(edge if edge is None else self._literal(edge) for edge in (start, end)))
-        unusable = _usable_value(self.field, self.data_type).isNull()
+        unusable = usable_value(self.field, self.data_type).isNull()
         return inside | unusable if first == 0 else inside & ~unusable
 
     def sizes(self, records: DataFrame) -> list[int]:
@@ -157,13 +157,15 @@ def literal_array(values: Sequence, data_type: T.DataType) -> Column:
     return F.from_json(F.lit(text), "array<string>").cast(T.ArrayType(data_type))
 
 
-def _usable_value(field: str, data_type: T.DataType) -> Column:
+def usable_value(field: str, data_type: T.DataType) -> Column:
+    """The value by which a row is placed; null if it has none that can be compared with cuts."""
     if data_type == TIME_OF_DAY:
         return F.nullif(F.regexp_extract(named(field), _READABLE_TIME, 1), F.lit(""))
     return finite(named(field)) if isinstance(data_type, _FLOAT_TYPES) else named(field)
 
 
-def _collect_values(values: DataFrame, data_type: T.DataType) -> list:
+def collect_values(values: DataFrame, data_type: T.DataType) -> list:
+    """A few bounds or cuts, as plans hold them."""
     found = [value for row in values.collect() for value in row]
     if data_type == TIME_OF_DAY:
         return [value and from_text(value, data_type) for value in found]
@@ -207,8 +209,8 @@ def plan_ranges(
         return RangePlan(field, data_type, tuple(letter_cuts(num_ranges)))
     if split == "balanced":
         return balanced_plan(records, field, num_ranges)
-    value = _usable_value(field, data_type)
-    low, high = _collect_values(records.agg(F.min(value), F.max(value)), data_type)
+    value = usable_value(field, data_type)
+    low, high = collect_values(records.agg(F.min(value), F.max(value)), data_type)
     cuts = even_cuts(low, high, num_ranges, getattr(data_type, "scale", 0))
     return RangePlan(field, data_type, tuple(cuts))
 
@@ -221,13 +223,13 @@ def balanced_plan(records: DataFrame, field: str, num_ranges: int, tolerance: fl
     sample whose size follows from the tolerance proposes cuts, and exact counts choose.
     """
     data_type = records.schema[field].dataType
-    values = records.select(_usable_value(field, data_type).alias(field)).where(named(field).isNotNull())
+    values = records.select(usable_value(field, data_type).alias(field)).where(named(field).isNotNull())
     total = values.count()
     if total == 0:
         return RangePlan(field, data_type, ())
     wanted = _CANDIDATE_DENSITY / (tolerance or 0.1 / num_ranges)
     sample = values.sample(min(1.0, wanted / total), seed=0)
-    candidates = RangePlan(field, data_type, tuple(sorted(set(_collect_values(sample, data_type)))))
+    candidates = RangePlan(field, data_type, tuple(sorted(set(collect_values(sample, data_type)))))
     rows_below = list(accumulate(candidates.sizes(values)))[:-1]
     chosen = (bisect_right(rows_below, total * i / num_ranges) - 1 for i in range(1, num_ranges))
     return RangePlan(field, data_type, tuple(candidates.cuts[max(index, 0)] for index in chosen))
