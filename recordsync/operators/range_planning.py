@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from recordsync.functions.text import named
-from recordsync.operators.extract import check_fields
+from recordsync.operators.extract import check_fields, concatenate
 from recordsync.operators.sequence import number_groups
 from recordsync.operators.skew import shuffle_partitions
 from recordsync.plans.compound import CompoundPlan
@@ -70,5 +70,7 @@ def report_compound(plan: CompoundPlan, records: DataFrame, key: str = "id") ->
         schema.add(name, records.schema[key if name.startswith("id") else plan.ranges.field].dataType)
     rows = [dict(zip(schema.names, (range_id, *edges.values()))) for range_id, edges in enumerate(plan.edges())]
     ranges = records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
-    counts = records.groupBy(plan.range_id(key).alias("range_id")).agg(F.count("*").alias("row_count"))
-    return ranges.join(counts, "range_id", "left").fillna(0, ["row_count"])
+    counts = records.groupBy(plan.range_id(key).alias("range_id")).count()
+    edges = (F.max(name).alias(name) for name in schema.names[1:])
+    row_count = F.coalesce(F.sum("count"), F.lit(0)).alias("row_count")
+    return concatenate([ranges, counts]).groupBy("range_id").agg(*edges, row_count)

@@ -33,9 +33,8 @@ def restore_deleted(
     present = target.read()
     fields = [name for name in backup.columns if name in present.columns and name != "id"]
     assigned = new_id(F.lit(object_name).alias("restored"), F.col("id"))
-    lost = backup.join(present, "id", "anti")
-    lost = lost.select(F.col("id").alias("old_id"), assigned.alias("new_id"), F.struct(*map(named, fields)).alias("was"))
-    id_map = Table(spark, f"{folder}/id_map").replace(lost)
+    mapped = (F.col("id").alias("old_id"), assigned.alias("new_id"), F.struct(*map(named, fields)).alias("was"))
+    id_map = Table(spark, f"{folder}/id_map").replace(backup.join(present, "id", "anti").select(*mapped))
 
     def relink(name: str) -> LoadReport:
         pointers = loaders[name].read().select("id", named(references[name]).alias("old_id"))
