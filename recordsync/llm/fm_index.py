@@ -47,22 +47,22 @@ class FmIndex:
         self._transform = WaveletTree(symbols[order - 1], len(self._smaller) - 1)
 
     def matching_statistics(
-        self, stream: np.ndarray, ends: np.ndarray, limit: int, occurrences: int = 1
+        self, stream: np.ndarray, ends: np.ndarray, limit: int, occurrences: int | np.ndarray = 1
     ) -> tuple[np.ndarray, np.ndarray]:
         """Backward search from each of the positions ``ends`` of a stream in the index's alphabet.
 
         Returns the length, up to ``limit``, of the longest match that ends there and that the index
-        holds at least so many times, and the first row of its suffix interval. Two matches of one
-        length are the same passage exactly if that row is the same.
+        holds at least so many times, which may differ from end to end, and the first row of its suffix
+        interval. Two matches of one length are the same passage exactly if that row is the same.
         """
         lengths, rows = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
-        searching = np.arange(len(ends))
+        searching, needed = np.arange(len(ends)), np.broadcast_to(occurrences, len(ends))
         interval = np.tile([[0], [self._smaller[-1]]], len(ends))
         for length in range(1, limit + 1):
             at = ends[searching] + 1 - length
             symbols = np.where(at >= 0, stream[at.clip(0)], SEPARATOR)
             interval = self._smaller[symbols] + self._transform.rank(symbols, interval)
-            matches = (interval[1] - interval[0] >= occurrences) & (symbols != SEPARATOR)
+            matches = (interval[1] - interval[0] >= needed[searching]) & (symbols != SEPARATOR)
             searching, interval = searching[matches], interval[:, matches]
             lengths[searching], rows[searching] = length, interval[0]
         return lengths, rows

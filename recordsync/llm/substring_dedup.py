@@ -7,12 +7,13 @@ equal windows have equal anchors. Consecutive windows with one anchor form a seg
 1. Anchors alone are shuffled. A segment whose anchor occurs once cannot hold a repeat.
 2. The other segments are cut from their texts and sent to the shard of their anchor. Those of
    a very common anchor go window by window, by the hash of the window, so that they spread out.
-3. Each shard indexes its segments and streams them past the index. Windows whose matching
-   statistic reaches the threshold are reported, except for the earliest of each.
+3. Each shard indexes its distinct segments and streams them past the index. Windows whose matching
+   statistic reaches the threshold are reported wherever they stand, except for the earliest of each.
 4. The reported intervals are taken out of the texts.
 
 Equal windows always meet in one shard, where words are compared and not hashes, so the result
-is exact. Identical segments are folded before each shuffle, which keeps boilerplate off any one task.
+is exact. Identical segments travel and are searched as one, with the list of their places.
+Boilerplate has too many places for one task, so its lists are dealt over all shards.
 """
 
 import math
@@ -23,10 +24,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsync.llm.corpus import id_key, texts_of
+from recordsync.llm.corpus import NO_ID, id_key, texts_of
 from recordsync.llm.fm_index import FmIndex
 from recordsync.llm.words import Words, bounds_of, covered, hash_grams, ranges, run_starts, scramble, sums, text_chunks
 from recordsync.operators.skew import shuffle_partitions
@@ -36,6 +37,11 @@ _ANCHOR_WORDS = 6
 # An anchor is common if the corpus has it so often, or one chunk of texts has it the second number of times.
 _COMMON_IN_CORPUS, _COMMON_IN_CHUNK = 4096, 16
 _SEARCHES_AT_ONCE = 1 << 14
+_PLACE = ("key", "fingerprint", "start")
+_SEGMENTS = (
+    "route long, key long, fingerprint long, start long, words string, "
+    "copies array<struct<key: long, fingerprint: long, start: long>>"
+)
 _INTERVALS = "key long, fingerprint long, start long, end long"
 _CLEANED = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
@@ -49,19 +55,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int
 
     A null or empty text has no words. Rows without an id come last. Rows with one id are ordered
     by a hash of their texts, and if those are equal too they are one document and get the same
-    answer. An empty table gives an empty result.
+    answer. An empty table gives an empty result. A text of any length is worked on whole, in about
+    fifty times its size of memory.
     """
     if window < 1 or shard_words < 1:
         raise ValueError("window and shard_words must be positive")
     texts = texts_of(docs).select("*", id_key().alias("key"), F.xxhash64("text").alias("fingerprint"))
+    texts = texts.withColumn("owner", _owner())
 
-    anchors = texts.select("key", "text").mapInArrow(
-        partial(_list_anchors, window), "route long, weight int, key long, first int"
+    anchors = texts.select("owner", "text").mapInArrow(
+        partial(_list_anchors, window), "route long, weight int, owner long, first int"
     )
     wanted = (
         anchors.withColumn("uses", F.sum("weight").over(Window.partitionBy("route")))
         .where("uses > 1")
-        .select("key", "first", (F.col("uses") >= _COMMON_IN_CORPUS).alias("is_common"))
+        .select("owner", "first", (F.col("uses") >= _COMMON_IN_CORPUS).alias("is_common"))
     )
     wanted = stage(wanted, "segments")
     shards = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(wanted.count() * 1.5 * window / shard_words))
@@ -70,17 +78,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_words: int
         return _search_shard(segments, window)
 
     # Both joins below read this one shuffle of the texts.
-    texts = texts.repartition("key")
-    by_document = wanted.groupBy("key").agg(F.collect_list(F.struct("first", "is_common")).alias("wanted"))
+    texts = texts.repartition("owner")
+    by_document = wanted.groupBy("owner").agg(F.collect_list(F.struct("first", "is_common")).alias("wanted"))
     intervals = (
-        texts.join(by_document.hint("shuffle_hash"), "key", "left")
-        .mapInArrow(partial(_cut_segments, window), f"route long, {_INTERVALS}, words string")
+        texts.join(by_document.hint("shuffle_hash"), "owner", "left")
+        .mapInArrow(partial(_cut_segments, window), _SEGMENTS)
         .groupBy(F.pmod("route", F.lit(shards)))
         .applyInArrow(search, _INTERVALS)
-        .groupBy("key")
+        .groupBy(_owner().alias("owner"))
         .agg(F.collect_list(F.struct("fingerprint", "start", "end")).alias("found"))
     )
-    return texts.join(intervals.hint("shuffle_hash"), "key", "left").mapInArrow(_take_out, _CLEANED)
+    return texts.join(intervals.hint("shuffle_hash"), "owner", "left").mapInArrow(_take_out, _CLEANED)
+
+
+def _owner() -> Column:
+    """What a text is joined by: its id, or its hash if it has none, so that such rows do not share a task."""
+    return F.when(F.col("key") == NO_ID, F.col("fingerprint")).otherwise(F.col("key"))
 
 
 @dataclass(frozen=True)
@@ -117,53 +130,66 @@ def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         segments = _Segments.of(words, words.hashes(), window)
-        key = chunk["key"].to_numpy()[segments.row]
+        owner = chunk["owner"].to_numpy()[segments.row]
         _, firsts, which = np.unique(segments.anchor, return_index=True, return_inverse=True)
         is_common = np.bincount(which)[which] >= _COMMON_IN_CHUNK
-        anywhere = scramble(scramble(key.view(np.uint64)) + segments.first.astype(np.uint64))
+        anywhere = scramble(scramble(owner.view(np.uint64)) + segments.first.astype(np.uint64))
         route = np.where(is_common & (firsts[which] != np.arange(len(which))), anywhere, segments.anchor)
         weight = np.where(is_common, _COMMON_IN_CORPUS, 1).astype(np.int32)
         first = segments.first.astype(np.int32)
-        yield pa.record_batch({"route": route.view(np.int64), "weight": weight, "key": key, "first": first})
+        yield pa.record_batch({"route": route.view(np.int64), "weight": weight, "owner": owner, "first": first})
 
 
 def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batch.filter(batch["wanted"].is_valid()) for batch in batches):
-        words = Words.of(chunk["text"])
-        hashes = words.hashes()
-        segments = _Segments.of(words, hashes, window)
-        wanted = chunk["wanted"].flatten()
-        names = pc.list_parent_indices(chunk["wanted"]).to_numpy() << 32 | wanted.field("first").to_numpy()
-        is_common = wanted.field("is_common").to_numpy(zero_copy_only=False)
-        whole, by_window = (
-            np.isin(segments.row << 32 | segments.first, names[pick]) for pick in (~is_common, is_common)
-        )
-
-        row = np.concatenate([segments.row[whole], np.repeat(segments.row[by_window], segments.windows[by_window])])
-        start = np.concatenate([segments.first[whole], ranges(segments.first[by_window], segments.windows[by_window])])
-        at, singles = words.bounds[row] + start, len(row) - whole.sum()
-        sizes = np.concatenate([segments.windows[whole], np.ones(singles, np.int64)]) + window - 1
-        window_hashes = hash_grams(hashes, range(window))[at[-singles:]] if singles else hashes[:0]
-        route = np.concatenate([segments.anchor[whole], window_hashes])
-        for part in np.array_split(np.arange(len(row)), 1 + sizes.sum() // 1_000_000):
-            cut = {name: chunk[name].take(row[part]) for name in ("key", "fingerprint")} | {
-                "start": start[part],
-                "end": start[part] + sizes[part],
-                "words": words.joined(ranges(at[part], sizes[part]), sizes[part]),
-            }
-            firsts, copies = _fold_copies(pa.table({"route": route[part].view(np.int64)} | cut))
-            # Copies are settled. They pass through any shard, without their words.
-            anywhere = scramble(copies["key"].to_numpy().view(np.uint64) + copies["start"].to_numpy().view(np.uint64))
-            settled = copies.add_column(0, "route", [anywhere.view(np.int64)])
-            yield from pa.concat_tables([firsts, settled], promote_options="default").to_batches()
-
-
-def _fold_copies(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The earliest of each set of identical segments, and the intervals of the others."""
-    which = segments["words"].combine_chunks().dictionary_encode().indices.to_numpy()
-    place = [segments[name].to_numpy() for name in ("key", "fingerprint", "start")]
-    earliest, later = _earliest_and_later(which, *place)
-    return segments.take(earliest), _merged(*(column[later] for column in place), segments["end"].to_numpy()[later])
+        for segments in _routed_segments(chunk, window):
+            yield from segments.to_batches()
+
+
+def _routed_segments(chunk: pa.RecordBatch, window: int) -> Iterator[pa.Table]:
+    """The ``wanted`` segments of some texts, each with the ``route`` to its shard."""
+    words = Words.of(chunk["text"])
+    hashes, row_of_word = words.hashes(), words.rows()
+    segments = _Segments.of(words, hashes, window)
+    wanted = chunk["wanted"].flatten()
+    names = pc.list_parent_indices(chunk["wanted"]).to_numpy() << 32 | wanted.field("first").to_numpy()
+    is_common = wanted.field("is_common").to_numpy(zero_copy_only=False)
+    rare, common = (np.isin(segments.row << 32 | segments.first, names[pick]) for pick in (~is_common, is_common))
+
+    def folded(at: np.ndarray, windows: np.ndarray, route: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Table]]:
+        """The earliest of identical runs of windows, by number and as rows that list the others as ``copies``."""
+        sizes = windows + window - 1
+        for part in filter(len, np.array_split(np.arange(len(at)), 1 + sizes.sum() // 1_000_000)):
+            row, cut = row_of_word[at[part]], words.joined(ranges(at[part], sizes[part]), sizes[part])
+            place = [chunk["key"].to_numpy()[row], chunk["fingerprint"].to_numpy()[row], at[part] - words.bounds[row]]
+            which = cut.dictionary_encode().indices.to_numpy()
+            earliest, later = _earliest_and_later(which, *place)
+            copies = pa.ListArray.from_arrays(
+                bounds_of(np.bincount(which[later], minlength=len(earliest))),
+                pa.StructArray.from_arrays([column[later] for column in place], _PLACE),
+            )
+            firsts = pa.table([route[part].view(np.int64), *place, cut], ["route", *_PLACE, "words"]).take(earliest)
+            yield part[earliest], firsts.append_column("copies", copies)
+
+    at = words.bounds[segments.row] + segments.first
+    yield from (rows for _, rows in folded(at[rare], segments.windows[rare], segments.anchor[rare]))
+    if not common.any():
+        return
+    at, windows, window_hashes = at[common], segments.windows[common], hash_grams(hashes, range(window))
+    for earliest, rows in folded(at, windows, segments.anchor[common]):
+        yield _dealt_anywhere(rows)
+        singles = ranges(at[earliest], windows[earliest])
+        for _, single_rows in folded(singles, np.ones_like(singles), window_hashes[singles]):
+            yield _dealt_anywhere(single_rows)
+            no_copies = pa.nulls(len(single_rows), single_rows["copies"].type)
+            yield single_rows.drop_columns("copies").append_column("copies", no_copies)
+
+
+def _dealt_anywhere(segments: pa.Table) -> pa.Table:
+    """The segments that have copies, routed by place. Any shard can search those, since their original comes along."""
+    copied = segments.filter(pc.greater(pc.list_value_length(segments["copies"]), 0))
+    key, fingerprint, start = (copied[name].to_numpy().view(np.uint64) for name in _PLACE)
+    return copied.set_column(0, "route", [scramble(scramble(key ^ fingerprint) + start).view(np.int64)])
 
 
 def _earliest_and_later(group: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,30 +212,49 @@ def _merged(key: np.ndarray, fingerprint: np.ndarray, start: np.ndarray, end: np
 
 
 def _search_shard(rows: pa.Table, window: int) -> pa.Table:
-    settled = rows.filter(rows["words"].is_null()).drop_columns(["route", "words"])
-    segments, copies = _fold_copies(rows.filter(rows["words"].is_valid()))
-    if not len(segments):
-        return settled
+    """The intervals, in all places of the shard's segments, of the windows that the index finds in an earlier place."""
+    distinct, copies = rows["words"].combine_chunks().dictionary_encode(), rows["copies"].combine_chunks()
+    which = distinct.indices.to_numpy()
+    which = np.concatenate([which, which[pc.list_parent_indices(copies).to_numpy()]])
+    key, fingerprint, start = (
+        np.concatenate([rows[name].to_numpy(), copies.flatten().field(name).to_numpy()]) for name in _PLACE
+    )
+    indexed, copied = _earliest_and_later(which, key, fingerprint, start)
+    has_copies = np.bincount(which[copied], minlength=len(indexed)) > 0
+    segment, offset, passage = _matching_windows(Words.of(distinct.dictionary), has_copies, window)
+
+    # Where a segment stands first, a matching window goes unless it is the earliest of its passage.
+    first = indexed[segment]
+    _, later = _earliest_and_later(passage, key[first], fingerprint[first], start[first] + offset)
+
+    # In its copies, every run of matching windows goes.
+    leads = np.flatnonzero(run_starts(segment, offset - np.arange(len(offset))))
+    run_windows, runs = np.diff(leads, append=len(offset)), np.bincount(segment[leads], minlength=len(indexed))
+    run = ranges(bounds_of(runs)[which[copied]], runs[which[copied]])
+
+    place = np.concatenate([first[later], np.repeat(copied, runs[which[copied]])])
+    begin = start[place] + np.concatenate([offset[later], offset[leads][run]])
+    windows = np.concatenate([np.ones_like(later), run_windows[run]])
+    return _merged(key[place], fingerprint[place], begin, begin + windows + window - 1)
+
 
-    words = Words.of(segments["words"])
-    stream = np.zeros(len(words.ids) + len(segments), np.int64)
+def _matching_windows(words: Words, has_copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segment, offset and passage number of each window whose matching statistic reaches its length."""
+    stream = np.zeros(len(words.ids) + len(has_copies), np.int64)
     stream[np.arange(len(words.ids)) + words.rows()] = words.ids + 1
     index = FmIndex(stream)
 
     windows = words.counts() - window + 1
-    segment = np.repeat(np.arange(len(segments)), windows)
+    segment = np.repeat(np.arange(len(windows)), windows)
     offset = np.arange(len(segment)) - bounds_of(windows)[segment]
     ends = words.bounds[segment] + segment + offset + window - 1
-    # The index holds every streamed window itself, so a repeat is a match that it holds twice.
-    parts = np.array_split(ends, math.ceil(len(ends) / _SEARCHES_AT_ONCE))
-    lengths, passage = np.concatenate([index.matching_statistics(stream, part, window, 2) for part in parts], axis=1)
-
-    repeats = np.flatnonzero(lengths >= window)
-    key, fingerprint, start = (segments[name].to_numpy()[segment[repeats]] for name in ("key", "fingerprint", "start"))
-    start = start + offset[repeats]
-    _, later = _earliest_and_later(passage[repeats], key, fingerprint, start)
-    found = _merged(key[later], fingerprint[later], start[later], start[later] + window)
-    return pa.concat_tables([settled.cast(found.schema), copies, found])
+    # A segment is in the index itself, so its matches must be there twice. Its copies are not, and need one.
+    needed = np.where(has_copies[segment], 1, 2)
+    parts = np.array_split(np.arange(len(ends)), math.ceil(len(ends) / _SEARCHES_AT_ONCE))
+    found = [index.matching_statistics(stream, ends[part], window, needed[part]) for part in parts]
+    lengths, passage = np.concatenate(found, axis=1)
+    matches = lengths >= window
+    return segment[matches], offset[matches], passage[matches]
 
 
 def _take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

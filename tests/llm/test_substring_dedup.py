@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from recordsync.llm import substring_dedup
 from recordsync.llm.fm_index import FmIndex
 from recordsync.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import bag, dicts, tuples
@@ -53,6 +54,25 @@ def test_removal_equals_brute_force(spark, window):
     assert bag(cleaned, "doc_id", "n_words", "n_removed", "text") == by_brute_force(rows, window)
 
 
+def test_even_whole_copies_go_only_where_the_index_matches(spark, monkeypatch):
+    class MatchingNothing(FmIndex):
+        def matching_statistics(self, stream, ends, limit, occurrences=1):
+            return np.zeros_like(ends), np.zeros_like(ends)
+
+    rng = random.Random(3)
+    rare, common = (" ".join(prose(rng, 50)) for _ in range(2))
+    docs = documents(spark, enumerate([rare] * 3 + [common] * 200))
+    assert bag(remove_repeated_passages(docs), "n_removed") == {(0,): 2, (50,): 201}
+    monkeypatch.setattr(substring_dedup, "FmIndex", MatchingNothing)
+    assert bag(remove_repeated_passages(docs), "n_removed") == {(0,): 203}
+
+
+def test_rows_without_an_id_keep_a_shared_passage_once(spark):
+    passage = " ".join(prose(random.Random(4), 30))
+    docs = documents(spark, [(None, f"before{n} {passage} after{n}") for n in range(100)])
+    assert bag(remove_repeated_passages(docs), "n_removed") == {(0,): 1, (30,): 99}
+
+
 def test_removed_spans_are_reported(spark):
     cleaned = remove_repeated_passages(documents(spark, [(2, "x a b c y a b z"), (1, "a b c")]), 2)
     rows = sorted(dicts(cleaned), key=lambda row: row["doc_id"])
