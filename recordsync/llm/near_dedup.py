@@ -11,7 +11,9 @@ to reach the wanted recall, and the members of each leaf are compared exhaustive
 4. Leaves with the same most central member, their pivot, are one cell. Cells are compared on
    full sets, in blocks that all hold the pivot. Two blocks meet only if one has members that
    are not linked to the pivot, so a huge group of near copies costs in proportion to its size.
-5. The confirmed links, a spanning forest per block and never all pairs, give the components.
+5. A cell with many blocks of such members is a family of pages that are alike but not linked. It
+   branches once more, on its rarest shingles, and steps 3 and 4 are taken for those leaves.
+6. The confirmed links, a spanning forest per block and never all pairs, give the components.
 """
 
 import math
@@ -27,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsync.llm.corpus import filter_by_ids, texts_of
+from recordsync.llm.rare_shingles import branch_on_rare_shingles
 from recordsync.llm.words import Words, bounds_of, hash_grams, run_starts, scramble, text_chunks
 from recordsync.operators.graph import connected_components
 from recordsync.operators.skew import latest, lookup
-from recordsync.sources.storage import stage, stage_counting
+from recordsync.sources.storage import stage, stage_counting, stage_measuring
 
 _FIRST_LEVELS = 5
 _BRANCHES = 3
@@ -39,7 +42,10 @@ _FURTHER_LEVELS = 6
 _TOKEN_BYTES = 2
 # Of the pairs that the recall allows to be lost, the sketches may lose this share.
 _SKETCH_SHARE = 0.05
+# So many blocks of members that are not linked to their pivot may meet all blocks of their cell.
+_MOST_LOOSE_BLOCKS = 2
 _MATRIX_CELLS = 1 << 22
+_SHINGLED = "set_id long, doc_id long, n long, shingle long"
 _SIGNED = "doc_id long, n_shingles long, digest binary, signature binary, sketch array<long>"
 _LINKED = "pivot long, doc_id long, n_shingles long, root long, is_anchored boolean"
 
@@ -108,7 +114,7 @@ class ChosenPathJoin:
         copied = distinct.where("rows > 1").selectExpr("digest", "doc_id AS original")
         copies = lookup(linkable.select("digest", "doc_id"), copied, ["digest"], ["doc_id"], "inner")
 
-        links = self._confirm(self._cells(self._leaves(distinct), distinct), texts)
+        links = self._confirm(self._leaves(distinct), distinct, texts)
         groups = connected_components(links.union(copies.select("doc_id", "original")).toDF("a", "b"))
         groups = stage(groups.toDF("doc_id", "component"), "groups")
         least = stage(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "groups")
@@ -195,8 +201,9 @@ class ChosenPathJoin:
         sizes = documents.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
         return stage(cells.join(sizes, "doc_id"), "cells")
 
-    def _confirm(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links between ids, confirmed on full sets, that connect all that the cells' links connect."""
+    def _confirm(self, leaves: DataFrame, documents: DataFrame, texts: DataFrame, may_branch: bool = True) -> DataFrame:
+        """Links between ids, confirmed on full sets, that connect all that the links within the leaves connect."""
+        cells = self._cells(leaves, documents)
         texts = stage(texts.join(_shuffled(cells.select("doc_id")), "doc_id", "semi"), "texts")
         link_block = _block_linker(self.shingle_words, self.percent)
 
@@ -218,18 +225,24 @@ class ChosenPathJoin:
             .where("loose > 0")
             .join(counts.where("blocks > 1"), "pivot", "semi")
         )
-        unsettled, any_unsettled = stage_counting(unsettled, "blocks")
-        if not any_unsettled:
-            return within.select("doc_id", "root")
-        # Blocks of loose members come first; each of them meets itself and all later blocks.
-        own = "if(is_anchored, loose, 0) + pmod(xxhash64(doc_id, 2), if(is_anchored, anchored, loose))"
-        tiles = (
-            lookup(members, unsettled, ["pivot"], ["doc_id"], "inner")
-            .withColumn("own", F.expr(own))
-            .withColumn("other", F.expr("explode(sequence(0, loose + if(is_anchored, 0, anchored) - 1))"))
-            .selectExpr("pivot", "doc_id", "least(own, other) AS low", "greatest(own, other) AS high")
-        )
-        return within.union(compare(tiles, "low", "high")).select("doc_id", "root")
+        is_family = F.lit(may_branch) & (F.col("loose") > _MOST_LOOSE_BLOCKS)
+        measures = F.count_if(is_family), F.count_if(~is_family)
+        unsettled, (families, others) = stage_measuring(unsettled, "blocks", *measures)
+        links = [within]
+        if others:
+            tiled = lookup(members, unsettled.where(~is_family), ["pivot"], ["doc_id"], "inner")
+            links.append(compare(_tiles(tiled), "low", "high"))
+        if families:
+            alike = lookup(members, unsettled.where(is_family), ["pivot"], ["doc_id"], "inner").select("doc_id")
+            leaves = self._branch_families(texts.join(_shuffled(alike), "doc_id", "semi"))
+            links.append(self._confirm(leaves, documents, texts, may_branch=False))
+        return reduce(DataFrame.union, (part.select("doc_id", "root") for part in links))
+
+    def _branch_families(self, texts: DataFrame) -> DataFrame:
+        """Leaves that hold every linked pair of these texts."""
+        sets = texts.distinct().withColumn("set_id", F.xxhash64("doc_id", "text"))
+        shingles = stage(sets.mapInArrow(partial(_list_shingles, self.shingle_words), _SHINGLED), "shingles")
+        return branch_on_rare_shingles(shingles, self.percent, self.leaf_size).select("node", "doc_id", "size")
 
     def _blocks_for(self, is_counted: Column) -> Column:
         """Into how many blocks of bounded size the counted members of a group must be dealt."""
@@ -262,6 +275,23 @@ def _sign(shingle_words: int, n_tokens: int, seed: int, batches: Iterator[pa.Rec
         )
 
 
+def _list_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        rows, shingles = shingle_sets(chunk["text"], shingle_words)
+        of_set = {name: chunk[name].take(rows) for name in ("set_id", "doc_id")}
+        yield pa.record_batch(of_set | {"n": np.bincount(rows)[rows], "shingle": shingles.view(np.int64)})
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """The members for each meeting of two blocks. Loose blocks come first, and meet themselves and all later ones."""
+    own = "if(is_anchored, loose, 0) + pmod(xxhash64(doc_id, 2), if(is_anchored, anchored, loose))"
+    return (
+        members.withColumn("own", F.expr(own))
+        .withColumn("other", F.expr("explode(sequence(0, loose + if(is_anchored, 0, anchored) - 1))"))
+        .selectExpr("pivot", "doc_id", "least(own, other) AS low", "greatest(own, other) AS high")
+    )
+
+
 def _block_linker(shingle_words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     def link(block: pa.Table) -> pa.Table:
         """The block's distinct ids, each with the least id that links in the block lead to."""

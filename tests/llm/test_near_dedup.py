@@ -7,8 +7,11 @@ from itertools import combinations
 import pytest
 from pyspark import cloudpickle
 
+from recordsync.llm import near_dedup
 from recordsync.llm.near_dedup import ChosenPathJoin, _block_linker, _sign
-from tests.helpers import bag, tuples
+from recordsync.llm.rare_shingles import branch_on_rare_shingles
+from recordsync.sources.storage import stage
+from tests.helpers import bag, frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, edited, lowered, prose, words_of
 
 
@@ -46,6 +49,48 @@ def test_components_equal_brute_force(spark, join):
     assert bag(join.components(documents(spark, rows))) == by_brute_force(rows, join.shingle_words)
 
 
+def test_pages_of_one_template_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    """Any two pages share two thirds, and every tenth has a near copy."""
+    compared = []
+
+    def counting_stage(rows, purpose):
+        staged = stage(rows, purpose)
+        compared[-1] += staged.count() if purpose == "links" else 0
+        return staged
+
+    monkeypatch.setattr(near_dedup, "stage", counting_stage)
+    rng = random.Random(9)
+    template = prose(rng, 80)
+    for count in (500, 2000):
+        pages = [template + prose(rng, 20, 300) for _ in range(count)]
+        rows = [(n, " ".join(words)) for n, words in enumerate(pages + [[*page, "more"] for page in pages[::10]])]
+        compared.append(0)
+        found = ChosenPathJoin(2, block_shingles=5000).components(documents(spark, rows))
+        expected = [*range(count), *range(0, count, 10)]
+        assert sorted(tuples(found, "doc_id", "component_id")) == list(enumerate(expected))
+    assert compared[1] <= 6 * compared[0]
+
+
+def test_rare_shingles_bring_every_linked_pair_into_one_leaf(spark):
+    rng = random.Random(10)
+    sets = [
+        {*rng.sample(range(20), rng.randint(16, 20)), *(rng.randrange(20, 400) for _ in range(rng.randrange(9)))}
+        for _ in range(200)
+    ]
+    sets += [{*rng.sample(sorted(members), len(members) - rng.randrange(6))} for members in sets] + [{-1}, {-1}]
+    # These have the whole common part, and just too much of their own to be linked to anything.
+    sets += [{*range(20), *range(first, first + 6)} for first in range(1000, 1300, 6)]
+    rows = [(n, n, len(members), shingle) for n, members in enumerate(sets) for shingle in members]
+    leaves = branch_on_rare_shingles(frame(spark, rows, "set_id long, doc_id long, n long, shingle long"), 80, 5)
+    nodes = [set() for _ in sets]
+    for node, doc_id in tuples(leaves, "node", "doc_id"):
+        nodes[doc_id].add(node)
+    pairs = combinations(range(len(sets)), 2)
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert linked and all(nodes[a] & nodes[b] for a, b in linked)
+    assert not any(nodes[-50:])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = " ".join(prose(random.Random(1), 200))
     docs = documents(spark, [(3, text), (2, f"{text} more"), (4, None), (5, None), (None, text)])
