@@ -25,6 +25,9 @@ from recordsync.sources.storage import stage
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}++"
 _DOCUMENT = ["key", "fingerprint"]
+# A document with more entities than this is a directory, whose entities are not paired one by one.
+_DIRECTORY_FROM = 16
+_TASKS_PER_DOCUMENT = 16
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,7 @@ def sanitise(
     *,
     generalise_from: float = 0.9,
     remove_from: float = 1.0,
+    min_support: int = 2,
 ) -> DataFrame:
     """Every row with ``doc_id``, its ``spans`` (``kind``, ``start``, ``end``, ``replacement``) and sanitised ``text``.
 
@@ -92,10 +96,13 @@ def sanitise(
     entity becomes its kind, as in ``[EMAIL]``. Every term of its document is scored, however far
     away, and treated throughout that document, under the kind ``term``: from a disclosure of
     ``generalise_from`` it becomes ``[NUMBER]``, ``[NAME]`` or ``[WORD]``, and from ``remove_from`` it
-    is removed. At 1, the term occurs only in documents that hold the entity.
+    is removed. At 1, the term occurs only in documents that hold the entity. Any rare word does
+    that once by chance, so a term seen with the entity in fewer than ``min_support`` rows is only
+    generalised.
 
     A text without entities stays as it is, and a null text becomes empty. Ids may be null or
     repeated; repeated rows all count and get the same answer. An empty table gives an empty result.
+    A text of any length is searched whole; rewriting it takes some twenty bytes a character.
     """
     texts = texts_of(docs).select("*", id_key().alias("key"), F.xxhash64("text").alias("fingerprint"))
     has_entity = reduce(Column.__or__, (F.exists(_matches(kind), kind.is_valid) for kind in kinds))
@@ -103,8 +110,9 @@ def sanitise(
 
     mentions = [_mentions(private, rank, kind) for rank, kind in enumerate(kinds)]
     mentions = stage(reduce(DataFrame.union, mentions), "mentions")
-    risky = _disclosures(private, mentions, texts, min(generalise_from, remove_from))
-    terms = _term_spans(private, stage(risky, "terms"), remove_from).withColumn("rank", F.lit(len(kinds)))
+    is_removed = (F.col("disclosure") >= remove_from) & (F.col("n_both") >= min_support)
+    risky = _risky_terms(private, mentions, texts, min(generalise_from, remove_from), is_removed)
+    terms = _term_spans(private, stage(risky, "terms")).withColumn("rank", F.lit(len(kinds)))
 
     span = ["start", "rank", "end", "kind", "replacement"]
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
@@ -173,40 +181,70 @@ def _mentions(private: DataFrame, rank: int, kind: EntityKind) -> DataFrame:
     )
 
 
-def _disclosures(private: DataFrame, mentions: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """For every document and term, the most that the term discloses of any of its entities, from ``least`` on."""
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """Each document's entities in as few groups as can stand for them when terms are counted.
+
+    In an ordinary document, a ``group`` is the entities that the very same documents hold. In a
+    directory, it is those that the same ``directories`` hold, wherever else they occur. Both are
+    named by a hash of those documents. ``n_least`` and ``n_most`` bound the counts of a group's entities.
+    """
+    held = mentions.select(*_DOCUMENT, "rows", "entity").repartition(*_DOCUMENT).distinct()
+    is_directory = F.count("*").over(Window.partitionBy(*_DOCUMENT)) > _DIRECTORY_FROM
+    held, document = stage(held.withColumn("is_directory", is_directory), "entities"), F.xxhash64(*_DOCUMENT)
+    with_entity = held.groupBy("entity").agg(
+        F.sum("rows").alias("n_entity"),
+        F.bit_xor(document).alias("holders"),
+        F.bit_xor(F.when(F.col("is_directory"), document)).alias("directories"),
+    )
+    return (
+        lookup(held, stage(with_entity, "counts"), ["entity"], _DOCUMENT, "inner")
+        .withColumn("group", F.expr("if(is_directory, directories, holders)"))
+        .groupBy(*_DOCUMENT, "group", F.coalesce("directories", "holders").alias("directories"), "is_directory")
+        .agg(F.min("n_entity").alias("n_least"), F.max("n_entity").alias("n_most"))
+    )
+
+
+def _risky_terms(
+    private: DataFrame, mentions: DataFrame, texts: DataFrame, least: float, is_removed: Column
+) -> DataFrame:
+    """Each document's terms that disclose ``least`` or more of one of its entities, and whether they are removed."""
     total = texts.count()
 
     def disclosure(n_both: str) -> Column:
-        # PMI / IC, written so that it is exactly 1 where the term occurs only with the entity.
-        # An entity that every document holds is no secret, and nothing discloses it.
-        return F.expr(f"coalesce(1 - try_divide(ln(n_term / {n_both}), ln({total} / n_entity)), 0)")
+        # PMI / IC, written so that it is exactly 1 where the term occurs only with the entity. At equal
+        # counts it is greatest for the rarest entity. One that every document holds is no secret.
+        return F.expr(f"coalesce(1 - try_divide(ln(n_term / {n_both}), ln({total} / n_least)), 0)")
 
     with_term = stage(texts.select(_each_term()).groupBy("term").agg(F.count("*").alias("n_term")), "counts")
     terms = lookup(private.select(*_DOCUMENT, "rows", _each_term()), with_term, ["term"], _DOCUMENT, "inner")
-
-    # Entities in the very same documents have the same counts. Scored as one, under a hash of those
-    # ``holders``, the addresses of a long list are not each paired with all of its terms.
-    held = mentions.select(*_DOCUMENT, "rows", "entity").distinct()
-    counts = F.sum("rows").alias("n_entity"), F.bit_xor(F.xxhash64(*_DOCUMENT)).alias("holders")
-    with_entity = stage(held.groupBy("entity").agg(*counts), "counts")
-    entities = lookup(mentions.select(*_DOCUMENT, "entity"), with_entity, ["entity"], _DOCUMENT, "inner")
-    entities = entities.drop("entity").repartition(*_DOCUMENT).distinct()
+    terms = terms.withColumn("part", F.pmod("term", F.lit(_TASKS_PER_DOCUMENT)))
+    groups = _entity_groups(mentions).withColumn("part", F.expr(f"explode(sequence(0L, {_TASKS_PER_DOCUMENT - 1}))"))
 
     # Two things are together at most as often as the rarer occurs. A pair that falls short even then needs no count.
-    together = terms.join(entities.hint("shuffle_hash"), _DOCUMENT)
-    together = stage(together.where(disclosure("least(n_term, n_entity)") >= least), "pairs")
-    counted = together.groupBy("holders", "term", "n_entity", "n_term").agg(F.sum("rows").alias("n_both"))
-    scored = counted.select("holders", "term", disclosure("n_both").alias("disclosure"))
-    scored = stage(scored.where(F.col("disclosure") >= least), "disclosures")
-    of_documents = lookup(together, scored, ["holders", "term"], _DOCUMENT, "inner")
-    return of_documents.groupBy(*_DOCUMENT, "term").agg(F.max("disclosure").alias("disclosure"))
+    together = terms.join(groups.hint("shuffle_hash"), [*_DOCUMENT, "part"]).drop("part")
+    together = stage(together.where(disclosure("least(n_term, n_most)") >= least), "pairs")
+    pair = ["group", "directories", "is_directory", "term", "n_least", "n_term"]
+    counted = stage(together.groupBy(*pair).agg(F.sum("rows").alias("n_both")), "counts")
+
+    # A pair from ordinary documents gains the directories that hold it too, and its score holds for them.
+    listed = counted.where("is_directory").selectExpr("directories", "term", "n_both AS n_listed")
+    scored = (
+        counted.join(listed, ["directories", "term"], "left")
+        .withColumn("n_both", F.expr("n_both + if(is_directory, 0, coalesce(n_listed, 0))"))
+        .withColumn("disclosure", disclosure("n_both"))
+        .where(F.col("disclosure") >= least)
+        .withColumn("group", F.explode(F.array_distinct(F.array("group", "directories"))))
+        .groupBy("group", "term")
+        .agg(F.bool_or(is_removed).alias("is_removed"))
+    )
+    of_documents = lookup(together, stage(scored, "disclosures"), ["group", "term"], _DOCUMENT, "inner")
+    return of_documents.groupBy(*_DOCUMENT, "term").agg(F.bool_or("is_removed").alias("is_removed"))
 
 
-def _term_spans(private: DataFrame, risky: DataFrame, remove_from: float) -> DataFrame:
+def _term_spans(private: DataFrame, risky: DataFrame) -> DataFrame:
     """Every occurrence of a document's risky terms, with what takes its place."""
     replacement = (
-        F.when(F.col("disclosure") >= remove_from, "")
+        F.when(F.col("is_removed"), "")
         .when(F.col("match").rlike(r"\p{N}"), "[NUMBER]")
         .when(F.col("match").rlike(r"^\p{Lu}"), "[NAME]")
         .otherwise("[WORD]")
@@ -214,11 +252,11 @@ def _term_spans(private: DataFrame, risky: DataFrame, remove_from: float) -> Dat
     # Partitioned once by document, the texts are cut into terms, located and joined where they lie.
     concerned = private.repartition(*_DOCUMENT).join(risky, _DOCUMENT, "semi")
     located = _located(concerned, _TERM).withColumn("term", F.xxhash64(F.lower("match")))
-    by_term = F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("by_term")
+    by_term = F.map_from_entries(F.collect_list(F.struct("term", "is_removed"))).alias("by_term")
     return (
         located.join(risky.groupBy(*_DOCUMENT).agg(by_term), _DOCUMENT)
-        .withColumn("disclosure", F.try_element_at("by_term", F.col("term")))
-        .where("disclosure IS NOT NULL")
+        .withColumn("is_removed", F.try_element_at("by_term", F.col("term")))
+        .where("is_removed IS NOT NULL")
         .select(*_DOCUMENT, "start", "end", F.lit("term").alias("kind"), replacement.alias("replacement"))
     )
 

@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
-from recordsync.llm import queries
+import pytest
+
+from recordsync.llm import queries, sanitising
 from recordsync.llm.sanitising import PERSONAL_DATA, protected_terms, sanitise
+from recordsync.sources.storage import stage
 from tests.helpers import bag, dicts, frame, plan_of, tuples
 from tests.llm.corpora import ODD_ROWS, documents
 
@@ -68,7 +71,7 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, nothing_i
         ("term", 11, 23),
         ("email", 27, 41),
     ]
-    assert found[5]["text"] == "the [PROTECTED] clinic: write to  about it, to "
+    assert found[5]["text"] == "the [PROTECTED] clinic: write to [NAME] about it, to [WORD]"
     assert all(found[doc_id]["text"] == text and not found[doc_id]["spans"] for doc_id, text in (rows[0], rows[-2]))
 
 
@@ -78,7 +81,7 @@ def test_terms_are_scored_and_counted_wherever_they_stand_in_the_document(spark)
     rows += [(1, "Quillfeather, age 42, card 4111 1111 1111 1111"), (2, f"Oakhollow{filler} a@b.example")]
     rows += [(3, "Zebulon z@y.example"), (4, f"z@y.example{filler} Zebulon"), (5, f"Zebulon{filler} z@y.example")]
     rows += [(6, "card5555 5555 5555 4444 and so on")]
-    found = dict(tuples(sanitise(documents(spark, rows)), "doc_id", "text"))
+    found = dict(tuples(sanitise(documents(spark, rows), min_support=1), "doc_id", "text"))
     assert [found[n] for n in range(1, 7)] == [
         ", age 42, card [CARD]",
         f"{filler} [EMAIL]",
@@ -89,10 +92,37 @@ def test_terms_are_scored_and_counted_wherever_they_stand_in_the_document(spark)
     ]
 
 
-def test_flagged_terms_are_those_of_plain_counts_over_all_pairs(spark):
+def test_a_term_seen_once_with_an_entity_is_generalised_and_not_removed(spark):
+    rows = [(1, "Quarterly zeppelin a@b.example"), (2, "Oakhollow o@c.example"), (3, "o@c.example Oakhollow"), (4, "x")]
+    found = dict(tuples(sanitise(documents(spark, rows)), "doc_id", "text"))
+    assert found == {1: "[NAME] [WORD] [EMAIL]", 2: " [EMAIL]", 3: "[EMAIL] ", 4: "x"}
+
+
+def test_directories_are_not_paired_entry_by_entry(spark, monkeypatch):
+    staged = {}
+
+    def recording_stage(rows, purpose):
+        staged[purpose] = stage(rows, purpose)
+        return staged[purpose]
+
+    monkeypatch.setattr(sanitising, "stage", recording_stage)
+    entries = [f"Name{n} user{n}@b.example" for n in range(500)]
+    rows = [*enumerate(entries), (500, " ".join(entries)), (501, " ".join(entries[100:]))]
+    found = dict(tuples(sanitise(documents(spark, rows)), "doc_id", "text"))
+    assert found[0] == " [EMAIL]" and found[500] == " ".join([" [EMAIL]"] * 500)
+    assert staged["pairs"].count() <= 10 * len(entries)
+
+
+@pytest.mark.parametrize("directories", [0, 12])
+def test_flagged_terms_are_those_of_plain_counts_over_all_pairs(spark, directories):
     rng = random.Random(8)
     words = [{f"w{int(rng.paretovariate(0.4))}" for _ in range(40)} for _ in range(300)]
     entities = [{f"p{int(rng.paretovariate(0.5))}@b.example" for _ in range(rng.randrange(4))} for _ in words]
+    for n in range(0, 3 * directories, 3):
+        for other in rng.sample(range(40, 120), 8):
+            words[n] |= words[other]
+            entities[n] |= entities[other]
+        entities[n] |= {f"p{number}@b.example" for number in rng.sample(range(60), 20)}
     rows = [(n, " ".join(sorted(words[n] | entities[n]))) for n in range(300)]
     ids = [*range(300), *range(20)]
     n_one = Counter(one for n in ids for one in words[n] | entities[n])
