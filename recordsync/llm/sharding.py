@@ -27,11 +27,11 @@ def write_shards(
 
     Rows keep all their columns and gain ``shard`` and ``slot``, their place in the shard from 0;
     input columns of those names are replaced. Shards differ by at most one row. The order depends
-    only on ids, texts and the arguments, so a rerun or a repeated task gives the same shards.
+    only on the rows and the arguments, so a rerun or a repeated task gives the same shards.
 
     Rows with null ids or texts, and repeated rows, are placed like any other. Copies of a text
-    under different ids are scattered independently; rows equal in both share a bucket, and may
-    trade their slots from run to run. A bucket holds a text of any length whole. An empty
+    under different ids are scattered independently; rows equal in both share a bucket, where
+    their other columns decide between them. A bucket holds a text of any length whole. An empty
     table gives empty shards. The folder must not exist yet.
     """
     if shards < 1 or bucket_bytes < 1:
@@ -46,14 +46,15 @@ def write_shards(
 
     counts = draws.groupBy(bucket).count()
     offsets = with_offset(counts, [], F.expr(f"bucket div {math.isqrt(buckets)}"), ["bucket"], F.col("count"))
-    scattered = docs.select(draw, whole_row(docs).alias("row")).withColumn("bucket", bucket)
+    tie = F.xxhash64(F.to_json(whole_row(docs.drop("text")))).alias("tie")
+    scattered = docs.select(draw, tie, whole_row(docs).alias("row")).withColumn("bucket", bucket)
 
     def shuffle_bucket(records: pa.Table, start: pa.Table) -> pa.Table:
         if len(start) != 1 or start["count"][0].as_py() != len(records):
             raise ValueError("The input changed between the two passes")
         # Rows arrive in any order, so they are sorted first. NumPy permutes by Fisher-Yates.
         generator = np.random.default_rng([seed % 2**64, start["bucket"][0].as_py()])
-        order = generator.permutation(np.argsort(records["draw"].to_numpy()))
+        order = generator.permutation(np.lexsort([records["tie"].to_numpy(), records["draw"].to_numpy()]))
         shard, slot = _place(start["offset"][0].as_py() + np.arange(len(order)), total_rows, shards)
         return pa.table({"row": records["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 

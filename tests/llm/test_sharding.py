@@ -44,6 +44,12 @@ def test_only_the_seed_changes_the_order(spark):
     assert order(ROWS[-900:-1], 2, -1) == order(ROWS[-900:-1][::-1], 5, -1) != order(ROWS[-900:-1], 2, 1)
 
 
+def test_rows_that_differ_only_in_other_columns_keep_their_slots(spark):
+    rows = [(1, "the same", f"source {n}") for n in range(40)]
+    first, second = (write_shards(documents(spark, given, parts), 3) for given, parts in ((rows, 2), (rows[::-1], 5)))
+    assert bag(first, *PLACE, "source") == bag(second, *PLACE, "source")
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards(spark, count):
     assert bag(write_shards(documents(spark, ROWS[:count]), 8), "shard", "slot") == {(n, 0): 1 for n in range(count)}
