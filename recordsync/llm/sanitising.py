@@ -102,7 +102,7 @@ def sanitise(
 
     A text without entities stays as it is, and a null text becomes empty. Ids may be null or
     repeated; repeated rows all count and get the same answer. An empty table gives an empty result.
-    A text of any length is searched whole; rewriting it takes some twenty bytes a character.
+    A text of any length is searched whole; rewriting it holds an array of all its characters.
     """
     texts = texts_of(docs).select("*", id_key().alias("key"), F.xxhash64("text").alias("fingerprint"))
     has_entity = reduce(Column.__or__, (F.exists(_matches(kind), kind.is_valid) for kind in kinds))
