@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,29 @@ def test_blocks_are_full_and_every_stretch_has_the_target_shares(mix):
         assert all(abs(order[:end].count(s) - n * end / len(order)) < 5 for s, n in Counter(order).items())
 
 
+def test_the_schedule_is_that_of_dealing_shuffled_words_by_van_der_corput_points(mix):
+    targets = {source: int(target) for source, target in sorted(tuples(mix.sources, "source_no", "target"))}
+    streams = defaultdict(list)
+    for epoch in range(2):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), F.lit(epoch), "key", "fingerprint"), 1)
+        drawn = mix.documents.withColumn("draw", draw)
+        for _, source, size, *document in sorted(tuples(drawn, "draw", "source_no", "size", "key", "fingerprint")):
+            streams[source] += [(*document, epoch)] * size
+
+    owners = [source for source, target in targets.items() for _ in range(0, target, 32)]
+    unread = {source: iter(streams[source][:target]) for source, target in targets.items()}
+    bits, dealt, taken = len(owners).bit_length(), Counter(), Counter()
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            for key, fingerprint, epoch in islice(unread[owners[point]], 32):
+                dealt[slot, key, fingerprint, epoch] += 1
+                taken[key, fingerprint] += 1
+
+    scheduled = tuples(mix.schedule, "slot", "key", "fingerprint", "epoch", "n_words")
+    assert sorted(scheduled) == sorted((*part, words) for part, words in dealt.items())
+    assert all(row["taken"] == taken[row["key"], row["fingerprint"]] for row in dicts(mix.usage()))
+
+
 def test_the_mix_ignores_partitioning_and_uses_no_python(spark, mix, setting, nothing_is_small):
     with setting("spark.sql.shuffle.partitions", "3"):
         again = mix_sources(documents(spark, ROWS[::-1], 5), cycling_weights(5, 2, 1), 1.5, 2, block_words=32)

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from recordsync.sources.storage import stage
 from tests.helpers import frame, tuples
@@ -33,6 +35,17 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
     assert docs.where("NOT round_trip").isEmpty()
 
 
+def test_a_very_long_text_is_deduplicated_and_encoded_whole(spark, tmp_path):
+    rng = random.Random(14)
+    long = prose(rng, 100_000)
+    rows = [(1, " ".join(long), "a"), (2, " ".join(edited(rng, long, 50)), "a")]
+    rows += [(n, " ".join(prose(rng, 50)), "a") for n in range(3, 40)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(n, 0) for n in range(40)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).withColumn("is_long", F.size("piece_ids") > len(long))
+    assert set(tuples(encoded.where("doc_id < 3"), "doc_id", "round_trip", "is_long")) == {(1, True, True)}
+
+
 def test_an_empty_folder_runs_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
