@@ -1,8 +1,9 @@
 """Type and clean JSON values one by one, so that a bad value spoils nothing beside it.
 
 A JSON parser turns numbers into floats or refuses long ones. So a page is first *tagged*: the
-number ``1e400`` becomes the string ``"1e400:"``, and the string ``"abc"`` becomes ``":abc"``.
-Any value can then be read as text, its first character tells its kind, and no digit is lost.
+number ``1e400`` becomes the string ``"1e400:"``, and a string that could pass for another kind, such
+as ``"true"``, becomes ``":true"``. Any value can then be read as text, its first or last character tells
+its kind, and no digit is lost. Most strings need no tag and are passed over.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,18 +20,21 @@ METADATA = "attributes"
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-# From the end of one value to the start of the next: punctuation, literals and member names.
-_UP_TO_VALUE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"\s*+:)*+)'
+_NAME = rf'"{_CHARACTERS}"\s*+:'
+# A string without escapes that looks like no object, array, boolean or tagged value.
+_PLAIN_STRING = r'"(?![:{\[]|true"|false")[^"\\]*+(?<!:)"'
 
 
 def tagged(json_text: Column) -> Column:
-    """The JSON text with its strings and numbers tagged. It is valid only if it was before."""
-    return F.regexp_replace(json_text, rf'{_UP_TO_VALUE}(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))', '$1"$3:$2"')
+    """The JSON text with its numbers and doubtful strings tagged. It is valid only if it was before."""
+    passed = rf'\G((?:{_PLAIN_STRING}|[^"0-9-]++|{_NAME})*+)'
+    return F.regexp_replace(json_text, rf'{passed}(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))', '$1"$3:$2"')
 
 
 def untagged(json_text: Column) -> Column:
-    """The inverse of :func:`tagged`."""
-    return F.regexp_replace(json_text, rf'{_UP_TO_VALUE}(?:("):({_CHARACTERS}")|"({_NUMBER}):")', "$1$2$3$4")
+    """The inverse of :func:`tagged`, even if a parser has since written some characters as escapes."""
+    passed = rf'\G((?:[^"]++|"(?!:|{_NUMBER}:"){_CHARACTERS}"|{_NAME})*+)'
+    return F.regexp_replace(json_text, rf'{passed}(?:("):({_CHARACTERS}")|"({_NUMBER}):")', "$1$2$3$4")
 
 
 def raw_struct(schema: T.StructType) -> T.StructType:
@@ -40,7 +44,11 @@ def raw_struct(schema: T.StructType) -> T.StructType:
 
 def typed(raw: Column, data_type: T.DataType) -> Column:
     """A tagged value as the declared type, or null if it is not one. As text, any value is its JSON."""
-    scalar = F.when(raw.startswith(":"), F.substr(raw, F.lit(2))).otherwise(F.substring_index(raw, ":", 1))
+    scalar = (
+        F.when(raw.startswith(":"), F.substr(raw, F.lit(2)))
+        .when(raw.endswith(":"), F.substring_index(raw, ":", 1))
+        .otherwise(raw)
+    )
     match data_type:
         case T.StringType():
             return F.when(raw.startswith("{") | raw.startswith("["), untagged(raw)).otherwise(scalar)
@@ -91,6 +99,7 @@ def value_kind(raw: Column) -> Column:
         .when(raw.startswith("{"), "struct")
         .when(raw.startswith("["), "array")
         .when(raw.isin("true", "false"), "boolean")
+        .when(~raw.endswith(":"), "string")
         .when(F.when(raw.rlike(r"\A-?[0-9]+:"), typed(raw, T.LongType())).isNotNull(), "bigint")
         .otherwise("double")
     )
