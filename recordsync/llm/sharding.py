@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.llm.corpus import whole_row, whole_text, with_offset
-from recordsync.sources.storage import output_folder, stage
+from recordsync.operators.key_filter import KeyFilter
+from recordsync.sources.storage import output_folder, stage, stage_counting
 
 _FEWEST_BUCKETS = 256
 _ROW_OVERHEAD_BYTES = 100
@@ -29,25 +30,22 @@ def write_shards(
     input columns of those names are replaced. Shards differ by at most one row. The order depends
     only on the rows and the arguments, so a rerun or a repeated task gives the same shards.
 
-    Rows with null ids or texts, and repeated rows, are placed like any other. Copies of a text
-    under different ids are scattered independently; rows equal in both share a bucket, where
-    their other columns decide between them. A bucket holds a text of any length whole. An empty
-    table gives empty shards. The folder must not exist yet.
+    Rows with null ids or texts are placed like any other. Repeated rows, such as a mix makes, are
+    scattered independently however many they are, so they neither fill a bucket nor end up side by
+    side. A bucket holds a text of any length whole. An empty table gives empty shards. The folder
+    must not exist yet.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    draws = stage(docs.select(draw, (F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES).alias("bytes")), "draws")
+    drawn, draws = _draw(docs.drop("shard", "slot"), seed, bucket_bytes)
     total_rows, total_bytes = draws.agg(F.count("*"), F.sum("bytes")).first()
     buckets = max(_FEWEST_BUCKETS, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
 
     counts = draws.groupBy(bucket).count()
     offsets = with_offset(counts, [], F.expr(f"bucket div {math.isqrt(buckets)}"), ["bucket"], F.col("count"))
-    tie = F.xxhash64(F.to_json(whole_row(docs.drop("text")))).alias("tie")
-    scattered = docs.select(draw, tie, whole_row(docs).alias("row")).withColumn("bucket", bucket)
+    scattered = drawn.select("draw", "tie", "row", bucket)
 
     def shuffle_bucket(records: pa.Table, start: pa.Table) -> pa.Table:
         if len(start) != 1 or start["count"][0].as_py() != len(records):
@@ -66,6 +64,32 @@ def write_shards(
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _draw(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Every ``row`` with a ``draw`` of its own, and the same draws with only their rows' ``bytes``.
+
+    A draw is a hash of id and text. The rows that may share theirs draw again, with the hash of their
+    other columns and their number among their equals. No other row is shuffled for that.
+    """
+    drawn = docs.select(
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        F.xxhash64(F.to_json(whole_row(docs.drop("text")))).alias("tie"),
+        (F.octet_length(whole_text()).cast("bigint") + _ROW_OVERHEAD_BYTES).alias("bytes"),
+        whole_row(docs).alias("row"),
+    )
+    draws = stage(drawn.select("draw", "bytes"), "draws")
+    shared, n_shared = stage_counting(draws.groupBy("draw").count().where("count > 1").select("draw"), "shared-draws")
+    if not n_shared:
+        return drawn, draws
+
+    suspects = KeyFilter.of(shared, "draw", n_shared)
+    copies = stage(suspects.passing(drawn).withColumn("arrival", F.monotonically_increasing_id()), "copies")
+    # Equal rows are interchangeable, so the result does not depend on which of them arrives first.
+    piece = F.expr(f"arrival div ({bucket_bytes} div bytes + 1)")
+    numbered = with_offset(copies, ["draw", "tie"], piece, ["arrival"], F.lit(1))
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "tie", "offset"))
+    return tuple(suspects.failing(first).union(redrawn.select(first.columns)) for first in (drawn, draws))
+
+
 def _place(positions: np.ndarray, total_rows: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard and slot of positions in the whole order. The first shards take the odd rows."""
     numbers = np.arange(shards)

@@ -50,6 +50,16 @@ def test_rows_that_differ_only_in_other_columns_keep_their_slots(spark):
     assert bag(first, *PLACE, "source") == bag(second, *PLACE, "source")
 
 
+def test_repeated_rows_are_scattered_like_any_others(spark):
+    rows = [*ROWS[:1000], *ROWS[:1000], *[(-1, "a third of all rows", "a")] * 1000]
+    written = write_shards(documents(spark, rows), 10, bucket_bytes=4000)
+    assert bag(written, "doc_id", "text", "source") == Counter(rows)
+    placed = bag(written, "doc_id", "shard")
+    assert all(60 < placed[-1, shard] < 140 for shard in range(10))
+    # By chance alone, a tenth of the pairs share a shard.
+    assert 60 < sum(copies == 2 for copies in placed.values()) < 140
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards(spark, count):
     assert bag(write_shards(documents(spark, ROWS[:count]), 8), "shard", "slot") == {(n, 0): 1 for n in range(count)}
