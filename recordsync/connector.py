@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.functions.field_types import column_type
+from recordsync.operators.answers import read_once, require_complete
 from recordsync.operators.batches import DEFAULT_BATCH_SIZE, DEFAULT_OPERATION, check_load, creates_record, record_key
 from recordsync.operators.extract import Predicate, check_fields
 from recordsync.operators.load_input import Records, fingerprint, ordered_input
@@ -20,25 +21,18 @@ from recordsync.operators.preparation import distinct_rows
 from recordsync.operators.records import clean_records
 from recordsync.operators.report import LoadReport
 from recordsync.operators.resumable import ResumableExtract
-from recordsync.operators.service_extract import (
-    plan_service_ranges,
-    range_requests,
-    require_complete,
-    service_pages,
-    split_type,
-)
+from recordsync.operators.service_extract import plan_service_ranges, range_requests, service_pages, split_type
 from recordsync.operators.service_load import plan_batches, plan_waves, send_attempt, stored_lanes
 from recordsync.operators.skew import latest
 from recordsync.plans.compound import CompoundPlan
 from recordsync.plans.cuts import check_range_count
 from recordsync.plans.ranges import DEFAULT_RANGES, RangePlan, from_text
-from recordsync.sources.client import DEFAULT_CONCURRENCY, SERVICE_KEY, Connect, Request, literal
+from recordsync.sources.client import DEFAULT_CONCURRENCY, MODIFIED_FIELD, SERVICE_KEY, Connect, Request, literal
 from recordsync.sources.pages import parse_pages, typed_records, with_column_names
 from recordsync.sources.storage import Folder, output_folder, scratch_folder
 from recordsync.sources.table import Table
 
 _ONE_RANGE = CompoundPlan(RangePlan(SERVICE_KEY, T.StringType(), ()))
-_MODIFIED = "ModifiedDate"
 # Each session gets this many ranges between two commits: enough to even out their sizes.
 _RANGES_PER_SESSION = 4
 
@@ -110,6 +104,9 @@ class Connector:
         field. So do ``cuts`` that :func:`plan_compound` made from a copy, without any counting.
         Ranges are read at different moments, so split on a field that does not change.
 
+        A garbled page is asked for again, and an answer that stays incomplete raises ``IncompleteAnswer``.
+        If ``Id`` is among the fields, a record that comes on two pages or in two ranges is delivered once.
+
         The pages land in ``folder``, ``ranges_per_step`` ranges at a time; giving the
         folder of a stopped extract fetches only the steps that it lacks, and that of a finished one
         starts a new extract beside it.
@@ -134,11 +131,14 @@ class Connector:
                 return CompoundPlan(RangePlan(partition_field, split_type(field), tuple(sorted(set(cuts)))))
             return plan_service_ranges(self._client, request, field, num_ranges, balance)
 
-        pages = self._land(request, make_plan, folder, ranges_per_step)
+        by_id = SERVICE_KEY in fields
+        pages = self._land(request, make_plan, folder, ranges_per_step, by_id)
+        read = partial(_typed, _nested(list(zip(paths, types)))) if is_flat else clean_records
+        records = read_once(pages, read) if by_id else read(pages)
         if not is_flat:
-            return _inferred(pages)
+            return _inferred(records)
         columns = (reduce(Column.getField, path[1:], F.col(path[0])).alias(".".join(path)) for path in paths)
-        return _typed(pages, _nested(list(zip(paths, types)))).select(*columns)
+        return records.select(*columns)
 
     def query(self, text: str, schema: T.StructType | str | None = None, *, folder: str | None = None) -> DataFrame:
         """The records that answer any query, sent unchanged.
@@ -146,10 +146,10 @@ class Connector:
         Without a schema, one is inferred from all records, nested ones included. An empty
         answer then has only the column ``Id``, for there is nothing to infer from.
         """
-        pages = self._land(Request(statement=text), lambda: _ONE_RANGE, folder, None)
+        pages = self._land(Request(statement=text), lambda: _ONE_RANGE, folder)
         if schema is None:
-            return _inferred(pages)
-        return _typed(pages, T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            return _inferred(clean_records(pages))
+        return _typed(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema, pages).drop("page_id", "pos")
 
     def mirror(
         self,
@@ -165,13 +165,13 @@ class Connector:
         on each record: any that was fetched again is ``updated``. A record that was deleted in the
         service stays.
         """
-        check_fields(list(self.describe(object_name)), [*fields, _MODIFIED])
+        check_fields(list(self.describe(object_name)), [*fields, MODIFIED_FIELD])
         table = Table(self.spark, folder)
         watermark = stored_watermark(table)
-        where = watermark and f"{_MODIFIED} >= {literal(watermark)}"
+        where = watermark and f"{MODIFIED_FIELD} >= {literal(watermark)}"
         # Asked for first: a record that changes after its range was read must come again next time.
-        _, newest = self._client.bounds(Request(object_name, where=where, partition_field=_MODIFIED))
-        wanted = list(dict.fromkeys([SERVICE_KEY, *fields, _MODIFIED]))
+        _, newest = self._client.bounds(Request(object_name, where=where, partition_field=MODIFIED_FIELD))
+        wanted = list(dict.fromkeys([SERVICE_KEY, *fields, MODIFIED_FIELD]))
         changed = with_column_names(self.extract(object_name, wanted, where, partition_field, num_ranges))
         next_watermark = watermark if newest is None else from_text(str(newest), T.TimestampType())
         return commit_changes(table, latest(changed, ["id"], ["modified_date"]), next_watermark, only_newer=False)
@@ -268,7 +268,12 @@ class Connector:
         return column_type(self.describe(object_name)[path[-1]])
 
     def _land(
-        self, request: Request, make_plan: Callable[[], CompoundPlan], folder: str | None, ranges_per_step: int | None
+        self,
+        request: Request,
+        make_plan: Callable[[], CompoundPlan],
+        folder: str | None,
+        ranges_per_step: int | None = None,
+        by_id: bool = False,
     ) -> DataFrame:
         def fetch(plan: CompoundPlan, first: int, last: int) -> DataFrame:
             requests = range_requests(request, plan, first, last)
@@ -278,8 +283,9 @@ class Connector:
         tables = (Table(self.spark, f"{folder}/extract-{number}") for number in count(1))
         table = next(table for table in tables if not table.notes().get("done"))
         identity = {"query": request.text(), "field": request.partition_field}
-        run = ResumableExtract(table, identity, make_plan, fetch, require_complete, CompoundPlan)
-        return run.run(ranges_per_step or _RANGES_PER_SESSION * self.concurrency).select("page_id", "body")
+        run = ResumableExtract(table, identity, make_plan, fetch, partial(require_complete, by_id=by_id), CompoundPlan)
+        pages = run.run(ranges_per_step or _RANGES_PER_SESSION * self.concurrency)
+        return pages.where("NOT garbled").select("query_id", "page_id", "body")
 
     def _send(self, load: ServiceLoad, attempt: int, rows: DataFrame, home: str) -> LoadReport[ServiceLoad]:
         rows = rows.withColumn("load_id", F.lit(0).cast("bigint"))
@@ -305,12 +311,12 @@ def _nested(fields: Sequence[tuple[Sequence[str], T.DataType]]) -> T.StructType:
     return schema
 
 
-def _typed(pages: DataFrame, schema: T.StructType) -> DataFrame:
-    return typed_records(parse_pages(pages, schema), schema).drop("page_id", "pos")
+def _typed(schema: T.StructType, pages: DataFrame) -> DataFrame:
+    return typed_records(parse_pages(pages, schema), schema)
 
 
-def _inferred(pages: DataFrame) -> DataFrame:
-    lines = scratch_folder(pages.sparkSession, "records")
-    clean_records(pages).select("record").write.text(lines)
-    records = pages.sparkSession.read.json(lines)
+def _inferred(cleaned: DataFrame) -> DataFrame:
+    lines = scratch_folder(cleaned.sparkSession, "records")
+    cleaned.select("record").write.text(lines)
+    records = cleaned.sparkSession.read.json(lines)
     return records if records.columns else records.select(F.lit(None).cast("string").alias(SERVICE_KEY))

@@ -28,7 +28,11 @@ def defined_jobs() -> list[str]:
 
 def definition(job_name: str) -> str:
     """One self-contained statement over the input tables."""
-    text = _read(f"{job_name}.sql")
+    return expanded(_read(f"{job_name}.sql"))
+
+
+def expanded(text: str) -> str:
+    """The statement with the shared queries and expressions that it names written out."""
     shared = [f"{name} AS (\n{_read('shared', f'{name}.sql')}\n)" for name in _used(text)]
     statement = "WITH " + ",\n".join(shared) + f"\nSELECT * FROM (\n{text}\n)" if shared else text
     return re.sub(

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsync.functions.field_types import TYPE_CLASSES, column_type
-from recordsync.operators.page_checks import audit_pages
 from recordsync.plans.compound import CompoundPlan
 from recordsync.plans.cuts import even_cuts, id_cuts, letter_cuts, split_overfull
 from recordsync.plans.ranges import TIME_OF_DAY, RangePlan, from_text
 from recordsync.sources.client import PAGE_COLUMNS, SERVICE_KEY, Client, Connect, Request, fetch_pages
 
 
-class IncompleteAnswer(RuntimeError):
-    """The pages of a query do not add up to the answer that they announce."""
-
-
 def split_type(field: Mapping) -> T.DataType:
     """The type of a described field's cuts."""
     return TIME_OF_DAY if field.get("type") == "time" else column_type(field)
@@ -94,10 +89,3 @@ def service_pages(
     query_ids = spark.range(min(requests), max(requests) + 1, 1, min(len(requests), concurrency))
     pages = query_ids.mapInArrow(partial(fetch_pages, connect, dict(requests)), PAGE_COLUMNS)
     return pages.withColumn("page_id", F.expr("shiftleft(query_id, 32) + page_no"))
-
-
-def require_complete(pages: DataFrame) -> None:
-    """Raise unless every query's landed pages are readable and hold all records they announce."""
-    broken = audit_pages(pages).where("NOT complete").first()
-    if broken is not None:
-        raise IncompleteAnswer(f"The service's answer is incomplete: {broken.asDict()}")

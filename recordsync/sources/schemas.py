@@ -29,6 +29,7 @@ TABLE_SCHEMAS = {
     "result_pages": """
         page_id bigint, extract_id bigint, query_id bigint, object_name string, page_no int,
         fetched_at timestamp, body string""",
+    "service_pages": "page_id bigint, first_created timestamp, last_created timestamp, body string",
     "account_feed": """
         row_id bigint, id string, external_key string, parent_key string, name string,
         industry string, annual_revenue decimal(18,2), employees string, changed_at string,

@@ -6,6 +6,7 @@ account and one email each hold about a third of their rows.
 
 import json
 import random
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -250,6 +251,17 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     write_table(folder, "accounts_before", earlier[::2] + [row | {"id": key} for row, key in zip(earlier, deleted)])
     write_table(folder, "orders", arrow(inventor.orders(), ORDERS))
     write_table(folder, "customer", arrow([(0, "HOME"), (1, None), (2, "home"), (3, "HOME"), (4, "IDLE")], CUSTOMER))
+    write_table(folder, "service_pages", _as_one_answer(tables["result_pages"]))
+
+
+def _as_one_answer(result_pages: list) -> list[tuple]:
+    """The account pages of all queries in order of time, without what they say about their own query."""
+    landed = arrow(result_pages, TABLE_SCHEMAS["result_pages"]).sort_by("fetched_at").to_pylist()
+    pages = [(page["fetched_at"], page["body"]) for page in landed if page["object_name"] == "Account"]
+    return [
+        (page_id, moment, moment, body and re.sub('"(totalSize|done)"', '"unknown"', body))
+        for page_id, (moment, body) in enumerate(pages)
+    ]
 
 
 def write_empty_tables(folder: Path) -> None:

@@ -25,12 +25,16 @@ FIELDS = [
 
 @dataclass
 class CannedService:
-    """``answers`` maps the text of a query to the bodies of its pages."""
+    """``answers`` maps the text of a query to the bodies of its pages.
+
+    ``garbles`` maps the number of a page to what comes instead of it, without a cursor, the first time.
+    """
 
     log: Path
     answers: dict[str, list[str]] = field(default_factory=dict)
     limits: tuple = (None, None)
     name_field: str = "Name"
+    garbles: dict[int, str | None] = field(default_factory=dict)
 
     def __call__(self):
         return self
@@ -68,6 +72,8 @@ class CannedService:
         if "flaky" in bodies[page_no] and self._first_time("dropped connection"):
             raise ConnectionError
         self._note("fetch", request.text(), page_no)
+        if page_no in self.garbles and self._first_time(f"garbled page {page_no}"):
+            return self.garbles[page_no], None
         return bodies[page_no], str(page_no + 1) if page_no + 1 < len(bodies) else None
 
     def submit(self, object_name, operation, records):

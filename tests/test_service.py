@@ -7,8 +7,9 @@ import pytest
 
 from recordsync import Connector, Request, Table
 from recordsync.jobs import service as live_jobs
+from recordsync.operators.answers import IncompleteAnswer
 from recordsync.operators.paths import Relation
-from recordsync.operators.service_extract import IncompleteAnswer
+from recordsync.sources.client import PAUSES_BEFORE_PAGE
 from recordsync.sources.journal import Sender
 from tests.canned_service import CannedService
 from tests.helpers import dicts, frame, tuples, utc, write_table
@@ -93,7 +94,8 @@ def test_an_incomplete_answer_is_refused_and_fetched_again_later(spark, deals, t
         extract_deals(spark, deals, folder=f"{tmp_path}/pages", ranges_per_step=2)
     deals.answers[LATE] = whole
     assert extract_deals(spark, deals, folder=f"{tmp_path}/pages").count() == 3
-    assert deals.calls("fetch") == sorted([[EARLY, 0], [EARLY, 1], [MIDDLE, 0], [LATE, 0], [LATE, 0]])
+    in_vain = [[LATE, 0]] * len(PAUSES_BEFORE_PAGE)
+    assert deals.calls("fetch") == sorted([[EARLY, 0], [EARLY, 1], [MIDDLE, 0], *in_vain, [LATE, 0]])
 
 
 def test_a_finished_folder_gets_a_new_extract(spark, service, tmp_path):
