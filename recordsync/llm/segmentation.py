@@ -210,7 +210,7 @@ def _encode(
     vocabulary = Vocabulary(**shared.value)
     trie = vocabulary.trie()
     # A lattice has several edges for every byte, so it takes more room than the words of the same text.
-    for chunk in text_chunks(batches, CHUNK_BYTES // 2):
+    for chunk in text_chunks(batches, CHUNK_BYTES // 4):
         lattice = Lattice(vocabulary, trie, chunk["text"], alpha)
         for columns in sample_lattice(lattice, chunk["row_key"].to_numpy().view(np.uint64), samples):
             texts = chunk.take(columns.pop("row"))
