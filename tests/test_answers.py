@@ -2,14 +2,17 @@
 
 import json
 import random
+from itertools import repeat
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
 from recordsync import Connector, Table
 from recordsync.jobs.service import extract_live_to_parquet
 from recordsync.operators.answers import IncompleteAnswer, read_once
-from recordsync.sources.client import is_whole_page
+from recordsync.sources.client import PAUSES_BEFORE_PAGE, Request, fetch_pages, is_whole_page
 from recordsync.sources.pages import parse_pages, typed_records
 from tests.canned_service import FIELDS, CannedService
 from tests.helpers import bag, frame, shuffled, tuples
@@ -54,6 +57,37 @@ def test_garbled_pages_are_asked_for_again_and_kept_aside(spark, service, tmp_pa
     assert bag(spark.read.parquet(f"{tmp_path}/out/accounts"), "id") == exported
 
 
+@pytest.mark.parametrize(
+    ("own_pauses", "expected"),
+    [
+        (lambda: repeat(0), [0] * 41 + [0] * 41),
+        (lambda: iter(range(41)), [*range(41), *range(41)]),
+        (lambda: (0, 7), [0, 7]),
+        (None, list(PAUSES_BEFORE_PAGE)),
+    ],
+)
+def test_a_client_may_say_how_long_a_garbled_page_is_asked_for(monkeypatch, own_pauses, expected):
+    answers = [(body, None) for body in GARBLED * 10]
+    answers = [*answers, (page("a"), "second"), *answers, (page("b"), None)]
+    waited, cursors = [], []
+
+    def fetch(request, cursor):
+        cursors.append(cursor)
+        return answers[len(cursors) - 1]
+
+    client = SimpleNamespace(fetch=fetch, **({"pauses_before_page": own_pauses} if own_pauses else {}))
+    monkeypatch.setattr("recordsync.sources.client.sleep", waited.append)
+    batches = fetch_pages(lambda: client, {0: Request("Account")}, iter([pa.record_batch({"id": [0]})]))
+    landed = pa.Table.from_batches(batches).to_pydict()
+
+    tries = len(expected)
+    assert waited == expected
+    assert cursors == ([None] * 41 + ["second"] * 41)[:tries]
+    assert landed["body"] == [body for body, _ in answers[:tries]]
+    assert landed["garbled"] == (([True] * 40 + [False]) * 2)[:tries]
+    assert landed["is_last"] == ([False] * 81 + [True])[:tries]
+
+
 @pytest.mark.parametrize(
     "bodies",
     [
