load_double_creates: shuffle only batches that were answered again

Symptom: load_double_creates shuffled about nine times the bytes of the response log, although few batches have a second response.
Evidence: On 35,473 responses it wrote 55 MB of shuffle and read 55 MB. Every results list went into the semi join, 18 MB in each of three stages, and a task held up to 102 MB.
Fix: Find repeated batches from a hash of their key, and drop the other responses at the scan with the size-capped key filter. The exact joins then run unchanged on what is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 294 -> 214 s, shuffle 0.56 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 137 -> 138 MB; at 6 GB of input CPU 454 -> 430 s, shuffle 3.35 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 455 -> 155 MB; with hot keys, at 1 GB of input CPU 294 -> 328 s, shuffle 0.67 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -6,6 +6,7 @@ broadcast join, so neither keys nor rows leave the JVM.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -75,6 +76,17 @@ def drop_copies(wide: DataFrame, key: str) -> DataFrame:
     return suspects.failing(wide).union(suspects.passing(wide).dropDuplicates([key]))
 
 
+def split_repeated(wide: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key certainly occurs once, and the suspects: all rows of a repeated key, and few others.
+
+    Only a hash of each key is shuffled. Keys that share a hash merely become suspects too.
+    """
+    hashed = wide.withColumn("_key", F.xxhash64(*keys))
+    repeated, n_keys = stage_counting(hashed.groupBy("_key").count().where("count > 1").select("_key"), "repeated-keys")
+    suspects = KeyFilter.of(repeated, "_key", n_keys)
+    return suspects.failing(hashed).drop("_key"), suspects.passing(hashed).drop("_key")
+
+
 def _place(key: Column, n_blocks: int) -> tuple[Column, list[Column]]:
     hashed = F.xxhash64(key)
     shifts = (F.shiftrightunsigned(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_WORDS))

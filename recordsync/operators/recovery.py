@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.results import succeeded
 from recordsync.operators.batches import creates_record
+from recordsync.operators.key_filter import split_repeated
 from recordsync.operators.load_reports import batch_stats
 from recordsync.operators.matching import count_matches
 from recordsync.operators.outcomes import BATCH, LoadLog
@@ -76,10 +77,11 @@ def double_creates(responses: DataFrame) -> DataFrame:
     """
     batch = ["load_id", "attempt", "batch_no"]
     position = [*batch, "pos"]
-    # Few batches are answered twice, so only their results are ever exploded.
-    repeated = responses.groupBy(*batch).count().where("count > 1").select(*batch)
+    # Few batches are answered twice, so only their results are ever shuffled and exploded.
+    _, suspects = split_repeated(responses, batch)
+    repeated = suspects.groupBy(*batch).count().where("count > 1").select(*batch)
     created = (
-        lookup(responses, repeated, batch, ["response_id"], "semi")
+        lookup(suspects, repeated, batch, ["response_id"], "semi")
         .select(*batch, "response_id", F.posexplode("results").alias("pos", "result"))
         .where(succeeded(F.col("result")) & F.col("result.id").isNotNull())
         .groupBy(*position, F.col("result.id").alias("extra_id"))
