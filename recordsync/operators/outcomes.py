@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.results import error_message
 from recordsync.operators.batches import cut_load_batches, pack_records, valid_loads
-from recordsync.operators.key_filter import join_few
+from recordsync.operators.key_filter import join_few, split_repeated
 from recordsync.operators.sequence import plan_slices
-from recordsync.operators.skew import latest, lookup
+from recordsync.operators.skew import is_small, latest, lookup
 from recordsync.plans.ranges import RangePlan
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.table import Table
@@ -44,9 +44,15 @@ def with_status(rows: DataFrame) -> DataFrame:
 
 
 def last_responses(responses: DataFrame, attempt: int) -> DataFrame:
-    """The ``response_id`` and ``results`` that count for each batch of an attempt."""
+    """The ``response_id`` and ``results`` that count for each batch of an attempt.
+
+    A batch's only response counts as it is, so just the batches answered again are shuffled.
+    """
     of_attempt = responses.where(f"attempt = {attempt:d}").select(*BATCH, "response_id", "results")
-    return latest(of_attempt, BATCH, ["response_id"])
+    if is_small(of_attempt):
+        return latest(of_attempt, BATCH, ["response_id"])
+    single, suspects = split_repeated(of_attempt, BATCH)
+    return single.unionByName(latest(suspects, BATCH, ["response_id"]))
 
 
 def pair_results(batched: DataFrame, counting: DataFrame) -> DataFrame:

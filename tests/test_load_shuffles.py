@@ -6,6 +6,7 @@ All loads, responses and contacts here are made up for the tests.
 from collections import Counter
 
 from recordsync.operators import key_filter
+from recordsync.operators.outcomes import BATCH, last_responses
 from recordsync.operators.recovery import double_creates
 from recordsync.sources.schemas import RESULTS
 from tests.helpers import bag, frame, shuffled
@@ -46,3 +47,27 @@ def test_double_creates_with_nulls_copies_and_no_responses(spark, nothing_is_sma
     ]
     assert bag(double_creates(frame(spark, responses, RESPONSES))) == {(1, 1, 0, 0, "a", "A"): 1}
     assert not bag(double_creates(frame(spark, [], RESPONSES)))
+
+
+def test_the_only_response_to_a_batch_is_not_shuffled(spark, nothing_is_small):
+    responses = [(n, 1, 1, n % 2000, accepted(str(n))) for n in range(2020)]
+    counting = last_responses(frame(spark, responses, RESPONSES), 1)
+    assert 20 <= shuffled(counting, "results")[0] < 100
+    assert bag(counting, "batch_no", "response_id") == Counter((n % 2000, n) for n in range(20, 2020))
+
+
+def test_last_responses_with_nulls_copies_and_no_responses(spark, nothing_is_small):
+    responses = [
+        *[(1, 1, 1, 0, accepted("a"))] * 2,
+        (2, 1, 1, 1, accepted("b")),
+        (3, 1, 1, 1, None),
+        (4, 1, 2, 1, accepted("another attempt")),
+        (None, 1, 1, 2, []),
+        (5, None, 1, 7, accepted("x")),
+        (6, 7, 1, None, accepted("y")),
+        (7, 7, 1, None, accepted("z")),
+    ]
+    counting = last_responses(frame(spark, responses, RESPONSES), 1)
+    expected = [(1, 0, 1), (1, 1, 3), (1, 2, None), (None, 7, 5), (7, None, 7)]
+    assert bag(counting, *BATCH, "response_id") == Counter(expected)
+    assert last_responses(frame(spark, responses, RESPONSES), 3).isEmpty()
