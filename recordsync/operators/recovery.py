@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordsync.functions.results import succeeded
 from recordsync.operators.batches import creates_record
-from recordsync.operators.key_filter import split_repeated
+from recordsync.operators.key_filter import join_few, split_repeated
 from recordsync.operators.load_reports import batch_stats
 from recordsync.operators.matching import count_matches
 from recordsync.operators.outcomes import BATCH, LoadLog
@@ -58,16 +58,24 @@ def verify_target(log: LoadLog, target: DataFrame, columns: Sequence[str]) -> Da
     """Accepted records that are ``missing`` from the target or ``different`` in these columns.
 
     Of the rows accepted under one id, the last row of the last load is what should be there.
+    Where the other rows are the majority, it pays to keep their values out of the shuffle.
     """
     accepted = log.first_attempt().where("success AND record_id IS NOT NULL")
+    last_rows = latest(accepted, ["record_id"], ["submitted_at", "row_id"], columns=["row_id"])
+    sent = log.rows.select("row_id", F.struct(*columns).alias("sent"))
     stored = target.select(F.col("id").alias("record_id"), F.struct(*columns).alias("stored"))
-    return (
-        latest(accepted, ["record_id"], ["submitted_at", "row_id"], columns=["row_id"])
-        .join(stored, "record_id", "left")
-        .join(log.rows.select("row_id", F.struct(*columns).alias("sent")), "row_id")
-        .where("NOT stored <=> sent")
-        .selectExpr("record_id", "row_id", "if(stored IS NULL, 'missing', 'different') AS problem")
-    )
+    if 2 * _estimate_records(log) <= log.rows.count():
+        compared = join_few(last_rows, sent, "row_id").join(stored, "record_id", "left")
+    else:
+        compared = last_rows.join(stored, "record_id", "left").join(sent, "row_id")
+    problems = compared.where("NOT stored <=> sent")
+    return problems.selectExpr("record_id", "row_id", "if(stored IS NULL, 'missing', 'different') AS problem")
+
+
+def _estimate_records(log: LoadLog) -> int:
+    """About how many records the first attempt wrote. A poor estimate changes a plan, never a result."""
+    ids = log.responses.where("attempt = 1").select(F.explode("results.id").alias("id"))
+    return ids.agg(F.approx_count_distinct("id")).first()[0]
 
 
 def double_creates(responses: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ All loads, responses and contacts here are made up for the tests.
 
 from collections import Counter
 
+import pytest
+
+from recordsync.jobs import loads
 from recordsync.operators import key_filter
 from recordsync.operators.outcomes import BATCH, last_responses
 from recordsync.operators.recovery import double_creates
 from recordsync.sources.schemas import RESULTS
-from tests.helpers import bag, frame, shuffled
+from tests.helpers import bag, frame, shuffled, utc, write_table
 
 RESPONSES = f"response_id bigint, load_id bigint, attempt int, batch_no int, results {RESULTS}"
 
@@ -18,6 +21,20 @@ def accepted(*ids):
     return [{"success": True, "id": record_id} for record_id in ids]
 
 
+def write_log(folder, rows, answers, contacts=()):
+    """Two loads in batches of 100, the second submitted first. ``answers`` has the results by load and batch."""
+    jobs = [{"load_id": n, "batch_size": 100, "submitted_at": utc(f"2026-01-0{3 - n}")} for n in (1, 2)]
+    responses = [
+        {"response_id": n, "load_id": load_id, "attempt": 1, "batch_no": batch_no, "results": results}
+        for n, ((load_id, batch_no), results) in enumerate(answers.items())
+    ]
+    write_table(folder, "load_jobs", jobs)
+    write_table(folder, "load_rows", [dict(zip(("row_id", "load_id", "last_name"), row)) for row in rows])
+    write_table(folder, "bulk_results", responses)
+    write_table(folder, "contacts", [dict(zip(("id", "last_name"), contact)) for contact in contacts])
+    return str(folder)
+
+
 def test_double_creates_shuffles_only_batches_that_were_answered_again(spark, nothing_is_small):
     responses = [(n, 1, 1, n, accepted(f"first {n}")) for n in range(2000)]
     responses += [(2000 + n, 1, 1, n, accepted(f"second {n}")) for n in range(20)]
@@ -71,3 +88,34 @@ def test_last_responses_with_nulls_copies_and_no_responses(spark, nothing_is_sma
     expected = [(1, 0, 1), (1, 1, 3), (1, 2, None), (None, 7, 5), (7, None, 7)]
     assert bag(counting, *BATCH, "response_id") == Counter(expected)
     assert last_responses(frame(spark, responses, RESPONSES), 3).isEmpty()
+
+
+def test_verify_shuffles_only_the_values_that_it_compares(spark, nothing_is_small, tmp_path):
+    rows = [(n, 1, f"name {n}") for n in range(3000)]
+    answers = {(1, batch_no): accepted(*map(str, range(100))) for batch_no in range(30)}
+    contacts = [("1", "name 1"), *((str(n), f"name {2900 + n}") for n in range(2, 100))]
+    problems = loads.load_verify(spark, write_log(tmp_path, rows, answers, contacts))
+    assert 200 <= shuffled(problems, "last_name")[0] < 500
+    assert bag(problems) == Counter([("0", 2900, "missing"), ("1", 2901, "different")])
+
+
+@pytest.mark.parametrize("overwritten", [0, 50])
+def test_verify_with_nulls_and_repeated_ids(spark, nothing_is_small, tmp_path, overwritten):
+    rows = [(None, 1, "x"), (1, 1, None), (2, 1, None), (3, 1, ""), *[(4, 1, "x")] * 2, (5, 1, "x"), (6, 1, "x")]
+    rows += [(100 + n, 2, "sent earlier") for n in range(overwritten)]
+    answers = {
+        (1, 0): accepted("no row id", "nulls", "gone", "blank", "copied", "copied", None, "stored twice"),
+        (2, 0): accepted(*["nulls"] * overwritten),
+    }
+    contacts = [("nulls", None), ("blank", None), ("copied", "X"), (None, "y"), *[("stored twice", "y")] * 2]
+    assert bag(loads.load_verify(spark, write_log(tmp_path, rows, answers, contacts))) == {
+        ("gone", 2, "missing"): 1,
+        ("blank", 3, "different"): 1,
+        ("copied", 4, "different"): 2,
+        ("stored twice", 6, "different"): 2,
+    }
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1, "unanswered")]])
+def test_verify_without_accepted_rows(spark, nothing_is_small, tmp_path, rows):
+    assert not bag(loads.load_verify(spark, write_log(tmp_path, rows, {}, [("a", "x")])))
