@@ -105,7 +105,12 @@ def load_bulk(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def load_successes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows accepted in the first attempt with the ids that the service gave them."""
-    accepted = _log(spark, data_dir).first_attempt("id", "last_name", "email").where("success")
+    log = _log(spark, data_dir)
+    if log.has_unique_ids:
+        accepted = log.with_records(log.first_attempt().where("success"))
+    else:
+        # Without a key to join them on, the values have to ride through both batching and pairing.
+        accepted = log.first_attempt("id", "last_name", "email").where("success")
     return accepted.selectExpr(
         "row_id",
         "load_id",

@@ -76,13 +76,16 @@ def cut_batches(rows: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFr
     return numbered.selectExpr("row_id", "seq", *_placement(str(batch_size)))
 
 
-def cut_load_batches(rows: DataFrame, loads: DataFrame, slices: RangePlan | None = None) -> DataFrame:
+def cut_load_batches(
+    rows: DataFrame, loads: DataFrame, slices: RangePlan | None = None, partitions: int | None = None
+) -> DataFrame:
     """Place the rows of many loads into each load's own batches, in ``row_id`` order.
 
     Adds the load's columns, ``batch_no``, ``pos`` and ``batch_rows``, and leaves out rows
     of loads that are not given. ``slices`` saves a scan if ``row_id`` was planned before.
+    ``partitions`` is as for :func:`number_groups`.
     """
-    return _place_in_loads(number_groups(rows, loads, "load_id", slices or plan_slices(rows, "row_id")))
+    return _place_in_loads(number_groups(rows, loads, "load_id", slices or plan_slices(rows, "row_id"), partitions))
 
 
 def cut_batches_by_parent(rows: DataFrame, loads: DataFrame, parent: str) -> DataFrame:

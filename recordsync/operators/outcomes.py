@@ -17,7 +17,7 @@ from recordsync.functions.results import error_message
 from recordsync.operators.batches import cut_load_batches, pack_records, valid_loads
 from recordsync.operators.key_filter import join_few, split_repeated
 from recordsync.operators.sequence import plan_slices
-from recordsync.operators.skew import is_small, latest, lookup
+from recordsync.operators.skew import is_small, latest, lookup, shuffle_partitions
 from recordsync.plans.ranges import RangePlan
 from recordsync.sources.data_folder import DataFolder
 from recordsync.sources.table import Table
@@ -123,10 +123,23 @@ class LoadLog:
     def slices(self) -> RangePlan:
         return plan_slices(self.rows, "row_id")
 
+    @cached_property
+    def has_unique_ids(self) -> bool:
+        """Whether no ``row_id`` is null or repeated, so that joining on it neither loses nor multiplies rows."""
+        ids = self.rows.select("row_id")
+        spread = ids.repartition(self._partitions, "row_id") if self._partitions else ids
+        return spread.groupBy("row_id").count().where("count > 1 OR row_id IS NULL").count() == 0
+
+    @cached_property
+    def _partitions(self) -> int | None:
+        """All shuffle partitions for a large log. Ids compress so well that Spark would crowd them into few tasks."""
+        return None if is_small(self.rows) else shuffle_partitions(self.rows.sparkSession)
+
     def batched(self, *fields: str) -> DataFrame:
         """The valid loads' rows as the first attempt sends them."""
         rows = self.rows.select("row_id", "load_id", *fields)
-        return cut_load_batches(pack_records(rows, "row_id", "load_id") if fields else rows, self.loads, self.slices)
+        packed = pack_records(rows, "row_id", "load_id") if fields else rows
+        return cut_load_batches(packed, self.loads, self.slices, self._partitions)
 
     def first_attempt(self, *fields: str) -> DataFrame:
         """One outcome per row of a valid load, with the load's own columns."""

@@ -59,11 +59,14 @@ def number_rows(rows: DataFrame, slices: RangePlan) -> DataFrame:
     )
 
 
-def number_groups(rows: DataFrame, groups: DataFrame, key: str, slices: RangePlan) -> DataFrame:
+def number_groups(
+    rows: DataFrame, groups: DataFrame, key: str, slices: RangePlan, partitions: int | None = None
+) -> DataFrame:
     """Like :func:`number_rows` within each group, adding the group's own columns.
 
     ``groups`` has one row per key; rows of other keys are left out. It is joined to the
     slice summaries, so no join or window over the rows has the bare key as its key.
+    ``partitions`` fixes how many tasks sort the rows; by default Spark chooses.
     """
     sliced = rows.withColumn("_slice", slices.range_id())
     offsets = (
@@ -78,8 +81,9 @@ def number_groups(rows: DataFrame, groups: DataFrame, key: str, slices: RangePla
         .join(groups, key)
     )
     place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(slices.field)) - 1
+    spread = sliced.repartition(partitions, key, "_slice") if partitions else sliced
     return (
-        sliced.withColumn("_place", place)
+        spread.withColumn("_place", place)
         .join(offsets, [key, "_slice"])
         .withColumn("seq", F.expr("_offset + _place"))
         .drop("_slice", "_place", "_offset")

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from recordsync import DataFolder, LoadLog
 from recordsync.jobs import loads
 from recordsync.operators import key_filter
 from recordsync.operators.outcomes import BATCH, last_responses
@@ -119,3 +120,33 @@ def test_verify_with_nulls_and_repeated_ids(spark, nothing_is_small, tmp_path, o
 @pytest.mark.parametrize("rows", [[], [(1, 1, "unanswered")]])
 def test_verify_without_accepted_rows(spark, nothing_is_small, tmp_path, rows):
     assert not bag(loads.load_verify(spark, write_log(tmp_path, rows, {}, [("a", "x")])))
+
+
+def test_successes_shuffles_the_values_once(spark, nothing_is_small, tmp_path):
+    rows = [(n, 1, f"name {n}") for n in range(500)]
+    answers = {(1, batch_no): accepted(*map(str, range(100))) for batch_no in range(5)}
+    successes = loads.load_successes(spark, write_log(tmp_path, rows, answers))
+    assert shuffled(successes, "last_name")[0] == 500
+    assert bag(successes) == Counter((n, 1, str(n % 100), None, f"name {n}", None) for n in range(500))
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([(1, 1, None), (2, 1, ""), (3, 2, "c")], id="null text"),
+        pytest.param([(None, 1, "a"), (2, 1, "b"), (3, 2, "c")], id="null id"),
+        pytest.param([(1, 1, "a"), (1, 1, "a"), (3, 2, "c")], id="copied row"),
+        pytest.param([(1, 1, "a"), (2, 1, "b"), (1, 2, "c")], id="id in two loads"),
+        pytest.param([], id="no rows"),
+    ],
+)
+def test_successes_with_nulls_repeated_ids_and_no_rows(spark, nothing_is_small, tmp_path, rows):
+    folder = write_log(tmp_path, rows, {(1, 0): accepted("x", None), (2, 0): accepted("z")})
+    expected = Counter((*row, record_id) for row, record_id in zip(rows, ["x", None, "z"]))
+    assert bag(loads.load_successes(spark, folder), "row_id", "load_id", "last_name", "record_id") == expected
+
+
+def test_the_ids_of_a_large_log_are_numbered_in_all_partitions(spark, nothing_is_small, setting, tmp_path):
+    log = LoadLog.read(DataFolder(spark, write_log(tmp_path, [(n, 1) for n in range(500)], {})))
+    with setting("spark.sql.shuffle.partitions", "13"):
+        assert log.batched().rdd.getNumPartitions() == 13
